@@ -1,0 +1,10 @@
+"""Reference SQL (DuckDB dialect) for queries whose result plain SQL can state.
+
+Each statement reads the raw tables registered as views under their own
+names and returns the query's columns. Tests compare the Spark jobs with
+these statements on small data.
+"""
+
+from __future__ import annotations
+
+ORACLE_SQL: dict[str, str] = {}
