@@ -20,6 +20,7 @@ from dealscope.operators import clean, delivery, filters, linkage, quality, risk
 from dealscope.plans import reports
 from dealscope.session import store_path
 from dealscope.sources import boards
+from dealscope.sources import pages as P
 
 AS_OF = dt.datetime(2026, 7, 1, 0, 0, 0)
 
@@ -410,3 +411,63 @@ def report_json_export(spark: SparkSession, d: str) -> DataFrame:
     flat = reports.leadership_report(fd.table, fo.table, fd, fo, as_of=AS_OF, out_dir=out_dir)
     lists = {name: f"{out_dir}/lists/{name}" for name in reports.UNBOUNDED}
     return reports.report_json(flat, AS_OF, lists)
+
+
+# -- landed pages --------------------------------------------------------------
+
+DEALS_BOARD = vocab.DEALS_BOARD_ID
+
+
+def landed_page_validation(spark: SparkSession, d: str) -> DataFrame:
+    return P.landed_page_validation(P.read_pages(spark, d))
+
+
+def sync_completeness(spark: SparkSession, d: str) -> DataFrame:
+    return P.sync_completeness(P.landed_page_validation(P.read_pages(spark, d)))
+
+
+def board_items_scan(spark: SparkSession, d: str) -> DataFrame:
+    return P.board_items_scan(P.read_pages(spark, d)).drop("fetched_at")
+
+
+def board_schema_catalog(spark: SparkSession, d: str) -> DataFrame:
+    return P.board_schema_catalog(P.read_schemas(spark, d))
+
+
+def board_cells_decode(spark: SparkSession, d: str) -> DataFrame:
+    return P.board_cells_decode(P.board_items_scan(P.read_pages(spark, d)), P.read_schemas(spark, d))
+
+
+def board_items_flatten(spark: SparkSession, d: str) -> DataFrame:
+    items = P.board_items_scan(P.read_pages(spark, d), DEALS_BOARD)
+    return P.board_items_flatten(items, P.read_schemas(spark, d), DEALS_BOARD)
+
+
+def board_pages_ingest(spark: SparkSession, d: str) -> DataFrame:
+    """Deals-board snapshot from landed pages, stored as a new table version."""
+    from dealscope.plans.snapshots import publish_version
+
+    snap = P.board_pages_ingest(P.read_pages(spark, d), P.read_schemas(spark, d), DEALS_BOARD)
+    P.quarantine(P.read_pages(spark, d)).write.mode("overwrite").parquet(store_path(spark, "quarantine", "batch"))
+    path = publish_version(spark, snap, store_path(spark, "snapshots", "pages", str(DEALS_BOARD)))
+    return spark.read.parquet(path)
+
+
+def board_item_upsert(spark: SparkSession, d: str) -> DataFrame:
+    """Merge the latest landed deal versions into the stored flat deals board."""
+    from dealscope.plans.snapshots import publish_version, read_current
+
+    table_dir = store_path(spark, "boards", "deals")
+    target = read_current(spark, table_dir)
+    if target is None:
+        target = _raw(spark, d, "deals")
+    pages, schemas = P.read_pages(spark, d), P.read_schemas(spark, d)
+    items = P.board_items_scan(pages, DEALS_BOARD)
+    flat = P.board_items_flatten(items, schemas, DEALS_BOARD, keep=["fetched_at", "page_no", "item_pos"])
+    source = P.latest_versions(flat)
+    merged = P.upsert_items(target, source).checkpoint()
+    counts = P.upsert_counts(merged)
+    counts.write.mode("append").parquet(store_path(spark, "boards", "deals_upsert_counts"))
+    result = merged.where(F.col("_change").isin("inserted", "updated", "kept")).drop("_change")
+    path = publish_version(spark, result, table_dir)
+    return spark.read.parquet(path)
