@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from dealscope.functions import exprs as X
 from dealscope.functions import vocab
 from dealscope.operators import clean, delivery, filters, linkage, quality, risks, sales
-from dealscope.plans import reports
+from dealscope.plans import reports, sync_trends
 from dealscope.session import store_path
 from dealscope.sources import boards
 from dealscope.sources import pages as P
+from dealscope.streaming import ingest as S
 
 AS_OF = dt.datetime(2026, 7, 1, 0, 0, 0)
 
@@ -471,3 +472,43 @@ def board_item_upsert(spark: SparkSession, d: str) -> DataFrame:
     result = merged.where(F.col("_change").isin("inserted", "updated", "kept")).drop("_change")
     path = publish_version(spark, result, table_dir)
     return spark.read.parquet(path)
+
+
+# -- per-run trends and streams ------------------------------------------------------
+
+def funnel_by_sync(spark: SparkSession, d: str) -> DataFrame:
+    return sync_trends.funnel_by_sync(P.read_pages(spark, d), P.read_schemas(spark, d), DEALS_BOARD)
+
+
+def sync_quality_trend(spark: SparkSession, d: str) -> DataFrame:
+    return sync_trends.sync_quality_trend(P.read_pages(spark, d), P.read_schemas(spark, d))
+
+
+def _stream_state(spark: SparkSession, d: str, name: str) -> str:
+    # One state folder per source folder, so a rerun resumes rather than restarts.
+    import hashlib
+
+    tag = hashlib.sha1(d.encode()).hexdigest()[:12]
+    return store_path(spark, "streams", f"{name}-{tag}")
+
+
+def board_pages_stream_ingest(spark: SparkSession, d: str) -> DataFrame:
+    state = _stream_state(spark, d, "deals-snapshot")
+    schemas = P.read_schemas(spark, d)
+    S.run_snapshot_stream(spark, S.page_stream(spark, d, "api_pages.parquet"), schemas, DEALS_BOARD, state)
+    return S.read_snapshot(spark, schemas, DEALS_BOARD, state)
+
+
+def funnel_totals_stream(spark: SparkSession, d: str) -> DataFrame:
+    state = _stream_state(spark, d, "deals-funnel")
+    schemas = P.read_schemas(spark, d)
+    S.run_snapshot_stream(
+        spark, S.page_stream(spark, d, "api_pages.parquet"), schemas, DEALS_BOARD, state, with_totals=True
+    )
+    return S.read_funnel_totals(spark, state)
+
+
+def landing_status_by_day(spark: SparkSession, d: str) -> DataFrame:
+    state = _stream_state(spark, d, "landings")
+    S.run_landing_monitor(spark, S.page_stream(spark, d, "api_pages.parquet"), state)
+    return S.read_landing_counts(spark, state)

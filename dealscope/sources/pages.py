@@ -333,16 +333,24 @@ SYSTEM_TEXT = ["item_id", "name", "state", "group_title", "created_at", "updated
 
 
 def board_items_flatten(
-    items: DataFrame, schemas: DataFrame, board_id: int, keep: list[str] | None = None
+    items: DataFrame,
+    schemas: DataFrame | None,
+    board_id: int,
+    keep: list[str] | None = None,
+    columns: list[tuple[str, str, str]] | None = None,
+    unknown: list[str] | None = None,
 ) -> DataFrame:
     """One flat row per item occurrence: system fields, then one column per title.
 
     The last cell with a title (in column_values order) wins, even when null.
     ``keep`` names extra scan columns to carry (such as fetch times).
+    ``columns`` and ``unknown`` may be passed in when already known (for
+    example inside a streaming micro-batch).
     """
-    cols = schema_columns(schemas, board_id)
+    cols = columns if columns is not None else schema_columns(schemas, board_id)
     mine = items.where(F.col("board_id") == board_id)
-    unknown = unknown_column_ids(mine, cols)
+    if unknown is None:
+        unknown = unknown_column_ids(mine, cols)
     cells = decoded_cells(mine, cols)
     with_cells = mine.withColumn("_cells", cells)
     out = [
