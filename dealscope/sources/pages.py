@@ -410,13 +410,13 @@ def upsert_items(target: DataFrame, source: DataFrame) -> DataFrame:
     deleted for the counts. Merging the same source twice changes nothing.
     """
     cols = target.columns
-    t = dedupe_by_id(target)
-    s = source.select(cols)
+    t = dedupe_by_id(target).withColumn("_present", F.lit(True))
+    s = source.select(cols).withColumn("_present", F.lit(True))
     j = t.alias("t").join(s.alias("s"), "item_id", "full")
     tu = X.parse_timestamp(F.col("t.updated_at"))
     su = X.parse_timestamp(F.col("s.updated_at"))
-    in_t = F.col("t.state").isNotNull() | F.col("t.created_at").isNotNull() | F.col("t.name").isNotNull()
-    in_s = F.col("s.state").isNotNull() | F.col("s.created_at").isNotNull() | F.col("s.name").isNotNull()
+    in_t = X.is_true(F.col("t._present"))
+    in_s = X.is_true(F.col("s._present"))
     source_wins = in_s & (~in_t | tu.isNull() | X.is_true(su >= tu))
     picked = [F.when(source_wins, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in cols if c != "item_id"]
     deleted = X.is_true(F.when(source_wins, F.col("s.state")).otherwise(F.col("t.state")) == "deleted")

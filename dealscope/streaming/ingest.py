@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from dealscope.functions import exprs as X
 from dealscope.operators import clean, sales
 from dealscope.plans.snapshots import _fs, publish_version, read_current
+from dealscope.session import shared_dir
 from dealscope.sources import pages as P
 
 DEFAULT_BUCKETS = 64
@@ -205,6 +206,7 @@ def run_snapshot_stream(
     stopped. With ``until_caught_up`` the call processes every available
     landing and returns; otherwise it returns the running queries.
     """
+    shared_dir(spark)  # micro-batches are checkpointed to the shared folder
     columns = P.schema_columns(schemas, board_id)
     classified = P.classify_landings(source)
     snapshot = f"{state_dir}/snapshot"
