@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from dealscope.functions import exprs as X
-from dealscope.functions import vocab
+from dealscope.functions import sqltext, vocab
+from dealscope.sources.boards import DEAL_BOARD_COLUMNS, ORDER_BOARD_COLUMNS
 
 SYSTEM_COLUMNS = ["item_id", "name", "state", "group_title", "created_at", "updated_at"]
 HEADER_FLAG = "_is_header"
@@ -318,3 +319,55 @@ def format_money(value: Column, currency: str = "INR") -> Column:
 def format_money_columns(deals: DataFrame, currency: str = "INR") -> DataFrame:
     """Each distinct clean deal value (null included) with its display text."""
     return deals.select("deal_value").distinct().withColumn("deal_value_fmt", format_money(F.col("deal_value"), currency))
+
+
+# -- reference SQL (DuckDB) over the raw tables; the test suite compares ---------
+# -- the jobs with it. ------------------------------------------------------------
+
+_DEAL_COLS = DEAL_BOARD_COLUMNS
+
+# Distinct raw deal rows.
+DISTINCT_RAW_DEALS_SQL = "SELECT DISTINCT * FROM deal_board"
+
+# Raw deal rows that do not echo their column titles.
+NON_HEADER_DEALS_SQL = f"SELECT * FROM deal_board WHERE NOT {sqltext.header_row(_DEAL_COLS)}"
+
+# Raw deal rows with placeholder cells turned into nulls.
+NULLED_DEALS_SQL = "SELECT " + ", ".join(f"{sqltext.nullified(c)} AS {c}" for c in _DEAL_COLS) + " FROM deal_board"
+
+# Raw deal rows under the canonical column names.
+CONFORMED_DEALS_SQL = """
+SELECT item_id, name, state, group_title, created_at, updated_at, masked_deal_value AS deal_value,
+       sector_service AS sector, deal_stage, deal_status, closure_probability, close_date_a AS close_date,
+       tentative_close_date, created_date, owner_code, client_code, deal_stage AS stage, owner_code AS owner,
+       client_code AS company, product_deal, notes
+FROM deal_board
+"""
+
+_MONEY_SOURCES = ["SELECT masked_deal_value AS raw FROM deal_board"] + [
+    f"SELECT {c} FROM order_board" for c in ORDER_BOARD_COLUMNS[21:]
+]
+
+# Amount of every distinct money text of both boards.
+MONEY_TEXT_AMOUNTS_SQL = (
+    "SELECT raw, " + sqltext.money("raw") + " AS amount FROM (SELECT DISTINCT raw FROM ("
+    + " UNION ALL ".join(_MONEY_SOURCES) + ") WHERE raw IS NOT NULL)"
+)
+
+_LABEL_SOURCES = {
+    "sector": ["SELECT sector_service AS raw FROM deal_board", "SELECT sector FROM order_board"],
+    "deal_stage": ["SELECT deal_stage AS raw FROM deal_board"],
+    "deal_status": ["SELECT deal_status AS raw FROM deal_board"],
+    "closure_probability": ["SELECT closure_probability AS raw FROM deal_board"],
+    "execution_status": ["SELECT execution_status AS raw FROM order_board"],
+    "billing_status": ["SELECT billing_status AS raw FROM order_board"],
+    "wo_billed_status": ["SELECT wo_status_billed AS raw FROM order_board"],
+    "invoice_status": ["SELECT invoice_status AS raw FROM order_board"],
+}
+
+# Canonical label of every distinct raw label, per dictionary.
+LABELS_BY_DICTIONARY_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS dictionary, raw, {sqltext.label('raw', vocab.LABEL_DICTIONARIES[name])} AS label "
+    f"FROM (SELECT DISTINCT raw FROM ({' UNION ALL '.join(srcs)}) WHERE raw IS NOT NULL)"
+    for name, srcs in _LABEL_SOURCES.items()
+)

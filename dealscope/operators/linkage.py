@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealscope.functions import exprs as X
+from dealscope.functions import sqltext
+from dealscope.sources.boards import DEAL_BOARD_COLUMNS, ORDER_BOARD_COLUMNS
 from dealscope.operators.delivery import is_active_order
 from dealscope.operators.sales import is_open, is_won
 
@@ -288,3 +290,38 @@ def link_key_cardinality(deals: DataFrame, orders: DataFrame, rsd: float = 0.01)
             ).select(F.lit(board).alias("board"), "distinct_keys", "rows_with_key")
         )
     return out[0].unionByName(out[1])
+
+
+# -- reference SQL (DuckDB) over the raw tables; the test suite compares ---------
+# -- the jobs with it. ------------------------------------------------------------
+
+
+def _keys_sql(table: str, columns: list[str], count: str) -> str:
+    name = "name"
+    return (
+        f"SELECT lower({sqltext.trimmed(name)}) AS link_key, count(*) AS {count} "
+        f"FROM (SELECT DISTINCT * FROM {table}) "
+        f"WHERE NOT {sqltext.header_row(columns)} AND {name} IS NOT NULL AND NOT {sqltext.is_sentinel(name)} "
+        "GROUP BY 1"
+    )
+
+
+_KEY_COUNTS = (
+    f"WITH d AS ({_keys_sql('deal_board', DEAL_BOARD_COLUMNS, 'deal_count')}), "
+    f"o AS ({_keys_sql('order_board', ORDER_BOARD_COLUMNS, 'wo_count')}), "
+    "k AS (SELECT coalesce(d.link_key, o.link_key) AS link_key, coalesce(deal_count, 0) AS deal_count, "
+    "coalesce(wo_count, 0) AS wo_count FROM d FULL JOIN o ON d.link_key = o.link_key) "
+)
+
+# Class of every link key: clean, ambiguous, deal_only or wo_only.
+LINK_KEY_CLASSES_SQL = _KEY_COUNTS + (
+    "SELECT link_key, deal_count, wo_count, CASE WHEN deal_count = 1 AND wo_count = 1 THEN 'clean' "
+    "WHEN deal_count >= 1 AND wo_count >= 1 THEN 'ambiguous' WHEN wo_count = 0 THEN 'deal_only' "
+    "ELSE 'wo_only' END AS link_class FROM k"
+)
+
+# Which boards carry every link key.
+LINK_KEY_SETS_SQL = _KEY_COUNTS + (
+    "SELECT link_key, CASE WHEN deal_count > 0 AND wo_count > 0 THEN 'both' WHEN deal_count > 0 THEN 'deals_only' "
+    "ELSE 'work_orders_only' END AS key_set FROM k"
+)

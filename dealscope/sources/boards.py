@@ -82,3 +82,27 @@ def board_snapshot_refresh(spark: SparkSession, base_dir: str, snapshot_dir: str
         version_path = publish_version(spark, raw, f"{snapshot_dir.rstrip('/')}/raw/{board}")
         counts.append((board, spark.read.parquet(version_path).count()))
     return spark.createDataFrame(counts, "board string, row_count bigint")
+
+
+# Column layout of the flat exports, in order.
+DEAL_BOARD_COLUMNS = [
+    "item_id", "name", "state", "group_title", "created_at", "updated_at", "masked_deal_value", "sector_service",
+    "deal_stage", "deal_status", "closure_probability", "close_date_a", "tentative_close_date", "created_date",
+    "owner_code", "client_code", "product_deal", "notes",
+]
+ORDER_BOARD_COLUMNS = [
+    "item_id", "name", "state", "group_title", "created_at", "updated_at", "customer_name_code", "serial",
+    "nature_of_work", "document_type", "execution_status", "billing_status", "wo_status_billed", "invoice_status",
+    "sector", "probable_start_date", "probable_end_date", "data_delivery_date", "date_of_po_loi",
+    "last_invoice_date", "bd_kam_personnel_code", "amount_in_rupees_excl_of_gst_masked",
+    "amount_in_rupees_incl_of_gst_masked", "billed_value_in_rupees_excl_of_gst_masked",
+    "billed_value_in_rupees_incl_of_gst_masked", "collected_amount_in_rupees_incl_of_gst_masked",
+    "amount_receivable_masked", "amount_to_be_billed_in_rs_exl_of_gst_masked", "quantity_by_ops",
+]
+
+# Reference SQL (DuckDB): raw row count and availability of each board.
+BOARD_ROW_COUNTS_SQL = """
+SELECT 'deals' AS board, count(*) AS row_count, count(*) > 0 AS available, CAST(NULL AS VARCHAR) AS note FROM deal_board
+UNION ALL
+SELECT 'work_orders', count(*), count(*) > 0, CAST(NULL AS VARCHAR) FROM order_board
+"""

@@ -436,3 +436,63 @@ def upsert_counts(merged: DataFrame) -> DataFrame:
         F.count_if(F.col("_change") == "updated").alias("updated"),
         F.count_if(F.col("_change") == "deleted").alias("deleted"),
     )
+
+
+# -- reference SQL (DuckDB) over the raw tables; the test suite compares ---------
+# -- the jobs with it. ------------------------------------------------------------
+
+# Every column of every board, in board order.
+BOARD_COLUMN_CATALOG_SQL = """
+SELECT board_id, board_name, CAST(pos - 1 AS INTEGER) AS column_pos, c.id AS column_id, c.title AS title, c.type AS type
+FROM (SELECT board_id, name AS board_name, unnest(columns) AS c, generate_subscripts(columns, 1) AS pos FROM board_schemas)
+"""
+
+_LANDINGS_SQL = """
+WITH l AS (
+  SELECT *, CASE WHEN page_no = 0 THEN '$.data.boards[0].items_page' ELSE '$.data.next_items_page' END AS p
+  FROM api_pages
+), c AS (
+  SELECT *,
+    CASE
+      WHEN json_valid(body) AND json_type(body, p || '.items') = 'ARRAY' THEN 'ok'
+      WHEN NOT json_valid(body) THEN 'truncated'
+      WHEN json_type(body, '$.errors') = 'ARRAY' THEN 'api_error'
+      ELSE 'wrong_shape'
+    END AS status
+  FROM l
+), v AS (
+  SELECT board_id, sync_id, page_no, fetched_at, landed_at, status,
+    CASE WHEN status = 'ok' THEN json_array_length(body, p || '.items') END AS n_items,
+    CASE WHEN status = 'ok' THEN coalesce(json_type(body, p || '.cursor'), 'NULL') <> 'NULL' END AS has_next
+  FROM c
+), pages AS (
+  SELECT any_value(board_id) AS board_id, sync_id, page_no, min(fetched_at) AS fetched_at, count(*) AS landings,
+    CASE WHEN bool_or(status = 'ok') THEN 'ok' ELSE arg_min(status, landed_at) END AS status,
+    CAST(arg_min(n_items, landed_at) FILTER (WHERE status = 'ok') AS BIGINT) AS item_count,
+    arg_min(has_next, landed_at) FILTER (WHERE status = 'ok') AS has_next,
+    min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at
+  FROM v GROUP BY sync_id, page_no
+)
+"""
+
+# Validity, landings and item counts of every (sync_id, page_no).
+PAGE_VALIDATION_SQL = _LANDINGS_SQL + "SELECT * FROM pages"
+
+# Whether every page of each fetch run's cursor chain landed validly.
+RUN_COMPLETENESS_SQL = _LANDINGS_SQL + """
+, runs AS (
+  SELECT any_value(board_id) AS board_id, sync_id, min(fetched_at) AS fetched_at,
+    min(page_no) FILTER (WHERE status = 'ok' AND NOT has_next) AS last_page, max(page_no) AS max_page
+  FROM pages GROUP BY sync_id
+), counted AS (
+  SELECT r.sync_id, count(DISTINCT p.page_no) AS valid_pages, coalesce(sum(p.item_count), 0) AS items
+  FROM runs r JOIN pages p ON p.sync_id = r.sync_id AND p.status = 'ok' AND p.page_no <= coalesce(r.last_page, r.max_page)
+  GROUP BY r.sync_id
+)
+SELECT r.board_id, r.sync_id, r.fetched_at, CAST(r.last_page AS INTEGER) AS last_page,
+  CAST(coalesce(c.valid_pages, 0) AS BIGINT) AS valid_pages,
+  CAST(coalesce(r.last_page, r.max_page) + 1 - coalesce(c.valid_pages, 0) AS BIGINT) AS missing_pages,
+  CAST(coalesce(c.items, 0) AS BIGINT) AS items,
+  r.last_page IS NOT NULL AND coalesce(r.last_page, r.max_page) + 1 - coalesce(c.valid_pages, 0) = 0 AS complete
+FROM runs r LEFT JOIN counted c ON c.sync_id = r.sync_id
+"""
