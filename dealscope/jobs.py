@@ -512,3 +512,9 @@ def landing_status_by_day(spark: SparkSession, d: str) -> DataFrame:
     state = _stream_state(spark, d, "landings")
     S.run_landing_monitor(spark, S.page_stream(spark, d, "api_pages.parquet"), state)
     return S.read_landing_counts(spark, state)
+
+
+def win_probability_model(spark: SparkSession, d: str) -> DataFrame:
+    from dealscope.operators import win_model
+
+    return win_model.win_probability_model(_deals(spark, d).checkpoint())
