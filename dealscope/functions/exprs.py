@@ -72,10 +72,40 @@ def parse_money(c: Column) -> Column:
     return F.when(~F.coalesce(is_sentinel(c), F.lit(True)) & valid, amount).cast("double")
 
 
+# Text shapes of the date patterns. A pattern is only tried on text of its
+# shape: a failed parse costs a caught exception, so trying all patterns on
+# every cell would dominate the cleaning time. Shapes are disjoint, and the
+# patterns inside one shape keep their order in DATE_PATTERNS, so the first
+# matching pattern is the same as when trying the whole list.
+_D12 = "[0-9]{1,2}"
+_DATE_SHAPES = [
+    (rf"^[0-9]{{4}}-{_D12}-{_D12}$", ["yyyy-M-d"]),
+    (rf"^[0-9]{{4}}-{_D12}-{_D12}T{_D12}:{_D12}:{_D12}$", ["yyyy-M-d'T'H:m:s"]),
+    (
+        rf"^[0-9]{{4}}-{_D12}-{_D12}T{_D12}:{_D12}:{_D12}(Z|[+-][0-9]{{2}}:?[0-9]{{2}})$",
+        ["yyyy-M-d'T'H:m:sXXX", "yyyy-M-d'T'H:m:sXX"],
+    ),
+    (rf"^{_D12}/{_D12}/[0-9]{{4}}$", ["d/M/yyyy", "M/d/yyyy"]),
+    (rf"^{_D12}-{_D12}-[0-9]{{4}}$", ["d-M-yyyy", "M-d-yyyy"]),
+    (rf"^{_D12} [A-Za-z]+ [0-9]{{4}}$", ["d MMM yyyy", "d MMMM yyyy"]),
+    (rf"^[A-Za-z]+ {_D12}, [0-9]{{4}}$", ["MMM d, yyyy", "MMMM d, yyyy"]),
+    (rf"^{_D12}-[A-Za-z]+-[0-9]{{4}}$", ["d-MMM-yyyy", "d-MMMM-yyyy"]),
+    (rf"^[0-9]{{4}}-{_D12}-{_D12} {_D12}:{_D12}(:{_D12})?$", ["yyyy-M-d H:m:s", "yyyy-M-d H:m"]),
+    (rf"^[0-9]{{4}}/{_D12}/{_D12}$", ["yyyy/M/d"]),
+]
+
+
 def parse_timestamp(c: Column) -> Column:
-    """UTC timestamp of a date text by the first matching pattern, else null."""
+    """UTC timestamp of a date text by the first matching pattern, else null.
+
+    Patterns and their order are ``vocab.DATE_PATTERNS``; each is tried only
+    on text of its shape (see ``_DATE_SHAPES``).
+    """
     text = strip(c)
-    parsed = F.coalesce(*[F.try_to_timestamp(text, F.lit(p)) for p in vocab.DATE_PATTERNS])
+    parsed = None
+    for shape, patterns in _DATE_SHAPES:
+        attempt = F.coalesce(*[F.try_to_timestamp(text, F.lit(p)) for p in patterns])
+        parsed = (F.when if parsed is None else parsed.when)(text.rlike(shape), attempt)
     return F.when(~F.coalesce(is_sentinel(c), F.lit(True)), parsed)
 
 
