@@ -18,58 +18,99 @@ WHITESPACE = (
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
-_WS = r"[\s\x{1C}-\x{1F}\x{85}\p{Z}]"
-
-# Money text: currency signs, thousands separators and white space go first.
-_MONEY_STRIP_RE = rf"[₹$€£,]|{_WS}"
-_PLAIN_NUMBER_RE = r"^([0-9]+\.?[0-9]*|\.[0-9]+)([eE]\+?[0-9]+)?$"
 
 # Internal money type: exact sums that do not depend on row order.
 MONEY = "decimal(38,8)"
 COUNT = "decimal(20,0)"
 
 
-def strip(c: Column) -> Column:
+def sql_string(text: str) -> str:
+    """A Spark SQL string literal for any text (non-ASCII as \\u escapes)."""
+    out = []
+    for ch in text:
+        if ch in "'\\" or ord(ch) < 32 or ord(ch) > 126:
+            out.append(f"\\u{ord(ch):04x}")
+        else:
+            out.append(ch)
+    return "'" + "".join(out) + "'"
+
+
+def col_sql(name: str) -> str:
+    """SQL reference to a column by name."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+# The cleaning expressions below are built as SQL text and parsed once per
+# output column: a dictionary or date-pattern list built through the Column
+# API would cost one driver-to-JVM call per literal, which dominates the
+# planning time of every job that cleans a board.
+
+_WS_SQL = sql_string(WHITESPACE)
+_SENTINELS_SQL = ", ".join(sql_string(s) for s in vocab.SENTINELS)
+
+
+def strip_sql(c: str) -> str:
+    return f"btrim({c}, {_WS_SQL})"
+
+
+def is_sentinel_sql(c: str) -> str:
+    return f"(lower({strip_sql(c)}) IN ({_SENTINELS_SQL}))"
+
+
+def nullify_sql(c: str) -> str:
+    return f"CASE WHEN NOT coalesce({is_sentinel_sql(c)}, false) THEN {c} END"
+
+
+def strip(c: str) -> Column:
     """Remove leading and trailing Unicode white space (tabs, no-break spaces)."""
+    return F.expr(strip_sql(c))
+
+
+def strip_col(c: Column) -> Column:
+    """``strip`` for a Column (inside higher-order functions)."""
     return F.btrim(c, F.lit(WHITESPACE))
 
 
-def is_sentinel(c: Column) -> Column:
+def is_sentinel(c: str) -> Column:
     """True when the trimmed lower-cased text is a placeholder; null stays null."""
-    return F.lower(strip(c)).isin(vocab.SENTINELS)
+    return F.expr(is_sentinel_sql(c))
 
 
-def nullify(c: Column) -> Column:
+def nullify(c: str) -> Column:
     """Null for placeholder text, the untouched value otherwise."""
-    return F.when(~F.coalesce(is_sentinel(c), F.lit(False)), c)
+    return F.expr(nullify_sql(c))
+
+
+_MONEY_STRIP_SQL = sql_string("[₹$€£,]|[" + WHITESPACE + "]")
+_PLAIN_NUMBER_SQL = sql_string("^([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+]?[0-9]+)?$")
+
+
+def parse_money_sql(c: str) -> str:
+    head = f"substring_index(regexp_replace({c}, {_MONEY_STRIP_SQL}, ''), '-', 1)"
+    low = f"lower({head})"
+    scale = f"(CASE WHEN {low} LIKE '%cr' THEN 10000000 WHEN {low} LIKE '%l' THEN 100000 WHEN {low} LIKE '%k' THEN 1000 ELSE 1 END)"
+    cut = f"(CASE WHEN {low} LIKE '%cr' THEN 2 WHEN {low} LIKE '%l' OR {low} LIKE '%k' THEN 1 ELSE 0 END)"
+    number = f"substring({head}, 1, length({head}) - {cut})"
+    exact = f"CAST(try_multiply(try_cast({number} AS {MONEY}), CAST({scale} AS DECIMAL(10,0))) AS DOUBLE)"
+    approx = f"(try_cast({number} AS DOUBLE) * CAST({scale} AS DOUBLE))"
+    amount = f"coalesce({exact}, CASE WHEN abs({approx}) < double('inf') THEN {approx} END)"
+    return (
+        f"CAST(CASE WHEN NOT coalesce({is_sentinel_sql(c)}, true) AND {number} RLIKE {_PLAIN_NUMBER_SQL} "
+        f"THEN {amount} END AS DOUBLE)"
+    )
 
 
-def parse_money(c: Column) -> Column:
-    """Amount in a money text, as double; null when it cannot be read.
+def parse_money(c: str) -> Column:
+    """Amount in a money text (SQL expression ``c``), as double; null when unreadable.
 
     Currency signs, commas and white space are removed; the part before the
     first '-' is kept (so ranges give their low end and negative text gives
     null); a Cr / L / K suffix scales by 10^7 / 10^5 / 10^3; the rest must be
-    a plain decimal number, optionally with an exponent.
+    a plain decimal number, optionally with an exponent. Ordinary amounts are
+    computed exactly in decimal; huge exponents fall back to double, and an
+    infinite result (overflow) gives null.
     """
-    compact = F.regexp_replace(c, _MONEY_STRIP_RE, "")
-    head = F.substring_index(compact, "-", 1)
-    low = F.lower(head)
-    scale = (
-        F.when(low.endswith("cr"), F.lit(10_000_000))
-        .when(low.endswith("l"), F.lit(100_000))
-        .when(low.endswith("k"), F.lit(1_000))
-        .otherwise(F.lit(1))
-    )
-    suffix_len = F.when(low.endswith("cr"), 2).when(low.endswith("l") | low.endswith("k"), 1).otherwise(0)
-    number = F.substring(head, F.lit(1), F.length(head) - suffix_len)
-    valid = number.rlike(_PLAIN_NUMBER_RE)
-    # Exact decimal arithmetic for ordinary amounts; very large exponents fall
-    # back to double, and an infinite result means overflow, hence null.
-    exact = F.try_multiply(number.try_cast(MONEY), scale.cast("decimal(10,0)"))
-    approx = number.try_cast("double") * scale.cast("double")
-    amount = F.coalesce(exact.cast("double"), F.when(F.abs(approx) < F.lit(float("inf")), approx))
-    return F.when(~F.coalesce(is_sentinel(c), F.lit(True)) & valid, amount).cast("double")
+    return F.expr(parse_money_sql(c))
 
 
 # Text shapes of the date patterns. A pattern is only tried on text of its
@@ -95,42 +136,54 @@ _DATE_SHAPES = [
 ]
 
 
-def parse_timestamp(c: Column) -> Column:
-    """UTC timestamp of a date text by the first matching pattern, else null.
+def parse_timestamp_sql(c: str) -> str:
+    text = strip_sql(c)
+    branches = []
+    for shape, patterns in _DATE_SHAPES:
+        attempt = ", ".join(f"try_to_timestamp({text}, {sql_string(p)})" for p in patterns)
+        attempt = f"coalesce({attempt})" if len(patterns) > 1 else attempt
+        branches.append(f"WHEN {text} RLIKE {sql_string(shape)} THEN {attempt}")
+    return f"CASE WHEN NOT coalesce({is_sentinel_sql(c)}, true) THEN CASE {' '.join(branches)} END END"
+
+
+def parse_timestamp(c: str) -> Column:
+    """UTC timestamp of a date text (SQL expression ``c``) by the first matching pattern.
 
     Patterns and their order are ``vocab.DATE_PATTERNS``; each is tried only
-    on text of its shape (see ``_DATE_SHAPES``).
+    on text of its shape (see ``_DATE_SHAPES``). Failures give null.
     """
-    text = strip(c)
-    parsed = None
-    for shape, patterns in _DATE_SHAPES:
-        attempt = F.coalesce(*[F.try_to_timestamp(text, F.lit(p)) for p in patterns])
-        parsed = (F.when if parsed is None else parsed.when)(text.rlike(shape), attempt)
-    return F.when(~F.coalesce(is_sentinel(c), F.lit(True)), parsed)
+    return F.expr(parse_timestamp_sql(c))
+
 
+def _map_sql(table: dict) -> str:
+    return "map(" + ", ".join(f"{sql_string(str(k))}, {sql_string(v) if isinstance(v, str) else repr(v)}" for k, v in table.items()) + ")"
 
-def _map_literal(table: dict) -> Column:
-    pairs = []
-    for key, value in table.items():
-        pairs.extend([F.lit(key), F.lit(value)])
-    return F.create_map(*pairs)
 
+def canonical_label_sql(c: str, labels: dict[str, list[str]]) -> str:
+    t = strip_sql(c)
+    lookup = f"try_element_at({_map_sql(vocab.lookup_table(labels))}, lower({t}))"
+    return f"CASE WHEN NOT coalesce({is_sentinel_sql(c)}, true) THEN coalesce({lookup}, {t}) END"
 
-def canonical_label(c: Column, labels: dict[str, list[str]]) -> Column:
+
+def canonical_label(c: str, labels: dict[str, list[str]]) -> Column:
     """Canonical label through a dictionary; a miss keeps the trimmed text."""
-    trimmed = strip(c)
-    hit = F.try_element_at(_map_literal(vocab.lookup_table(labels)), F.lower(trimmed))
-    return F.when(~F.coalesce(is_sentinel(c), F.lit(True)), F.coalesce(hit, trimmed))
+    return F.expr(canonical_label_sql(c, labels))
+
+
+def stage_probability_sql(stage: str) -> str:
+    table = {k: f"{v:.2f}" for k, v in vocab.STAGE_PROBABILITY.items()}
+    return f"CAST(try_element_at(map({', '.join(f'{sql_string(k)}, {v}D' for k, v in table.items())}), {stage}) AS DOUBLE)"
 
 
-def stage_probability(stage: Column) -> Column:
+def stage_probability(stage: str) -> Column:
     """Win probability of a canonical stage; null for other stages."""
-    return F.try_element_at(_map_literal(vocab.STAGE_PROBABILITY), stage)
+    return F.expr(stage_probability_sql(stage))
 
 
-def effective_probability(label: Column, stage: Column) -> Column:
+def effective_probability(label: str, stage: str) -> Column:
     """High/Medium/Low weight when labelled, else the stage probability."""
-    return F.coalesce(F.try_element_at(_map_literal(vocab.LABEL_PROBABILITY), label), stage_probability(stage))
+    weights = ", ".join(f"{sql_string(k)}, {v:.2f}D" for k, v in vocab.LABEL_PROBABILITY.items())
+    return F.expr(f"coalesce(try_element_at(map({weights}), {label}), {stage_probability_sql(stage)})")
 
 
 def floor_days(start: Column, end: Column) -> Column:

@@ -100,7 +100,7 @@ def parse_money_columns(spark: SparkSession, d: str) -> DataFrame:
             (orders, _money_columns(orders, vocab.ORDER_ALIASES, list(vocab.ORDER_AMOUNT_FLAGS))),
         ]
     )
-    return texts.select("raw", X.parse_money(F.col("raw")).alias("amount"))
+    return texts.select("raw", X.parse_money("raw").alias("amount"))
 
 
 def parse_date_columns(spark: SparkSession, d: str) -> DataFrame:
@@ -110,7 +110,7 @@ def parse_date_columns(spark: SparkSession, d: str) -> DataFrame:
     texts = _distinct_texts(
         [(deals, deal_dates + ["created_at", "updated_at"]), (orders, order_dates + ["created_at", "updated_at"])]
     )
-    return texts.select("raw", X.parse_timestamp(F.col("raw")).alias("parsed"))
+    return texts.select("raw", X.parse_timestamp("raw").alias("parsed"))
 
 
 def canonicalize_labels(spark: SparkSession, d: str) -> DataFrame:
@@ -127,7 +127,7 @@ def canonicalize_labels(spark: SparkSession, d: str) -> DataFrame:
         if not sources:
             continue
         part = _distinct_texts(sources).select(
-            F.lit(dictionary).alias("dictionary"), "raw", X.canonical_label(F.col("raw"), labels).alias("label")
+            F.lit(dictionary).alias("dictionary"), "raw", X.canonical_label("raw", labels).alias("label")
         )
         out = part if out is None else out.unionByName(part)
     return out

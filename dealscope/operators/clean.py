@@ -46,11 +46,11 @@ def drop_duplicate_rows(raw: DataFrame) -> DataFrame:
 
 def header_row_flag(df: DataFrame) -> Column:
     """True when any text cell, trimmed, equals its own trimmed column name."""
-    tests = [X.is_true(X.strip(_q(c)) == F.lit(c.strip())) for c in _text_columns(df)]
-    flag = F.lit(False)
-    for t in tests:
-        flag = flag | t
-    return flag
+    tests = [
+        f"coalesce({X.strip_sql(X.col_sql(c))} = {X.sql_string(c.strip(X.WHITESPACE))}, false)"
+        for c in _text_columns(df)
+    ]
+    return F.expr(" OR ".join(tests) if tests else "false")
 
 
 def drop_header_rows(df: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -64,7 +64,7 @@ def drop_header_rows(df: DataFrame) -> tuple[DataFrame, DataFrame]:
 def nullify_sentinels(df: DataFrame) -> DataFrame:
     """Placeholder cells (N/A, TBD, '-', blank, ...) become null in every text column."""
     text = set(_text_columns(df))
-    return df.select([X.nullify(_q(c)).alias(c) if c in text else _q(c) for c in df.columns])
+    return df.select([X.nullify(X.col_sql(c)).alias(c) if c in text else _q(c) for c in df.columns])
 
 
 def _title_key(title: str) -> str:
@@ -91,34 +91,35 @@ def resolve_aliases(columns: list[str], aliases: dict[str, list[str]]) -> dict[s
     return chosen
 
 
-def _conform(df: DataFrame, aliases: dict[str, list[str]]) -> tuple[dict[str, Column], list[str]]:
-    system = [c for c in SYSTEM_COLUMNS]
+_NULL_TEXT = "CAST(NULL AS STRING)"
+
+
+def _conform(df: DataFrame, aliases: dict[str, list[str]]) -> tuple[dict[str, str], list[str]]:
+    """Canonical column -> SQL text of its source column (or a typed null), and pass-through columns."""
+    system = list(SYSTEM_COLUMNS)
     chosen = resolve_aliases([c for c in df.columns if c not in system], aliases)
     used = {raw for raw in chosen.values() if raw is not None}
-    canon = {
-        name: (_q(raw) if raw is not None else F.lit(None).cast("string"))
-        for name, raw in chosen.items()
-    }
+    canon = {name: (X.col_sql(raw) if raw is not None else _NULL_TEXT) for name, raw in chosen.items()}
     passthrough = [c for c in df.columns if c not in used and c not in system and c not in canon and c != HEADER_FLAG]
     return canon, passthrough
 
 
-def _system(df: DataFrame) -> dict[str, Column]:
-    return {c: (_q(c) if c in df.columns else F.lit(None).cast("string")) for c in SYSTEM_COLUMNS}
+def _system(df: DataFrame) -> dict[str, str]:
+    return {c: (X.col_sql(c) if c in df.columns else _NULL_TEXT) for c in SYSTEM_COLUMNS}
+
+
+def _e(sql: str, name: str) -> Column:
+    return F.expr(sql).alias(name)
 
 
 def conform_columns(df: DataFrame, aliases: dict[str, list[str]] | None = None) -> DataFrame:
     """Project a raw deals board onto the canonical deal columns, values as text."""
     aliases = aliases or vocab.DEAL_ALIASES
     canon, passthrough = _conform(df, aliases)
-    cols = [c.alias(n) for n, c in _system(df).items()]
-    cols += [c.alias(n) for n, c in canon.items()]
+    cols = [_e(c, n) for n, c in _system(df).items()]
+    cols += [_e(c, n) for n, c in canon.items()]
     if aliases is vocab.DEAL_ALIASES:
-        cols += [
-            canon["deal_stage"].alias("stage"),
-            canon["owner_code"].alias("owner"),
-            canon["client_code"].alias("company"),
-        ]
+        cols += [_e(canon["deal_stage"], "stage"), _e(canon["owner_code"], "owner"), _e(canon["client_code"], "company")]
     cols += [_q(c) for c in passthrough]
     return df.select(cols)
 
@@ -129,68 +130,68 @@ def conform_columns(df: DataFrame, aliases: dict[str, list[str]] | None = None)
 def _deal_columns(df: DataFrame) -> list[Column]:
     canon, passthrough = _conform(df, vocab.DEAL_ALIASES)
     sys = _system(df)
-    value = X.parse_money(canon["deal_value"])
-    stage = X.canonical_label(canon["deal_stage"], vocab.DEAL_STAGE_LABELS)
-    prob = X.stage_probability(stage)
+    value = X.parse_money_sql(canon["deal_value"])
+    stage = X.canonical_label_sql(canon["deal_stage"], vocab.DEAL_STAGE_LABELS)
+    prob = X.stage_probability_sql(stage)
     return [
-        sys["item_id"].alias("item_id"),
-        sys["name"].alias("name"),
-        sys["state"].alias("state"),
-        sys["group_title"].alias("group_title"),
-        X.parse_timestamp(sys["created_at"]).alias("created_at"),
-        X.parse_timestamp(sys["updated_at"]).alias("updated_at"),
-        value.alias("deal_value"),
-        value.isNull().alias("is_missing_deal_value"),
-        X.canonical_label(canon["sector"], vocab.SECTOR_LABELS).alias("sector"),
-        stage.alias("deal_stage"),
-        X.canonical_label(canon["deal_status"], vocab.DEAL_STATUS_LABELS).alias("deal_status"),
-        X.canonical_label(canon["closure_probability"], vocab.CLOSURE_PROBABILITY_LABELS).alias(
-            "closure_probability"
-        ),
-        X.parse_timestamp(canon["close_date"]).alias("close_date"),
-        X.parse_timestamp(canon["tentative_close_date"]).alias("tentative_close_date"),
-        X.parse_timestamp(canon["created_date"]).alias("created_date"),
-        canon["owner_code"].alias("owner_code"),
-        canon["client_code"].alias("client_code"),
-        stage.alias("stage"),
-        canon["owner_code"].alias("owner"),
-        canon["client_code"].alias("company"),
-        prob.alias("probability"),
-        (value * prob).alias("weighted_value"),
+        _e(sys["item_id"], "item_id"),
+        _e(sys["name"], "name"),
+        _e(sys["state"], "state"),
+        _e(sys["group_title"], "group_title"),
+        _e(X.parse_timestamp_sql(sys["created_at"]), "created_at"),
+        _e(X.parse_timestamp_sql(sys["updated_at"]), "updated_at"),
+        _e(value, "deal_value"),
+        _e(f"({value}) IS NULL", "is_missing_deal_value"),
+        _e(X.canonical_label_sql(canon["sector"], vocab.SECTOR_LABELS), "sector"),
+        _e(stage, "deal_stage"),
+        _e(X.canonical_label_sql(canon["deal_status"], vocab.DEAL_STATUS_LABELS), "deal_status"),
+        _e(X.canonical_label_sql(canon["closure_probability"], vocab.CLOSURE_PROBABILITY_LABELS), "closure_probability"),
+        _e(X.parse_timestamp_sql(canon["close_date"]), "close_date"),
+        _e(X.parse_timestamp_sql(canon["tentative_close_date"]), "tentative_close_date"),
+        _e(X.parse_timestamp_sql(canon["created_date"]), "created_date"),
+        _e(canon["owner_code"], "owner_code"),
+        _e(canon["client_code"], "client_code"),
+        _e(stage, "stage"),
+        _e(canon["owner_code"], "owner"),
+        _e(canon["client_code"], "company"),
+        _e(prob, "probability"),
+        _e(f"({value}) * ({prob})", "weighted_value"),
     ] + [_q(c) for c in passthrough]
 
 
 def _order_columns(df: DataFrame) -> list[Column]:
     canon, passthrough = _conform(df, vocab.ORDER_ALIASES)
     sys = _system(df)
-    status = X.canonical_label(canon["execution_status"], vocab.EXECUTION_STATUS_LABELS)
-    dates = {c: X.parse_timestamp(canon[c]) for c in vocab.ORDER_DATE_COLUMNS}
-    amounts = {c: X.parse_money(canon[c]) for c in vocab.ORDER_AMOUNT_FLAGS}
-    is_complete = X.is_true(status == F.lit("Completed"))
-    delay = X.floor_days(dates["probable_end_date"], dates["data_delivery_date"])
+    status = X.canonical_label_sql(canon["execution_status"], vocab.EXECUTION_STATUS_LABELS)
+    dates = {c: X.parse_timestamp_sql(canon[c]) for c in vocab.ORDER_DATE_COLUMNS}
+    amounts = {c: X.parse_money_sql(canon[c]) for c in vocab.ORDER_AMOUNT_FLAGS}
+    is_complete = f"coalesce(({status}) = 'Completed', false)"
+    delay = (
+        f"CAST(floor((unix_seconds({dates['data_delivery_date']}) - unix_seconds({dates['probable_end_date']})) / 86400) AS BIGINT)"
+    )
     cols = [
-        sys["item_id"].alias("item_id"),
-        sys["name"].alias("name"),
-        sys["state"].alias("state"),
-        sys["group_title"].alias("group_title"),
-        X.parse_timestamp(sys["created_at"]).alias("created_at"),
-        X.parse_timestamp(sys["updated_at"]).alias("updated_at"),
-        status.alias("execution_status"),
-        X.canonical_label(canon["billing_status"], vocab.BILLING_STATUS_LABELS).alias("billing_status"),
-        X.canonical_label(canon["wo_billed_status"], vocab.WO_BILLED_STATUS_LABELS).alias("wo_billed_status"),
-        X.canonical_label(canon["invoice_status"], vocab.INVOICE_STATUS_LABELS).alias("invoice_status"),
-        X.canonical_label(canon["sector"], vocab.SECTOR_LABELS).alias("sector"),
-        X.strip(canon["nature_of_work"]).alias("nature_of_work"),
+        _e(sys["item_id"], "item_id"),
+        _e(sys["name"], "name"),
+        _e(sys["state"], "state"),
+        _e(sys["group_title"], "group_title"),
+        _e(X.parse_timestamp_sql(sys["created_at"]), "created_at"),
+        _e(X.parse_timestamp_sql(sys["updated_at"]), "updated_at"),
+        _e(status, "execution_status"),
+        _e(X.canonical_label_sql(canon["billing_status"], vocab.BILLING_STATUS_LABELS), "billing_status"),
+        _e(X.canonical_label_sql(canon["wo_billed_status"], vocab.WO_BILLED_STATUS_LABELS), "wo_billed_status"),
+        _e(X.canonical_label_sql(canon["invoice_status"], vocab.INVOICE_STATUS_LABELS), "invoice_status"),
+        _e(X.canonical_label_sql(canon["sector"], vocab.SECTOR_LABELS), "sector"),
+        _e(X.strip_sql(canon["nature_of_work"]), "nature_of_work"),
     ]
-    cols += [dates[c].alias(c) for c in vocab.ORDER_DATE_COLUMNS]
+    cols += [_e(dates[c], c) for c in vocab.ORDER_DATE_COLUMNS]
     for amount, flag in vocab.ORDER_AMOUNT_FLAGS.items():
-        cols += [amounts[amount].alias(amount), amounts[amount].isNull().alias(flag)]
+        cols += [_e(amounts[amount], amount), _e(f"({amounts[amount]}) IS NULL", flag)]
     cols += [
-        status.alias("status"),
-        amounts["amount_excl_gst"].alias("revenue"),
-        is_complete.alias("is_complete"),
-        delay.alias("delay_days"),
-        (is_complete & F.coalesce(delay <= 0, F.lit(True))).alias("is_on_time"),
+        _e(status, "status"),
+        _e(amounts["amount_excl_gst"], "revenue"),
+        _e(is_complete, "is_complete"),
+        _e(delay, "delay_days"),
+        _e(f"({is_complete}) AND coalesce(({delay}) <= 0, true)", "is_on_time"),
     ]
     return cols + [_q(c) for c in passthrough]
 
@@ -250,7 +251,7 @@ def coerce_temporal_columns(raw: DataFrame) -> DataFrame:
     """created_at, updated_at and every column named like '*date*' become timestamps."""
     return raw.select(
         [
-            X.parse_timestamp(_q(c)).alias(c)
+            X.parse_timestamp(X.col_sql(c)).alias(c)
             if (c in ("created_at", "updated_at") or "date" in c.lower())
             else _q(c)
             for c in raw.columns
@@ -263,7 +264,7 @@ def flag_missing_values(orders_raw: DataFrame) -> DataFrame:
     canon, _ = _conform(orders_raw, vocab.ORDER_ALIASES)
     cols = [_q("item_id")]
     for amount, flag in vocab.ORDER_AMOUNT_FLAGS.items():
-        cols.append(X.parse_money(canon[amount]).isNull().alias(flag))
+        cols.append(_e(f"({X.parse_money_sql(canon[amount])}) IS NULL", flag))
     return orders_raw.select(cols)
 
 
@@ -274,7 +275,7 @@ def stage_weighted_value(deals: DataFrame) -> DataFrame:
 
 def with_effective_probability(deals: DataFrame) -> DataFrame:
     """Adds effective_prob (label weight, else stage) and the weighted value."""
-    prob = X.effective_probability(F.col("closure_probability"), F.col("deal_stage"))
+    prob = X.effective_probability("closure_probability", "deal_stage")
     return deals.withColumn("effective_prob", prob).withColumn(
         "calculated_weighted_value", F.col("deal_value") * F.col("effective_prob")
     )

@@ -23,7 +23,7 @@ from dealscope.operators.sales import is_open, is_won
 
 
 def link_key(name: Column | None = None) -> Column:
-    return F.lower(X.strip(name if name is not None else F.col("name")))
+    return F.lower(X.strip_col(name if name is not None else F.col("name")))
 
 
 def keyed(rows: DataFrame) -> DataFrame:

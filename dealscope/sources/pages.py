@@ -249,7 +249,7 @@ def _lookup(pairs: dict[str, str]) -> Column:
 
 def decode_cell(cell: Column, col_type: Column) -> Column:
     """Value of one cell as text by its column type ('true'/'false' for boolean)."""
-    text = X.strip(F.coalesce(cell["text"], F.lit("")))
+    text = X.strip_col(F.coalesce(cell["text"], F.lit("")))
     value = cell["value"]
     value_is_object = F.json_object_keys(value).isNotNull()
     persons = F.from_json(value, PERSON_SCHEMA)["personsAndTeams"]
@@ -372,7 +372,7 @@ def board_items_flatten(
 def latest_versions(flat: DataFrame) -> DataFrame:
     """Per item id, the version with the latest updated_at (null oldest), ties to later fetched_at."""
     order = F.struct(
-        X.parse_timestamp(F.col("updated_at")).alias("u"),
+        X.parse_timestamp("updated_at").alias("u"),
         F.col("fetched_at"),
         F.col("sync_id"),
         F.col("page_no"),
@@ -397,7 +397,7 @@ def board_pages_ingest(pages: DataFrame, schemas: DataFrame, board_id: int) -> D
 def dedupe_by_id(board: DataFrame) -> DataFrame:
     """One row per item id: latest updated_at (null oldest), then the greatest row."""
     cols = [c for c in board.columns if c != "item_id"]
-    order = F.struct(X.parse_timestamp(F.col("updated_at")).alias("_u"), *[F.col(c) for c in cols])
+    order = F.struct(X.parse_timestamp("updated_at").alias("_u"), *[F.col(c) for c in cols])
     return board.groupBy("item_id").agg(F.max_by(F.struct(*cols), order).alias("r")).select("item_id", "r.*")
 
 
@@ -413,8 +413,8 @@ def upsert_items(target: DataFrame, source: DataFrame) -> DataFrame:
     t = dedupe_by_id(target).withColumn("_present", F.lit(True))
     s = source.select(cols).withColumn("_present", F.lit(True))
     j = t.alias("t").join(s.alias("s"), "item_id", "full")
-    tu = X.parse_timestamp(F.col("t.updated_at"))
-    su = X.parse_timestamp(F.col("s.updated_at"))
+    tu = X.parse_timestamp("t.updated_at")
+    su = X.parse_timestamp("s.updated_at")
     in_t = X.is_true(F.col("t._present"))
     in_s = X.is_true(F.col("s._present"))
     source_wins = in_s & (~in_t | tu.isNull() | X.is_true(su >= tu))

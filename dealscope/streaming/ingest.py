@@ -70,7 +70,7 @@ def _stream_items(classified: DataFrame, board_id: int) -> DataFrame:
 
 def _version_order() -> Column:
     return F.struct(
-        X.parse_timestamp(F.col("updated_at")).alias("u"),
+        X.parse_timestamp("updated_at").alias("u"),
         F.col("fetched_at"),
         F.col("sync_id"),
         F.col("page_no"),

@@ -44,7 +44,7 @@ MONEY_CASES = [
 
 def test_parse_money(spark):
     df = spark.createDataFrame([(r,) for r, _ in MONEY_CASES], "raw string")
-    got = dict(df.select("raw", X.parse_money(F.col("raw")).alias("v")).collect())
+    got = dict(df.select("raw", X.parse_money("raw").alias("v")).collect())
     for raw, want in MONEY_CASES:
         assert got[raw] == pytest.approx(want) if want is not None else got[raw] is None, raw
 
@@ -79,7 +79,7 @@ DATE_CASES = [
 
 def test_parse_timestamp(spark):
     df = spark.createDataFrame([(r,) for r, _ in DATE_CASES], "raw string")
-    got = dict(df.select("raw", X.parse_timestamp(F.col("raw")).alias("v")).collect())
+    got = dict(df.select("raw", X.parse_timestamp("raw").alias("v")).collect())
     for raw, want in DATE_CASES:
         assert got[raw] == want, raw
 
@@ -112,7 +112,7 @@ LABEL_CASES = [
 @pytest.mark.parametrize("dictionary,raw,want", LABEL_CASES)
 def test_canonical_label(spark, dictionary, raw, want):
     df = spark.createDataFrame([(raw,)], "raw string")
-    got = df.select(X.canonical_label(F.col("raw"), vocab.LABEL_DICTIONARIES[dictionary])).first()[0]
+    got = df.select(X.canonical_label("raw", vocab.LABEL_DICTIONARIES[dictionary])).first()[0]
     assert got == want
 
 
@@ -120,7 +120,7 @@ def test_strip_matches_python_whitespace(spark):
     # Every character Python's str.strip() removes is removed, and no other.
     text = "".join(chr(i) for i in range(0x3001) if chr(i).isspace())
     df = spark.createDataFrame([(text + "a b" + text,), ("​x​",)], "raw string")
-    got = [r[0] for r in df.select(X.strip(F.col("raw"))).collect()]
+    got = [r[0] for r in df.select(X.strip("raw")).collect()]
     assert got == ["a b", "​x​"]
 
 
