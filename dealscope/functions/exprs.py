@@ -81,23 +81,43 @@ def nullify(c: str) -> Column:
     return F.expr(nullify_sql(c))
 
 
-_MONEY_STRIP_SQL = sql_string("[₹$€£,]|[" + WHITESPACE + "]")
-_PLAIN_NUMBER_SQL = sql_string("^([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+]?[0-9]+)?$")
 
 
-def parse_money_sql(c: str) -> str:
-    head = f"substring_index(regexp_replace({c}, {_MONEY_STRIP_SQL}, ''), '-', 1)"
-    low = f"lower({head})"
-    scale = f"(CASE WHEN {low} LIKE '%cr' THEN 10000000 WHEN {low} LIKE '%l' THEN 100000 WHEN {low} LIKE '%k' THEN 1000 ELSE 1 END)"
-    cut = f"(CASE WHEN {low} LIKE '%cr' THEN 2 WHEN {low} LIKE '%l' OR {low} LIKE '%k' THEN 1 ELSE 0 END)"
-    number = f"substring({head}, 1, length({head}) - {cut})"
+# A plain decimal number (optional exponent) and an optional Cr / L / K
+# suffix, matched in one pass over the compacted text.
+_MONEY_PARTS_SQL = sql_string("^((?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?:[eE][+]?[0-9]+)?)((?i:cr|l|k)?)$")
+
+
+# Characters dropped from money text: currency signs, commas, white space.
+_MONEY_DROP_SQL = sql_string("₹$€£," + WHITESPACE)
+
+
+def money_head_sql(c: str) -> str:
+    """Money text without currency signs, commas and white space, cut at the first '-'."""
+    return f"substring_index(translate({c}, {_MONEY_DROP_SQL}, ''), '-', 1)"
+
+
+def money_number_sql(head: str) -> str:
+    """The number part of a compacted money text; '' when the text is not a number."""
+    return f"regexp_extract({head}, {_MONEY_PARTS_SQL}, 1)"
+
+
+def money_suffix_sql(head: str) -> str:
+    return f"lower(regexp_extract({head}, {_MONEY_PARTS_SQL}, 2))"
+
+
+def money_amount_sql(number: str, suffix: str) -> str:
+    """Amount from a number text and a lower-case suffix (see ``parse_money``)."""
+    scale = f"(CASE {suffix} WHEN 'cr' THEN 10000000 WHEN 'l' THEN 100000 WHEN 'k' THEN 1000 ELSE 1 END)"
     exact = f"CAST(try_multiply(try_cast({number} AS {MONEY}), CAST({scale} AS DECIMAL(10,0))) AS DOUBLE)"
     approx = f"(try_cast({number} AS DOUBLE) * CAST({scale} AS DOUBLE))"
-    amount = f"coalesce({exact}, CASE WHEN abs({approx}) < double('inf') THEN {approx} END)"
-    return (
-        f"CAST(CASE WHEN NOT coalesce({is_sentinel_sql(c)}, true) AND {number} RLIKE {_PLAIN_NUMBER_SQL} "
-        f"THEN {amount} END AS DOUBLE)"
-    )
+    return f"CAST(CASE WHEN {number} != '' THEN coalesce({exact}, CASE WHEN abs({approx}) < double('inf') THEN {approx} END) END AS DOUBLE)"
+
+
+def parse_money_sql(c: str) -> str:
+    head = money_head_sql(c)
+    amount = money_amount_sql(money_number_sql(head), money_suffix_sql(head))
+    return f"CASE WHEN NOT coalesce({is_sentinel_sql(c)}, true) THEN {amount} END"
 
 
 def parse_money(c: str) -> Column:
@@ -115,17 +135,20 @@ def parse_money(c: str) -> Column:
 
 # Text shapes of the date patterns. A pattern is only tried on text of its
 # shape: a failed parse costs a caught exception, so trying all patterns on
-# every cell would dominate the cleaning time. Shapes are disjoint, and the
+# every cell would dominate the cleaning time. Shapes are disjoint, so their
+# order here (most frequent first) does not change results, and the
 # patterns inside one shape keep their order in DATE_PATTERNS, so the first
-# matching pattern is the same as when trying the whole list.
+# matching pattern is the same as when trying the whole list. ISO shapes
+# first try Spark's native string-to-timestamp cast, which accepts exactly
+# these well-formed ISO texts and is much faster than a pattern parse.
 _D12 = "[0-9]{1,2}"
 _DATE_SHAPES = [
-    (rf"^[0-9]{{4}}-{_D12}-{_D12}$", ["yyyy-M-d"]),
-    (rf"^[0-9]{{4}}-{_D12}-{_D12}T{_D12}:{_D12}:{_D12}$", ["yyyy-M-d'T'H:m:s"]),
     (
         rf"^[0-9]{{4}}-{_D12}-{_D12}T{_D12}:{_D12}:{_D12}(Z|[+-][0-9]{{2}}:?[0-9]{{2}})$",
         ["yyyy-M-d'T'H:m:sXXX", "yyyy-M-d'T'H:m:sXX"],
     ),
+    (rf"^[0-9]{{4}}-{_D12}-{_D12}$", ["yyyy-M-d"]),
+    (rf"^[0-9]{{4}}-{_D12}-{_D12}T{_D12}:{_D12}:{_D12}$", ["yyyy-M-d'T'H:m:s"]),
     (rf"^{_D12}/{_D12}/[0-9]{{4}}$", ["d/M/yyyy", "M/d/yyyy"]),
     (rf"^{_D12}-{_D12}-[0-9]{{4}}$", ["d-M-yyyy", "M-d-yyyy"]),
     (rf"^{_D12} [A-Za-z]+ [0-9]{{4}}$", ["d MMM yyyy", "d MMMM yyyy"]),
@@ -136,14 +159,20 @@ _DATE_SHAPES = [
 ]
 
 
-def parse_timestamp_sql(c: str) -> str:
-    text = strip_sql(c)
+def timestamp_from_trimmed_sql(text: str) -> str:
+    """Timestamp of already trimmed, non-placeholder date text."""
     branches = []
     for shape, patterns in _DATE_SHAPES:
-        attempt = ", ".join(f"try_to_timestamp({text}, {sql_string(p)})" for p in patterns)
-        attempt = f"coalesce({attempt})" if len(patterns) > 1 else attempt
+        tries = [f"try_to_timestamp({text}, {sql_string(p)})" for p in patterns]
+        if patterns[0].startswith("yyyy-M-d") and " " not in patterns[0]:
+            tries.insert(0, f"try_cast({text} AS TIMESTAMP)")
+        attempt = f"coalesce({', '.join(tries)})" if len(tries) > 1 else tries[0]
         branches.append(f"WHEN {text} RLIKE {sql_string(shape)} THEN {attempt}")
-    return f"CASE WHEN NOT coalesce({is_sentinel_sql(c)}, true) THEN CASE {' '.join(branches)} END END"
+    return f"CASE {' '.join(branches)} END"
+
+
+def parse_timestamp_sql(c: str) -> str:
+    return f"CASE WHEN NOT coalesce({is_sentinel_sql(c)}, true) THEN {timestamp_from_trimmed_sql(strip_sql(c))} END"
 
 
 def parse_timestamp(c: str) -> Column:
@@ -159,10 +188,13 @@ def _map_sql(table: dict) -> str:
     return "map(" + ", ".join(f"{sql_string(str(k))}, {sql_string(v) if isinstance(v, str) else repr(v)}" for k, v in table.items()) + ")"
 
 
+def label_from_trimmed_sql(t: str, labels: dict[str, list[str]]) -> str:
+    """Canonical label of already trimmed, non-placeholder text."""
+    return f"coalesce(try_element_at({_map_sql(vocab.lookup_table(labels))}, lower({t})), {t})"
+
+
 def canonical_label_sql(c: str, labels: dict[str, list[str]]) -> str:
-    t = strip_sql(c)
-    lookup = f"try_element_at({_map_sql(vocab.lookup_table(labels))}, lower({t}))"
-    return f"CASE WHEN NOT coalesce({is_sentinel_sql(c)}, true) THEN coalesce({lookup}, {t}) END"
+    return f"CASE WHEN NOT coalesce({is_sentinel_sql(c)}, true) THEN {label_from_trimmed_sql(strip_sql(c), labels)} END"
 
 
 def canonical_label(c: str, labels: dict[str, list[str]]) -> Column:

@@ -127,63 +127,109 @@ def conform_columns(df: DataFrame, aliases: dict[str, list[str]] | None = None)
 # -- typed cleaning ----------------------------------------------------------
 
 
-def _deal_columns(df: DataFrame) -> list[Column]:
+def _stage(df: DataFrame, canon: dict[str, str], money: list[str], texts: list[str]) -> tuple[DataFrame, dict, dict]:
+    """Add per-cell intermediate columns in their own projections.
+
+    Catalyst does not share a subexpression that several CASE branches use,
+    so parts that later expressions read more than once (trimmed text, the
+    compacted money text and its number / suffix split) are computed here,
+    once per cell; they stay separate projections because they are not
+    cheap and are referenced several times.
+    """
+    heads = {c: f"_h_{c}" for c in money}
+    trims = {c: f"_t_{c}" for c in texts}
+    staged = df.select(
+        "*",
+        *[_e(X.money_head_sql(canon[c]), heads[c]) for c in money],
+        *[_e(X.strip_sql(canon[c]), trims[c]) for c in texts],
+    )
+    staged = staged.select(
+        "*",
+        *[_e(X.money_number_sql(X.col_sql(heads[c])), f"_n_{c}") for c in money],
+        *[_e(X.money_suffix_sql(X.col_sql(heads[c])), f"_x_{c}") for c in money],
+    )
+    amounts = {c: X.money_amount_sql(X.col_sql(f"_n_{c}"), X.col_sql(f"_x_{c}")) for c in money}
+    trimmed = {c: X.col_sql(trims[c]) for c in texts}
+    return staged, amounts, trimmed
+
+
+def _typed_deals(df: DataFrame) -> DataFrame:
+    """Typed deal columns of a deduplicated, placeholder-free, flagged board."""
     canon, passthrough = _conform(df, vocab.DEAL_ALIASES)
-    sys = _system(df)
-    value = X.parse_money_sql(canon["deal_value"])
-    stage = X.canonical_label_sql(canon["deal_stage"], vocab.DEAL_STAGE_LABELS)
-    prob = X.stage_probability_sql(stage)
-    return [
-        _e(sys["item_id"], "item_id"),
-        _e(sys["name"], "name"),
-        _e(sys["state"], "state"),
-        _e(sys["group_title"], "group_title"),
-        _e(X.parse_timestamp_sql(sys["created_at"]), "created_at"),
-        _e(X.parse_timestamp_sql(sys["updated_at"]), "updated_at"),
+    canon = {**canon, **_system(df)}
+    dates = ["created_at", "updated_at", "close_date", "tentative_close_date", "created_date"]
+    labels = {
+        "sector": vocab.SECTOR_LABELS,
+        "deal_stage": vocab.DEAL_STAGE_LABELS,
+        "deal_status": vocab.DEAL_STATUS_LABELS,
+        "closure_probability": vocab.CLOSURE_PROBABILITY_LABELS,
+    }
+    staged, amounts, t = _stage(df, canon, ["deal_value"], dates + list(labels))
+    lab = {c: X.label_from_trimmed_sql(t[c], d) for c, d in labels.items()}
+    ts = {c: X.timestamp_from_trimmed_sql(t[c]) for c in dates}
+    value = amounts["deal_value"]
+    prob = X.stage_probability_sql(lab["deal_stage"])
+    cols = [
+        _e(canon["item_id"], "item_id"),
+        _e(canon["name"], "name"),
+        _e(canon["state"], "state"),
+        _e(canon["group_title"], "group_title"),
+        _e(ts["created_at"], "created_at"),
+        _e(ts["updated_at"], "updated_at"),
         _e(value, "deal_value"),
         _e(f"({value}) IS NULL", "is_missing_deal_value"),
-        _e(X.canonical_label_sql(canon["sector"], vocab.SECTOR_LABELS), "sector"),
-        _e(stage, "deal_stage"),
-        _e(X.canonical_label_sql(canon["deal_status"], vocab.DEAL_STATUS_LABELS), "deal_status"),
-        _e(X.canonical_label_sql(canon["closure_probability"], vocab.CLOSURE_PROBABILITY_LABELS), "closure_probability"),
-        _e(X.parse_timestamp_sql(canon["close_date"]), "close_date"),
-        _e(X.parse_timestamp_sql(canon["tentative_close_date"]), "tentative_close_date"),
-        _e(X.parse_timestamp_sql(canon["created_date"]), "created_date"),
+        _e(lab["sector"], "sector"),
+        _e(lab["deal_stage"], "deal_stage"),
+        _e(lab["deal_status"], "deal_status"),
+        _e(lab["closure_probability"], "closure_probability"),
+        _e(ts["close_date"], "close_date"),
+        _e(ts["tentative_close_date"], "tentative_close_date"),
+        _e(ts["created_date"], "created_date"),
         _e(canon["owner_code"], "owner_code"),
         _e(canon["client_code"], "client_code"),
-        _e(stage, "stage"),
+        _e(lab["deal_stage"], "stage"),
         _e(canon["owner_code"], "owner"),
         _e(canon["client_code"], "company"),
         _e(prob, "probability"),
         _e(f"({value}) * ({prob})", "weighted_value"),
-    ] + [_q(c) for c in passthrough]
+    ]
+    return staged.select(*cols, *[_q(c) for c in passthrough], F.col(HEADER_FLAG))
 
 
-def _order_columns(df: DataFrame) -> list[Column]:
+def _typed_orders(df: DataFrame) -> DataFrame:
+    """Typed work-order columns of a deduplicated, placeholder-free, flagged board."""
     canon, passthrough = _conform(df, vocab.ORDER_ALIASES)
-    sys = _system(df)
-    status = X.canonical_label_sql(canon["execution_status"], vocab.EXECUTION_STATUS_LABELS)
-    dates = {c: X.parse_timestamp_sql(canon[c]) for c in vocab.ORDER_DATE_COLUMNS}
-    amounts = {c: X.parse_money_sql(canon[c]) for c in vocab.ORDER_AMOUNT_FLAGS}
+    canon = {**canon, **_system(df)}
+    dates = ["created_at", "updated_at", *vocab.ORDER_DATE_COLUMNS]
+    labels = {
+        "execution_status": vocab.EXECUTION_STATUS_LABELS,
+        "billing_status": vocab.BILLING_STATUS_LABELS,
+        "wo_billed_status": vocab.WO_BILLED_STATUS_LABELS,
+        "invoice_status": vocab.INVOICE_STATUS_LABELS,
+        "sector": vocab.SECTOR_LABELS,
+    }
+    money = list(vocab.ORDER_AMOUNT_FLAGS)
+    staged, amounts, t = _stage(df, canon, money, dates + list(labels) + ["nature_of_work"])
+    lab = {c: X.label_from_trimmed_sql(t[c], d) for c, d in labels.items()}
+    ts = {c: X.timestamp_from_trimmed_sql(t[c]) for c in dates}
+    status = lab["execution_status"]
     is_complete = f"coalesce(({status}) = 'Completed', false)"
-    delay = (
-        f"CAST(floor((unix_seconds({dates['data_delivery_date']}) - unix_seconds({dates['probable_end_date']})) / 86400) AS BIGINT)"
-    )
+    delay = f"CAST(floor((unix_seconds({ts['data_delivery_date']}) - unix_seconds({ts['probable_end_date']})) / 86400) AS BIGINT)"
     cols = [
-        _e(sys["item_id"], "item_id"),
-        _e(sys["name"], "name"),
-        _e(sys["state"], "state"),
-        _e(sys["group_title"], "group_title"),
-        _e(X.parse_timestamp_sql(sys["created_at"]), "created_at"),
-        _e(X.parse_timestamp_sql(sys["updated_at"]), "updated_at"),
+        _e(canon["item_id"], "item_id"),
+        _e(canon["name"], "name"),
+        _e(canon["state"], "state"),
+        _e(canon["group_title"], "group_title"),
+        _e(ts["created_at"], "created_at"),
+        _e(ts["updated_at"], "updated_at"),
         _e(status, "execution_status"),
-        _e(X.canonical_label_sql(canon["billing_status"], vocab.BILLING_STATUS_LABELS), "billing_status"),
-        _e(X.canonical_label_sql(canon["wo_billed_status"], vocab.WO_BILLED_STATUS_LABELS), "wo_billed_status"),
-        _e(X.canonical_label_sql(canon["invoice_status"], vocab.INVOICE_STATUS_LABELS), "invoice_status"),
-        _e(X.canonical_label_sql(canon["sector"], vocab.SECTOR_LABELS), "sector"),
-        _e(X.strip_sql(canon["nature_of_work"]), "nature_of_work"),
+        _e(lab["billing_status"], "billing_status"),
+        _e(lab["wo_billed_status"], "wo_billed_status"),
+        _e(lab["invoice_status"], "invoice_status"),
+        _e(lab["sector"], "sector"),
+        _e(t["nature_of_work"], "nature_of_work"),
     ]
-    cols += [_e(dates[c], c) for c in vocab.ORDER_DATE_COLUMNS]
+    cols += [_e(ts[c], c) for c in vocab.ORDER_DATE_COLUMNS]
     for amount, flag in vocab.ORDER_AMOUNT_FLAGS.items():
         cols += [_e(amounts[amount], amount), _e(f"({amounts[amount]}) IS NULL", flag)]
     cols += [
@@ -193,7 +239,7 @@ def _order_columns(df: DataFrame) -> list[Column]:
         _e(delay, "delay_days"),
         _e(f"({is_complete}) AND coalesce(({delay}) <= 0, true)", "is_on_time"),
     ]
-    return cols + [_q(c) for c in passthrough]
+    return staged.select(*cols, *[_q(c) for c in passthrough], F.col(HEADER_FLAG))
 
 
 @dataclass
@@ -223,9 +269,8 @@ def flag_board(raw: DataFrame, board: str, group_by: list[str] | None = None) ->
     deduped = drop_duplicate_rows(raw)
     flagged = deduped.withColumn(HEADER_FLAG, header_row_flag(raw))
     nulled = nullify_sentinels(flagged)
-    typed_cols = _deal_columns(nulled) if board == "deals" else _order_columns(nulled)
     # Non-text group columns (such as sync ids) pass through with the rest.
-    rows = nulled.select(*typed_cols, F.col(HEADER_FLAG))
+    rows = _typed_deals(nulled) if board == "deals" else _typed_orders(nulled)
     return FlaggedBoard(board, rows, group_by)
 
 
