@@ -215,15 +215,12 @@ def union_flat(components: list[Component]) -> DataFrame:
 UNBOUNDED = {"linked_pairs", "ambiguous_links"}
 
 
-def write_sections(components: list[Component], out_dir: str) -> None:
-    """Write each section as its own flat table and each unbounded list as a dataset."""
-    by_section: dict[str, list[Component]] = {}
+def write_sections(flat: DataFrame, components: list[Component], out_dir: str) -> None:
+    """Write each section as its own table (one folder per section) and each unbounded list as a dataset."""
+    flat.write.mode("overwrite").partitionBy("section").parquet(f"{out_dir}/sections")
     for c in components:
-        by_section.setdefault(c.section, []).append(c)
         if c.name in UNBOUNDED:
             c.frame.write.mode("overwrite").parquet(f"{out_dir}/lists/{c.name}")
-    for section, comps in by_section.items():
-        union_flat(comps).write.mode("overwrite").parquet(f"{out_dir}/sections/{section}")
 
 
 def leadership_report(
@@ -248,9 +245,12 @@ def leadership_report(
             quality.board_quality(quality.board_profile(orders_flagged))
         )
         comps.append(Component("quality", "combined_quality", quality.combined_quality(scores)))
+    flat = union_flat(comps)
     if out_dir:
-        write_sections(comps, out_dir)
-    return union_flat(comps)
+        # Computed once, then both written and returned from the checkpoint.
+        flat = flat.checkpoint()
+        write_sections(flat, comps, out_dir)
+    return flat
 
 
 def scoped_report(

@@ -51,10 +51,26 @@ def read_schemas(spark: SparkSession, base_dir: str) -> DataFrame:
 # -- validation ----------------------------------------------------------------
 
 
+def spread(pages: DataFrame) -> DataFrame:
+    """Spread a batch of landings over the cores before the JSON parse.
+
+    A landing holds a whole page of items, so parsing is heavy per row; a
+    small landed table read as fewer splits than cores would parse in a few
+    tasks. Large inputs already have many splits and are left alone.
+    """
+    if pages.isStreaming:
+        return pages
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        return pages.repartition(cores)
+    return pages
+
+
+
 def classify_landings(pages: DataFrame) -> DataFrame:
     """Each landing with its parsed page and status: ok, truncated, api_error or wrong_shape."""
     parsed = F.from_json(F.col("body"), BODY_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"})
-    p = pages.withColumn("_p", parsed)
+    p = spread(pages).withColumn("_p", parsed)
     page = F.when(F.col("page_no") == 0, F.col("_p.data.boards")[0]["items_page"]).otherwise(
         F.col("_p.data.next_items_page")
     )
@@ -385,7 +401,11 @@ def latest_versions(flat: DataFrame) -> DataFrame:
 
 def board_pages_ingest(pages: DataFrame, schemas: DataFrame, board_id: int) -> DataFrame:
     """Current flat snapshot of a board from its landed pages, deleted items left out."""
-    items = board_items_scan(pages, board_id)
+    from dealscope.session import shared_dir
+
+    shared_dir(pages.sparkSession)
+    # Read twice (unknown column ids, then the flat rows): checkpoint once.
+    items = board_items_scan(pages, board_id).checkpoint()
     flat = board_items_flatten(items, schemas, board_id, keep=["fetched_at", "page_no", "item_pos"])
     latest = latest_versions(flat)
     return latest.where(~X.is_true(F.col("state") == "deleted")).drop("sync_id", "fetched_at", "page_no", "item_pos")
