@@ -25,6 +25,10 @@ from dealscope.streaming import ingest as S
 
 AS_OF = dt.datetime(2026, 7, 1, 0, 0, 0)
 
+# Layout version of stored state (stream checkpoints, merged boards); a new
+# layout starts from fresh folders instead of resuming incompatible state.
+STATE_LAYOUT = "v1"
+
 
 def _raw(spark: SparkSession, d: str, board: str) -> DataFrame:
     return boards.read_board(spark, d, board)
@@ -458,7 +462,9 @@ def board_item_upsert(spark: SparkSession, d: str) -> DataFrame:
     """Merge the latest landed deal versions into the stored flat deals board."""
     from dealscope.plans.snapshots import publish_version, read_current
 
-    table_dir = store_path(spark, "boards", "deals")
+    import hashlib
+
+    table_dir = store_path(spark, "boards", STATE_LAYOUT, "deals-" + hashlib.sha1(d.encode()).hexdigest()[:12])
     target = read_current(spark, table_dir)
     if target is None:
         target = _raw(spark, d, "deals")
@@ -468,7 +474,7 @@ def board_item_upsert(spark: SparkSession, d: str) -> DataFrame:
     source = P.latest_versions(flat)
     merged = P.upsert_items(target, source).checkpoint()
     counts = P.upsert_counts(merged)
-    counts.write.mode("append").parquet(store_path(spark, "boards", "deals_upsert_counts"))
+    counts.write.mode("append").parquet(table_dir + "-upsert-counts")
     result = merged.where(F.col("_change").isin("inserted", "updated", "kept")).drop("_change")
     path = publish_version(spark, result, table_dir)
     return spark.read.parquet(path)
@@ -489,7 +495,7 @@ def _stream_state(spark: SparkSession, d: str, name: str) -> str:
     import hashlib
 
     tag = hashlib.sha1(d.encode()).hexdigest()[:12]
-    return store_path(spark, "streams", f"{name}-{tag}")
+    return store_path(spark, "streams", STATE_LAYOUT, f"{name}-{tag}")
 
 
 def board_pages_stream_ingest(spark: SparkSession, d: str) -> DataFrame:

@@ -307,10 +307,10 @@ def coerce_temporal_columns(raw: DataFrame) -> DataFrame:
 def flag_missing_values(orders_raw: DataFrame) -> DataFrame:
     """Per raw work-order row: item_id and one missing flag per amount column."""
     canon, _ = _conform(orders_raw, vocab.ORDER_ALIASES)
-    cols = [_q("item_id")]
-    for amount, flag in vocab.ORDER_AMOUNT_FLAGS.items():
-        cols.append(_e(f"({X.parse_money_sql(canon[amount])}) IS NULL", flag))
-    return orders_raw.select(cols)
+    nulled = {c: f"CASE WHEN NOT coalesce({X.is_sentinel_sql(src)}, false) THEN {src} END" for c, src in canon.items()}
+    staged, amounts, _ = _stage(orders_raw, nulled, list(vocab.ORDER_AMOUNT_FLAGS), [])
+    flags = [_e(f"({amounts[a]}) IS NULL", flag) for a, flag in vocab.ORDER_AMOUNT_FLAGS.items()]
+    return staged.select(_q("item_id"), *flags)
 
 
 def stage_weighted_value(deals: DataFrame) -> DataFrame:
