@@ -18,7 +18,7 @@ from dealscope.functions import exprs as X
 from dealscope.functions import vocab
 from dealscope.operators import clean, delivery, filters, linkage, quality, risks, sales
 from dealscope.plans import reports, sync_trends
-from dealscope.session import store_path
+from dealscope.session import materialise, store_path
 from dealscope.sources import boards
 from dealscope.sources import pages as P
 from dealscope.streaming import ingest as S
@@ -47,11 +47,10 @@ def _flagged(spark: SparkSession, d: str):
 
 
 def _materialised(spark: SparkSession, d: str):
-    """Clean both boards once and cut their lineage with a reliable checkpoint."""
-    store_path(spark)  # makes sure a checkpoint folder is set
+    """Clean both boards once and store them as Parquet tables in the shared folder."""
     fd, fo = _flagged(spark, d)
-    fd = clean.FlaggedBoard(fd.board, fd.rows.checkpoint(), fd.group_by)
-    fo = clean.FlaggedBoard(fo.board, fo.rows.checkpoint(), fo.group_by)
+    fd = clean.FlaggedBoard(fd.board, materialise(fd.rows, "clean-deals"), fd.group_by)
+    fo = clean.FlaggedBoard(fo.board, materialise(fo.rows, "clean-orders"), fo.group_by)
     return fd, fo
 
 
@@ -523,4 +522,4 @@ def landing_status_by_day(spark: SparkSession, d: str) -> DataFrame:
 def win_probability_model(spark: SparkSession, d: str) -> DataFrame:
     from dealscope.operators import win_model
 
-    return win_model.win_probability_model(_deals(spark, d).checkpoint())
+    return win_model.win_probability_model(materialise(_deals(spark, d), "clean-deals"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from dealscope.functions import exprs as X
 from dealscope.functions import vocab
+from dealscope.functions.onepass import OnePass
 
 DEFAULT_AS_OF = dt.datetime(2026, 7, 1, 0, 0, 0)
 
@@ -43,25 +44,34 @@ def sector_work_order_metrics(orders: DataFrame) -> DataFrame:
     )
 
 
-def delivery_kpis(orders: DataFrame) -> DataFrame:
+def delivery_kpis_pass() -> OnePass:
     """Completion rate, on-time rate among completed orders, delayed count and mean delay."""
     delayed = X.is_true(F.col("delay_days") > 0)
-    agg = orders.agg(
-        F.count(F.lit(1)).alias("total_work_orders"),
-        F.count_if(X.is_true(F.col("is_complete"))).alias("completed"),
-        F.count_if(X.is_true(F.col("is_on_time"))).alias("_on_time"),
-        F.count_if(delayed).alias("delayed_count"),
-        F.sum(F.when(delayed, F.col("delay_days"))).alias("_delay_sum"),
-    )
-    avg_delay = F.bround(F.try_divide(F.col("_delay_sum").cast(X.COUNT), F.col("delayed_count").cast(X.COUNT)), 1)
-    return agg.select(
-        "total_work_orders",
-        "completed",
-        X.pct(F.col("completed"), F.col("total_work_orders")).alias("completion_rate_pct"),
-        X.pct(F.col("_on_time"), F.col("completed")).alias("on_time_rate_pct"),
-        "delayed_count",
-        F.coalesce(avg_delay.cast("double"), F.lit(0.0)).alias("avg_delay_days"),
-    )
+    aggs = [
+        ("total_work_orders", F.count(F.lit(1))),
+        ("completed", F.count_if(X.is_true(F.col("is_complete")))),
+        ("_on_time", F.count_if(X.is_true(F.col("is_on_time")))),
+        ("delayed_count", F.count_if(delayed)),
+        ("_delay_sum", F.sum(F.when(delayed, F.col("delay_days")))),
+    ]
+
+    def finish(a: DataFrame, keys: list[str]) -> DataFrame:
+        avg_delay = F.bround(F.try_divide(F.col("_delay_sum").cast(X.COUNT), F.col("delayed_count").cast(X.COUNT)), 1)
+        return a.select(
+            *keys,
+            "total_work_orders",
+            "completed",
+            X.pct(F.col("completed"), F.col("total_work_orders")).alias("completion_rate_pct"),
+            X.pct(F.col("_on_time"), F.col("completed")).alias("on_time_rate_pct"),
+            "delayed_count",
+            F.coalesce(avg_delay.cast("double"), F.lit(0.0)).alias("avg_delay_days"),
+        )
+
+    return OnePass(aggs, finish)
+
+
+def delivery_kpis(orders: DataFrame) -> DataFrame:
+    return delivery_kpis_pass().run(orders)
 
 
 def _share_of_total(grouped: DataFrame) -> Column:
@@ -89,9 +99,18 @@ def execution_breakdown(orders: DataFrame) -> DataFrame:
     )
 
 
-def receivable_total(orders: DataFrame) -> DataFrame:
+def receivable_total_pass() -> OnePass:
     """Total amount receivable over all orders."""
-    return orders.agg(X.money_out(X.money_sum(F.col("amount_receivable"))).alias("amount_receivable_total"))
+    aggs = [("_r", X.money_sum(F.col("amount_receivable")))]
+
+    def finish(a: DataFrame, keys: list[str]) -> DataFrame:
+        return a.select(*keys, X.money_out(F.col("_r")).alias("amount_receivable_total"))
+
+    return OnePass(aggs, finish)
+
+
+def receivable_total(orders: DataFrame) -> DataFrame:
+    return receivable_total_pass().run(orders)
 
 
 def receivable_by_sector(orders: DataFrame) -> DataFrame:
@@ -116,15 +135,18 @@ def unbilled_delivery(as_of: dt.datetime = DEFAULT_AS_OF) -> Column:
     return delivered & X.not_in(F.lower(F.col("invoice_status")), vocab.INVOICED_STATES)
 
 
-def overdue_collections(orders: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, k: int = 15) -> DataFrame:
+def overdue_collections(
+    orders: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, k: int = 15, flagged_count: Column | None = None
+) -> DataFrame:
     """The k oldest delivered-but-not-invoiced orders, with the total flagged count.
 
-    The count is a scalar subquery (one aggregate, evaluated once), and the
-    list is a top-k, so no step gathers the flagged rows in one place.
+    The count is a scalar subquery (one aggregate, evaluated once; callers
+    that already aggregated the orders pass it in), and the list is a top-k,
+    so no step gathers the flagged rows in one place.
     """
     flagged = orders.where(unbilled_delivery(as_of))
     midnight = _midnight(as_of)
-    count = flagged.agg(F.count(F.lit(1))).scalar()
+    count = flagged_count if flagged_count is not None else flagged.agg(F.count(F.lit(1))).scalar()
     top = flagged.select(
         "item_id",
         "name",

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from dealscope.functions import exprs as X
 from dealscope.functions import sqltext
+from dealscope.functions.onepass import OnePass
 from dealscope.sources.boards import DEAL_BOARD_COLUMNS, ORDER_BOARD_COLUMNS
 from dealscope.operators.delivery import is_active_order
 from dealscope.operators.sales import is_open, is_won
@@ -265,17 +266,33 @@ def sector_demand_vs_load(deals: DataFrame, orders: DataFrame, pairs: DataFrame)
     return out.orderBy(F.desc(F.col("open_deal_count") + F.col("active_work_order_count")), "sector")
 
 
-def cross_board_totals(deals: DataFrame, orders: DataFrame) -> DataFrame:
-    """Open funnel value, won revenue and active work orders in one row."""
-    active = orders.agg(F.count_if(is_active_order())).scalar()
-    agg = deals.agg(
-        X.money_sum(F.when(is_open(), F.col("deal_value"))).alias("_open"),
-        X.money_sum(F.when(is_won(), F.col("deal_value"))).alias("_won"),
-    )
-    return agg.select(
+def open_won_pass() -> OnePass:
+    """Open funnel value and won revenue of the deals (cross-board totals, deal side)."""
+    aggs = [
+        ("_open", X.money_sum(F.when(is_open(), F.col("deal_value")))),
+        ("_won", X.money_sum(F.when(is_won(), F.col("deal_value")))),
+    ]
+    return OnePass(aggs, lambda a, keys: a)
+
+
+def active_orders_pass() -> OnePass:
+    """Work orders neither Completed nor Cancelled (cross-board totals, order side)."""
+    return OnePass([("active", F.count_if(is_active_order()))], lambda a, keys: a)
+
+
+def cross_board_totals(deals: DataFrame, orders: DataFrame, deal_sums: DataFrame | None = None,
+                       active_orders: DataFrame | None = None) -> DataFrame:
+    """Open funnel value, won revenue and active work orders in one row.
+
+    The order count joins the deal-side row as a scalar subquery; callers
+    that already aggregated either board pass the aggregated rows in.
+    """
+    d = deal_sums if deal_sums is not None else open_won_pass().run(deals)
+    a = active_orders if active_orders is not None else active_orders_pass().run(orders)
+    return d.select(
         X.money_out(F.col("_open")).alias("total_open_funnel"),
         X.money_out(F.col("_won")).alias("total_won_revenue"),
-        active.cast("bigint").alias("total_active_work_orders"),
+        a.select(F.col("active").cast("bigint")).scalar().alias("total_active_work_orders"),
     )
 
 

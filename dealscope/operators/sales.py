@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealscope.functions import exprs as X
+from dealscope.functions.onepass import OnePass
 from dealscope.operators.clean import with_effective_probability
 
 WON = "Closed Won"
@@ -50,30 +51,39 @@ def _weighted(deals: DataFrame) -> DataFrame:
     return with_effective_probability(deals)
 
 
-def funnel_totals(deals: DataFrame, currency: str = "INR", group_by: list[str] | None = None) -> DataFrame:
-    """Deal counts, active funnel value, weighted value and average deal size."""
-    group_by = group_by or []
-    d = _weighted(deals)
+def funnel_totals_pass(currency: str = "INR") -> OnePass:
+    """Deal counts, active funnel value, weighted value and average deal size.
+
+    Needs ``calculated_weighted_value`` (``with_effective_probability``).
+    """
     aggs = [
-        F.count(F.lit(1)).alias("total_deals"),
-        F.count_if(is_active()).alias("active_deals"),
-        F.count_if(is_won()).alias("won_deals"),
-        X.money_sum(F.when(is_active(), F.col("deal_value"))).alias("_active_value"),
-        X.money_sum(F.when(is_active(), F.col("calculated_weighted_value"))).alias("_weighted_value"),
-        X.money_sum(F.col("deal_value")).alias("_all_value"),
-        F.count("deal_value").alias("_valued"),
+        ("total_deals", F.count(F.lit(1))),
+        ("active_deals", F.count_if(is_active())),
+        ("won_deals", F.count_if(is_won())),
+        ("_active_value", X.money_sum(F.when(is_active(), F.col("deal_value")))),
+        ("_weighted_value", X.money_sum(F.when(is_active(), F.col("calculated_weighted_value")))),
+        ("_all_value", X.money_sum(F.col("deal_value"))),
+        ("_valued", F.count("deal_value")),
     ]
-    agg = d.groupBy(*group_by).agg(*aggs) if group_by else d.agg(*aggs)
-    return agg.select(
-        *group_by,
-        "total_deals",
-        "active_deals",
-        "won_deals",
-        F.lit(currency).alias("currency"),
-        X.money_out(F.col("_active_value")).alias("total_pipeline_value"),
-        X.money_out(F.col("_weighted_value")).alias("weighted_pipeline_value"),
-        X.ratio_money(F.col("_all_value"), F.col("_valued")).alias("avg_deal_size"),
-    )
+
+    def finish(a: DataFrame, keys: list[str]) -> DataFrame:
+        return a.select(
+            *keys,
+            "total_deals",
+            "active_deals",
+            "won_deals",
+            F.lit(currency).alias("currency"),
+            X.money_out(F.col("_active_value")).alias("total_pipeline_value"),
+            X.money_out(F.col("_weighted_value")).alias("weighted_pipeline_value"),
+            X.ratio_money(F.col("_all_value"), F.col("_valued")).alias("avg_deal_size"),
+        )
+
+    return OnePass(aggs, finish)
+
+
+def funnel_totals(deals: DataFrame, currency: str = "INR", group_by: list[str] | None = None) -> DataFrame:
+    """Deal counts, active funnel value, weighted value and average deal size."""
+    return funnel_totals_pass(currency).run(_weighted(deals), group_by)
 
 
 def funnel_by_stage(deals: DataFrame) -> DataFrame:
@@ -114,25 +124,29 @@ def funnel_by_status(deals: DataFrame) -> DataFrame:
     ).orderBy("deal_status")
 
 
-def probability_coverage(deals: DataFrame) -> DataFrame:
-    """Count and value of deals with and without a closure-probability label.
-
-    Both rows always exist: one global aggregation, then an unpivot.
-    """
+def probability_coverage_pass() -> OnePass:
+    """Count and value of deals with and without a closure-probability label."""
     has = F.col("closure_probability").isNotNull()
-    agg = deals.agg(
-        F.count_if(has).alias("n_with"),
-        X.money_sum(F.when(has, F.col("deal_value"))).alias("v_with"),
-        F.count_if(~has).alias("n_without"),
-        X.money_sum(F.when(~has, F.col("deal_value"))).alias("v_without"),
-    )
-    rows = F.array(
-        F.struct(F.lit(True).alias("has_probability"), F.col("n_with").alias("deal_count"), F.col("v_with").alias("v")),
-        F.struct(F.lit(False).alias("has_probability"), F.col("n_without").alias("deal_count"), F.col("v_without").alias("v")),
-    )
-    return agg.select(F.inline(rows)).select(
-        "has_probability", "deal_count", X.money_out(F.col("v")).alias("total_value")
-    )
+    aggs = [
+        ("n_with", F.count_if(has)),
+        ("v_with", X.money_sum(F.when(has, F.col("deal_value")))),
+        ("n_without", F.count_if(~has)),
+        ("v_without", X.money_sum(F.when(~has, F.col("deal_value")))),
+    ]
+
+    def finish(a: DataFrame, keys: list[str]) -> DataFrame:
+        # Both rows always exist: the global aggregate, unpivoted.
+        rows = F.array(
+            F.struct(F.lit(True).alias("has_probability"), F.col("n_with").alias("deal_count"), F.col("v_with").alias("v")),
+            F.struct(F.lit(False).alias("has_probability"), F.col("n_without").alias("deal_count"), F.col("v_without").alias("v")),
+        )
+        return a.select(F.inline(rows)).select("has_probability", "deal_count", X.money_out(F.col("v")).alias("total_value"))
+
+    return OnePass(aggs, finish)
+
+
+def probability_coverage(deals: DataFrame) -> DataFrame:
+    return probability_coverage_pass().run(deals)
 
 
 def quarter_bounds(as_of: dt.datetime) -> tuple[dt.datetime, dt.datetime]:
@@ -148,13 +162,21 @@ def in_window(c: Column, start: dt.datetime, end: dt.datetime) -> Column:
     return X.is_true((c >= F.lit(start)) & (c < F.lit(end)))
 
 
-def current_quarter_closings(deals: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def current_quarter_closings_pass(as_of: dt.datetime = DEFAULT_AS_OF) -> OnePass:
     """Count and value of deals whose close date is in as_of's quarter (lost included)."""
     start, end = quarter_bounds(as_of)
     inq = in_window(F.col("close_date"), start, end)
     label = f"Q{(as_of.month - 1) // 3 + 1} {as_of.year}"
-    agg = deals.agg(F.count_if(inq).alias("deal_count"), X.money_sum(F.when(inq, F.col("deal_value"))).alias("_v"))
-    return agg.select(F.lit(label).alias("quarter_label"), "deal_count", X.money_out(F.col("_v")).alias("total_value"))
+    aggs = [("deal_count", F.count_if(inq)), ("_v", X.money_sum(F.when(inq, F.col("deal_value"))))]
+
+    def finish(a: DataFrame, keys: list[str]) -> DataFrame:
+        return a.select(*keys, F.lit(label).alias("quarter_label"), "deal_count", X.money_out(F.col("_v")).alias("total_value"))
+
+    return OnePass(aggs, finish)
+
+
+def current_quarter_closings(deals: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    return current_quarter_closings_pass(as_of).run(deals)
 
 
 def sector_deal_metrics(deals: DataFrame) -> DataFrame:
@@ -178,38 +200,48 @@ def sector_deal_metrics(deals: DataFrame) -> DataFrame:
     )
 
 
-def win_loss_totals(deals: DataFrame) -> DataFrame:
+def win_loss_totals_pass() -> OnePass:
     """Closed, won and lost counts, won revenue and win rate among closed deals."""
-    agg = deals.agg(
-        F.count(F.lit(1)).alias("total_deals"),
-        F.count_if(is_closed()).alias("total_closed"),
-        F.count_if(is_won()).alias("total_won"),
-        X.money_sum(F.when(is_won(), F.col("deal_value"))).alias("_won_value"),
-    )
-    return agg.select(
-        "total_deals",
-        "total_closed",
-        "total_won",
-        (F.col("total_closed") - F.col("total_won")).alias("total_lost"),
-        X.money_out(F.col("_won_value")).alias("revenue_from_won"),
-        X.pct(F.col("total_won"), F.col("total_closed")).alias("overall_win_rate_pct"),
-    )
+    aggs = [
+        ("total_deals", F.count(F.lit(1))),
+        ("total_closed", F.count_if(is_closed())),
+        ("total_won", F.count_if(is_won())),
+        ("_won_value", X.money_sum(F.when(is_won(), F.col("deal_value")))),
+    ]
+
+    def finish(a: DataFrame, keys: list[str]) -> DataFrame:
+        return a.select(
+            *keys,
+            "total_deals",
+            "total_closed",
+            "total_won",
+            (F.col("total_closed") - F.col("total_won")).alias("total_lost"),
+            X.money_out(F.col("_won_value")).alias("revenue_from_won"),
+            X.pct(F.col("total_won"), F.col("total_closed")).alias("overall_win_rate_pct"),
+        )
 
+    return OnePass(aggs, finish)
 
-def deal_cycle_time(deals: DataFrame) -> DataFrame:
+
+def win_loss_totals(deals: DataFrame) -> DataFrame:
+    return win_loss_totals_pass().run(deals)
+
+
+def deal_cycle_time_pass() -> OnePass:
     """Mean whole days from creation to close over won deals with both dates."""
     cycle = X.floor_days(F.col("created_date"), F.col("close_date"))
     usable = is_won() & F.col("created_date").isNotNull() & F.col("close_date").isNotNull()
-    agg = deals.agg(
-        F.count_if(usable).alias("won_with_dates"),
-        F.sum(F.when(usable, cycle)).alias("_days"),
-    )
-    return agg.select(
-        "won_with_dates",
-        F.bround(F.try_divide(F.col("_days").cast(X.COUNT), F.col("won_with_dates").cast(X.COUNT)), 1)
-        .cast("double")
-        .alias("avg_deal_cycle_days"),
-    )
+    aggs = [("won_with_dates", F.count_if(usable)), ("_days", F.sum(F.when(usable, cycle)))]
+
+    def finish(a: DataFrame, keys: list[str]) -> DataFrame:
+        mean = F.try_divide(F.col("_days").cast(X.COUNT), F.col("won_with_dates").cast(X.COUNT))
+        return a.select(*keys, "won_with_dates", F.bround(mean, 1).cast("double").alias("avg_deal_cycle_days"))
+
+    return OnePass(aggs, finish)
+
+
+def deal_cycle_time(deals: DataFrame) -> DataFrame:
+    return deal_cycle_time_pass().run(deals)
 
 
 def top_closers(deals: DataFrame, k: int = 10) -> DataFrame:

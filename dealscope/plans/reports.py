@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DateType, NumericType, StringType, TimestampType
 
 from dealscope.functions import exprs as X
+from dealscope.functions.onepass import OnePass, run_together
 from dealscope.operators import delivery, filters, linkage, quality, risks, sales
+from dealscope.session import materialise, shared_dir
 
 DEFAULT_AS_OF = sales.DEFAULT_AS_OF
 FLAT_COLUMNS = ["section", "item", "metric", "value_num", "value_text"]
@@ -110,64 +112,6 @@ class Component:
     keys: list[str] = field(default_factory=list)
 
 
-def _pipeline_components(deals: DataFrame, currency: str, as_of: dt.datetime) -> list[Component]:
-    return [
-        Component("pipeline", "funnel_totals", sales.funnel_totals(deals, currency)),
-        Component("pipeline", "funnel_by_stage", sales.funnel_by_stage(deals), ["deal_stage"]),
-        Component("pipeline", "funnel_by_status", sales.funnel_by_status(deals), ["deal_status"]),
-        Component("pipeline", "probability_coverage", sales.probability_coverage(deals), ["has_probability"]),
-        Component("pipeline", "current_quarter_closings", sales.current_quarter_closings(deals, as_of)),
-    ]
-
-
-def _win_loss_components(deals: DataFrame) -> list[Component]:
-    return [
-        Component("win_loss", "win_loss_totals", sales.win_loss_totals(deals)),
-        Component("win_loss", "deal_cycle_time", sales.deal_cycle_time(deals)),
-        Component("win_loss", "top_closers", sales.top_closers(deals), ["owner_code"]),
-    ]
-
-
-def _sector_components(deals: DataFrame, orders: DataFrame) -> list[Component]:
-    return [
-        Component("sectors", "sector_performance", sector_performance(deals, orders), ["sector"]),
-        Component("sectors", "top_sector", sales.top_sector(deals), ["sector"]),
-    ]
-
-
-def _operations_components(orders: DataFrame, as_of: dt.datetime) -> list[Component]:
-    return [
-        Component("operations", "delivery_kpis", delivery.delivery_kpis(orders)),
-        Component("operations", "billing_breakdown", delivery.billing_breakdown(orders), ["billing_status"]),
-        Component("operations", "execution_breakdown", delivery.execution_breakdown(orders), ["execution_status"]),
-        Component("operations", "receivable_total", delivery.receivable_total(orders)),
-        Component("operations", "receivable_by_sector", delivery.receivable_by_sector(orders), ["sector"]),
-        Component("operations", "overdue_collections", delivery.overdue_collections(orders, as_of), ["item_id"]),
-    ]
-
-
-def _cross_components(deals: DataFrame, orders: DataFrame) -> list[Component]:
-    links = linkage.link_table(deals, orders)
-    pairs = linkage.linked_pairs(links)
-    return [
-        Component("cross_board", "cross_board_totals", linkage.cross_board_totals(deals, orders)),
-        Component("cross_board", "linked_pairs", pairs, ["link_key"]),
-        Component("cross_board", "ambiguous_links", linkage.ambiguous_links(links), ["link_key"]),
-        Component("cross_board", "link_coverage", linkage.link_coverage(links)),
-        Component("cross_board", "sector_demand_vs_load", linkage.sector_demand_vs_load(deals, orders, pairs), ["sector"]),
-        Component("cross_board", "linked_rollup", linkage.linked_rollup(pairs)),
-    ]
-
-
-def _risk_components(deals: DataFrame, orders: DataFrame, as_of: dt.datetime) -> list[Component]:
-    return [
-        Component("risks", "risk_late_stage_deals", risks.risk_late_stage_deals(deals), ["risk"]),
-        Component("risks", "risk_stale_deals", risks.risk_stale_deals(deals, as_of), ["risk"]),
-        Component("risks", "risk_overdue_work_orders", risks.risk_overdue_work_orders(orders), ["risk"]),
-        Component("risks", "risk_unbilled_deliveries", risks.risk_unbilled_deliveries(orders, as_of), ["risk"]),
-    ]
-
-
 def _header_component(spark, as_of: dt.datetime) -> Component:
     period = "As of " + as_of.strftime("%d %b %Y")
     hdr = spark.range(1).select(F.lit(as_of).alias("generated_at"), F.lit(period).alias("period"))
@@ -187,19 +131,96 @@ INTENT_SECTIONS = {
 def report_components(
     spark, deals: DataFrame, orders: DataFrame, sections: list[str], as_of: dt.datetime, currency: str = "INR"
 ) -> list[Component]:
+    """The components of the requested sections, over clean (ideally materialised) boards.
+
+    Global figures of each board (funnel totals, coverage, quarter closings,
+    win/loss, cycle time, delivery KPIs, receivables, risk counts and the
+    cross-board totals) come from one shared aggregation per board; keyed
+    reports are their own aggregations.
+    """
+    deals = sales._weighted(deals)
+    dp: dict = {}
+    op: dict = {}
+    if "pipeline" in sections:
+        dp.update(
+            funnel_totals=sales.funnel_totals_pass(currency),
+            probability_coverage=sales.probability_coverage_pass(),
+            current_quarter_closings=sales.current_quarter_closings_pass(as_of),
+        )
+    if "win_loss" in sections:
+        dp.update(win_loss_totals=sales.win_loss_totals_pass(), deal_cycle_time=sales.deal_cycle_time_pass())
+    if "operations" in sections:
+        op.update(
+            delivery_kpis=delivery.delivery_kpis_pass(),
+            receivable_total=delivery.receivable_total_pass(),
+            unbilled_count=OnePass([("n", F.count_if(delivery.unbilled_delivery(as_of)))], lambda a, keys: a),
+        )
+    if "cross_board" in sections:
+        dp.update(open_won=linkage.open_won_pass())
+        op.update(active_orders=linkage.active_orders_pass())
+    if "risks" in sections:
+        dp.update(risk_late_stage_deals=risks.late_stage_deals_pass(), risk_stale_deals=risks.stale_deals_pass(as_of))
+        op.update(
+            risk_overdue_work_orders=risks.overdue_work_orders_pass(),
+            risk_unbilled_deliveries=risks.unbilled_deliveries_pass(as_of),
+        )
+    shared_dir(spark)  # the shared aggregate rows are checkpointed
+    d = run_together(deals, dp) if dp else {}
+    o = run_together(orders, op) if op else {}
+
     comps: list[Component] = [_header_component(spark, as_of)]
     if "pipeline" in sections:
-        comps += _pipeline_components(deals, currency, as_of)
+        comps += [
+            Component("pipeline", "funnel_totals", d["funnel_totals"]),
+            Component("pipeline", "funnel_by_stage", sales.funnel_by_stage(deals), ["deal_stage"]),
+            Component("pipeline", "funnel_by_status", sales.funnel_by_status(deals), ["deal_status"]),
+            Component("pipeline", "probability_coverage", d["probability_coverage"], ["has_probability"]),
+            Component("pipeline", "current_quarter_closings", d["current_quarter_closings"]),
+        ]
     if "win_loss" in sections:
-        comps += _win_loss_components(deals)
+        comps += [
+            Component("win_loss", "win_loss_totals", d["win_loss_totals"]),
+            Component("win_loss", "deal_cycle_time", d["deal_cycle_time"]),
+            Component("win_loss", "top_closers", sales.top_closers(deals), ["owner_code"]),
+        ]
     if "sectors" in sections:
-        comps += _sector_components(deals, orders)
+        comps += [
+            Component("sectors", "sector_performance", sector_performance(deals, orders), ["sector"]),
+            Component("sectors", "top_sector", sales.top_sector(deals), ["sector"]),
+        ]
     if "operations" in sections:
-        comps += _operations_components(orders, as_of)
+        flagged = o["unbilled_count"].select(F.col("n").cast("bigint")).scalar()
+        comps += [
+            Component("operations", "delivery_kpis", o["delivery_kpis"]),
+            Component("operations", "billing_breakdown", delivery.billing_breakdown(orders), ["billing_status"]),
+            Component("operations", "execution_breakdown", delivery.execution_breakdown(orders), ["execution_status"]),
+            Component("operations", "receivable_total", o["receivable_total"]),
+            Component("operations", "receivable_by_sector", delivery.receivable_by_sector(orders), ["sector"]),
+            Component(
+                "operations", "overdue_collections", delivery.overdue_collections(orders, as_of, flagged_count=flagged), ["item_id"]
+            ),
+        ]
     if "cross_board" in sections:
-        comps += _cross_components(deals, orders)
+        # One row per name key, read by five components: stored once.
+        links = materialise(linkage.link_table(deals, orders), "link-table")
+        pairs = linkage.linked_pairs(links)
+        comps += [
+            Component(
+                "cross_board",
+                "cross_board_totals",
+                linkage.cross_board_totals(deals, orders, deal_sums=d["open_won"], active_orders=o["active_orders"]),
+            ),
+            Component("cross_board", "linked_pairs", pairs, ["link_key"]),
+            Component("cross_board", "ambiguous_links", linkage.ambiguous_links(links), ["link_key"]),
+            Component("cross_board", "link_coverage", linkage.link_coverage(links)),
+            Component("cross_board", "sector_demand_vs_load", linkage.sector_demand_vs_load(deals, orders, pairs), ["sector"]),
+            Component("cross_board", "linked_rollup", linkage.linked_rollup(pairs)),
+        ]
     if "risks" in sections:
-        comps += _risk_components(deals, orders, as_of)
+        comps += [
+            Component("risks", name, d[name] if name in d else o[name], ["risk"])
+            for name in ("risk_late_stage_deals", "risk_stale_deals", "risk_overdue_work_orders", "risk_unbilled_deliveries")
+        ]
     return comps
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from dealscope.functions import vocab
 from dealscope.operators import clean, quality, sales
-from dealscope.session import shared_dir
+from dealscope.session import materialise
 from dealscope.sources import pages as P
 
 BOARDS = {vocab.DEALS_BOARD_ID: "deals", vocab.ORDERS_BOARD_ID: "work_orders"}
@@ -20,9 +20,8 @@ BOARDS = {vocab.DEALS_BOARD_ID: "deals", vocab.ORDERS_BOARD_ID: "work_orders"}
 
 def _run_items(pages: DataFrame, schemas: DataFrame, board_id: int) -> DataFrame:
     # The scanned items are read twice (unknown column ids, then the flat
-    # rows); a reliable checkpoint keeps the JSON parse to one pass.
-    shared_dir(pages.sparkSession)
-    items = P.board_items_scan(pages, board_id).checkpoint()
+    # rows); storing them once keeps the JSON parse to one pass.
+    items = materialise(P.board_items_scan(pages, board_id), "scanned-items")
     return P.board_items_flatten(items, schemas, board_id, keep=["fetched_at"])
 
 

@@ -78,3 +78,18 @@ def shared_dir(spark: SparkSession) -> str:
 def store_path(spark: SparkSession, *parts: str) -> str:
     """Path of a named table under the shared folder."""
     return "/".join([shared_dir(spark), *parts])
+
+
+def materialise(df, label: str):
+    """Write ``df`` as a Parquet table in the shared folder and read it back.
+
+    Cuts the lineage like a reliable checkpoint, but later readers get
+    column pruning and filter pushdown: a report that needs three columns of
+    a clean board reads three columns, not the whole rows.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    path = store_path(spark, "work", f"{label}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)

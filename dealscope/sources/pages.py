@@ -401,11 +401,10 @@ def latest_versions(flat: DataFrame) -> DataFrame:
 
 def board_pages_ingest(pages: DataFrame, schemas: DataFrame, board_id: int) -> DataFrame:
     """Current flat snapshot of a board from its landed pages, deleted items left out."""
-    from dealscope.session import shared_dir
+    from dealscope.session import materialise
 
-    shared_dir(pages.sparkSession)
-    # Read twice (unknown column ids, then the flat rows): checkpoint once.
-    items = board_items_scan(pages, board_id).checkpoint()
+    # Read twice (unknown column ids, then the flat rows): store once.
+    items = materialise(board_items_scan(pages, board_id), "scanned-items")
     flat = board_items_flatten(items, schemas, board_id, keep=["fetched_at", "page_no", "item_pos"])
     latest = latest_versions(flat)
     return latest.where(~X.is_true(F.col("state") == "deleted")).drop("sync_id", "fetched_at", "page_no", "item_pos")
