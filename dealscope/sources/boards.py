@@ -106,3 +106,26 @@ SELECT 'deals' AS board, count(*) AS row_count, count(*) > 0 AS available, CAST(
 UNION ALL
 SELECT 'work_orders', count(*), count(*) > 0, CAST(NULL AS VARCHAR) FROM order_board
 """
+
+
+def stored_clean_board(spark: SparkSession, snapshot_dir: str, board: str) -> DataFrame:
+    """The clean table of the current raw snapshot of a board, cleaning it at most once.
+
+    Clean tables are stored under the name of the raw version they came from,
+    so ``board_snapshot_refresh`` (a new raw version) invalidates them, and
+    every report over the same snapshot reads the one stored clean table.
+    """
+    from dealscope.operators import clean
+    from dealscope.plans.snapshots import current_version, derived_dir, publish_version, read_current
+
+    root = snapshot_dir.rstrip("/")
+    raw_path = current_version(spark, f"{root}/raw/{board}")
+    if raw_path is None:
+        raise NoBoardAvailable(f"no raw snapshot of the {board} board under {root}")
+    clean_dir = derived_dir(f"{root}/clean/{board}", raw_path)
+    stored = read_current(spark, clean_dir)
+    if stored is not None:
+        return stored
+    raw = spark.read.parquet(raw_path)
+    cleaned = clean.clean_deals(raw) if board == "deals" else clean.clean_work_orders(raw)
+    return spark.read.parquet(publish_version(spark, cleaned, clean_dir))

@@ -170,3 +170,18 @@ def test_format_money(spark):
     assert got == {None: "N/A", 25000000.0: "₹2.50 Cr", -150000.0: "₹-1.50 L", 12345.5: "₹12,346", 12344.5: "₹12,344", 99999.0: "₹99,999"}
     usd = dict(clean.format_money_columns(df, "USD").collect())
     assert usd[25000000.0] == "$25,000,000"
+
+
+def test_refresh_invalidates_stored_clean_tables(spark, small_dir, tmp_path):
+    from dealscope.sources import boards
+
+    snap = str(tmp_path / "snap")
+    counts = dict(boards.board_snapshot_refresh(spark, small_dir, snap).collect())
+    assert counts["deals"] == spark.read.parquet(f"{small_dir}/deal_board.parquet").count()
+    first = boards.stored_clean_board(spark, snap, "deals")
+    again = boards.stored_clean_board(spark, snap, "deals")
+    assert first.inputFiles() == again.inputFiles()  # cleaned once, reused
+    boards.board_snapshot_refresh(spark, small_dir, snap)
+    fresh = boards.stored_clean_board(spark, snap, "deals")
+    assert set(fresh.inputFiles()).isdisjoint(first.inputFiles())
+    assert fresh.count() == first.count()

@@ -2,7 +2,6 @@
 
 import os
 
-from pyspark.sql import functions as F
 
 from dealscope import jobs
 from dealscope.operators import win_model
@@ -30,6 +29,6 @@ def test_learns_planted_signal(spark):
 
 
 def test_not_worse_than_base_rate_on_boards(spark, data_root):
-    deals = jobs._deals(spark, os.path.join(data_root, "sf0.01")).where(F.lit(True))
+    deals = jobs._deals(spark, os.path.join(data_root, "sf0.01"))
     model_loss, base_loss = win_model.holdout_log_loss(deals)
     assert model_loss <= base_loss * 1.02
