@@ -33,14 +33,16 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "dealscope") -> SparkSession:
+def local_session(
+    cores: int = 8, shuffle_partitions: int = 8, app: str = "dealscope", memory: str = "8g"
+) -> SparkSession:
     """A local session for tests and single-machine runs (web UI off)."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.driver.memory", "8g")
+        .config("spark.driver.memory", memory)
     )
     for key, value in SESSION_DEFAULTS.items():
         builder = builder.config(key, value)
