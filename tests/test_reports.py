@@ -178,3 +178,30 @@ def test_leadership_report_is_flat(spark):
     assert got[("funnel_totals", "weighted_pipeline_value")][0] == 1875000.0
     assert got[("top_closers:Bob", "deals_won")][0] == 1.0
     assert got[("risk_stale_deals:stale_deals", "row_count")][0] == 3.0
+
+
+def test_scoped_report_filters_then_reports(spark):
+    d, o = clean_deals(spark), clean_orders(spark)
+    out = reports.scoped_report(d, o, intent="deals", sector="Powerline", stage="closed won", as_of=AS_OF)
+    sections = {r["section"] for r in out.select("section").distinct().collect()}
+    assert sections == {"header", "pipeline", "win_loss", "sectors", "notes"}
+    notes = [r["value_text"] for r in out.where("section = 'notes'").collect()]
+    assert any("kept every deals row" in n for n in notes) and any("deal stage" in n for n in notes)
+    total = out.where("item = 'funnel_totals' and metric = 'total_deals'").first()["value_num"]
+    assert total == 2.0  # sector fell back to all deals, then the stage filter kept the two won deals
+
+
+def test_scoped_report_links_after_filtering(spark):
+    # Made-up boards: one name on two deals becomes a clean link once one deal is filtered out.
+    deals = spark.createDataFrame(
+        [("1", "Twin", "Proposal", "Energy", 100.0, "A"), ("2", "twin", "Demo", "Energy", 50.0, "B")],
+        "item_id string, name string, deal_stage string, sector string, deal_value double, owner_code string",
+    ).select("*", F.lit(None).cast("string").alias("closure_probability"), F.lit(None).cast("string").alias("deal_status"),
+             F.lit(None).cast("timestamp").alias("close_date"), F.lit(None).cast("timestamp").alias("created_date"),
+             F.lit(None).cast("timestamp").alias("updated_at"))
+    orders = clean_orders(spark).limit(1).withColumn("name", F.lit("TWIN"))
+    before = reports.scoped_report(deals, orders, intent="cross", as_of=AS_OF)
+    after = reports.scoped_report(deals, orders, intent="cross", stage="proposal", as_of=AS_OF)
+    metric = "item = 'link_coverage' and metric = 'matched_1_to_1_count'"
+    assert before.where(metric).first()["value_num"] == 0.0
+    assert after.where(metric).first()["value_num"] == 1.0
