@@ -57,12 +57,36 @@ def _materialised(spark: SparkSession, d: str):
 # -- cleaning ----------------------------------------------------------------
 
 
+def _run_dir(spark: SparkSession, d: str, job: str) -> str:
+    """Folder for the stored outputs of one job over one data folder."""
+    import hashlib
+
+    return store_path(spark, "runs", job + "-" + hashlib.sha1(d.encode()).hexdigest()[:12])
+
+
+def _clean_and_report(spark: SparkSession, d: str, board: str) -> DataFrame:
+    """Clean a board once, store the clean table and its quality report, return the table."""
+    from dealscope.plans.snapshots import publish_version
+
+    flagged = clean.flag_board(_raw(spark, d, board), board)
+    rows = materialise(flagged.rows, f"flagged-{board}")
+    flagged = clean.FlaggedBoard(flagged.board, rows, flagged.group_by)
+    out = _run_dir(spark, d, f"clean-{board}")
+    profile = quality.board_profile(flagged)
+    quality.field_completeness(profile).drop("pos", "present").write.mode("overwrite").parquet(f"{out}/field_completeness")
+    quality.quality_warnings(profile).write.mode("overwrite").parquet(f"{out}/quality_warnings")
+    quality.board_quality(profile).drop("raw_rows").write.mode("overwrite").parquet(f"{out}/board_quality")
+    return spark.read.parquet(publish_version(spark, flagged.table, f"{out}/table"))
+
+
 def clean_deals(spark: SparkSession, d: str) -> DataFrame:
-    return _deals(spark, d)
+    """Clean deals table, stored with its header-row count and quality report."""
+    return _clean_and_report(spark, d, "deals")
 
 
 def clean_work_orders(spark: SparkSession, d: str) -> DataFrame:
-    return _orders(spark, d)
+    """Clean work-order table, stored with its header-row count and quality report."""
+    return _clean_and_report(spark, d, "work_orders")
 
 
 def drop_duplicate_rows(spark: SparkSession, d: str) -> DataFrame:
@@ -70,7 +94,10 @@ def drop_duplicate_rows(spark: SparkSession, d: str) -> DataFrame:
 
 
 def drop_header_rows(spark: SparkSession, d: str) -> DataFrame:
-    return clean.drop_header_rows(_raw(spark, d, "deals"))[0]
+    """Raw deals without header-echo rows; the dropped count is stored beside."""
+    kept, dropped = clean.drop_header_rows(_raw(spark, d, "deals"))
+    dropped.write.mode("overwrite").parquet(_run_dir(spark, d, "drop-header-rows") + "/dropped")
+    return kept
 
 
 def nullify_sentinels(spark: SparkSession, d: str) -> DataFrame:
@@ -183,7 +210,10 @@ def board_quality(spark: SparkSession, d: str) -> DataFrame:
 
 
 def combined_quality(spark: SparkSession, d: str) -> DataFrame:
-    return quality.combined_quality(quality.board_quality(_profiles(spark, d)))
+    """Combined score; a note that results are directional is stored when it needs a caveat."""
+    combined = materialise(quality.combined_quality(quality.board_quality(_profiles(spark, d))), "combined-quality")
+    quality.quality_note(combined).write.mode("overwrite").parquet(_run_dir(spark, d, "combined-quality") + "/notes")
+    return combined
 
 
 def quality_grade(spark: SparkSession, d: str) -> DataFrame:
@@ -301,7 +331,11 @@ OWNER = "owner_014"
 
 
 def filter_sector_or_all(spark: SparkSession, d: str) -> DataFrame:
-    return filters.filter_sector_or_all(_deals(spark, d), _orders(spark, d), SECTOR)
+    """Rows of the sector on each board (or the whole board); one note per board is stored."""
+    deals, orders = _deals(spark, d), _orders(spark, d)
+    notes = filters.sector_filter_notes(deals, orders, SECTOR)
+    notes.write.mode("overwrite").parquet(_run_dir(spark, d, "filter-sector-or-all") + "/notes")
+    return filters.filter_sector_or_all(deals, orders, SECTOR)
 
 
 def filter_sector_strict(spark: SparkSession, d: str) -> DataFrame:
@@ -423,7 +457,10 @@ DEALS_BOARD = vocab.DEALS_BOARD_ID
 
 
 def landed_page_validation(spark: SparkSession, d: str) -> DataFrame:
-    return P.landed_page_validation(P.read_pages(spark, d))
+    """Validity of every (run, page); invalid landings are stored in a quarantine table."""
+    pages = P.read_pages(spark, d)
+    P.quarantine(pages).write.mode("overwrite").parquet(_run_dir(spark, d, "landed-page-validation") + "/quarantine")
+    return P.landed_page_validation(pages)
 
 
 def sync_completeness(spark: SparkSession, d: str) -> DataFrame:

@@ -16,7 +16,7 @@ def optimized(df):
 
 @pytest.mark.parametrize(
     "name",
-    ["clean_deals", "clean_work_orders", "leadership_report", "link_coverage", "board_pages_ingest", "overdue_collections", "funnel_by_sync"],
+    ["funnel_totals", "delivery_kpis", "leadership_report", "link_coverage", "board_pages_ingest", "overdue_collections", "funnel_by_sync"],
 )
 def test_no_python_in_data_path(spark, small_dir, name):
     p = plan(getattr(jobs, name)(spark, small_dir))
@@ -25,7 +25,7 @@ def test_no_python_in_data_path(spark, small_dir, name):
 
 
 def test_header_filter_runs_before_the_dedupe(spark, small_dir):
-    o = optimized(jobs.clean_deals(spark, small_dir))
+    o = optimized(clean.clean_deals(jobs._raw(spark, small_dir, "deals")))
     lines = o.splitlines()
     agg = max(i for i, line in enumerate(lines) if "Aggregate" in line)
     filt = max(i for i, line in enumerate(lines) if "Filter" in line)
