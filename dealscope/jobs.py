@@ -338,8 +338,20 @@ def filter_sector_or_all(spark: SparkSession, d: str) -> DataFrame:
     return filters.filter_sector_or_all(deals, orders, SECTOR)
 
 
-def filter_sector_strict(spark: SparkSession, d: str) -> DataFrame:
-    return filters.filter_sector_strict(_deals(spark, d), _orders(spark, d), SECTOR)
+def filter_sector_strict(spark: SparkSession, d: str, sector: str = SECTOR) -> DataFrame:
+    """Rows of the sector on both boards. When no deal has it, the error (with the
+    available sectors) is logged and stored, and the job returns no rows."""
+    import logging
+
+    deals, orders = _deals(spark, d), _orders(spark, d)
+    try:
+        return filters.filter_sector_strict(deals, orders, sector)
+    except filters.NoMatchingSector as err:
+        logging.getLogger("dealscope").error("%s", err)
+        spark.createDataFrame([(err.sector, ", ".join(err.available), str(err))], "sector string, available string, error string").write.mode(
+            "overwrite"
+        ).parquet(_run_dir(spark, d, "filter-sector-strict") + "/error")
+        return spark.createDataFrame([], "board string, item_id string, sector string")
 
 
 def filter_deal_stage(spark: SparkSession, d: str) -> DataFrame:

@@ -185,3 +185,10 @@ def test_refresh_invalidates_stored_clean_tables(spark, small_dir, tmp_path):
     fresh = boards.stored_clean_board(spark, snap, "deals")
     assert set(fresh.inputFiles()).isdisjoint(first.inputFiles())
     assert fresh.count() == first.count()
+
+
+def test_strict_sector_job_returns_no_rows_on_unknown_sector(spark, small_dir):
+    from dealscope import jobs
+
+    out = jobs.filter_sector_strict(spark, small_dir, sector="Powerline")
+    assert out.columns == ["board", "item_id", "sector"] and out.count() == 0
