@@ -72,7 +72,7 @@ def _clean_and_report(spark: SparkSession, d: str, board: str) -> DataFrame:
     rows = materialise(flagged.rows, f"flagged-{board}")
     flagged = clean.FlaggedBoard(flagged.board, rows, flagged.group_by)
     out = _run_dir(spark, d, f"clean-{board}")
-    profile = quality.board_profile(flagged)
+    profile = quality.board_profile(flagged).checkpoint()  # one small row per board, read three times
     quality.field_completeness(profile).drop("pos", "present").write.mode("overwrite").parquet(f"{out}/field_completeness")
     quality.quality_warnings(profile).write.mode("overwrite").parquet(f"{out}/quality_warnings")
     quality.board_quality(profile).drop("raw_rows").write.mode("overwrite").parquet(f"{out}/board_quality")
