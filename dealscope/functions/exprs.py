@@ -269,6 +269,3 @@ def count_if(cond: Column) -> Column:
     return F.count_if(is_true(cond))
 
 
-def round1(c: Column) -> Column:
-    return F.bround(c, 1).cast("double")
-

@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DateType, NumericType, StringType, TimestampType
+from pyspark.sql.types import ArrayType, BooleanType, DateType, NumericType, TimestampType
 
 from dealscope.functions import exprs as X
 from dealscope.functions.onepass import OnePass, run_together
