@@ -26,9 +26,10 @@ def interleave(documents: DataFrame, shards: int, source: str = "source", key: s
     """Add ``shard`` (0 to ``shards - 1``) and ``slot`` (from 0 without gaps in each shard) to every row.
 
     Rows without a source form a source of their own. Row counts of shards
-    differ by one at most. A source with n of N rows misses its exact share of a
-    shard by less than 2 + n * sources / N rows. Repeated rows are dealt one by one; rows that agree
-    in key and source may swap places between runs. Input columns named
+    differ by one at most. A source with n of N rows misses its exact
+    share of a shard by less than 2 + n * sources / N rows. Repeated rows are
+    dealt one by one; rows that agree in key and source may swap places between
+    runs. Input columns named
     ``shard`` or ``slot`` are replaced.
     """
     plain = documents.drop("shard", "slot")
