@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dealscope.llm.batches import parts, with_columns
+from dealscope.llm.packing import from_planes, to_planes
 from dealscope.llm.words import Words, mix
 
 #: Entries of the shared vocabulary and of the word-pair table.
@@ -30,7 +31,10 @@ PRIOR = 2.0
 #: Times that a word or pair must occur in the corpus to count as itself in both models.
 LEAST_COUNT = 5
 
-COUNT = T.StructType([T.StructField("entry", T.IntegerType()), T.StructField("target", T.LongType()), T.StructField("everything", T.LongType())])
+#: Table entries whose counts travel in one row.
+BLOCK = 1 << 15
+
+COUNT = T.StructType([T.StructField("block", T.IntegerType()), T.StructField("target", T.BinaryType()), T.StructField("everything", T.BinaryType())])
 RESULT = T.StructType(
     [
         T.StructField("n_words", T.LongType()),
@@ -63,11 +67,21 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             everything += np.bincount(entries, minlength=len(everything)).astype(np.int32)
             chosen = np.tile(np.asarray(part.column("chosen").to_pylist(), bool)[words.text_of()], 3)
             target += np.bincount(entries[chosen], minlength=len(target)).astype(np.int32)
-    entry = np.flatnonzero(everything)
-    for at in range(0, len(entry), 1 << 18):
-        some = entry[at : at + (1 << 18)]
-        columns = [pa.array(some.astype(np.int32)), pa.array(target[some].astype(np.int64)), pa.array(everything[some].astype(np.int64))]
-        yield pa.RecordBatch.from_arrays(columns, names=COUNT.names)
+    for block in range(len(target) // BLOCK):
+        here = slice(block * BLOCK, (block + 1) * BLOCK)
+        if everything[here].any():
+            columns = [pa.array([block], pa.int32()), pa.array([to_planes(target[here])]), pa.array([to_planes(everything[here])])]
+            yield pa.RecordBatch.from_arrays(columns, names=COUNT.names)
+
+
+def _total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the counts of one block, one task's share at a time."""
+    target, everything = np.zeros((2, BLOCK))
+    for batch in batches:
+        for block, some, every in zip(*(c.to_pylist() for c in batch.columns)):
+            target += from_planes(some, np.int32)
+            everything += from_planes(every, np.int32)
+    yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([target.tobytes()]), pa.array([everything.tobytes()])], names=COUNT.names)
 
 
 class BigramModel:
@@ -92,11 +106,10 @@ def train(documents: DataFrame, text: str = "text", chosen: str = "chosen", leas
     nothing and a null ``chosen`` is false.
     """
     rows = documents.select(F.col(text).alias("text"), F.coalesce(F.col(chosen), F.lit(False)).alias("chosen"))
-    counts = rows.mapInArrow(_count, COUNT).groupBy("entry").agg(F.sum("target").cast("float").alias("target"), F.sum("everything").cast("float").alias("everything"))
-    table = counts.toArrow()
     target, everything = np.zeros((2, 2 * WORDS + PAIRS), np.float32)
-    for full, name in ((target, "target"), (everything, "everything")):
-        full[table.column("entry").to_numpy()] = table.column(name).to_numpy()
+    for row in rows.mapInArrow(_count, COUNT).groupBy("block").applyInArrow(_total, COUNT).collect():
+        here = slice(row["block"] * BLOCK, (row["block"] + 1) * BLOCK)
+        target[here], everything[here] = np.frombuffer(row["target"]), np.frombuffer(row["everything"])
     return BigramModel(target, everything >= least_count), BigramModel(everything, everything >= least_count)
 
 
@@ -125,5 +138,6 @@ def language_model_report(spark, folder: str) -> DataFrame:
     """Score every document against a model of the documents labelled as good."""
     documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     good = spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1").select("doc_id").distinct().withColumn("chosen", F.lit(True))
-    models = train(documents.join(good, "doc_id", "left"))
+    # The same join for any size, so that the work grows evenly with the tables.
+    models = train(documents.join(good.hint("shuffle_hash"), "doc_id", "left"))
     return score(documents, *models).drop("text")
