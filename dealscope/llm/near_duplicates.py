@@ -10,9 +10,9 @@ outnumber the shingles in which the documents do. That bound works twice:
 * Filter: of the documents in such a group, only those whose whole sketches
   differ in few enough bits are compared shingle by shingle.
 
-Equal shingle sets are one class from the start. Inside a group only a spanning
-forest of promising pairs is compared first; other pairs follow only where that
-has left them in different components. So large groups of copies never turn into
+Equal shingle sets are one class from the start. Inside a group only the
+closest pairs of a spanning forest are compared first; other pairs follow only
+where that has left them in different components. So large groups of copies never turn into
 all their pairs, and no link that joins two components is missed.
 """
 
@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from dealscope.llm.batches import parts
 from dealscope.llm.components import components
-from dealscope.llm.ordering import slices
+from dealscope.llm.ordering import release_shuffles, slices
 from dealscope.llm.packing import from_planes, to_planes
 from dealscope.llm.words import Words, mix, window_names
 from dealscope.session import shared_dir
@@ -37,9 +37,11 @@ from dealscope.session import shared_dir
 SKETCH = 4
 
 SHAPE = "id long, n_shingles long, sum long, parity long"
-KEY = "key long, id long"
+#: Keys are cut to 48 bits, and stand last: zero bytes next to each other compress.
+KEY = "id long, key long"
 SET = "id long, size long, sketch binary, names binary"
 PAIR = "a long, b long"
+LINK = "parent long, child long, excess long"
 
 
 def shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -78,6 +80,11 @@ def _rows(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[tuple[np.nd
             yield part.column("id"), *shingles(part.column("text"), width)
 
 
+def _set_names(names: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Two 64-bit numbers that stand for each text's shingle set."""
+    return np.column_stack([_by_text(np.add, mix(names), counts), _by_text(np.bitwise_xor, mix(~names), counts)]).view(np.int64)
+
+
 class Sizes:
     """Size bands, and how many shingles similar documents of a band can differ in."""
 
@@ -162,8 +169,8 @@ def _excess(sketch: np.ndarray, size: np.ndarray, other: np.ndarray, other_size:
     return np.where(far, 1 << 30, bits - sizes.most_different(size + other_size))
 
 
-def _forest(sketch: np.ndarray, size: np.ndarray, sizes: Sizes) -> list[tuple[int, int]]:
-    """A spanning forest of the pairs that may be similar, closest pairs first."""
+def _forest(sketch: np.ndarray, size: np.ndarray, sizes: Sizes) -> list[tuple[int, int, int]]:
+    """A spanning forest of the pairs that may be similar, closest pairs first: parent, child and excess."""
     nearest, link = np.full(len(size), 1 << 29), np.zeros(len(size), np.int64)
     waits, out, one = np.ones(len(size), bool), [], 0
     for _ in range(len(size) - 1):
@@ -173,25 +180,34 @@ def _forest(sketch: np.ndarray, size: np.ndarray, sizes: Sizes) -> list[tuple[in
         nearest[closer], link[closer] = excess[closer], one
         one = int(np.argmin(np.where(waits, nearest, 1 << 31)))
         if nearest[one] <= 0:
-            out.append((int(link[one]), one))
+            out.append((int(link[one]), one, int(nearest[one])))
     return out
 
 
-def _crossing(sketch: np.ndarray, size: np.ndarray, component: np.ndarray, sizes: Sizes) -> list[tuple[int, int]]:
+def _crossing(sketch: np.ndarray, size: np.ndarray, component: np.ndarray, sizes: Sizes) -> list[tuple[int, int, int]]:
     """All pairs that may be similar and lie in different components."""
     out = []
     for one in range(len(size) - 1):
         other = np.flatnonzero((_excess(sketch, size, sketch[one], size[one], sizes) <= 0) & (component != component[one]))
-        out += [(one, k) for k in other[other > one].tolist()]
+        out += [(one, k, 0) for k in other[other > one].tolist()]
     return out
 
 
+def _packed(names: np.ndarray) -> bytes:
+    """The upper 40 bits of sorted names: ample to tell the shingles of two documents apart."""
+    return to_planes(names >> np.uint64(24))[: 5 * len(names)]
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return from_planes(data + bytes(len(data) // 5 * 3), np.uint64)
+
+
 def _similar(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Keep the pairs whose shingle sets are similar."""
     for batch in batches:
         good = []
         for one, other in zip(batch.column("one").to_pylist(), batch.column("other").to_pylist()):
-            one, other = from_planes(one, np.uint64), from_planes(other, np.uint64)
+            one, other = _unpacked(one), _unpacked(other)
             common = len(np.intersect1d(one, other, assume_unique=True))
             good.append(100 * common >= percent * (len(one) + len(other) - common))
         yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
@@ -212,34 +228,44 @@ def near_duplicates(documents: DataFrame, text: str = "text", key: str = "doc_id
 
     def shape(batches):
         for ids, names, counts in _rows(batches, width):
-            columns = [counts, _by_text(np.add, mix(names), counts).view(np.int64), _by_text(np.bitwise_xor, mix(~names), counts).view(np.int64)]
-            yield pa.RecordBatch.from_arrays([ids, *map(pa.array, columns)], names=["id", "n_shingles", "sum", "parity"])
+            yield pa.RecordBatch.from_arrays([ids, *map(pa.array, (counts, *_set_names(names, counts).T))], names=["id", "n_shingles", "sum", "parity"])
 
     shapes = rows.mapInArrow(shape, SHAPE).checkpoint()
     classes = shapes.where("n_shingles > 0").groupBy("n_shingles", "sum", "parity").agg(F.min("id").alias("first"))
 
     def keys(batches):
         for ids, names, counts in _rows(batches, width):
-            ids, band = ids.to_numpy(), sizes.band(counts)
+            # Of equal sets, one in each run of rows is enough to find its class by.
+            ids = ids.to_numpy()
+            _, first, same = np.unique(_set_names(names, counts), axis=0, return_index=True, return_inverse=True)
+            least = np.full(len(first), np.iinfo(np.int64).max)
+            np.minimum.at(least, same.reshape(-1), ids)
+            chosen = np.zeros(len(ids), bool)
+            chosen[first] = True
+            names, counts = names[np.repeat(chosen, counts)], np.where(chosen, counts, 0)
+            ids, band = least[same.reshape(-1)], sizes.band(counts)
             for level in (band, band + 1):
                 found, owner = part_keys(names, counts, level, sizes)
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(ids[owner])], names=["key", "id"])
+                yield pa.RecordBatch.from_arrays([pa.array(ids[owner]), pa.array((found >> np.uint64(16)).view(np.int64))], names=["id", "key"])
 
-    one_each = rows.join(classes.select(F.col("first").alias("id")).distinct().hint("shuffle_hash"), "id", "left_semi")
-    shared = one_each.mapInArrow(keys, KEY).repartition(number, "key").sortWithinPartitions("key", "id").mapInArrow(_shared_keys, KEY).distinct().checkpoint()
+    found = rows.where("id is not null").mapInArrow(keys, KEY).repartition(number, "key").sortWithinPartitions("key", "id").mapInArrow(_shared_keys, KEY)
+    shared = found.join(classes.select(F.col("first").alias("id")), "id", "left_semi").select("id", "key").distinct().checkpoint()
+    del found
+    release_shuffles(documents.sparkSession)
 
     def sets(batches):
         for ids, names, counts in _rows(batches, width):
             bits = np.zeros((len(counts), SKETCH * 64), np.int64)
             np.add.at(bits, (np.repeat(np.arange(len(counts)), counts), (mix(names ^ np.uint64(SKETCH)) % np.uint64(SKETCH * 64)).astype(np.int64)), 1)
             sketch = np.packbits((bits & 1).astype(np.uint8), axis=1)
-            packed = [to_planes(x) for x in np.split(names, np.cumsum(counts)[:-1])]
+            packed = [_packed(x) for x in np.split(names, np.cumsum(counts)[:-1])]
             yield pa.RecordBatch.from_arrays([ids, pa.array(counts), pa.array([x.tobytes() for x in sketch]), pa.array(packed, pa.binary())], names=["id", "size", "sketch", "names"])
 
-    known = one_each.join(shared.select("id").distinct().hint("shuffle_hash"), "id", "left_semi").mapInArrow(sets, SET).checkpoint()
+    known = rows.join(shared.select("id").distinct().hint("shuffle_hash"), "id", "left_semi").mapInArrow(sets, SET).checkpoint()
+    release_shuffles(documents.sparkSession)
 
     def pairs(grouped: DataFrame, choose) -> DataFrame:
-        """Promising pairs of the documents that share a key."""
+        """Promising pairs of the documents that share a key: parent, child and excess."""
 
         def run(batches):
             for table in _runs(batches):
@@ -249,27 +275,34 @@ def near_duplicates(documents: DataFrame, text: str = "text", key: str = "doc_id
                 borders = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]]))
                 # Most groups are of two documents; all of those at once.
                 i = borders[:-1][np.diff(borders) == 2]
-                close = _excess(sketch[i], size[i], sketch[i + 1], size[i + 1], sizes) <= 0
-                i = i[close & (component[i] != component[i + 1])]
+                excess = _excess(sketch[i], size[i], sketch[i + 1], size[i + 1], sizes)
+                close = (excess <= 0) & (component[i] != component[i + 1])
+                i, excess = i[close], excess[close]
                 larger = np.flatnonzero(np.diff(borders) > 2)
                 groups = zip(borders[larger].tolist(), borders[larger + 1].tolist())
-                found = [(ids[i + x], ids[i + y]) for i, j in groups for x, y in choose(sketch[i:j], size[i:j], component[i:j])]
-                a, b = np.concatenate([np.column_stack([ids[i], ids[i + 1]]), np.array(found, np.int64).reshape(-1, 2)]).T
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+                found = [(ids[g + x], ids[g + y], e) for g, j in groups for x, y, e in choose(sketch[g:j], size[g:j], component[g:j])]
+                columns = np.concatenate([np.column_stack([ids[i], ids[i + 1], excess]), np.array(found, np.int64).reshape(-1, 3)]).T
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["parent", "child", "excess"])
 
-        return grouped.repartition(number, "key").sortWithinPartitions("key", "id").mapInArrow(run, PAIR).where("a <> b").distinct()
+        return grouped.repartition(number, "key").sortWithinPartitions("key", "id").mapInArrow(run, LINK).where("parent <> child")
 
     def similar(found: DataFrame) -> DataFrame:
         one = known.select(F.col("id").alias("a"), F.col("names").alias("one"))
         other = known.select(F.col("id").alias("b"), F.col("names").alias("other"))
-        return found.join(one, "a").join(other, "b").select("a", "b", "one", "other").mapInArrow(lambda x: _similar(x, percent), PAIR)
+        each = found.select(F.least("parent", "child").alias("a"), F.greatest("parent", "child").alias("b")).distinct()
+        return each.join(one, "a").join(other, "b").select("a", "b", "one", "other").mapInArrow(lambda x: _similar(x, percent), PAIR)
 
     sketched = shared.join(known.drop("names"), "id")
-    links = similar(pairs(sketched.withColumn("component", F.col("id")), lambda s, n, c: _forest(s, n, sizes))).checkpoint()
+    forest = pairs(sketched.withColumn("component", F.col("id")), lambda s, n, c: _forest(s, n, sizes))
+    # Comparing means moving whole sets, so of the parents under its keys each document first meets only the closest.
+    closest = forest.groupBy("child").agg(F.min(F.struct("excess", "parent")).alias("best")).select("child", "best.parent")
+    links = similar(closest).checkpoint()
+    release_shuffles(documents.sparkSession)
     joined = components(links)
     # Pairs that the forest has left in different components.
     placed = sketched.join(joined.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     more = similar(pairs(placed, lambda s, n, c: _crossing(s, n, c, sizes))).checkpoint()
+    release_shuffles(documents.sparkSession)
     if not more.isEmpty():
         joined = components(links.union(more))
     named = classes.join(joined.withColumnRenamed("node", "first"), "first", "left").withColumn("component", F.coalesce("component", "first"))

@@ -7,8 +7,10 @@ borders.
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -64,3 +66,13 @@ def ranked(df: DataFrame, group: list[Column], order: Column, share: Column, ran
     for part in same[1:]:
         condition = condition & part
     return placed.join(renamed, condition).withColumn(rank, F.col("_upto") + F.col("_within")).select(*df.columns, rank, f"{rank}_of")
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let executors delete the shuffle files of finished steps.
+
+    Spark does so once the driver has collected the plans that made them, which
+    may otherwise be much later. Call it after a checkpoint that cuts them off.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()

@@ -17,8 +17,6 @@ all documents share costs one entry for each home.
 
 from __future__ import annotations
 
-import hashlib
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -163,8 +161,9 @@ def remove_repeats(documents: DataFrame, text: str = "text", key: str = "doc_id"
     """
     if width < 10:
         raise ValueError("symbols inside a window need at least 10 words")
-    buckets = 4 * slices(documents)
-    home = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+    # Homes hold whole texts, so there are more of them; each sends a row to each bucket.
+    buckets = slices(documents)
+    home = F.pmod(F.xxhash64(key), F.lit(4 * buckets)).cast("int")
     rows = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"), home.alias("home"))
 
     def reveal(table: pa.Table) -> pa.Table:
