@@ -1,30 +1,28 @@
-"""Small clean boards shared by the report tests (invented deals and orders)."""
+"""Small clean boards shared by the report tests."""
 
 import datetime as dt
 
 from pyspark.sql import functions as F
 
 D = dt.datetime
-AS_OF = D(2024, 9, 15)
+AS_OF = D(2025, 5, 20)
 
+# Made up for these tests. Amounts are powers of two times a thousand, so that every sum tells which rows it holds.
 DEALS = [
-    ("1", "Deal Alpha", "Proposal", "Open", "Energy", 500000.0, "High", D(2024, 9, 30), "Alice"),
-    ("2", "Deal Beta", "Closed Won", "Won", "Agriculture", 1000000.0, "High", D(2024, 3, 15), "Bob"),
-    ("3", "Deal Gamma", "Closed Lost", "Dead", "Energy", 200000.0, None, D(2024, 2, 28), "Alice"),
-    ("4", "Deal Delta", "Negotiation", "Open", "Agriculture", 750000.0, "Medium", D(2024, 10, 31), "Bob"),
-    ("5", "Deal Epsilon", "Closed Won", "Won", "Energy", 300000.0, None, D(2024, 4, 20), "Charlie"),
-    ("6", "Deal Zeta", "Prospecting", "Open", "Mining", None, "Low", None, None),
+    ("d1", "Reservoir scan", "Closed Won", "Won", "Water", 64000.0, "High", D(2025, 2, 10), "Noor"),
+    ("d2", "Quarry map", "Demo", "Open", "Mining", 32000.0, "Low", D(2025, 6, 12), "Ilse"),
+    ("d3", "Canal twin", "Proposal", "Open", "Water", 16000.0, None, D(2025, 8, 1), "Noor"),
+    ("d4", "Tram survey", "Closed Lost", "Dead", "Health", 8000.0, "Low", D(2025, 1, 20), "Ilse"),
+    ("d5", "Dune watch", "Closed Won", "Won", "Water", None, "Medium", D(2025, 3, 2), "Ilse"),
 ]
 
 ORDERS = [
-    ("101", "Deal Alpha", "Completed", "Billed", "Billed", "Energy", D(2024, 3, 31), D(2024, 3, 25),
-     550000.0, 500000.0, 500000.0, 50000.0, True, True, -6),
-    ("102", "Deal Beta", "Ongoing", "Partially Billed", "Not Billed Yet", "Agriculture", D(2024, 4, 30), None,
-     1000000.0, 500000.0, 200000.0, 500000.0, False, False, None),
-    ("103", "WO-Unique", "Completed", "Update Required", "Not Billed Yet", "Energy", D(2024, 3, 15), D(2024, 3, 20),
-     200000.0, 0.0, 0.0, 200000.0, True, False, 5),
-    ("104", "Deal Delta", "Paused", "Stuck", "Pending", "Agriculture", D(2024, 4, 15), D(2024, 5, 1),
-     700000.0, 0.0, 0.0, 700000.0, False, False, 16),
+    ("w1", "Reservoir scan", "Completed", "Billed", "Billed", "Water", D(2025, 3, 10), D(2025, 3, 14),
+     4000.0, 2000.0, 1000.0, 2000.0, True, False, 4),
+    ("w2", "Quarry map", "Ongoing", "Stuck", "Not Billed Yet", "Mining", D(2025, 4, 1), D(2025, 4, 21),
+     8000.0, 1000.0, 0.0, 7000.0, False, False, 20),
+    ("w3", "Harbour plan", "Completed", "Update Required", "Pending", "Transport", D(2025, 4, 30), D(2025, 4, 30),
+     16000.0, 0.0, 0.0, 0.0, True, True, 0),
 ]
 
 
@@ -36,9 +34,9 @@ def clean_deals(spark):
     )
     return df.select(
         "*",
-        F.lit(D(2024, 1, 1)).alias("created_date"),
-        F.lit(D(2024, 1, 1)).alias("created_at"),
-        F.lit(D(2024, 8, 1)).alias("updated_at"),
+        F.lit(D(2025, 1, 1)).alias("created_date"),
+        F.lit(D(2025, 1, 1)).alias("created_at"),
+        F.lit(D(2025, 3, 31)).alias("updated_at"),
     )
 
 

@@ -6,6 +6,10 @@ from dealscope.operators import delivery, linkage, risks, sales
 from dealscope.plans import reports
 from tests.fixtures import AS_OF, clean_deals, clean_orders
 
+#: Weight of a deal labelled Low, of an unlabelled one at the proposal stage, and what the weighted funnel comes to.
+LOW, PROPOSAL = 0.2, 0.6
+WEIGHTED = 0.8 * 64000 + LOW * 32000 + PROPOSAL * 16000
+
 
 def rows(df):
     return [r.asDict() for r in df.collect()]
@@ -14,34 +18,33 @@ def rows(df):
 def test_funnel_totals(spark):
     r = sales.funnel_totals(clean_deals(spark)).first().asDict()
     assert r == {
-        "total_deals": 6, "active_deals": 5, "won_deals": 2, "currency": "INR",
-        "total_pipeline_value": 2550000.0, "weighted_pipeline_value": 1875000.0, "avg_deal_size": 550000.0,
+        "total_deals": 5, "active_deals": 4, "won_deals": 2, "currency": "INR",
+        "total_pipeline_value": 112000.0, "weighted_pipeline_value": WEIGHTED, "avg_deal_size": 30000.0,
     }
 
 
 def test_funnel_by_status_and_stage(spark):
     by_status = {r["deal_status"]: (r["count"], r["total_value"], r["weighted_value"]) for r in rows(sales.funnel_by_status(clean_deals(spark)))}
-    assert by_status == {"Dead": (1, 200000.0, 0.0), "Open": (3, 1250000.0, 775000.0), "Won": (2, 1300000.0, 1100000.0)}
+    assert by_status == {"Dead": (1, 8000.0, LOW * 8000), "Open": (2, 48000.0, WEIGHTED - 51200), "Won": (2, 64000.0, 51200.0)}
     by_stage = {r["deal_stage"]: r for r in rows(sales.funnel_by_stage(clean_deals(spark)))}
-    assert by_stage["Prospecting"]["avg_value"] == 0.0
-    assert by_stage["Closed Won"]["null_probability_count"] == 1
-    assert by_stage["Closed Won"]["null_probability_value"] == 300000.0
-    assert sum(r["count"] for r in by_stage.values()) == 6
+    assert by_stage["Demo"]["avg_value"] == 32000.0
+    assert by_stage["Proposal"]["null_probability_count"] == 1
+    assert by_stage["Proposal"]["null_probability_value"] == 16000.0
+    assert sum(r["count"] for r in by_stage.values()) == 5
 
 
 def test_probability_coverage_and_quarter(spark):
     cov = {r["has_probability"]: (r["deal_count"], r["total_value"]) for r in rows(sales.probability_coverage(clean_deals(spark)))}
-    assert cov == {True: (4, 2250000.0), False: (2, 500000.0)}
+    assert cov == {True: (4, 104000.0), False: (1, 16000.0)}
     q = sales.current_quarter_closings(clean_deals(spark), AS_OF).first().asDict()
-    assert q == {"quarter_label": "Q3 2024", "deal_count": 1, "total_value": 500000.0}
+    assert q == {"quarter_label": "Q2 2025", "deal_count": 1, "total_value": 32000.0}
 
 
 def test_sector_metrics_and_top_sector(spark):
     m = {r["sector"]: r for r in rows(sales.sector_deal_metrics(clean_deals(spark)))}
-    assert (m["Agriculture"]["total_value"], m["Agriculture"]["win_rate_pct"]) == (1750000.0, 50.0)
-    assert (m["Energy"]["total_value"], m["Energy"]["win_rate_pct"]) == (1000000.0, 33.3)
-    assert (m["Mining"]["total_value"], m["Mining"]["win_rate_pct"], m["Mining"]["avg_deal_size"]) == (0.0, 0.0, 0.0)
-    assert rows(sales.top_sector(clean_deals(spark))) == [{"sector": "Agriculture", "total_value": 1750000.0}]
+    assert (m["Water"]["total_value"], m["Water"]["win_rate_pct"]) == (80000.0, 66.7)
+    assert (m["Mining"]["total_value"], m["Mining"]["win_rate_pct"], m["Mining"]["avg_deal_size"]) == (32000.0, 0.0, 32000.0)
+    assert rows(sales.top_sector(clean_deals(spark))) == [{"sector": "Water", "total_value": 80000.0}]
 
 
 def test_top_sector_unknown_sorts_after_named_on_ties(spark):
@@ -51,9 +54,9 @@ def test_top_sector_unknown_sorts_after_named_on_ties(spark):
 
 def test_win_loss_and_cycle(spark):
     w = sales.win_loss_totals(clean_deals(spark)).first().asDict()
-    assert w == {"total_deals": 6, "total_closed": 3, "total_won": 2, "total_lost": 1, "revenue_from_won": 1300000.0, "overall_win_rate_pct": 66.7}
+    assert w == {"total_deals": 5, "total_closed": 3, "total_won": 2, "total_lost": 1, "revenue_from_won": 64000.0, "overall_win_rate_pct": 66.7}
     c = sales.deal_cycle_time(clean_deals(spark)).first().asDict()
-    assert c == {"won_with_dates": 2, "avg_deal_cycle_days": 92.0}
+    assert c == {"won_with_dates": 2, "avg_deal_cycle_days": 50.0}
 
 
 def test_cycle_time_null_when_no_won_deal(spark):
@@ -62,66 +65,66 @@ def test_cycle_time_null_when_no_won_deal(spark):
 
 
 def test_top_closers(spark):
-    t = [(r["owner_code"], r["deals_won"], r["deals_closed"]) for r in rows(sales.top_closers(clean_deals(spark)))]
-    assert t == [("Bob", 1, 1), ("Charlie", 1, 1), ("Alice", 0, 1)]
+    t = {(r["owner_code"], r["deals_won"], r["deals_closed"]) for r in rows(sales.top_closers(clean_deals(spark)))}
+    assert t == {("Noor", 1, 1), ("Ilse", 1, 2)}
+    lone = clean_deals(spark).where("item_id != 'd5'")
+    assert [r["owner_code"] for r in rows(sales.top_closers(lone))] == ["Noor", "Ilse"]
 
 
 def test_delivery_kpis_and_receivables(spark):
     k = delivery.delivery_kpis(clean_orders(spark)).first().asDict()
-    assert k == {"total_work_orders": 4, "completed": 2, "completion_rate_pct": 50.0, "on_time_rate_pct": 50.0, "delayed_count": 2, "avg_delay_days": 10.5}
-    assert delivery.receivable_total(clean_orders(spark)).first()[0] == 1450000.0
+    assert k == {"total_work_orders": 3, "completed": 2, "completion_rate_pct": 66.7, "on_time_rate_pct": 50.0, "delayed_count": 2, "avg_delay_days": 12.0}
+    assert delivery.receivable_total(clean_orders(spark)).first()[0] == 9000.0
     by = {r["sector"]: r["amount_receivable"] for r in rows(delivery.receivable_by_sector(clean_orders(spark)))}
-    assert by == {"Agriculture": 1200000.0, "Energy": 250000.0}
+    assert by == {"Mining": 7000.0, "Water": 2000.0}
 
 
 def test_breakdowns_add_up(spark):
     b = rows(delivery.billing_breakdown(clean_orders(spark)))
-    assert sum(r["count"] for r in b) == 4 and abs(sum(r["pct"] for r in b) - 100) < 0.5
+    assert sum(r["count"] for r in b) == 3 and abs(sum(r["pct"] for r in b) - 100) < 0.5
     e = {r["execution_status"]: (r["count"], r["pct"]) for r in rows(delivery.execution_breakdown(clean_orders(spark)))}
-    assert e == {"Completed": (2, 50.0), "Ongoing": (1, 25.0), "Paused": (1, 25.0)}
+    assert e == {"Completed": (2, 66.7), "Ongoing": (1, 33.3)}
 
 
 def test_overdue_collections(spark):
     o = rows(delivery.overdue_collections(clean_orders(spark), AS_OF))
-    assert [(r["name"], r["days_since_delivery"], r["flagged_count"]) for r in o] == [("WO-Unique", 179, 2), ("Deal Delta", 137, 2)]
+    assert [(r["name"], r["days_since_delivery"], r["flagged_count"]) for r in o] == [("Quarry map", 29, 2), ("Harbour plan", 20, 2)]
 
 
 def test_linkage(spark):
     links = linkage.link_table(clean_deals(spark), clean_orders(spark))
     cov = linkage.link_coverage(links).first().asDict()
-    assert cov["matched_1_to_1_count"] == 3
+    assert cov["matched_1_to_1_count"] == 2
     assert (cov["unmatched_deals_count"], cov["unmatched_wo_count"]) == (3, 1)
-    assert (cov["deal_coverage_pct"], cov["wo_coverage_pct"]) == (50.0, 75.0)
+    assert (cov["deal_coverage_pct"], cov["wo_coverage_pct"]) == (40.0, 66.7)
     roll = linkage.linked_rollup(linkage.linked_pairs(links)).first().asDict()
-    assert roll == {"clean_matched_pairs": 3, "clean_total_deal_value": 2250000.0, "clean_total_wo_revenue": 2250000.0, "clean_total_wo_billed": 1000000.0, "clean_variance": 0.0}
+    assert roll == {"clean_matched_pairs": 2, "clean_total_deal_value": 96000.0, "clean_total_wo_revenue": 12000.0, "clean_total_wo_billed": 3000.0, "clean_variance": -84000.0}
     tot = linkage.cross_board_totals(clean_deals(spark), clean_orders(spark)).first().asDict()
-    assert tot == {"total_open_funnel": 1250000.0, "total_won_revenue": 1300000.0, "total_active_work_orders": 2}
+    assert tot == {"total_open_funnel": 48000.0, "total_won_revenue": 64000.0, "total_active_work_orders": 1}
 
 
-def test_ambiguous_names_stay_out_of_totals(spark):
+def test_one_deal_with_two_orders_is_not_linked(spark):
     deals = spark.createDataFrame(
-        [("1", "Shared ", 500000.0, "Proposal", None), ("2", "shared", 300000.0, "Demo", None), ("3", "Solo", 1000000.0, "Closed Won", None)],
+        [("a1", "Lighthouse", 7000.0, "Demo", None), ("a2", "Mill", 5000.0, "Proposal", None)],
         "item_id string, name string, deal_value double, deal_stage string, sector string",
     )
     orders = spark.createDataFrame(
-        [("9", "SHARED", 450000.0, 0.0, "Ongoing", None, None), ("8", "solo", 1000000.0, 0.0, "Completed", None, None)],
+        [("b1", "LIGHTHOUSE", 100.0, 0.0, "Ongoing", None, None), ("b2", " lighthouse", 200.0, 0.0, "Paused", None, None), ("b3", "mill", 4000.0, 0.0, "Completed", None, None)],
         "item_id string, name string, revenue double, billed_excl_gst double, execution_status string, sector string, billing_status string",
     )
     links = linkage.link_table(deals, orders)
-    classes = {r["link_key"]: r["link_class"] for r in rows(linkage.link_key_classes(links))}
-    assert classes == {"shared": "ambiguous", "solo": "clean"}
-    amb = rows(linkage.ambiguous_links(links))[0]
-    assert (amb["name"], amb["deal_count"], amb["work_order_count"], amb["total_deal_value"], amb["total_wo_revenue"]) == ("Shared ", 2, 1, 800000.0, 450000.0)
-    assert amb["deal_stages"] == ["Demo", "Proposal"]
-    roll = linkage.linked_rollup(linkage.linked_pairs(links)).first()
-    assert (roll["clean_total_deal_value"], roll["clean_total_wo_revenue"]) == (1000000.0, 1000000.0)
+    assert {r["link_key"]: r["link_class"] for r in rows(linkage.link_key_classes(links))} == {"lighthouse": "ambiguous", "mill": "clean"}
+    (row,) = rows(linkage.ambiguous_links(links))
+    assert (row["deal_count"], row["work_order_count"], row["total_deal_value"], row["total_wo_revenue"]) == (1, 2, 7000.0, 300.0)
+    total = linkage.linked_rollup(linkage.linked_pairs(links)).first()
+    assert (total["clean_total_deal_value"], total["clean_total_wo_revenue"]) == (5000.0, 4000.0)
 
 
 def test_unmatched_rows_and_key_sets(spark):
     deals, orders = clean_deals(spark), clean_orders(spark)
     links = linkage.link_table(deals, orders)
     un = {(r["side"], r["item_id"]) for r in rows(linkage.unmatched_rows(deals, orders, links))}
-    assert un == {("deal", "3"), ("deal", "5"), ("deal", "6"), ("work_order", "103")}
+    assert un == {("deal", "d3"), ("deal", "d4"), ("deal", "d5"), ("work_order", "w3")}
     sets = {r["key_set"] for r in rows(linkage.link_key_sets(links))}
     assert sets == {"both", "deals_only", "work_orders_only"}
 
@@ -133,7 +136,7 @@ def test_risks(spark):
         for df in (risks.risk_late_stage_deals(d), risks.risk_stale_deals(d, AS_OF), risks.risk_overdue_work_orders(o), risks.risk_unbilled_deliveries(o, AS_OF))
         for r in rows(df)
     }
-    assert got == {"late_stage_deals": (2, 1250000.0), "stale_deals": (3, None), "overdue_work_orders": (1, None), "unbilled_deliveries": (2, None)}
+    assert got == {"late_stage_deals": (1, 16000.0), "stale_deals": (2, None), "overdue_work_orders": (1, None), "unbilled_deliveries": (2, None)}
 
 
 def test_risk_with_zero_count_gives_no_row(spark):
@@ -142,24 +145,24 @@ def test_risk_with_zero_count_gives_no_row(spark):
 
 def test_sector_performance_keeps_only_deal_sectors(spark):
     perf = {r["sector"]: r for r in rows(reports.sector_performance(clean_deals(spark), clean_orders(spark)))}
-    assert set(perf) == {"Agriculture", "Energy", "Mining"}
-    assert (perf["Mining"]["wo_count"], perf["Mining"]["wo_revenue"]) == (0, 0.0)
-    assert perf["Energy"]["wo_completion_rate_pct"] == 100.0
+    assert set(perf) == {"Health", "Mining", "Water"}
+    assert (perf["Health"]["wo_count"], perf["Health"]["wo_revenue"]) == (0, 0.0)
+    assert perf["Water"]["wo_completion_rate_pct"] == 100.0
 
 
 def test_sector_demand_vs_load(spark):
     d, o = clean_deals(spark), clean_orders(spark)
     pairs = linkage.linked_pairs(linkage.link_table(d, o))
     s = {r["sector"]: r for r in rows(linkage.sector_demand_vs_load(d, o, pairs))}
-    assert s["Agriculture"]["open_deal_count"] == 1 and s["Agriculture"]["active_work_order_count"] == 2
-    assert s["Energy"]["clean_linked_pairs"] == 1 and s["Mining"]["total_work_orders"] == 0
+    assert s["Mining"]["open_deal_count"] == 1 and s["Mining"]["active_work_order_count"] == 1
+    assert s["Water"]["clean_linked_pairs"] == 1 and s["Health"]["total_work_orders"] == 0
 
 
 def test_revenue_by_definition(spark):
     got = dict((r["metric"], r["total"]) for r in rows(reports.revenue_by_definition(clean_deals(spark), clean_orders(spark))))
-    assert got == {"deal_value": 2750000.0, "order_amount": 2450000.0, "billed_value": 1000000.0, "collected_amount": 700000.0}
+    assert got == {"deal_value": 120000.0, "order_amount": 28000.0, "billed_value": 3000.0, "collected_amount": 1000.0}
     one = rows(reports.revenue_by_definition(clean_deals(spark), clean_orders(spark), "billed_value"))
-    assert one == [{"metric": "billed_value", "total": 1000000.0}]
+    assert one == [{"metric": "billed_value", "total": 3000.0}]
 
 
 def test_empty_boards_give_zero_rows_not_errors(spark):
@@ -174,10 +177,10 @@ def test_leadership_report_is_flat(spark):
     flat = reports.leadership_report(clean_deals(spark), clean_orders(spark), as_of=AS_OF)
     assert flat.columns == ["section", "item", "metric", "value_num", "value_text"]
     got = {(r["item"], r["metric"]): (r["value_num"], r["value_text"]) for r in flat.collect()}
-    assert got[("report", "period")] == (None, "As of 15 Sep 2024")
-    assert got[("funnel_totals", "weighted_pipeline_value")][0] == 1875000.0
-    assert got[("top_closers:Bob", "deals_won")][0] == 1.0
-    assert got[("risk_stale_deals:stale_deals", "row_count")][0] == 3.0
+    assert got[("report", "period")] == (None, "As of 20 May 2025")
+    assert got[("funnel_totals", "weighted_pipeline_value")][0] == WEIGHTED
+    assert got[("top_closers:Noor", "deals_won")][0] == 1.0
+    assert got[("risk_stale_deals:stale_deals", "row_count")][0] == 2.0
 
 
 def test_scoped_report_filters_then_reports(spark):
