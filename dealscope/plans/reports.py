@@ -238,7 +238,7 @@ UNBOUNDED = {"linked_pairs", "ambiguous_links"}
 
 def write_sections(flat: DataFrame, components: list[Component], out_dir: str) -> None:
     """Write each section as its own table (one folder per section) and each unbounded list as a dataset."""
-    flat.write.mode("overwrite").partitionBy("section").parquet(f"{out_dir}/sections")
+    flat.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("section").parquet(f"{out_dir}/sections")
     for c in components:
         if c.name in UNBOUNDED:
             c.frame.write.mode("overwrite").parquet(f"{out_dir}/lists/{c.name}")
