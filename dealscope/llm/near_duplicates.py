@@ -10,9 +10,9 @@ outnumber the shingles in which the documents do. That bound works twice:
 * Filter: of the documents in such a group, only those whose whole sketches
   differ in few enough bits are compared shingle by shingle.
 
-Equal shingle sets are one class from the start. Inside a group only the
-closest pairs of a spanning forest are compared first; other pairs follow only
-where that has left them in different components. So large groups of copies never turn into
+Equal shingle sets are one class from the start. Inside a group only a spanning
+forest of promising pairs is compared first; other pairs follow only where that
+has left them in different components. So large groups of copies never turn into
 all their pairs, and no link that joins two components is missed.
 """
 
@@ -294,9 +294,7 @@ def near_duplicates(documents: DataFrame, text: str = "text", key: str = "doc_id
 
     sketched = shared.join(known.drop("names"), "id")
     forest = pairs(sketched.withColumn("component", F.col("id")), lambda s, n, c: _forest(s, n, sizes))
-    # Comparing means moving whole sets, so of the parents under its keys each document first meets only the closest.
-    closest = forest.groupBy("child").agg(F.min(F.struct("excess", "parent")).alias("best")).select("child", "best.parent")
-    links = similar(closest).checkpoint()
+    links = similar(forest).checkpoint()
     release_shuffles(documents.sparkSession)
     joined = components(links)
     # Pairs that the forest has left in different components.
