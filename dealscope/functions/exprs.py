@@ -109,7 +109,7 @@ def money_suffix_sql(head: str) -> str:
 def money_amount_sql(number: str, suffix: str) -> str:
     """Amount from a number text and a lower-case suffix (see ``parse_money``)."""
     scale = f"(CASE {suffix} WHEN 'cr' THEN 10000000 WHEN 'l' THEN 100000 WHEN 'k' THEN 1000 ELSE 1 END)"
-    exact = f"CAST(try_multiply(try_cast({number} AS {MONEY}), CAST({scale} AS DECIMAL(10,0))) AS DOUBLE)"
+    exact = f"CAST(try_multiply(try_cast({number} AS DECIMAL(27,16)), CAST({scale} AS DECIMAL(10,0))) AS DOUBLE)"
     approx = f"(try_cast({number} AS DOUBLE) * CAST({scale} AS DOUBLE))"
     return f"CAST(CASE WHEN {number} != '' THEN coalesce({exact}, CASE WHEN abs({approx}) < double('inf') THEN {approx} END) END AS DOUBLE)"
 

@@ -139,7 +139,7 @@ def ambiguous_links(links: DataFrame) -> DataFrame:
         X.money_out(F.col("deal_total")).alias("total_deal_value"),
         X.money_out(F.col("wo_total")).alias("total_wo_revenue"),
         F.lit("ambiguous_name_match").alias("exclusion_reason"),
-    ).orderBy("link_key")
+    )
 
 
 def unmatched_rows(deals: DataFrame, orders: DataFrame, links: DataFrame) -> DataFrame:

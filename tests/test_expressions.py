@@ -137,3 +137,10 @@ def test_floor_days_rounds_down(spark):
     )
     got = [r[0] for r in df.select(X.floor_days(F.col("a"), F.col("b"))).collect()]
     assert got == [5, -1]
+
+
+def test_scaled_money_keeps_every_decimal(spark):
+    from dealscope.functions import exprs
+
+    row = spark.range(1).select(exprs.parse_money("'1.123456789Cr'").alias("a"), exprs.parse_money("'123456789012.25'").alias("b")).first()
+    assert (row.a, row.b) == (11234567.89, 123456789012.25)
