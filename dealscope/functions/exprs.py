@@ -21,6 +21,8 @@ WHITESPACE = (
 
 # Internal money type: exact sums that do not depend on row order.
 MONEY = "decimal(38,8)"
+# Amounts from here on are summed as doubles: sums of smaller ones fit a decimal.
+HUGE = 1e18
 COUNT = "decimal(20,0)"
 
 
@@ -224,19 +226,40 @@ def floor_days(start: Column, end: Column) -> Column:
     return F.floor(seconds / F.lit(86400)).cast("bigint")
 
 
+def _total(exact: Column, huge: Column) -> Column:
+    return F.struct(exact.cast(MONEY).alias("exact"), huge.alias("huge"))
+
+
 def money(c: Column) -> Column:
-    """A double amount as an exact decimal for summing."""
-    return c.cast(MONEY)
+    """A double amount in two parts: an exact decimal, or a double where it is too large for one.
+
+    Cleaned boards can hold any number that someone typed. One absurd amount
+    must neither stop a report nor cost the ordinary amounts their exactness.
+    """
+    fits = F.abs(c) < HUGE
+    return _total(F.when(fits, c), F.when(~fits, c))
 
 
 def money_sum(c: Column) -> Column:
-    """Exact sum of a double amount; 0 when every value is null."""
-    return F.coalesce(F.sum(money(c)), F.lit(0).cast(MONEY))
+    """Sum of a double amount in the parts of ``money``; 0 when every value is null."""
+    fits = F.abs(c) < HUGE
+    return _total(F.coalesce(F.sum(F.when(fits, c).cast(MONEY)), F.lit(0)), F.sum(F.when(~fits, c)))
+
+
+def money_minus(a: Column, b: Column, places: int = 8) -> Column:
+    """Difference of two totals, each rounded to ``places`` first."""
+    huge = F.coalesce(a["huge"], F.lit(0.0)) - F.coalesce(b["huge"], F.lit(0.0))
+    exact = F.bround(_exact(a), places) - F.bround(_exact(b), places)
+    return _total(exact, F.when(a["huge"].isNotNull() | b["huge"].isNotNull(), huge))
+
+
+def _exact(total: Column) -> Column:
+    return F.coalesce(total["exact"], F.lit(0).cast(MONEY))
 
 
-def money_out(c: Column) -> Column:
-    """A decimal amount rounded half to even to 2 places, as double."""
-    return F.bround(c, 2).cast("double")
+def money_out(total: Column) -> Column:
+    """A total rounded half to even to 2 places, as double; 0 when there is none."""
+    return F.bround(_exact(total), 2).cast("double") + F.coalesce(total["huge"], F.lit(0.0))
 
 
 def pct(num: Column, den: Column) -> Column:
@@ -245,9 +268,10 @@ def pct(num: Column, den: Column) -> Column:
     return F.coalesce(F.bround(ratio, 1).cast("double"), F.lit(0.0))
 
 
-def ratio_money(num: Column, den: Column) -> Column:
-    """num / den for an exact amount and a count, 2 places, 0 when den is 0."""
-    return F.coalesce(F.bround(F.try_divide(num, den.cast(COUNT)), 2).cast("double"), F.lit(0.0))
+def ratio_money(total: Column, den: Column) -> Column:
+    """total / den for a total and a count, 2 places, 0 when den is 0."""
+    huge = F.try_divide(total["huge"], den.cast("double"))
+    return F.coalesce(F.bround(F.try_divide(_exact(total), den.cast(COUNT)), 2).cast("double"), F.lit(0.0)) + F.coalesce(huge, F.lit(0.0))
 
 
 def label_or_unknown(c: Column) -> Column:

@@ -10,6 +10,8 @@ leadership run uses; call the operator modules directly for other values.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,16 +20,17 @@ from dealscope.functions import exprs as X
 from dealscope.functions import vocab
 from dealscope.operators import clean, delivery, filters, linkage, quality, risks, sales
 from dealscope.plans import reports, sync_trends
+from dealscope.plans.snapshots import publish_version, read_current, state_dir
 from dealscope.session import materialise, store_path
 from dealscope.sources import boards
 from dealscope.sources import pages as P
 from dealscope.streaming import ingest as S
 
-AS_OF = dt.datetime(2026, 7, 1, 0, 0, 0)
+AS_OF = dt.datetime(2026, 7, 1, tzinfo=dt.UTC)
 
 # Layout version of stored state (stream checkpoints, merged boards); a new
 # layout starts from fresh folders instead of resuming incompatible state.
-STATE_LAYOUT = "v1"
+STATE_LAYOUT = "v2"
 
 
 def _raw(spark: SparkSession, d: str, board: str) -> DataFrame:
@@ -49,9 +52,7 @@ def _flagged(spark: SparkSession, d: str):
 def _materialised(spark: SparkSession, d: str):
     """Clean both boards once and store them as Parquet tables in the shared folder."""
     fd, fo = _flagged(spark, d)
-    fd = clean.FlaggedBoard(fd.board, materialise(fd.rows, "clean-deals"), fd.group_by)
-    fo = clean.FlaggedBoard(fo.board, materialise(fo.rows, "clean-orders"), fo.group_by)
-    return fd, fo
+    return replace(fd, rows=materialise(fd.rows, "clean-deals")), replace(fo, rows=materialise(fo.rows, "clean-orders"))
 
 
 # -- cleaning ----------------------------------------------------------------
@@ -59,18 +60,13 @@ def _materialised(spark: SparkSession, d: str):
 
 def _run_dir(spark: SparkSession, d: str, job: str) -> str:
     """Folder for the stored outputs of one job over one data folder."""
-    import hashlib
-
     return store_path(spark, "runs", job + "-" + hashlib.sha1(d.encode()).hexdigest()[:12])
 
 
 def _clean_and_report(spark: SparkSession, d: str, board: str) -> DataFrame:
     """Clean a board once, store the clean table and its quality report, return the table."""
-    from dealscope.plans.snapshots import publish_version
-
     flagged = clean.flag_board(_raw(spark, d, board), board)
-    rows = materialise(flagged.rows, f"flagged-{board}")
-    flagged = clean.FlaggedBoard(flagged.board, rows, flagged.group_by)
+    flagged = replace(flagged, rows=materialise(flagged.rows, f"flagged-{board}"))
     out = _run_dir(spark, d, f"clean-{board}")
     profile = quality.board_profile(flagged).checkpoint()  # one small row per board, read three times
     quality.field_completeness(profile).drop("pos", "present").write.mode("overwrite").parquet(f"{out}/field_completeness")
@@ -333,9 +329,13 @@ OWNER = "owner_014"
 def filter_sector_or_all(spark: SparkSession, d: str) -> DataFrame:
     """Rows of the sector on each board (or the whole board); one note per board is stored."""
     deals, orders = _deals(spark, d), _orders(spark, d)
-    notes = filters.sector_filter_notes(deals, orders, SECTOR)
-    notes.write.mode("overwrite").parquet(_run_dir(spark, d, "filter-sector-or-all") + "/notes")
-    return filters.filter_sector_or_all(deals, orders, SECTOR)
+    path = publish_version(spark, filters.sector_filter_notes(deals, orders, SECTOR), _run_dir(spark, d, "filter-sector-or-all") + "/notes")
+    return filters.filter_sector_or_all(deals, orders, SECTOR, spark.read.parquet(path))
+
+
+def sector_filter_notes(spark: SparkSession, d: str, sector: str = "Manufacturing") -> DataFrame:
+    """Whether each board has the sector, or is kept whole, and how many rows remain."""
+    return filters.sector_filter_notes(_deals(spark, d), _orders(spark, d), sector)
 
 
 def filter_sector_strict(spark: SparkSession, d: str, sector: str = SECTOR) -> DataFrame:
@@ -446,7 +446,7 @@ def board_snapshot_refresh(spark: SparkSession, d: str) -> DataFrame:
 def leadership_report(spark: SparkSession, d: str) -> DataFrame:
     fd, fo = _materialised(spark, d)
     return reports.leadership_report(
-        fd.table, fo.table, fd, fo, as_of=AS_OF, out_dir=store_path(spark, "reports", "leadership")
+        fd.table, fo.table, fd, fo, as_of=AS_OF, out_dir=_run_dir(spark, d, "leadership-report")
     )
 
 
@@ -457,7 +457,7 @@ def scoped_report(spark: SparkSession, d: str) -> DataFrame:
 
 def report_json_export(spark: SparkSession, d: str) -> DataFrame:
     fd, fo = _materialised(spark, d)
-    out_dir = store_path(spark, "reports", "leadership_json")
+    out_dir = _run_dir(spark, d, "report-json")
     flat = reports.leadership_report(fd.table, fo.table, fd, fo, as_of=AS_OF, out_dir=out_dir)
     lists = {name: f"{out_dir}/lists/{name}" for name in reports.UNBOUNDED}
     return reports.report_json(flat, AS_OF, lists)
@@ -476,7 +476,12 @@ def landed_page_validation(spark: SparkSession, d: str) -> DataFrame:
 
 
 def sync_completeness(spark: SparkSession, d: str) -> DataFrame:
-    return P.sync_completeness(P.landed_page_validation(P.read_pages(spark, d)))
+    return P.sync_completeness(materialise(P.landed_page_validation(P.read_pages(spark, d)), "page-validation"))
+
+
+def landed_page_quarantine(spark: SparkSession, d: str) -> DataFrame:
+    """Every invalid landing once, with its reason."""
+    return P.quarantine(P.read_pages(spark, d))
 
 
 def board_items_scan(spark: SparkSession, d: str) -> DataFrame:
@@ -492,40 +497,43 @@ def board_cells_decode(spark: SparkSession, d: str) -> DataFrame:
 
 
 def board_items_flatten(spark: SparkSession, d: str) -> DataFrame:
-    items = P.board_items_scan(P.read_pages(spark, d), DEALS_BOARD)
+    items = materialise(P.board_items_scan(P.read_pages(spark, d), DEALS_BOARD), "scanned-items")
     return P.board_items_flatten(items, P.read_schemas(spark, d), DEALS_BOARD)
 
 
 def board_pages_ingest(spark: SparkSession, d: str) -> DataFrame:
     """Deals-board snapshot from landed pages, stored as a new table version."""
-    from dealscope.plans.snapshots import publish_version
-
     snap = P.board_pages_ingest(P.read_pages(spark, d), P.read_schemas(spark, d), DEALS_BOARD)
-    P.quarantine(P.read_pages(spark, d)).write.mode("overwrite").parquet(store_path(spark, "quarantine", "batch"))
+    P.quarantine(P.read_pages(spark, d)).write.mode("overwrite").parquet(_run_dir(spark, d, "board-pages-ingest") + "/quarantine")
     path = publish_version(spark, snap, store_path(spark, "snapshots", "pages", str(DEALS_BOARD)))
     return spark.read.parquet(path)
 
 
-def board_item_upsert(spark: SparkSession, d: str) -> DataFrame:
-    """Merge the latest landed deal versions into the stored flat deals board."""
-    from dealscope.plans.snapshots import publish_version, read_current
+def _latest_deals(spark: SparkSession, d: str, pages: DataFrame) -> DataFrame:
+    """The newest landed version of every item of the deals board."""
+    items = materialise(P.board_items_scan(pages, DEALS_BOARD), "scanned-items")
+    return P.latest_versions(P.board_items_flatten(items, P.read_schemas(spark, d), DEALS_BOARD, keep=["fetched_at", "page_no", "item_pos"]))
+
 
-    import hashlib
+def board_item_upsert(spark: SparkSession, d: str) -> DataFrame:
+    """Merge the latest landed deal versions into the stored flat deals board.
 
-    table_dir = store_path(spark, "boards", STATE_LAYOUT, "deals-" + hashlib.sha1(d.encode()).hexdigest()[:12])
-    target = read_current(spark, table_dir)
+    The stored board starts from the flat export, again so whenever the export
+    is replaced. Deleted items stay in it as markers and are left out here.
+    """
+    state = state_dir(spark, _run_dir(spark, d, f"merged-deals-{STATE_LAYOUT}"), boards.table_path(d, boards.BOARD_TABLES["deals"]), grows=False)
+    target = read_current(spark, f"{state}/table")
     if target is None:
         target = _raw(spark, d, "deals")
-    pages, schemas = P.read_pages(spark, d), P.read_schemas(spark, d)
-    items = P.board_items_scan(pages, DEALS_BOARD)
-    flat = P.board_items_flatten(items, schemas, DEALS_BOARD, keep=["fetched_at", "page_no", "item_pos"])
-    source = P.latest_versions(flat)
-    merged = P.upsert_items(target, source).checkpoint()
-    counts = P.upsert_counts(merged)
-    counts.write.mode("append").parquet(table_dir + "-upsert-counts")
-    result = merged.where(F.col("_change").isin("inserted", "updated", "kept")).drop("_change")
-    path = publish_version(spark, result, table_dir)
-    return spark.read.parquet(path)
+    merged = materialise(P.upsert_items(target, _latest_deals(spark, d, P.read_pages(spark, d))), "merged-deals")
+    P.upsert_counts(merged).write.mode("append").parquet(f"{state}/counts")
+    return P.live_items(spark.read.parquet(publish_version(spark, merged.drop("_change"), f"{state}/table")))
+
+
+def board_item_upsert_counts(spark: SparkSession, d: str) -> DataFrame:
+    """What merging all landed versions, later updates included, changes in the exported deals board."""
+    pages = P.read_pages(spark, d).unionByName(boards.read_table(spark, d, "deal_update_pages"))
+    return P.upsert_counts(P.upsert_items(_raw(spark, d, "deals"), _latest_deals(spark, d, pages)))
 
 
 # -- per-run trends and streams ------------------------------------------------------
@@ -538,33 +546,36 @@ def sync_quality_trend(spark: SparkSession, d: str) -> DataFrame:
     return sync_trends.sync_quality_trend(P.read_pages(spark, d), P.read_schemas(spark, d))
 
 
-def _stream_state(spark: SparkSession, d: str, name: str) -> str:
-    # One state folder per source folder, so a rerun resumes rather than restarts.
-    import hashlib
+def _pages_state(spark: SparkSession, d: str, name: str) -> tuple[DataFrame, str]:
+    """Landed pages as a stream, and the folder where it resumes, or starts again if the pages were replaced."""
+    path = boards.table_path(d, "api_pages")
+    return S.page_stream(spark, path), state_dir(spark, _run_dir(spark, d, f"{name}-{STATE_LAYOUT}"), path, grows=True)
 
-    tag = hashlib.sha1(d.encode()).hexdigest()[:12]
-    return store_path(spark, "streams", STATE_LAYOUT, f"{name}-{tag}")
+
+def _streamed_deals(spark: SparkSession, d: str) -> tuple[DataFrame, str]:
+    """Bring the streamed deals snapshot up to date; the board schemas and its state folder."""
+    schemas = P.read_schemas(spark, d)
+    pages, state = _pages_state(spark, d, "deals-stream")
+    S.run_snapshot_stream(spark, pages, DEALS_BOARD, state)
+    return schemas, state
 
 
 def board_pages_stream_ingest(spark: SparkSession, d: str) -> DataFrame:
-    state = _stream_state(spark, d, "deals-snapshot")
-    schemas = P.read_schemas(spark, d)
-    S.run_snapshot_stream(spark, S.page_stream(spark, d, "api_pages.parquet"), schemas, DEALS_BOARD, state)
+    """Deals-board snapshot, brought up to date with the pages landed since the last run."""
+    schemas, state = _streamed_deals(spark, d)
     return S.read_snapshot(spark, schemas, DEALS_BOARD, state)
 
 
 def funnel_totals_stream(spark: SparkSession, d: str) -> DataFrame:
-    state = _stream_state(spark, d, "deals-funnel")
-    schemas = P.read_schemas(spark, d)
-    S.run_snapshot_stream(
-        spark, S.page_stream(spark, d, "api_pages.parquet"), schemas, DEALS_BOARD, state, with_totals=True
-    )
-    return S.read_funnel_totals(spark, state)
+    """Funnel headline figures of the streamed deals snapshot."""
+    schemas, state = _streamed_deals(spark, d)
+    return S.read_funnel_totals(spark, schemas, DEALS_BOARD, state)
 
 
 def landing_status_by_day(spark: SparkSession, d: str) -> DataFrame:
-    state = _stream_state(spark, d, "landings")
-    S.run_landing_monitor(spark, S.page_stream(spark, d, "api_pages.parquet"), state)
+    """Landings per day, board and status, brought up to date."""
+    pages, state = _pages_state(spark, d, "landings")
+    S.run_landing_monitor(spark, pages, state)
     return S.read_landing_counts(spark, state)
 
 

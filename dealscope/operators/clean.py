@@ -253,6 +253,8 @@ class FlaggedBoard:
     board: str
     rows: DataFrame
     group_by: list[str]
+    #: Canonical columns that the raw board lacks; ``rows`` has them as nulls.
+    absent: frozenset[str] = frozenset()
 
     @property
     def table(self) -> DataFrame:
@@ -271,7 +273,8 @@ def flag_board(raw: DataFrame, board: str, group_by: list[str] | None = None) ->
     nulled = nullify_sentinels(flagged)
     # Non-text group columns (such as sync ids) pass through with the rest.
     rows = _typed_deals(nulled) if board == "deals" else _typed_orders(nulled)
-    return FlaggedBoard(board, rows, group_by)
+    chosen = resolve_aliases(raw.columns, vocab.DEAL_ALIASES if board == "deals" else vocab.ORDER_ALIASES)
+    return FlaggedBoard(board, rows, group_by, frozenset(c for c, source in chosen.items() if source is None))
 
 
 def clean_deals(raw: DataFrame) -> DataFrame:
@@ -345,7 +348,7 @@ def _two_places(dec: Column) -> Column:
 
 def format_money(value: Column, currency: str = "INR") -> Column:
     """Display text of an amount: lakh / crore units for INR, '$' otherwise."""
-    dec = value.cast(X.MONEY)
+    dec = value.try_cast(X.MONEY)
     mag = F.abs(dec)
     sign = F.when(dec < 0, F.lit("-")).otherwise(F.lit(""))
     whole = F.format_number(F.bround(mag, 0), 0)
@@ -359,7 +362,9 @@ def format_money(value: Column, currency: str = "INR") -> Column:
     else:
         body = whole
         symbol = F.lit("$")
-    return F.when(value.isNull(), F.lit("N/A")).otherwise(F.concat(symbol, sign, body))
+    # Amounts beyond the decimal range keep every digit before the point.
+    huge = F.format_string("%.2f Cr", value / 10_000_000) if currency == "INR" else F.format_string("%.0f", value)
+    return F.when(value.isNull(), F.lit("N/A")).when(dec.isNull(), F.concat(symbol, huge)).otherwise(F.concat(symbol, sign, body))
 
 
 def format_money_columns(deals: DataFrame, currency: str = "INR") -> DataFrame:

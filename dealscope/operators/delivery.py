@@ -17,7 +17,7 @@ from dealscope.functions import exprs as X
 from dealscope.functions import vocab
 from dealscope.functions.onepass import OnePass
 
-DEFAULT_AS_OF = dt.datetime(2026, 7, 1, 0, 0, 0)
+DEFAULT_AS_OF = dt.datetime(2026, 7, 1, tzinfo=dt.UTC)
 
 
 def is_active_order() -> Column:
@@ -119,14 +119,14 @@ def receivable_by_sector(orders: DataFrame) -> DataFrame:
         X.money_sum(F.col("amount_receivable")).alias("_amount"), F.count(F.lit(1)).alias("work_order_count")
     )
     return (
-        g.where(F.col("_amount") > 0)
+        g.where((F.col("_amount.exact") > 0) | X.is_true(F.col("_amount.huge") > 0))
         .select("sector", X.money_out(F.col("_amount")).alias("amount_receivable"), "work_order_count")
         .orderBy(F.desc("amount_receivable"), "sector")
     )
 
 
 def _midnight(as_of: dt.datetime) -> dt.datetime:
-    return dt.datetime(as_of.year, as_of.month, as_of.day)
+    return dt.datetime(as_of.year, as_of.month, as_of.day, tzinfo=dt.UTC)
 
 
 def unbilled_delivery(as_of: dt.datetime = DEFAULT_AS_OF) -> Column:

@@ -21,41 +21,55 @@ def _equals_ignoring_case(c: Column, value: str) -> Column:
     return X.is_true(F.lower(c) == F.lit(value.lower()))
 
 
-def sector_or_all(rows: DataFrame, sector: str) -> tuple[DataFrame, Column]:
-    """Rows of the sector, or every row when none matches; and the fallback flag."""
-    match = _equals_ignoring_case(F.col("sector"), sector)
-    matched = rows.agg(F.count_if(match)).scalar()
-    fallback = matched == F.lit(0)
-    return rows.where(match | fallback), fallback
-
-
-def filter_sector_or_all(deals: DataFrame, orders: DataFrame, sector: str) -> DataFrame:
-    """Kept rows of both boards, each decided on its own, with the fallback flag."""
-    out = []
-    for board, rows in (("deals", deals), ("work_orders", orders)):
-        kept, fallback = sector_or_all(rows, sector)
-        out.append(kept.select(F.lit(board).alias("board"), "item_id", "sector", fallback.alias("fallback")))
-    return out[0].unionByName(out[1])
-
-
 def sector_filter_notes(deals: DataFrame, orders: DataFrame, sector: str) -> DataFrame:
-    """One note per board saying whether the sector matched or the fallback fired."""
+    """Per board: whether a row has the sector, or else the whole board is kept, and how many rows remain."""
     notes = []
     for board, rows in (("deals", deals), ("work_orders", orders)):
-        n = rows.agg(F.count_if(_equals_ignoring_case(F.col("sector"), sector)).alias("n"))
+        n = rows.agg(F.count_if(_equals_ignoring_case(F.col("sector"), sector)).alias("n"), F.count(F.lit(1)).alias("total"))
         notes.append(
             n.select(
                 F.lit(board).alias("board"),
+                F.lit(sector).alias("sector"),
+                (F.col("n") > 0).alias("matched"),
                 (F.col("n") == 0).alias("fallback"),
-                F.when(
-                    F.col("n") == 0,
-                    F.lit(f"no {board} row has sector '{sector}'; kept every {board} row"),
-                ).otherwise(F.format_string(f"kept %d {board} rows with sector '{sector}'", F.col("n"))).alias("note"),
+                F.when(F.col("n") > 0, F.col("n")).otherwise(F.col("total")).alias("kept_rows"),
             )
         )
     return notes[0].unionByName(notes[1])
 
 
+def note_text(notes: DataFrame) -> str:
+    """The notes of ``sector_filter_notes`` (one row per board) in words."""
+    said = []
+    for n in sorted(notes.collect()):
+        if n.fallback:
+            said.append(f"no {n.board} row has sector '{n.sector}'; kept every {n.board} row ({n.kept_rows})")
+        else:
+            said.append(f"kept {n.kept_rows} {n.board} rows with sector '{n.sector}'")
+    return "; ".join(said)
+
+
+def kept_by_sector(deals: DataFrame, orders: DataFrame, notes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both boards as ``notes`` decided: only the sector's rows, or the whole board."""
+    decided = {n.board: n for n in notes.collect()}
+    deal, order = decided["deals"], decided["work_orders"]
+    return (
+        deals if deal.fallback else strict_sector_rows(deals, deal.sector),
+        orders if order.fallback else strict_sector_rows(orders, order.sector),
+    )
+
+
+def filter_sector_or_all(deals: DataFrame, orders: DataFrame, sector: str, notes: DataFrame | None = None) -> DataFrame:
+    """Kept rows of both boards, each decided on its own, with the fallback flag."""
+    notes = notes if notes is not None else sector_filter_notes(deals, orders, sector)
+    fallback = {n.board: n.fallback for n in notes.collect()}
+    out = [
+        kept.select(F.lit(board).alias("board"), "item_id", "sector", F.lit(fallback[board]).alias("fallback"))
+        for board, kept in zip(("deals", "work_orders"), kept_by_sector(deals, orders, notes))
+    ]
+    return out[0].unionByName(out[1])
+
+
 class NoMatchingSector(ValueError):
     """No deal has the requested sector; carries the available sectors."""
 

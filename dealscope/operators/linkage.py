@@ -111,7 +111,7 @@ def linked_pairs(links: DataFrame) -> DataFrame:
     clean = links.where(F.col("link_class") == "clean")
     deal_value = F.coalesce(F.col("deal.deal_value"), F.lit(0.0))
     revenue = F.coalesce(F.col("order.revenue"), F.lit(0.0))
-    variance = X.money_out(X.money(revenue) - X.money(deal_value))
+    variance = X.money_out(X.money_minus(X.money(revenue), X.money(deal_value)))
     return clean.select(
         "link_key",
         F.col("deal.name").alias("name"),
@@ -209,7 +209,7 @@ def linked_rollup(pairs: DataFrame) -> DataFrame:
         X.money_out(F.col("_deal")).alias("clean_total_deal_value"),
         X.money_out(F.col("_rev")).alias("clean_total_wo_revenue"),
         X.money_out(F.col("_billed")).alias("clean_total_wo_billed"),
-        X.money_out(F.bround(F.col("_rev"), 2) - F.bround(F.col("_deal"), 2)).alias("clean_variance"),
+        X.money_out(X.money_minus(F.col("_rev"), F.col("_deal"), places=2)).alias("clean_variance"),
     )
 
 
@@ -248,7 +248,7 @@ def sector_demand_vs_load(deals: DataFrame, orders: DataFrame, pairs: DataFrame)
         return F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
 
     def zmoney(c: str, alias: str) -> Column:
-        return X.money_out(F.coalesce(F.col(c), F.lit(0).cast(X.MONEY))).alias(alias)
+        return X.money_out(F.col(c)).alias(alias)
 
     out = j.select(
         "sector",

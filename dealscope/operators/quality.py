@@ -31,7 +31,7 @@ def board_profile(flagged: FlaggedBoard, key_fields: list[str] | None = None) ->
         F.count_if(clean).alias("total_rows"),
     ]
     for f in fields:
-        present = f in rows.columns
+        present = f in rows.columns and f not in flagged.absent
         missing = F.count_if(clean & F.col(f).isNull()) if present else F.count_if(clean)
         aggs.append(F.struct(F.lit(f).alias("field"), F.lit(present).alias("present"), missing.alias("missing_count")))
     grouped = rows.groupBy(*flagged.group_by) if flagged.group_by else rows

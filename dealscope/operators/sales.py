@@ -22,7 +22,7 @@ from dealscope.operators.clean import with_effective_probability
 
 WON = "Closed Won"
 LOST = "Closed Lost"
-DEFAULT_AS_OF = dt.datetime(2026, 7, 1, 0, 0, 0)
+DEFAULT_AS_OF = dt.datetime(2026, 7, 1, tzinfo=dt.UTC)
 
 
 def is_won(stage: Column | None = None) -> Column:
@@ -152,8 +152,8 @@ def probability_coverage(deals: DataFrame) -> DataFrame:
 def quarter_bounds(as_of: dt.datetime) -> tuple[dt.datetime, dt.datetime]:
     """First midnight of as_of's calendar quarter and of the next quarter."""
     q0 = (as_of.month - 1) // 3 * 3 + 1
-    start = dt.datetime(as_of.year, q0, 1)
-    end = dt.datetime(as_of.year + (1 if q0 == 10 else 0), 1 if q0 == 10 else q0 + 3, 1)
+    start = dt.datetime(as_of.year, q0, 1, tzinfo=dt.UTC)
+    end = dt.datetime(as_of.year + (1 if q0 == 10 else 0), 1 if q0 == 10 else q0 + 3, 1, tzinfo=dt.UTC)
     return start, end
 
 

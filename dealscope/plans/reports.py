@@ -293,12 +293,12 @@ def scoped_report(
     if intent not in INTENT_SECTIONS:
         intent = "general"
     spark = deals.sparkSession
+    shared_dir(spark)  # the sector decision is checkpointed
     notes = []
     if sector is not None:
-        sn = filters.sector_filter_notes(deals, orders, sector)
-        notes.append(sn.select(F.concat(F.lit("sector filter: "), F.col("note")).alias("value_text")))
-        deals, _ = filters.sector_or_all(deals, sector)
-        orders, _ = filters.sector_or_all(orders, sector)
+        decided = filters.sector_filter_notes(deals, orders, sector).checkpoint()
+        notes.append(spark.range(1).select(F.lit(f"sector filter: {filters.note_text(decided)}").alias("value_text")))
+        deals, orders = filters.kept_by_sector(deals, orders, decided)
     if stage is not None:
         deals = filters.filter_deal_stage(deals, stage)
         notes.append(spark.range(1).select(F.lit(f"deal stage filter: kept deals whose stage is '{stage}'").alias("value_text")))
@@ -326,17 +326,15 @@ def scoped_report(
 
 
 def report_json(flat: DataFrame, generated_at: dt.datetime, list_paths: dict[str, str] | None = None) -> DataFrame:
-    """One nested JSON document for a flat report: section -> item -> metric -> value.
+    """One nested JSON document for a flat report: section -> item -> its metrics in a list.
 
+    Ids can repeat on the boards, so one item may hold a metric more than once.
     Unbounded lists are left out of the document and referenced by path.
-    The document gathers only bounded sections (a few hundred cells), never
-    fact rows.
     """
     bounded = flat.where(~F.split(F.col("item"), ":").getItem(0).isin(list(UNBOUNDED)))
-    nums = F.map_from_entries(F.collect_list(F.when(F.col("value_num").isNotNull(), F.struct("metric", "value_num"))))
-    texts = F.map_from_entries(F.collect_list(F.when(F.col("value_text").isNotNull(), F.struct("metric", "value_text"))))
-    items = bounded.groupBy("section", "item").agg(F.struct(nums.alias("numbers"), texts.alias("texts")).alias("m"))
-    sections = items.groupBy("section").agg(F.map_from_entries(F.collect_list(F.struct("item", "m"))).alias("items"))
+    cell = F.struct("metric", F.col("value_num").alias("number"), F.col("value_text").alias("text"))
+    items = bounded.groupBy("section", "item").agg(F.array_sort(F.collect_list(cell)).alias("cells"))
+    sections = items.groupBy("section").agg(F.map_from_entries(F.collect_list(F.struct("item", "cells"))).alias("items"))
     doc = sections.agg(F.map_from_entries(F.collect_list(F.struct("section", "items"))).alias("sections"))
     refs = F.create_map(*[x for k, v in (list_paths or {}).items() for x in (F.lit(k), F.lit(v))]) if list_paths else F.lit(None).cast("map<string,string>")
     return doc.select(

@@ -22,6 +22,11 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark._jsc.hadoopConfiguration()), hpath
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
+
+
 def new_version_name() -> str:
     return f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
@@ -56,3 +61,33 @@ def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
 def derived_dir(table_dir: str, source_version_path: str) -> str:
     """Folder for a table derived from one version of a source table."""
     return f"{table_dir.rstrip('/')}/from={source_version_path.rstrip('/').rsplit('/', 1)[-1]}"
+
+
+def _input_files(spark: SparkSession, path: str) -> set[tuple[str, int, int]]:
+    """Name, size and time of change of every data file under a path."""
+    fs, root = _fs(spark, path)
+    found, files = set(), fs.listFiles(root, True)
+    while files.hasNext():
+        f = files.next()
+        if not f.getPath().getName().startswith(("_", ".")):
+            found.add((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return found
+
+
+def state_dir(spark: SparkSession, root: str, source: str, grows: bool) -> str:
+    """Folder under ``root`` for state built from the files of ``source``.
+
+    The same folder comes back as long as the files it was built from are still
+    there unchanged, and a fresh one once they were replaced. With ``grows``,
+    added files leave the state valid; otherwise they count as a change.
+    """
+    now = _input_files(spark, source)
+    stored = read_current(spark, f"{root}/inputs")
+    rows = stored.collect() if stored is not None else []
+    known = {(r.file, r.size, r.changed) for r in rows}
+    valid = bool(rows) and (known <= now if grows else known == now)
+    state = rows[0].state if valid else f"{root}/{new_version_name()}"
+    if now and known != now:
+        listing = spark.createDataFrame([(state, *f) for f in sorted(now)], "state string, file string, size bigint, changed bigint")
+        publish_version(spark, listing.coalesce(1), f"{root}/inputs")
+    return state

@@ -14,15 +14,13 @@ from pyspark.sql import SparkSession
 
 _LOCAL_FALLBACK: dict[str, str] = {}
 
-# Settings every job relies on: UTC clock, adaptive execution with skew-join
-# splitting (hot names and owners), and dynamic partition overwrite for
-# bucketed snapshot upserts.
+# Settings every job relies on: UTC clock, and adaptive execution with
+# skew-join splitting (hot names and owners).
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 

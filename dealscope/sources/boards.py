@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
+from dealscope.session import configure
+
 # Board name -> table name of its flat export.
 BOARD_TABLES = {"deals": "deal_board", "work_orders": "order_board"}
 
@@ -14,7 +16,12 @@ def table_path(base_dir: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
-    """A Parquet table of a data folder."""
+    """A Parquet table of a data folder.
+
+    Also puts the session on UTC and the library's other settings: without
+    them, dates in the tables would mean the session's local time.
+    """
+    configure(spark)
     return spark.read.parquet(table_path(base_dir, table))
 
 

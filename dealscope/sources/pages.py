@@ -23,16 +23,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType
 
 from dealscope.functions import exprs as X
+from dealscope.sources.boards import read_table
 
-ITEM_TYPE = (
+# Items and cells are kept as JSON text at first and parsed one by one, so a
+# field of an unexpected type costs that field and never its neighbours.
+PAGE_TYPE = "struct<cursor:string,items:array<string>>"
+BODY_SCHEMA = f"struct<data:struct<boards:array<struct<items_page:{PAGE_TYPE}>>,next_items_page:{PAGE_TYPE}>,errors:array<string>>"
+ITEM_SCHEMA = (
     "struct<id:string,name:string,state:string,created_at:string,updated_at:string,"
-    "group:struct<title:string>,column_values:array<struct<id:string,text:string,value:string>>>"
-)
-PAGE_TYPE = f"struct<cursor:string,items:array<{ITEM_TYPE}>>"
-BODY_SCHEMA = (
-    f"struct<data:struct<boards:array<struct<items_page:{PAGE_TYPE}>>,next_items_page:{PAGE_TYPE}>,"
-    "errors:array<struct<message:string>>,_corrupt_record:string>"
+    "group:struct<title:string>,column_values:array<string>>"
 )
+CELL_SCHEMA = "struct<id:string,text:string,value:string>"
 PERSON_SCHEMA = "struct<personsAndTeams:array<struct<id:string>>>"
 CHECKBOX_SCHEMA = "struct<checked:boolean>"
 
@@ -41,47 +42,31 @@ CHECKED_TEXTS = ["true", "v", "✓", "yes"]
 
 
 def read_pages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{base_dir.rstrip('/')}/api_pages.parquet")
+    return read_table(spark, base_dir, "api_pages")
 
 
 def read_schemas(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{base_dir.rstrip('/')}/board_schemas.parquet")
+    return read_table(spark, base_dir, "board_schemas")
 
 
 # -- validation ----------------------------------------------------------------
 
 
-def spread(pages: DataFrame) -> DataFrame:
-    """Spread a batch of landings over the cores before the JSON parse.
+def classify_landings(pages: DataFrame) -> DataFrame:
+    """Each landing with its status (ok, truncated, api_error or wrong_shape), cursor and items as JSON texts.
 
-    A landing holds a whole page of items, so parsing is heavy per row; a
-    small landed table read as fewer splits than cores would parse in a few
-    tasks. Large inputs already have many splits and are left alone.
+    A landing is ok when it is JSON with an items array in its place, whatever
+    the items hold. Batches are first spread by page: one landing holds a whole
+    page of items, so parsing is heavy per row, and later steps group by page.
     """
-    if pages.isStreaming:
-        return pages
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
-        return pages.repartition(cores)
-    return pages
-
-
-
-def classify_landings(pages: DataFrame) -> DataFrame:
-    """Each landing with its parsed page and status: ok, truncated, api_error or wrong_shape."""
-    parsed = F.from_json(F.col("body"), BODY_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"})
-    p = spread(pages).withColumn("_p", parsed)
-    page = F.when(F.col("page_no") == 0, F.col("_p.data.boards")[0]["items_page"]).otherwise(
-        F.col("_p.data.next_items_page")
-    )
-    corrupt = F.col("_p._corrupt_record").isNotNull()
-    # A corrupt parse is either text that is not JSON at all or JSON of an
-    # unexpected type somewhere; only the former counts as cut off.
-    is_json = F.json_object_keys(F.col("body")).isNotNull() | F.json_array_length(F.col("body")).isNotNull()
+    if not pages.isStreaming:
+        pages = pages.repartition("sync_id", "page_no")
+    p = pages.withColumn("_p", F.from_json("body", BODY_SCHEMA))
+    page = F.when(F.col("page_no") == 0, F.get(F.col("_p.data.boards"), F.lit(0))["items_page"]).otherwise(F.col("_p.data.next_items_page"))
     status = (
-        F.when(~corrupt & page["items"].isNotNull(), F.lit("ok"))
-        .when(corrupt & ~is_json, F.lit("truncated"))
-        .when(F.col("_p.errors").isNotNull() | F.get_json_object(F.col("body"), "$.errors").startswith("["), F.lit("api_error"))
+        F.when(page["items"].isNotNull(), F.lit("ok"))
+        .when(F.try_parse_json("body").isNull(), F.lit("truncated"))
+        .when(F.col("_p.errors").isNotNull(), F.lit("api_error"))
         .otherwise(F.lit("wrong_shape"))
     )
     return p.select(
@@ -91,7 +76,8 @@ def classify_landings(pages: DataFrame) -> DataFrame:
         "fetched_at",
         "landed_at",
         status.alias("status"),
-        F.when(status == "ok", page).alias("page"),
+        page["cursor"].alias("cursor"),
+        page["items"].alias("items"),
     )
 
 
@@ -106,8 +92,8 @@ def landed_page_validation(pages: DataFrame) -> DataFrame:
         "fetched_at",
         "landed_at",
         "status",
-        F.when(ok, F.size(F.col("page.items"))).alias("n_items"),
-        F.when(ok, F.col("page.cursor").isNotNull()).alias("has_next"),
+        F.when(ok, F.size("items")).alias("n_items"),
+        F.when(ok, F.col("cursor").isNotNull()).alias("has_next"),
     )
     g = summary.groupBy("sync_id", "page_no").agg(
         F.first("board_id").alias("board_id"),
@@ -133,9 +119,17 @@ def landed_page_validation(pages: DataFrame) -> DataFrame:
     )
 
 
+def invalid_landings(classified: DataFrame) -> DataFrame:
+    """Classified landings that are not ok, exact copies once."""
+    g = classified.groupBy("sync_id", "page_no", "landed_at").agg(
+        F.first("board_id").alias("board_id"), F.min("fetched_at").alias("fetched_at"), F.min("status").alias("status")
+    )
+    return g.where(F.col("status") != "ok").select("board_id", "sync_id", "page_no", "fetched_at", "landed_at", "status")
+
+
 def quarantine(pages: DataFrame) -> DataFrame:
-    """Invalid landings with their status; one row per landing."""
-    return classify_landings(pages).where(F.col("status") != "ok").drop("page")
+    """Every invalid landing once, with the reason."""
+    return invalid_landings(classify_landings(pages))
 
 
 def sync_completeness(validation: DataFrame) -> DataFrame:
@@ -180,20 +174,24 @@ def sync_completeness(validation: DataFrame) -> DataFrame:
 
 
 def chosen_pages(pages: DataFrame, board_id: int | None = None) -> DataFrame:
-    """The earliest valid landing of each (sync_id, page_no), with its items."""
+    """The earliest valid landing of each (sync_id, page_no), with its items.
+
+    The choice is made inside the aggregation and filtered afterwards: a filter
+    on the status would be pushed below the JSON parse and repeat it.
+    """
     c = classify_landings(pages if board_id is None else pages.where(F.col("board_id") == board_id))
-    ok = c.where(F.col("status") == "ok")
-    return ok.groupBy("sync_id", "page_no").agg(
+    chosen = c.groupBy("sync_id", "page_no").agg(
         F.first("board_id").alias("board_id"),
         F.min("fetched_at").alias("fetched_at"),
-        F.min_by(F.col("page.items"), F.col("landed_at")).alias("items"),
+        F.min_by("items", F.when(F.col("status") == "ok", F.col("landed_at"))).alias("items"),
     )
+    return chosen.where(F.col("items").isNotNull())
 
 
-def board_items_scan(pages: DataFrame, board_id: int | None = None) -> DataFrame:
-    """One row per item of each used landing, nothing trimmed or decoded."""
-    chosen = chosen_pages(pages, board_id)
-    items = chosen.select("board_id", "sync_id", "page_no", "fetched_at", F.posexplode("items").alias("item_pos", "it"))
+def parsed_items(landings: DataFrame) -> DataFrame:
+    """One row per item of each landing's ``items``, nothing trimmed or decoded."""
+    texts = landings.select("board_id", "sync_id", "page_no", "fetched_at", F.posexplode("items").alias("item_pos", "_text"))
+    items = texts.withColumn("it", F.from_json("_text", ITEM_SCHEMA))
     return items.select(
         "board_id",
         "sync_id",
@@ -205,11 +203,16 @@ def board_items_scan(pages: DataFrame, board_id: int | None = None) -> DataFrame
         F.col("it.created_at").alias("created_at"),
         F.col("it.updated_at").alias("updated_at"),
         F.col("it.group.title").alias("group_title"),
-        F.col("it.column_values").alias("column_values"),
+        F.transform("it.column_values", lambda c: F.from_json(c, CELL_SCHEMA)).alias("column_values"),
         "fetched_at",
     )
 
 
+def board_items_scan(pages: DataFrame, board_id: int | None = None) -> DataFrame:
+    """One row per item of each used landing, nothing trimmed or decoded."""
+    return parsed_items(chosen_pages(pages, board_id))
+
+
 # -- board schema ----------------------------------------------------------------
 
 
@@ -237,20 +240,9 @@ def column_name(title: str) -> str:
     return re.sub(r"[^a-z0-9]+", "_", title.lower()).strip("_")
 
 
-# Schemas with more columns than this are not inlined as a literal map.
-MAX_INLINE_COLUMNS = 10_000
-
-
 def schema_columns(schemas: DataFrame, board_id: int) -> list[tuple[str, str, str]]:
-    """(column_id, title, type) of a board, in order.
-
-    Column metadata, not data: its size is the board's column count, checked
-    against ``MAX_INLINE_COLUMNS`` before it is inlined into expressions.
-    """
-    cat = board_schema_catalog(schemas, board_id)
-    rows = cat.orderBy("column_pos").select("column_id", "title", "type").limit(MAX_INLINE_COLUMNS + 1).collect()
-    if len(rows) > MAX_INLINE_COLUMNS:
-        raise ValueError(f"board {board_id} has more than {MAX_INLINE_COLUMNS} columns")
+    """(column_id, title, type) of a board, in order: the names its flat table will have."""
+    rows = board_schema_catalog(schemas, board_id).orderBy("column_pos").select("column_id", "title", "type").collect()
     return [(r.column_id, r.title, r.type) for r in rows]
 
 
@@ -313,19 +305,10 @@ def board_cells_decode(items: DataFrame, schemas: DataFrame) -> DataFrame:
 
 
 def unknown_column_ids(items: DataFrame, columns: list[tuple[str, str, str]]) -> list[str]:
-    """Column ids present in items but absent from the schema (distinct ids only)."""
+    """Column ids present in items but absent from the schema: further column names of the flat table."""
     known = [cid for cid, _, _ in columns]
-    ids = (
-        items.select(F.explode(F.col("column_values.id")).alias("id"))
-        .where(~F.col("id").isin(known))
-        .distinct()
-        .orderBy("id")
-        .limit(MAX_INLINE_COLUMNS + 1)
-        .collect()
-    )
-    if len(ids) > MAX_INLINE_COLUMNS:
-        raise ValueError("too many column ids missing from the board schema")
-    return [r.id for r in ids]
+    ids = items.select(F.explode(F.col("column_values.id")).alias("id")).distinct().where(~F.col("id").isin(known))
+    return sorted(r.id for r in ids.collect())
 
 
 def flat_columns(columns: list[tuple[str, str, str]], unknown: list[str]) -> list[tuple[str, list[str], bool]]:
@@ -424,29 +407,34 @@ def upsert_items(target: DataFrame, source: DataFrame) -> DataFrame:
     """Merge item versions into a flat board keyed by item id.
 
     The source row wins when its id is new or its updated_at is not older
-    than the target's (null counts as oldest); ids whose winning row is
-    deleted are removed. ``_change`` tells inserted / updated / kept /
-    deleted for the counts. Merging the same source twice changes nothing.
+    than the target's (null counts as oldest). Winning rows in state 'deleted'
+    stay, as markers: store them with the table, so that an older live version
+    cannot bring the item back in a later merge, and read it with
+    ``live_items``. ``_change`` says what became of each id: inserted, updated
+    (some column differs), kept, deleted, or skipped (new, but deleted).
     """
-    cols = target.columns
-    t = dedupe_by_id(target).withColumn("_present", F.lit(True))
-    s = source.select(cols).withColumn("_present", F.lit(True))
-    j = t.alias("t").join(s.alias("s"), "item_id", "full")
-    tu = X.parse_timestamp("t.updated_at")
-    su = X.parse_timestamp("s.updated_at")
-    in_t = X.is_true(F.col("t._present"))
-    in_s = X.is_true(F.col("s._present"))
+    cols = [c for c in target.columns if c != "item_id"]
+    t = dedupe_by_id(target).select("item_id", F.struct(*cols).alias("t"))
+    s = source.select("item_id", F.struct(*cols).alias("s"))
+    j = t.join(s, "item_id", "full")
+    in_t, in_s = F.col("t").isNotNull(), F.col("s").isNotNull()
+    tu, su = X.parse_timestamp("t.updated_at"), X.parse_timestamp("s.updated_at")
     source_wins = in_s & (~in_t | tu.isNull() | X.is_true(su >= tu))
-    picked = [F.when(source_wins, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in cols if c != "item_id"]
-    deleted = X.is_true(F.when(source_wins, F.col("s.state")).otherwise(F.col("t.state")) == "deleted")
+    won = j.withColumn("w", F.when(source_wins, F.col("s")).otherwise(F.col("t")))
+    deleted = X.is_true(F.col("w.state") == "deleted")
     change = (
         F.when(deleted & in_t, F.lit("deleted"))
         .when(deleted, F.lit("skipped"))
-        .when(source_wins & ~in_t, F.lit("inserted"))
-        .when(source_wins, F.lit("updated"))
-        .otherwise(F.lit("kept"))
+        .when(~in_t, F.lit("inserted"))
+        .when(F.col("w").eqNullSafe(F.col("t")), F.lit("kept"))
+        .otherwise(F.lit("updated"))
     )
-    return j.select(F.col("item_id"), *picked, change.alias("_change"))
+    return won.select("item_id", *[F.col("w")[c].alias(c) for c in cols], change.alias("_change")).select(*target.columns, "_change")
+
+
+def live_items(board: DataFrame) -> DataFrame:
+    """The rows of a merged board that are not deleted."""
+    return board.where(~X.is_true(F.col("state") == "deleted"))
 
 
 def upsert_counts(merged: DataFrame) -> DataFrame:

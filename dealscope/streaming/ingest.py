@@ -1,252 +1,97 @@
 """Incremental board snapshots from page landings, with Structured Streaming.
 
-Pages are read as a file stream. Each micro-batch classifies its landings;
-invalid ones go to a quarantine sink (file sink: exactly once). Valid items
-feed a streaming aggregation keyed by item id that keeps, in the state
-store, the version with the latest updated_at (ties to the later fetch).
-Because "keep the newest" is commutative and idempotent, batch sizes,
-landing order, repeated landings and pages landing months late all give the
-same state, and no watermark (time cut-off) is needed.
-
-The aggregation runs in update mode: every micro-batch emits the new
-versions of the items it touched, and ``foreachBatch`` merges them into a
-snapshot table bucketed by item id, rewriting only the touched buckets. The
-merged rows are checkpointed (reliable, shared folder) before the buckets
-are overwritten, so a replayed micro-batch rewrites the same rows. Progress
-lives in the stream checkpoint, so a restart neither loses nor repeats
-pages.
-
-Funnel totals are kept current in the same ``foreachBatch``: before the
-touched items are replaced, their old contribution is subtracted and the
-new one added, and the totals row records the last applied batch id so a
-replay does not apply it twice.
+Pages are read as a file stream. Each micro-batch parses its landings once,
+puts the invalid ones aside and appends the newest version of every item it
+carries, both under its own batch number. Nothing that an earlier batch wrote
+is touched, so a batch that dies half-way costs nothing: the restart writes
+that batch again, whole. No item is held in memory between batches.
+
+Readers pick the newest version of each item over all batches. "Keep the
+newest" does not depend on order, so batch sizes, repeated landings and pages
+landing months late all give the same board, with no watermark (time cut-off).
+Funnel figures come from that board, so a newer version of a deal replaces
+what its older one added.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealscope.functions import exprs as X
 from dealscope.operators import clean, sales
-from dealscope.plans.snapshots import _fs, publish_version, read_current
-from dealscope.session import shared_dir
+from dealscope.plans.snapshots import exists, publish_version, read_current
 from dealscope.sources import pages as P
 
-DEFAULT_BUCKETS = 64
-ITEM_FIELDS = ["board_id", "sync_id", "fetched_at", "page_no", "item_pos", "item_id", "name", "state",
-               "created_at", "updated_at", "group_title", "column_values"]
+PAGE_COLUMNS = "board_id bigint, sync_id bigint, page_no int, fetched_at timestamp, landed_at timestamp, body string"
+INVALID_COLUMNS = "board_id bigint, sync_id bigint, page_no int, fetched_at timestamp, landed_at timestamp, status string"
+VERSION_COLUMNS = (
+    "item_id string, board_id bigint, sync_id bigint, page_no int, item_pos int, name string, state string, created_at string, "
+    "updated_at string, group_title string, column_values array<struct<id:string,text:string,value:string>>, fetched_at timestamp"
+)
 
 
-def page_stream(spark: SparkSession, source_dir: str, pattern: str = "*.parquet", max_files: int | None = None) -> DataFrame:
-    """Landed pages as a stream of files in ``source_dir`` matching ``pattern``."""
-    schema = "board_id bigint, sync_id bigint, page_no int, fetched_at timestamp, landed_at timestamp, body string"
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+def page_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """Landed pages as a stream; ``path`` is a Parquet file or a folder of part files."""
+    reader = spark.readStream.schema(PAGE_COLUMNS)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(source_dir)
-
-
-def _stream_items(classified: DataFrame, board_id: int) -> DataFrame:
-    ok = classified.where((F.col("status") == "ok") & (F.col("board_id") == board_id))
-    items = ok.select(
-        "board_id", "sync_id", "page_no", "fetched_at", F.posexplode("page.items").alias("item_pos", "it")
-    )
-    return items.select(
-        "board_id",
-        "sync_id",
-        "fetched_at",
-        "page_no",
-        F.col("item_pos").cast("int").alias("item_pos"),
-        F.col("it.id").alias("item_id"),
-        F.col("it.name").alias("name"),
-        F.col("it.state").alias("state"),
-        F.col("it.created_at").alias("created_at"),
-        F.col("it.updated_at").alias("updated_at"),
-        F.col("it.group.title").alias("group_title"),
-        F.col("it.column_values").alias("column_values"),
-    )
-
-
-def _version_order() -> Column:
-    return F.struct(
-        X.parse_timestamp("updated_at").alias("u"),
-        F.col("fetched_at"),
-        F.col("sync_id"),
-        F.col("page_no"),
-        F.col("item_pos"),
-    )
-
-
-def latest_item_versions(items: DataFrame) -> DataFrame:
-    """Keyed aggregation keeping the newest version of each item (works on streams)."""
-    payload = [c for c in ITEM_FIELDS if c != "item_id"]
-    return items.groupBy("item_id").agg(F.max_by(F.struct(*payload), _version_order()).alias("v")).select(
-        "item_id", "v.*"
-    )
-
-
-def _bucket(buckets: int) -> Column:
-    return F.pmod(F.xxhash64("item_id"), F.lit(buckets)).cast("int")
-
-
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return fs.exists(p)
-
-
-def upsert_buckets(changed: DataFrame, table: str, buckets: int) -> None:
-    """Replace the touched item ids of a bucketed snapshot table.
-
-    Only buckets holding a changed id are read and rewritten (dynamic
-    partition overwrite). The list of touched buckets is at most ``buckets``
-    small integers.
-    """
-    spark = changed.sparkSession
-    changed = changed.withColumn("bucket", _bucket(buckets))
-    touched = [r.bucket for r in changed.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    merged = changed
-    if _table_exists(spark, table):
-        old = spark.read.parquet(table).where(F.col("bucket").isin(touched))
-        merged = old.join(changed.select("item_id"), "item_id", "left_anti").unionByName(changed)
-    merged = merged.checkpoint()
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table)
-
-
-# -- funnel totals with retraction ---------------------------------------------
-
-_TOTAL_COLS = ["total_deals", "active_deals", "won_deals", "active_value", "weighted_value", "all_value", "valued"]
-
-
-def _deal_contributions(items: DataFrame, board_id: int, columns: list[tuple[str, str, str]]) -> DataFrame:
-    """Summable funnel contributions of live item versions (one row of sums)."""
-    live = items.where(~X.is_true(F.col("state") == "deleted"))
-    flat = P.board_items_flatten(live, None, board_id, columns=columns, unknown=[])
-    deals = clean.with_effective_probability(clean.clean_deals(flat.drop("sync_id")))
-    return deals.agg(
-        F.count(F.lit(1)).alias("total_deals"),
-        F.count_if(sales.is_active()).alias("active_deals"),
-        F.count_if(sales.is_won()).alias("won_deals"),
-        X.money_sum(F.when(sales.is_active(), F.col("deal_value"))).alias("active_value"),
-        X.money_sum(F.when(sales.is_active(), F.col("calculated_weighted_value"))).alias("weighted_value"),
-        X.money_sum(F.col("deal_value")).alias("all_value"),
-        F.count("deal_value").alias("valued"),
-    )
-
-
-def _apply_totals(
-    changed: DataFrame, table: str, totals_dir: str, epoch: int, board_id: int, columns, buckets: int
-) -> None:
-    spark = changed.sparkSession
-    current = read_current(spark, totals_dir)
-    if current is not None and current.first()["last_epoch"] >= epoch:
-        return  # this micro-batch was already applied before a restart
-    new = _deal_contributions(changed, board_id, columns)
-    if _table_exists(spark, table):
-        touched = [r.b for r in changed.select(_bucket(buckets).alias("b")).distinct().collect()]
-        old_rows = (
-            spark.read.parquet(table)
-            .where(F.col("bucket").isin(touched))
-            .join(changed.select("item_id"), "item_id", "left_semi")
-            .drop("bucket")
-        )
-        old = _deal_contributions(old_rows, board_id, columns)
-    else:
-        old = None
-    parts = [new.select(*[F.col(c).alias(c) for c in _TOTAL_COLS])]
-    if old is not None:
-        parts.append(old.select(*[(-F.col(c)).alias(c) for c in _TOTAL_COLS]))
-    if current is not None:
-        parts.append(current.select(*_TOTAL_COLS))
-    acc = parts[0]
-    for p in parts[1:]:
-        acc = acc.unionByName(p)
-    totals = acc.agg(*[F.sum(c).alias(c) for c in _TOTAL_COLS]).withColumn("last_epoch", F.lit(epoch).cast("bigint"))
-    publish_version(spark, totals.coalesce(1), totals_dir)
-
-
-def totals_as_funnel(totals: DataFrame | None, spark: SparkSession, currency: str = "INR") -> DataFrame:
-    """Funnel headline columns from the running totals row."""
-    if totals is None:
-        totals = spark.range(1).select(
-            *[F.lit(0).cast("bigint").alias(c) for c in ("total_deals", "active_deals", "won_deals")],
-            *[F.lit(0).cast(X.MONEY).alias(c) for c in ("active_value", "weighted_value", "all_value")],
-            F.lit(0).cast("bigint").alias("valued"),
-        )
-    return totals.select(
-        F.col("total_deals").cast("bigint").alias("total_deals"),
-        F.col("active_deals").cast("bigint").alias("active_deals"),
-        F.col("won_deals").cast("bigint").alias("won_deals"),
-        F.lit(currency).alias("currency"),
-        X.money_out(F.col("active_value")).alias("total_pipeline_value"),
-        X.money_out(F.col("weighted_value")).alias("weighted_pipeline_value"),
-        X.ratio_money(F.col("all_value"), F.col("valued")).alias("avg_deal_size"),
-    )
-
-
-# -- the streaming job -----------------------------------------------------------
+    # Spark takes a plain path for a folder; a pattern may match a file as well.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def run_snapshot_stream(
-    spark: SparkSession,
-    source: DataFrame,
-    schemas: DataFrame,
-    board_id: int,
-    state_dir: str,
-    buckets: int = DEFAULT_BUCKETS,
-    with_totals: bool = False,
-    until_caught_up: bool = True,
+    spark: SparkSession, source: DataFrame, board_id: int, state_dir: str, until_caught_up: bool = True
 ):
     """Start (or resume) the snapshot stream of one board under ``state_dir``.
 
-    ``state_dir`` holds the stream checkpoints, the quarantine, the bucketed
-    snapshot and the running totals; reusing it resumes where the last run
-    stopped. With ``until_caught_up`` the call processes every available
-    landing and returns; otherwise it returns the running queries.
+    ``state_dir`` holds the stream's checkpoint, invalid landings and item
+    versions; reusing it resumes where the last run stopped. With
+    ``until_caught_up`` the call processes every available landing and returns;
+    otherwise it returns the running query.
     """
-    shared_dir(spark)  # micro-batches are checkpointed to the shared folder
-    columns = P.schema_columns(schemas, board_id)
-    classified = P.classify_landings(source)
-    snapshot = f"{state_dir}/snapshot"
-    totals_dir = f"{state_dir}/totals"
-
-    bad = classified.where(F.col("status") != "ok").drop("page")
-    qwriter = bad.writeStream.format("parquet").option("checkpointLocation", f"{state_dir}/checkpoints/quarantine")
-    latest = latest_item_versions(_stream_items(classified, board_id))
-
-    def merge(batch: DataFrame, epoch: int) -> None:
-        changed = batch.checkpoint()
-        if with_totals:
-            _apply_totals(changed, snapshot, totals_dir, epoch, board_id, columns, buckets)
-        upsert_buckets(changed, snapshot, buckets)
-
-    swriter = (
-        latest.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{state_dir}/checkpoints/snapshot")
-        .foreachBatch(merge)
-    )
-    if until_caught_up:
-        qwriter = qwriter.trigger(availableNow=True)
-        swriter = swriter.trigger(availableNow=True)
-    q1 = qwriter.start(f"{state_dir}/quarantine")
-    q2 = swriter.start()
+
+    def store(batch: DataFrame, number: int) -> None:
+        landings = P.classify_landings(batch).persist()
+        P.invalid_landings(landings).write.mode("overwrite").parquet(f"{state_dir}/quarantine/batch={number}")
+        items = P.parsed_items(landings.where((F.col("status") == "ok") & (F.col("board_id") == board_id))).persist()
+        ids = items.select(F.explode("column_values.id").alias("column_id")).distinct()
+        ids.write.mode("overwrite").parquet(f"{state_dir}/columns/batch={number}")
+        P.latest_versions(items).write.mode("overwrite").parquet(f"{state_dir}/versions/batch={number}")
+        items.unpersist()
+        landings.unpersist()
+
+    writer = source.writeStream.option("checkpointLocation", f"{state_dir}/checkpoint").foreachBatch(store)
+    query = (writer.trigger(availableNow=True) if until_caught_up else writer).start()
     if until_caught_up:
-        q1.awaitTermination()
-        q2.awaitTermination()
-    return q1, q2
+        query.awaitTermination()
+    return query
+
+
+def _batches(spark: SparkSession, path: str, columns: str) -> DataFrame:
+    """What all batches wrote; no rows before the first one."""
+    if not exists(spark, path):
+        return spark.createDataFrame([], columns)
+    return spark.read.schema(columns).parquet(f"{path}/batch=*")
 
 
 def read_snapshot(spark: SparkSession, schemas: DataFrame, board_id: int, state_dir: str) -> DataFrame:
     """The live flat snapshot kept by the stream (deleted items left out)."""
-    items = spark.read.parquet(f"{state_dir}/snapshot").drop("bucket")
-    live = items.where(~X.is_true(F.col("state") == "deleted"))
-    return P.board_items_flatten(live, schemas, board_id).drop("sync_id")
+    versions = P.latest_versions(_batches(spark, f"{state_dir}/versions", VERSION_COLUMNS))
+    columns = P.schema_columns(schemas, board_id)
+    known = {column_id for column_id, _, _ in columns}
+    seen = _batches(spark, f"{state_dir}/columns", "column_id string").where("column_id is not null").distinct()
+    unknown = sorted({r.column_id for r in seen.collect()} - known)
+    return P.board_items_flatten(P.live_items(versions), schemas, board_id, columns=columns, unknown=unknown).drop("sync_id")
+
 
+def read_quarantine(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Every invalid landing once, however often it landed."""
+    return _batches(spark, f"{state_dir}/quarantine", INVALID_COLUMNS).dropDuplicates(["sync_id", "page_no", "landed_at"])
 
-def read_funnel_totals(spark: SparkSession, state_dir: str, currency: str = "INR") -> DataFrame:
-    return totals_as_funnel(read_current(spark, f"{state_dir}/totals"), spark, currency)
+
+def read_funnel_totals(spark: SparkSession, schemas: DataFrame, board_id: int, state_dir: str, currency: str = "INR") -> DataFrame:
+    """Funnel headline figures of the live snapshot."""
+    return sales.funnel_totals(clean.clean_deals(read_snapshot(spark, schemas, board_id, state_dir)), currency)
 
 
 # -- landing monitor -------------------------------------------------------------
@@ -266,7 +111,7 @@ def run_landing_monitor(spark: SparkSession, source: DataFrame, state_dir: str,
     The state holds one row per (day, board, status); every micro-batch
     publishes the whole (small) result as a new table version.
     """
-    counts = landing_counts(P.classify_landings(source).drop("page"))
+    counts = landing_counts(P.classify_landings(source))
 
     def publish(batch: DataFrame, epoch: int) -> None:
         publish_version(spark, batch.coalesce(1), f"{state_dir}/landing_counts")
@@ -281,5 +126,7 @@ def run_landing_monitor(spark: SparkSession, source: DataFrame, state_dir: str,
 
 
 def read_landing_counts(spark: SparkSession, state_dir: str) -> DataFrame:
-    return read_current(spark, f"{state_dir}/landing_counts")
-
+    stored = read_current(spark, f"{state_dir}/landing_counts")
+    if stored is None:  # nothing has landed yet
+        return spark.createDataFrame([], "landed_day date, board_id bigint, status string, landings bigint, late_landings bigint")
+    return stored

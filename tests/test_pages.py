@@ -1,10 +1,12 @@
 """Landed pages: validation, scan, decoding, flattening, snapshots and upserts."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from dealscope.sources import pages as P
-from tests.pagedata import BOARD, pages_df, schemas_df
+from tests.pagedata import BOARD, PAGES_SCHEMA, first_page, item, pages_df, schemas_df
 
 
 def test_validation_statuses(spark):
@@ -95,10 +97,39 @@ def test_upsert(spark):
         "item_id string, name string, state string, updated_at string",
     )
     merged = P.upsert_items(target, source)
-    live = {r.item_id: r.name for r in merged.where("_change in ('inserted','updated','kept')").collect()}
+    live = {r.item_id: r.name for r in P.live_items(merged).collect()}
     assert live == {"1": "new", "2": "newer", "9": "only target", "7": "brand new"}
     counts = P.upsert_counts(merged).first()
     assert (counts.inserted, counts.updated, counts.deleted) == (1, 1, 1)
-    table = merged.where("_change in ('inserted','updated','kept')").drop("_change")
-    twice = P.upsert_items(table, source).where("_change in ('inserted','updated','kept')").drop("_change")
-    assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, table.collect()))
+
+
+def test_merging_twice_does_not_bring_deleted_items_back(spark):
+    columns = "item_id string, name string, state string, updated_at string"
+    target = spark.createDataFrame([("1", "a", "deleted", "2025-12-01T00:00:00Z")], columns)
+    source = spark.createDataFrame([("1", "a", "active", "2025-06-01T00:00:00Z"), ("2", "b", "deleted", None)], columns)
+    once = P.upsert_items(target, source).drop("_change")
+    twice = P.upsert_items(once, source).drop("_change")
+    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
+    assert P.live_items(twice).count() == 0
+
+
+def test_a_bad_field_costs_only_itself(spark):
+    # Made-up page whose fields have types that the API does not promise.
+    good = item("1", "2025-02-01T00:00:00Z")
+    odd = {**item("2", None), "column_values": {}, "group": "x"}
+    mixed = {**item("3", None), "column_values": ["x", {"id": "amt", "text": "7", "value": {"a": [1]}}, None]}
+    when = dt.datetime(2026, 1, 1)
+    bodies = [first_page([good, odd, mixed, None, 5], None), '"rate limited"', "17", '{"errors": [1]}', '{"data": {"boards": "x"}}', '{"data": {"boards"', ""]
+    df = spark.createDataFrame([(BOARD, n, 0, when, when, b) for n, b in enumerate(bodies)], PAGES_SCHEMA)
+    status = {r.sync_id: r.status for r in P.classify_landings(df).collect()}
+    assert [status[n] for n in range(7)] == ["ok", "wrong_shape", "wrong_shape", "api_error", "wrong_shape", "truncated", "truncated"]
+    items = P.board_items_scan(df).orderBy("item_pos").collect()
+    assert [r.item_id for r in items] == ["1", "2", "3", None, None]
+    assert len(items[0].column_values) == 6 and items[1].name == "Item 2" and items[1].column_values is None
+    assert items[2].column_values[1].text == "7"
+    assert {r.sync_id for r in P.quarantine(df.union(df)).collect()} == {1, 2, 3, 4, 5, 6} and P.quarantine(df.union(df)).count() == 6
+
+
+def test_bodies_are_parsed_once(spark):
+    plan = P.board_items_scan(pages_df(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(StructField(data") == 1

@@ -19,11 +19,8 @@ def test_report_json_round_trips_the_flat_report(spark):
     for r in flat.collect():
         if r["item"].split(":")[0] in reports.UNBOUNDED:
             continue
-        cell = doc["sections"][r["section"]][r["item"]]
-        if r["value_num"] is not None:
-            assert cell["numbers"][r["metric"]] == r["value_num"]
-        if r["value_text"] is not None:
-            assert cell["texts"][r["metric"]] == r["value_text"]
+        cells = [(c["metric"], c.get("number"), c.get("text")) for c in doc["sections"][r["section"]][r["item"]]]
+        assert (r["metric"], r["value_num"], r["value_text"]) in cells
         seen += 1
     assert seen > 50
 

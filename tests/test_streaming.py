@@ -2,8 +2,10 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from dealscope import jobs
 from dealscope.functions import vocab
 from dealscope.operators import clean, sales
 from dealscope.sources import pages as P
@@ -36,8 +38,7 @@ def test_stream_matches_batch_after_restart_and_replay(spark, small_dir, tmp_pat
     half = len(rows) // 2
 
     def run():
-        src = S.page_stream(spark, landing, "*.parquet", max_files=2)
-        S.run_snapshot_stream(spark, src, schemas, BOARD, state, buckets=4, with_totals=True)
+        S.run_snapshot_stream(spark, S.page_stream(spark, landing, max_files=2), BOARD, state)
 
     def parquet_files():
         return [os.path.join(d, f) for d, _, fs in os.walk(landing) for f in fs if f.endswith(".parquet")]
@@ -47,6 +48,15 @@ def test_stream_matches_batch_after_restart_and_replay(spark, small_dir, tmp_pat
     _land(spark, rows, landing, half, len(rows), schema)
     # A replayed landing: the first page lands again as a new file.
     _land_one(spark, rows[0], landing, "landing-replay", schema)
+    # A batch that died half-way: its output is there in part, its commit is not.
+    last = max(int(f) for f in os.listdir(f"{state}/checkpoint/commits") if f.isdigit())
+    for f in os.listdir(f"{state}/checkpoint/commits"):
+        if f.strip(".").startswith(str(last)):
+            os.remove(f"{state}/checkpoint/commits/{f}")
+    stored = f"{state}/versions/batch={last}"
+    for f in os.listdir(stored):
+        if f.endswith(".parquet") or f == "_SUCCESS":
+            os.remove(f"{stored}/{f}")
     run()  # resumes from the checkpoint
 
     assert len(parquet_files()) == len(rows) + 1
@@ -56,18 +66,31 @@ def test_stream_matches_batch_after_restart_and_replay(spark, small_dir, tmp_pat
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
 
     expected = sales.funnel_totals(clean.clean_deals(batch)).first().asDict()
-    got = S.read_funnel_totals(spark, state).first().asDict()
+    got = S.read_funnel_totals(spark, schemas, BOARD, state).first().asDict()
     assert got == expected
 
-    quarantined = spark.read.parquet(os.path.join(state, "quarantine")).count()
-    assert quarantined == P.quarantine(pages).count()
+    quarantined = S.read_quarantine(spark, state)
+    assert sorted(map(tuple, quarantined.collect())) == sorted(map(tuple, P.quarantine(pages).collect()))
 
 
-def test_landing_monitor_counts_every_landing(spark, small_dir, tmp_path):
+@pytest.mark.parametrize("layout", ["file", "folder"])
+def test_landing_monitor_counts_every_landing(spark, small_dir, tmp_path, layout):
     pages = P.read_pages(spark, small_dir)
+    path = f"{small_dir}/api_pages.parquet"
+    if layout == "folder":
+        path = str(tmp_path / "api_pages.parquet")
+        pages.repartition(3).write.parquet(path)
     state = str(tmp_path / "mon")
-    S.run_landing_monitor(spark, S.page_stream(spark, small_dir, "api_pages.parquet"), state)
+    S.run_landing_monitor(spark, S.page_stream(spark, path), state)
     counts = S.read_landing_counts(spark, state)
     assert counts.agg(F.sum("landings")).first()[0] == pages.count()
-    by_status = {r.status for r in counts.collect()}
-    assert "ok" in by_status
+    assert "ok" in {r.status for r in counts.collect()}
+
+
+def test_replaced_pages_are_read_again(spark, small_dir, tmp_path):
+    pages, folder = P.read_pages(spark, small_dir), str(tmp_path)
+    for share in (0.5, 1.0):
+        part = pages.where(F.pmod(F.xxhash64("sync_id", "page_no"), F.lit(100)) < share * 100)
+        part.write.mode("overwrite").parquet(f"{folder}/api_pages.parquet")
+        counted = jobs.landing_status_by_day(spark, folder).agg(F.sum("landings")).first()[0]
+        assert counted == part.count()
