@@ -8,7 +8,9 @@ outnumber the shingles in which the documents do. That bound works twice:
   than two similar documents can differ in. At least one part's parity is then
   equal, and equal parts bring the documents together.
 * Filter: of the documents in such a group, only those whose whole sketches
-  differ in few enough bits are compared shingle by shingle.
+  differ in few enough bits are compared shingle by shingle. A short sketch
+  travels with every key; a finer one, as long as the document needs, checks
+  the pairs that pass before any shingle sets are moved.
 
 Equal shingle sets are one class from the start. Inside a group only a spanning
 forest of promising pairs is compared first; other pairs follow only where that
@@ -39,7 +41,7 @@ SKETCH = 4
 SHAPE = "id long, n_shingles long, sum long, parity long"
 #: Keys are cut to 48 bits, and stand last: zero bytes next to each other compress.
 KEY = "id long, key long"
-SET = "id long, size long, sketch binary, names binary"
+SET = "id long, size long, sketch binary, fine binary, names binary"
 PAIR = "a long, b long"
 LINK = "parent long, child long, excess long"
 
@@ -193,6 +195,31 @@ def _crossing(sketch: np.ndarray, size: np.ndarray, component: np.ndarray, sizes
     return out
 
 
+def fine_sketches(names: np.ndarray, counts: np.ndarray) -> list[bytes]:
+    """A sketch for each text with at least twice as many bits as shingles, and a power of two of them."""
+    bits = 1 << np.maximum(np.ceil(np.log2(np.maximum(2 * counts, 1))).astype(np.int64), 6)
+    start = np.cumsum(bits) - bits
+    at = np.repeat(start, counts) + (mix(names ^ np.uint64(1)) & np.repeat(bits - 1, counts).astype(np.uint64)).astype(np.int64)
+    packed = np.packbits((np.bincount(at, minlength=int(bits.sum())) & 1).astype(np.uint8))
+    return [packed[a:b].tobytes() for a, b in zip((start // 8).tolist(), ((start + bits) // 8).tolist())]
+
+
+def differing_bits(one: bytes, other: bytes) -> int:
+    """Bits in which two fine sketches differ; the longer one is first folded onto the length of the shorter."""
+    short, long = sorted((np.frombuffer(one, np.uint8), np.frombuffer(other, np.uint8)), key=len)
+    while len(long) > len(short):
+        long = long[: len(long) // 2] ^ long[len(long) // 2 :]
+    return int(np.bitwise_count(short ^ long).sum(dtype=np.int64))
+
+
+def _promising(batches: Iterable[pa.RecordBatch], sizes: Sizes) -> Iterator[pa.RecordBatch]:
+    """Keep the pairs whose fine sketches differ in few enough bits."""
+    for batch in batches:
+        most = sizes.most_different(batch.column("sizes").to_numpy())
+        bits = [differing_bits(one, other) for one, other in zip(batch.column("one").to_pylist(), batch.column("other").to_pylist())]
+        yield batch.select(["a", "b"]).filter(pa.array(np.array(bits, np.int64) <= most))
+
+
 def _packed(names: np.ndarray) -> bytes:
     """The upper 40 bits of sorted names: ample to tell the shingles of two documents apart."""
     return to_planes(names >> np.uint64(24))[: 5 * len(names)]
@@ -259,7 +286,7 @@ def near_duplicates(documents: DataFrame, text: str = "text", key: str = "doc_id
             np.add.at(bits, (np.repeat(np.arange(len(counts)), counts), (mix(names ^ np.uint64(SKETCH)) % np.uint64(SKETCH * 64)).astype(np.int64)), 1)
             sketch = np.packbits((bits & 1).astype(np.uint8), axis=1)
             packed = [_packed(x) for x in np.split(names, np.cumsum(counts)[:-1])]
-            yield pa.RecordBatch.from_arrays([ids, pa.array(counts), pa.array([x.tobytes() for x in sketch]), pa.array(packed, pa.binary())], names=["id", "size", "sketch", "names"])
+            yield pa.RecordBatch.from_arrays([ids, pa.array(counts), pa.array([x.tobytes() for x in sketch]), pa.array(fine_sketches(names, counts), pa.binary()), pa.array(packed, pa.binary())], names=["id", "size", "sketch", "fine", "names"])
 
     known = rows.join(shared.select("id").distinct().hint("shuffle_hash"), "id", "left_semi").mapInArrow(sets, SET).checkpoint()
     release_shuffles(documents.sparkSession)
@@ -287,12 +314,17 @@ def near_duplicates(documents: DataFrame, text: str = "text", key: str = "doc_id
         return grouped.repartition(number, "key").sortWithinPartitions("key", "id").mapInArrow(run, LINK).where("parent <> child")
 
     def similar(found: DataFrame) -> DataFrame:
-        one = known.select(F.col("id").alias("a"), F.col("names").alias("one"))
-        other = known.select(F.col("id").alias("b"), F.col("names").alias("other"))
+        def both(pairs: DataFrame, column: str) -> DataFrame:
+            one = known.select(F.col("id").alias("a"), F.col("size").alias("n"), F.col(column).alias("one"))
+            other = known.select(F.col("id").alias("b"), F.col("size").alias("m"), F.col(column).alias("other"))
+            return pairs.join(one, "a").join(other, "b").select("a", "b", (F.col("n") + F.col("m")).alias("sizes"), "one", "other")
+
         each = found.select(F.least("parent", "child").alias("a"), F.greatest("parent", "child").alias("b")).distinct()
-        return each.join(one, "a").join(other, "b").select("a", "b", "one", "other").mapInArrow(lambda x: _similar(x, percent), PAIR)
+        close = both(each, "fine").mapInArrow(lambda x: _promising(x, sizes), PAIR).checkpoint()
+        release_shuffles(documents.sparkSession)
+        return both(close, "names").mapInArrow(lambda x: _similar(x, percent), PAIR)
 
-    sketched = shared.join(known.drop("names"), "id")
+    sketched = shared.join(known.drop("fine", "names"), "id")
     forest = pairs(sketched.withColumn("component", F.col("id")), lambda s, n, c: _forest(s, n, sizes))
     links = similar(forest).checkpoint()
     release_shuffles(documents.sparkSession)

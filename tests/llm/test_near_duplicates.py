@@ -1,9 +1,10 @@
 import random
 import re
 
+import numpy as np
 import pytest
 from dealscope.llm.components import components
-from dealscope.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from dealscope.llm.near_duplicates import differing_bits, drop_near_duplicates, fine_sketches, near_duplicates
 
 
 def _sets(docs, width):
@@ -75,3 +76,14 @@ def test_components_of_chains_and_stars(spark):
     rng.shuffle(links)
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {i: 0 for i in range(301)} | {i: 1000 for i in range(1000, 1201)} | {3000: 3000, 3001: 3000}
+
+
+def test_fine_sketches_never_exceed_the_real_difference():
+    rng = np.random.default_rng(5)
+    for size, other, common in ((40, 37, 30), (500, 520, 470), (130, 127, 0), (1, 1, 1), (64, 65, 64)):
+        pool = rng.integers(0, 2**63, size + other - common).astype(np.uint64)
+        sets = pool[:size], pool[size - common :]
+        one, two = fine_sketches(np.concatenate(sets), np.array([size, other]))
+        differ = size + other - 2 * common
+        assert differing_bits(one, two) <= differ
+        assert differ < 100 or differing_bits(one, two) > differ / 3
