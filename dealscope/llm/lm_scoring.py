@@ -1,40 +1,57 @@
 """Score documents by how much better a target model predicts them than a background model.
 
-Both are word bigram models with the same vocabulary, smoothing and table size;
-only their counts differ: one counts chosen target documents, the other the
-whole corpus. A document's score is the mean difference of the two losses per
-word. Below 0 it reads like the target, above 0 like the rest.
+Both are word bigram models with the same vocabulary and smoothing; only their
+counts differ: one counts chosen target documents, the other the whole corpus.
+A document's score is the mean difference of the two losses per word. Below 0 it
+reads like the target, above 0 like the rest.
 
-Words and word pairs are numbered by hash into tables of fixed size, so the
-models stay the same size whatever the corpus.
+Words and word pairs are counted under 64-bit names in a stored table that grows
+with the corpus. The table is cut into buckets, ranges of names. To score, groups
+of documents ask each bucket for the counts of the names they hold, every name
+once, so a frequent pair costs a group no more than a rare one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from dealscope.llm.batches import parts, with_columns
-from dealscope.llm.packing import from_planes, to_planes
+from dealscope.llm.batches import parts
+from dealscope.llm.ordering import release_shuffles, slices
+from dealscope.llm.packing import from_planes, in_buckets, to_planes
 from dealscope.llm.words import Words, mix
+from dealscope.session import materialise
 
-#: Entries of the shared vocabulary and of the word-pair table.
-WORDS = 1 << 19
-PAIRS = 1 << 21
+#: Words of the shared vocabulary, seen or not, at least; it grows with the distinct words of the corpus.
+VOCABULARY = 1 << 19
 #: Weight of the single-word distribution in a pair's probability, in counts.
 PRIOR = 2.0
 #: Times that a word or pair must occur in the corpus to count as itself in both models.
 LEAST_COUNT = 5
 
-#: Table entries whose counts travel in one row.
-BLOCK = 1 << 15
+#: Words that a task counts before it hands its counts on.
+HELD_WORDS = 2_000_000
+#: Bytes of text for each bucket of the table and each group of documents, at most on average.
+SHARE_BYTES = 5_000_000
+#: Bytes of text split into words at once.
+PART_BYTES = 1_000_000
 
-COUNT = T.StructType([T.StructField("block", T.IntegerType()), T.StructField("target", T.BinaryType()), T.StructField("everything", T.BinaryType())])
+#: Stands before the first word of a text. Names of words are odd, names of pairs even.
+START = np.uint64(1)
+_PAIR = np.uint64(0xD1B54A32D192ED03)
+
+COUNT = T.StructType([T.StructField("bucket", T.IntegerType()), *(T.StructField(n, T.BinaryType()) for n in ("names", "target", "everything"))])
+TOTALS = ("n_words", "n_common", "target_all", "target_rare", "everything_all", "everything_rare")
+TABLE = T.StructType([*COUNT, *(T.StructField(n, T.LongType()) for n in TOTALS)])
+REQUEST = T.StructType([T.StructField("_group", T.LongType()), T.StructField("bucket", T.IntegerType()), T.StructField("names", T.BinaryType())])
+REPLY = T.StructType([*REQUEST.fields[:2], *COUNT.fields[2:]])
 RESULT = T.StructType(
     [
         T.StructField("n_words", T.LongType()),
@@ -45,57 +62,100 @@ RESULT = T.StructType(
 )
 
 
+def _pack(names: np.ndarray) -> bytes:
+    """Sorted names as their differences, whose high bytes compress."""
+    return to_planes(np.diff(names, prepend=np.uint64(0)))
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    return np.cumsum(from_planes(data, np.uint64), dtype=np.uint64)
+
+
 def _entries(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Table numbers of each word, of the word before it (0: start of text), and of the pair."""
-    word = (words.name % np.uint64(WORDS - 1)).astype(np.int64) + 1
-    before = np.zeros_like(word)
+    """Names of each word, of the word before it, and of the pair."""
+    word = words.name | np.uint64(1)
+    before = np.empty_like(word)
     before[1:] = word[:-1]
-    before[words.first[:-1][np.diff(words.first) > 0]] = 0
-    pair = mix(before.astype(np.uint64) * np.uint64(WORDS) + word.astype(np.uint64)) % np.uint64(PAIRS)
-    return word, before, pair.astype(np.int64)
+    before[words.first[:-1][np.diff(words.first) > 0]] = START
+    return word, before, mix(before * _PAIR + word) & ~np.uint64(1)
+
 
+def _rows(rows: list[tuple], schema: T.StructType) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), to_arrow_schema(schema))], schema=to_arrow_schema(schema))
+
+
+def _count(batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Counts of one task's words and pairs, by bucket."""
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def counted() -> Iterator[pa.RecordBatch]:
+        names, everything = np.unique(np.concatenate([n for n, _ in held]), return_counts=True)
+        some, times = np.unique(np.concatenate([n[c] for n, c in held]), return_counts=True)
+        target = np.zeros_like(everything)
+        target[np.searchsorted(names, some)] = times
+        held.clear()
+        for bucket, a, b in in_buckets(names, buckets):
+            yield _rows([(bucket, _pack(names[a:b]), to_planes(target[a:b]), to_planes(everything[a:b]))], COUNT)
 
-def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of one task: contexts and words in the first table, pairs after it."""
-    target = np.zeros(2 * WORDS + PAIRS, np.int32)
-    everything = np.zeros_like(target)
     for batch in batches:
-        for part in parts(batch, "text"):
+        for part in parts(batch, "text", PART_BYTES):
             words = Words(part.column("text"))
             word, before, pair = _entries(words)
-            entries = np.concatenate([word, WORDS + before, 2 * WORDS + pair])
-            everything += np.bincount(entries, minlength=len(everything)).astype(np.int32)
-            chosen = np.tile(np.asarray(part.column("chosen").to_pylist(), bool)[words.text_of()], 3)
-            target += np.bincount(entries[chosen], minlength=len(target)).astype(np.int32)
-    for block in range(len(target) // BLOCK):
-        here = slice(block * BLOCK, (block + 1) * BLOCK)
-        if everything[here].any():
-            columns = [pa.array([block], pa.int32()), pa.array([to_planes(target[here])]), pa.array([to_planes(everything[here])])]
-            yield pa.RecordBatch.from_arrays(columns, names=COUNT.names)
-
-
-def _total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up the counts of one block, one task's share at a time."""
-    target, everything = np.zeros((2, BLOCK))
-    for batch in batches:
-        for block, some, every in zip(*(c.to_pylist() for c in batch.columns)):
-            target += from_planes(some, np.int32)
-            everything += from_planes(every, np.int32)
-    yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([target.tobytes()]), pa.array([everything.tobytes()])], names=COUNT.names)
+            chosen = np.asarray(part.column("chosen").to_pylist(), bool)[words.text_of()]
+            starts = before == START
+            held.append((np.concatenate([word, pair, before[starts]]), np.concatenate([chosen, chosen, chosen[starts]])))
+            if sum(len(n) for n, _ in held) > 2 * HELD_WORDS:
+                yield from counted()
+    if held:
+        yield from counted()
+
+
+def _total(batches: Iterator[pa.RecordBatch], least_count: int) -> Iterator[pa.RecordBatch]:
+    """Add up the counts of one bucket. Rare pairs are left out, as they count as 0 in both models."""
+    rows = [row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns))]
+    names = np.concatenate([_unpack(r[1]) for r in rows])
+    order = np.argsort(names, kind="stable")
+    names = names[order]
+    first = np.flatnonzero(np.append(True, names[1:] != names[:-1]))
+    target, everything = (np.add.reduceat(np.concatenate([from_planes(r[k], np.int64) for r in rows])[order], first) for k in (2, 3))
+    names = names[first]
+    word = (names & np.uint64(1)).astype(bool)
+    common = everything >= least_count
+    own = word & (names != START)
+    rare = own & ~common
+    totals = [own.sum(), (own & common).sum(), target[own].sum(), target[rare].sum(), everything[own].sum(), everything[rare].sum()]
+    kept = word | common
+    yield _rows([(rows[0][0], _pack(names[kept]), to_planes(target[kept]), to_planes(everything[kept]), *map(int, totals))], TABLE)
 
 
+@dataclass
 class BigramModel:
     """Word-pair probabilities that fall back on single words; rare words share their mass evenly."""
 
-    def __init__(self, counts: np.ndarray, common: np.ndarray):
-        words, known = counts[:WORDS].astype(np.float64), common[:WORDS]
-        words[~known] = words[~known].mean() if not known.all() else 0
-        self.single = ((words + 1.0) / (words.sum() + WORDS)).astype(np.float32)
-        self.context = counts[WORDS : 2 * WORDS]
-        self.pair = np.where(common[2 * WORDS :], counts[2 * WORDS :], 0)
+    #: Counts of both models, one row for each bucket of names.
+    table: DataFrame
+    buckets: int
+    least_count: int
+    #: Words in the vocabulary, words counted, and the count that each rare word stands for.
+    vocabulary: int
+    total: int
+    rare: float
 
-    def losses(self, word: np.ndarray, before: np.ndarray, pair: np.ndarray) -> np.ndarray:
-        return -np.log((self.pair[pair] + PRIOR * self.single[word]) / (self.context[before] + PRIOR))
+    def numbers(self) -> tuple[int, int, int, float]:
+        return self.least_count, self.vocabulary, self.total, self.rare
+
+
+def _losses(numbers: tuple, word: np.ndarray, common: np.ndarray, before: np.ndarray, pair: np.ndarray) -> np.ndarray:
+    """Loss of each word, from the counts of the word, of the word before it, and of the pair."""
+    _, vocabulary, total, rare = numbers
+    single = (np.where(common, word, rare) + 1.0) / (total + vocabulary)
+    return -np.log((pair + PRIOR * single) / (before + PRIOR))
+
+
+def _shares(rows: DataFrame, text: str) -> int:
+    """Number of buckets or groups for these texts: it grows with them, and every task gets some."""
+    size = rows.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    return max(slices(rows), size // SHARE_BYTES)
 
 
 def train(documents: DataFrame, text: str = "text", chosen: str = "chosen", least_count: int = LEAST_COUNT) -> tuple[BigramModel, BigramModel]:
@@ -103,35 +163,98 @@ def train(documents: DataFrame, text: str = "text", chosen: str = "chosen", leas
 
     Every document counts in full. Words and pairs that occur fewer than
     ``least_count`` times in all are rare ones in both models. Null texts add
-    nothing and a null ``chosen`` is false.
+    nothing and a null ``chosen`` is false. The counts are stored in the shared
+    folder.
     """
     rows = documents.select(F.col(text).alias("text"), F.coalesce(F.col(chosen), F.lit(False)).alias("chosen"))
-    target, everything = np.zeros((2, 2 * WORDS + PAIRS), np.float32)
-    for row in rows.mapInArrow(_count, COUNT).groupBy("block").applyInArrow(_total, COUNT).collect():
-        here = slice(row["block"] * BLOCK, (row["block"] + 1) * BLOCK)
-        target[here], everything[here] = np.frombuffer(row["target"]), np.frombuffer(row["everything"])
-    return BigramModel(target, everything >= least_count), BigramModel(everything, everything >= least_count)
+    buckets = _shares(rows, "text")
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _total(batches, least_count)
+
+    counts = rows.mapInArrow(lambda batches: _count(batches, buckets), COUNT)
+    table = materialise(counts.groupBy("bucket").applyInArrow(total, TABLE), "bigram-counts")
+    release_shuffles(documents.sparkSession)
+    n = table.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in TOTALS]).first()
+    vocabulary = max(VOCABULARY, n["n_words"])
+    others = max(vocabulary - n["n_common"], 1)
+    target, everything = (BigramModel(table.select(*COUNT.names), buckets, least_count, vocabulary, n[f"{k}_all"], n[f"{k}_rare"] / others) for k in ("target", "everything"))
+    everything.table = target.table
+    return target, everything
+
+
+def _group_names(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted names that some texts hold; where in them the start and each word, and each pair, is found; and the texts' first words."""
+    found, pairs, sizes = [np.array([START])], [], [np.zeros(1, np.int64)]
+    for chunk in texts.chunks:
+        for part in parts(pa.RecordBatch.from_arrays([chunk], names=["text"]), "text", PART_BYTES):
+            words = Words(part.column("text"))
+            word, _, pair = _entries(words)
+            found.append(word)
+            pairs.append(pair)
+            sizes.append(np.diff(words.first))
+    n = sum(map(len, found))
+    names, at = np.unique(np.concatenate(found + pairs), return_inverse=True)
+    return names, at[:n], at[n:], np.cumsum(np.concatenate(sizes))
+
+
+def _answer(asked: pa.Table, table: pa.Table) -> pa.Table:
+    """The counts of all names that the groups ask one bucket for; 0 for those that it doesn't hold."""
+    names, counts = np.zeros(0, np.uint64), np.zeros((2, 1), np.int64)
+    for row in table.to_pylist():
+        names = _unpack(row["names"])
+        counts = np.array([np.append(from_planes(row[k], np.int64), 0) for k in ("target", "everything")])
+    out = []
+    for group, bucket, data in zip(*(asked.column(n).to_pylist() for n in REQUEST.names)):
+        wanted = _unpack(data)
+        at = np.searchsorted(names, wanted)
+        at[np.append(names, np.uint64(0))[at] != wanted] = len(names)
+        out.append((group, bucket, to_planes(counts[0][at]), to_planes(counts[1][at])))
+    return pa.Table.from_batches([_rows(out, REPLY)] if out else [], to_arrow_schema(REPLY))
 
 
 def score(documents: DataFrame, target: BigramModel, background: BigramModel, text: str = "text") -> DataFrame:
     """Add ``n_words``, both mean losses per word and their difference to every document.
 
-    Texts without words, and null ones, get 0 words and null losses. Input
-    columns named like a result column are replaced.
+    Both models must come from one call of ``train``. Texts without words, and
+    null ones, get 0 words and null losses. Input columns named like a result
+    column are replaced. Rows may come back in another order.
     """
-    held = documents.sparkSession.sparkContext.broadcast((target, background))
+    if target.table is not background.table:
+        raise ValueError("the two models were not trained together")
+    taken = {f.name.lower() for f in RESULT}
+    kept = [f for f in documents.schema if f.name.lower() not in taken]
+    schema = T.StructType([*kept, *RESULT])
+    arrow = to_arrow_schema(schema)
+    buckets, numbers = target.buckets, (target.numbers(), background.numbers())
+    # By content, so that a group is the same whenever it is read; copies of a text spread by their other columns.
+    plain = [F.col(f.name) for f in kept if not isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType, T.VariantType))]
+    group = F.pmod(F.xxhash64(*plain), F.lit(_shares(documents, text)).cast("long"))
+    grouped = documents.select(*[f.name for f in kept], group.alias("_group")).groupBy("_group")
+
+    def ask(key: tuple, rows: pa.Table) -> pa.Table:
+        names = _group_names(rows.column(text))[0]
+        out = [(key[0].as_py(), bucket, _pack(names[a:b])) for bucket, a, b in in_buckets(names, buckets)]
+        return pa.Table.from_batches([_rows(out, REQUEST)])
 
-    def compute(part: pa.RecordBatch) -> list:
-        words = Words(part.column(text))
-        entries = _entries(words)
-        counts = np.diff(words.first)
+    def compute(rows: pa.Table, replies: pa.Table) -> pa.Table:
+        _, word, pair, first = _group_names(rows.column(text))
+        # Buckets are ranges of names, so their replies in order are the counts of the sorted names.
+        told = replies.sort_by("bucket")
+        counts = [np.concatenate([from_planes(x, np.int64) for x in told.column(k).to_pylist()]) for k in ("target", "everything")]
+        before = word[:-1].copy()
+        before[first[:-1][np.diff(first) > 0]] = word[0]
+        common = counts[1][word[1:]] >= numbers[0][0]
+        n_words = np.diff(first)
         means = []
-        for model in held.value:
-            upto = np.concatenate([[0.0], np.cumsum(model.losses(*entries), dtype=np.float64)])
-            means.append((upto[words.first[1:]] - upto[words.first[:-1]]) / np.maximum(counts, 1))
-        return [counts] + [pa.array(x, pa.float64(), mask=counts == 0) for x in (*means, means[0] - means[1])]
+        for count, own in zip(counts, numbers):
+            upto = np.concatenate([[0.0], np.cumsum(_losses(own, count[word[1:]], common, count[before], count[pair]))])
+            means.append((upto[first[1:]] - upto[first[:-1]]) / np.maximum(n_words, 1))
+        made = [pa.array(n_words, pa.int64())] + [pa.array(x, pa.float64(), mask=n_words == 0) for x in (*means, means[0] - means[1])]
+        return pa.Table.from_arrays([*(rows.column(f.name) for f in kept), *made], schema=arrow)
 
-    return with_columns(documents, text, RESULT, compute)
+    replies = grouped.applyInArrow(ask, REQUEST).groupBy("bucket").cogroup(target.table.groupBy("bucket")).applyInArrow(_answer, REPLY)
+    return grouped.cogroup(replies.groupBy("_group")).applyInArrow(compute, schema)
 
 
 def language_model_report(spark, folder: str) -> DataFrame:

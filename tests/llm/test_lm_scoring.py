@@ -38,3 +38,14 @@ def test_odd_rows(spark):
     assert sorted(r.n_words for r in rows) == [0, 0, 1, 100000]
     assert all((r.loss_difference is None) == (r.n_words == 0) for r in rows)
     assert score(docs.limit(0), *train(docs.limit(0))).count() == 0
+
+
+def test_counts_stay_exact_with_millions_of_pairs(spark):
+    # Made up for this test: 3 million different pairs beside one text whose counts are known.
+    noise = spark.range(3000).selectExpr("concat_ws(' ', transform(sequence(1, 1000), i -> concat('w', id * 1000 + i))) as text", "false as chosen")
+    known = spark.createDataFrame([("left right", True)] * 6, "text string, chosen boolean")
+    (row,) = score(known.limit(1), *train(noise.union(known))).collect()
+    for loss, n, texts in ((row.target_loss, 12, 6), (row.background_loss, 3_000_012, 3006)):
+        single = 7 / (n + 3_000_002)
+        want = -math.log((6 + 2 * single) / (texts + 2)) - math.log((6 + 2 * single) / (6 + 2))
+        assert math.isclose(loss, want / 2, rel_tol=1e-6)
