@@ -7,32 +7,36 @@ source is then less than one block away from its exact share.
 
 Weights are whole parts of a cycle, and releases and deadlines repeat with it.
 So one cycle is scheduled once and every document finds its slot by arithmetic.
+Sources too small for whole parts share the slots of one group, which has a cycle
+of its own inside. The group and the other sources take turns by their exact
+weights, so that no source gets more than its share for being small.
 """
 
 from __future__ import annotations
 
 import heapq
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealscope.llm.ordering import ranked
 
-#: Slots in a cycle; weights are rounded to this many parts.
+#: Slots in a cycle, at least; weights are rounded to this many parts.
 CYCLE = 1000
+#: Parts that a source needs to be scheduled in a cycle, so that rounding changes its share by less than a fiftieth.
+LEAST_PARTS = 50
+#: Finest share that a group of small sources can have.
+FINEST = 1 << 30
 #: Documents in a block.
 BLOCK = 16
 
 
 def whole_parts(weights: dict, cycle: int = CYCLE) -> dict:
-    """Weights as whole numbers of slots in a cycle, at least one each, by largest remainder."""
-    if not weights:
-        return {}
-    cycle = max(cycle, 2 * len(weights))
+    """Weights as whole numbers of slots in a cycle, by largest remainder."""
     total = sum(weights.values())
-    spare = cycle - len(weights)
-    exact = {k: w / total * spare for k, w in weights.items()}
-    parts = {k: 1 + int(x) for k, x in exact.items()}
+    exact = {k: w / total * cycle for k, w in weights.items()}
+    parts = {k: int(x) for k, x in exact.items()}
     rest = sorted(exact, key=lambda k: (int(exact[k]) - exact[k], str(k)))
     for k in rest[: cycle - sum(parts.values())]:
         parts[k] += 1
@@ -58,6 +62,50 @@ def schedule_cycle(parts: dict) -> dict[object, list[int]]:
     return slots
 
 
+class Turns:
+    """The slots of one source: its places in a cycle, and the steps from there to the whole mixture.
+
+    A step takes place ``s`` to ``(s * times + add) // by`` in the row of slots around it.
+    """
+
+    def __init__(self, own: list[int], cycle: int, steps: list[tuple[int, int, int]]):
+        self.own, self.cycle, self.steps = own, cycle, steps
+
+    def slot(self, nth: int) -> int:
+        """Slot of the source's block number ``nth``, from 0."""
+        at = nth // len(self.own) * self.cycle + self.own[nth % len(self.own)]
+        for times, add, by in self.steps:
+            at = (at * times + add) // by
+        return at
+
+    def count(self, length: int) -> int:
+        """The source's blocks among the first ``length`` slots."""
+        for times, add, by in reversed(self.steps):
+            length = max(0, -((add - length * by) // times))
+        return sum(range_count(length, self.cycle, s) for s in self.own)
+
+
+def schedule(weights: dict) -> dict[object, Turns]:
+    """Slots of all sources: the larger ones in one cycle, the others as a group that is scheduled in the same way."""
+    turns: dict[object, Turns] = {}
+    left, outer = dict(weights), []
+    while left:
+        cycle, total = max(CYCLE, 2 * LEAST_PARTS * len(left)), sum(left.values())
+        large = {k: w for k, w in left.items() if w * cycle >= LEAST_PARTS * total}
+        left = {k: w for k, w in left.items() if k not in large}
+        inner = []
+        if left:
+            share = max(Fraction(sum(left.values()) / total).limit_denominator(FINEST), Fraction(1, FINEST))
+            few, all_ = share.numerator, share.denominator
+            # Of every all_ slots the group has few, each as early as it may come; the larger sources have those between.
+            inner = [(all_, all_ - 1, all_ - few)]
+        for k, own in schedule_cycle(whole_parts(large, cycle)).items():
+            turns[k] = Turns(own, cycle, inner + outer)
+        if left:
+            outer = [(all_, 0, few), *outer]
+    return turns
+
+
 def mix(
     documents: DataFrame,
     weights: dict | None = None,
@@ -87,27 +135,26 @@ def mix(
     unknown = [k for k in sizes if weights.get(k, 0) <= 0]
     if unknown:
         raise ValueError(f"no target weight for sources {unknown[:5]}")
-    slots = schedule_cycle(whole_parts({k: weights[k] for k in sizes}))
-    cycle = sum(len(x) for x in slots.values())
+    turns = schedule({k: weights[k] for k in sizes})
     blocks = {k: -(-n // block) for k, n in sizes.items()}
     # Slots until the last source has had all its blocks.
-    length = max((((n - 1) // len(slots[k])) * cycle + slots[k][(n - 1) % len(slots[k])] + 1 for k, n in blocks.items()), default=0)
+    length = max((turns[k].slot(n - 1) + 1 for k, n in blocks.items()), default=0)
     spark, kind = documents.sparkSession, documents.schema[source].dataType.simpleString()
-    # One row for each source, and one for each slot of the cycle.
+    # One row for each source, and one for each slot of its cycle.
     plan = spark.createDataFrame(
-        [(k, n, sum(range_count(length, cycle, s) for s in slots[k]), len(slots[k])) for k, n in blocks.items()],
-        f"_source {kind}, _blocks long, _due long, _per_cycle long",
+        [(k, n, turns[k].count(length), len(turns[k].own), turns[k].cycle, turns[k].steps) for k, n in blocks.items()],
+        f"_source {kind}, _blocks long, _due long, _per_cycle long, _cycle long, _steps array<struct<times: long, add: long, by: long>>",
     )
-    places = spark.createDataFrame([(k, i, s) for k, own in slots.items() for i, s in enumerate(own)], f"_source {kind}, _turn long, _slot long")
+    places = spark.createDataFrame([(k, i, s) for k, x in turns.items() for i, s in enumerate(x.own)], f"_source {kind}, _turn long, _slot long")
     shuffled = F.pmod(F.xxhash64(F.lit(seed), F.col(key), F.col(source)), F.lit(1 << 40)) / F.lit(float(1 << 40))
     order = ranked(plain.withColumn("_place", shuffled), [F.col(source)], F.col("_place"), F.col("_place"), "_rank")
     order = order.join(F.broadcast(plan), F.col(source).eqNullSafe(F.col("_source"))).drop("_source")
     own = order.withColumn("_block", F.expr("(_rank * _blocks) div _rank_of"))
     runs = own.withColumn("epoch", F.explode(F.expr("sequence(0, greatest(0, (_due - 1 - _block) div _blocks))").cast("array<int>")))
-    turns = runs.withColumn("_nth", F.col("epoch") * F.col("_blocks") + F.col("_block"))
+    placed = runs.withColumn("_nth", F.col("epoch") * F.col("_blocks") + F.col("_block"))
     same = F.col(source).eqNullSafe(F.col("_source")) & (F.col("_nth") % F.col("_per_cycle") == F.col("_turn"))
-    slot = F.expr(f"(_nth div _per_cycle) * {cycle} + _slot")
-    return turns.join(F.broadcast(places), same).withColumn("mix_slot", slot).select(*plain.columns, "mix_slot", "epoch")
+    slot = F.expr("aggregate(_steps, (_nth div _per_cycle) * _cycle + _slot, (s, x) -> (s * x.times + x.add) div x.by)")
+    return placed.join(F.broadcast(places), same).withColumn("mix_slot", slot).select(*plain.columns, "mix_slot", "epoch")
 
 
 def range_count(length: int, cycle: int, slot: int) -> int:

@@ -3,7 +3,7 @@ from collections import Counter
 
 import pytest
 
-from dealscope.llm.mixing import mix, mixture_plan, schedule_cycle, whole_parts
+from dealscope.llm.mixing import mix, mixture_plan, schedule, schedule_cycle, whole_parts
 
 
 @pytest.mark.parametrize("weights", [{"a": 1}, {"a": 5, "b": 3, "c": 1, "d": 1e-9}, {i: (i % 7 + 1) ** 2 for i in range(60)}, {i: 1 for i in range(900)}])
@@ -45,3 +45,21 @@ def test_odd_tables(spark, small_dir):
         mix(one, {"a": 1})
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     assert mixture_plan(spark, small_dir).where("epoch = 0").count() == docs.count()
+
+
+@pytest.mark.parametrize("weights", [{0: 250} | {i: 1 for i in range(1, 501)}, {"a": 3e6, "b": 2e6, "c": 10, None: 1}, {i: 0.5**i for i in range(30)}, {i: 1 / (i + 1) for i in range(300)}])
+def test_shares_follow_the_exact_weights(weights):
+    turns = schedule(weights)
+    total = sum(weights.values())
+    taken = sorted(x.slot(i) for x in turns.values() for i in range(x.count(20_000)))
+    assert taken == list(range(20_000))
+    for length in (20_000, 10**8):
+        for k, w in weights.items():
+            due = length * w / total
+            assert abs(turns[k].count(length) - due) <= 3 + due / 50, k
+
+
+def test_small_sources_are_not_repeated_beyond_their_weight(spark):
+    df = spark.range(60_010).selectExpr("id as doc_id", "if(id < 60000, 'big', 'small') as source")
+    times = mix(df, {"big": 60_000, "small": 30}).where("source = 'small'").groupBy("doc_id").count().collect()
+    assert len(times) == 10 and all(1 <= r["count"] <= 3 for r in times)
