@@ -37,9 +37,9 @@ PRIOR = 2.0
 LEAST_COUNT = 5
 
 #: Words that a task counts before it hands its counts on.
-HELD_WORDS = 2_000_000
+HELD_WORDS = 1_000_000
 #: Bytes of text for each bucket of the table and each group of documents, at most on average.
-SHARE_BYTES = 5_000_000
+SHARE_BYTES = 4_000_000
 #: Bytes of text split into words at once.
 PART_BYTES = 1_000_000
 
