@@ -190,13 +190,13 @@ def _map_sql(table: dict) -> str:
     return "map(" + ", ".join(f"{sql_string(str(k))}, {sql_string(v) if isinstance(v, str) else repr(v)}" for k, v in table.items()) + ")"
 
 
-def label_from_trimmed_sql(t: str, labels: dict[str, list[str]]) -> str:
-    """Canonical label of already trimmed, non-placeholder text."""
-    return f"coalesce(try_element_at({_map_sql(vocab.lookup_table(labels))}, lower({t})), {t})"
+def label_from_trimmed_sql(t: str, table: dict[str, str]) -> str:
+    """Canonical label of already trimmed, non-placeholder text; ``table`` maps lower-case texts to labels."""
+    return f"coalesce(try_element_at({_map_sql(table)}, lower({t})), {t})"
 
 
 def canonical_label_sql(c: str, labels: dict[str, list[str]]) -> str:
-    return f"CASE WHEN NOT coalesce({is_sentinel_sql(c)}, true) THEN {label_from_trimmed_sql(strip_sql(c), labels)} END"
+    return f"CASE WHEN NOT coalesce({is_sentinel_sql(c)}, true) THEN {label_from_trimmed_sql(strip_sql(c), vocab.lookup_table(labels))} END"
 
 
 def canonical_label(c: str, labels: dict[str, list[str]]) -> Column:

@@ -11,15 +11,14 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealscope.functions import exprs as X
 from dealscope.functions import vocab
-from dealscope.operators import clean, delivery, filters, linkage, quality, risks, sales
-from dealscope.plans import reports, sync_trends
+from dealscope.operators import clean, delivery, filters, link_suggestions, linkage, quality, risks, sales, stage_moves
+from dealscope.plans import clean_store, reports, sync_trends
 from dealscope.plans.snapshots import publish_version, read_current, state_dir
 from dealscope.session import materialise, store_path
 from dealscope.sources import boards
@@ -37,22 +36,28 @@ def _raw(spark: SparkSession, d: str, board: str) -> DataFrame:
     return boards.read_board(spark, d, board)
 
 
+def _stored(spark: SparkSession, d: str, board: str) -> clean.FlaggedBoard:
+    """One clean board, from the store unless its raw table has changed."""
+    return clean_store.stored_board(_raw(spark, d, board), board, store_path(spark, "clean-boards"))
+
+
 def _deals(spark: SparkSession, d: str) -> DataFrame:
-    return clean.clean_deals(_raw(spark, d, "deals"))
+    return _stored(spark, d, "deals").table
 
 
 def _orders(spark: SparkSession, d: str) -> DataFrame:
-    return clean.clean_work_orders(_raw(spark, d, "work_orders"))
+    return _stored(spark, d, "work_orders").table
 
 
-def _flagged(spark: SparkSession, d: str):
-    return clean.flag_board(_raw(spark, d, "deals"), "deals"), clean.flag_board(_raw(spark, d, "work_orders"), "work_orders")
+def _snapshot(spark: SparkSession, d: str, boards_: list[str] | None = None) -> clean_store.Snapshot:
+    """The clean boards that are available, from one point in time."""
+    return clean_store.snapshot(boards.readable_boards(spark, d, boards_), store_path(spark, "clean-boards"))
 
 
-def _materialised(spark: SparkSession, d: str):
-    """Clean both boards once and store them as Parquet tables in the shared folder."""
-    fd, fo = _flagged(spark, d)
-    return replace(fd, rows=materialise(fd.rows, "clean-deals")), replace(fo, rows=materialise(fo.rows, "clean-orders"))
+def _both(spark: SparkSession, d: str) -> tuple[DataFrame, DataFrame]:
+    """Clean deals and work orders from one point in time; fails when either is missing."""
+    clean_boards = clean_store.snapshot({b: _raw(spark, d, b) for b in boards.BOARD_TABLES}, store_path(spark, "clean-boards")).boards
+    return clean_boards["deals"].table, clean_boards["work_orders"].table
 
 
 # -- cleaning ----------------------------------------------------------------
@@ -64,15 +69,14 @@ def _run_dir(spark: SparkSession, d: str, job: str) -> str:
 
 
 def _clean_and_report(spark: SparkSession, d: str, board: str) -> DataFrame:
-    """Clean a board once, store the clean table and its quality report, return the table."""
-    flagged = clean.flag_board(_raw(spark, d, board), board)
-    flagged = replace(flagged, rows=materialise(flagged.rows, f"flagged-{board}"))
+    """The stored clean table of a board, with its quality report written beside."""
+    flagged = _stored(spark, d, board)
     out = _run_dir(spark, d, f"clean-{board}")
     profile = quality.board_profile(flagged).checkpoint()  # one small row per board, read three times
     quality.field_completeness(profile).drop("pos", "present").write.mode("overwrite").parquet(f"{out}/field_completeness")
     quality.quality_warnings(profile).write.mode("overwrite").parquet(f"{out}/quality_warnings")
     quality.board_quality(profile).drop("raw_rows").write.mode("overwrite").parquet(f"{out}/board_quality")
-    return spark.read.parquet(publish_version(spark, flagged.table, f"{out}/table"))
+    return flagged.table
 
 
 def clean_deals(spark: SparkSession, d: str) -> DataFrame:
@@ -187,8 +191,8 @@ def delivery_flags(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _profiles(spark: SparkSession, d: str) -> DataFrame:
-    fd, fo = _flagged(spark, d)
-    return quality.board_profile(fd).unionByName(quality.board_profile(fo))
+    deals, orders = (quality.board_profile(_stored(spark, d, board)) for board in boards.BOARD_TABLES)
+    return deals.unionByName(orders)
 
 
 def field_completeness(spark: SparkSession, d: str) -> DataFrame:
@@ -328,14 +332,14 @@ OWNER = "owner_014"
 
 def filter_sector_or_all(spark: SparkSession, d: str) -> DataFrame:
     """Rows of the sector on each board (or the whole board); one note per board is stored."""
-    deals, orders = _deals(spark, d), _orders(spark, d)
+    deals, orders = _both(spark, d)
     path = publish_version(spark, filters.sector_filter_notes(deals, orders, SECTOR), _run_dir(spark, d, "filter-sector-or-all") + "/notes")
     return filters.filter_sector_or_all(deals, orders, SECTOR, spark.read.parquet(path))
 
 
 def sector_filter_notes(spark: SparkSession, d: str, sector: str = "Manufacturing") -> DataFrame:
     """Whether each board has the sector, or is kept whole, and how many rows remain."""
-    return filters.sector_filter_notes(_deals(spark, d), _orders(spark, d), sector)
+    return filters.sector_filter_notes(*_both(spark, d), sector)
 
 
 def filter_sector_strict(spark: SparkSession, d: str, sector: str = SECTOR) -> DataFrame:
@@ -343,14 +347,13 @@ def filter_sector_strict(spark: SparkSession, d: str, sector: str = SECTOR) -> D
     available sectors) is logged and stored, and the job returns no rows."""
     import logging
 
-    deals, orders = _deals(spark, d), _orders(spark, d)
+    deals, orders = _both(spark, d)
     try:
         return filters.filter_sector_strict(deals, orders, sector)
     except filters.NoMatchingSector as err:
         logging.getLogger("dealscope").error("%s", err)
-        spark.createDataFrame([(err.sector, ", ".join(err.available), str(err))], "sector string, available string, error string").write.mode(
-            "overwrite"
-        ).parquet(_run_dir(spark, d, "filter-sector-strict") + "/error")
+        found = err.available.select(F.lit(err.sector).alias("requested"), F.col("sector").alias("available"))
+        found.write.mode("overwrite").parquet(_run_dir(spark, d, "filter-sector-strict") + "/error")
         return spark.createDataFrame([], "board string, item_id string, sector string")
 
 
@@ -374,7 +377,7 @@ def filter_date_window(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _links(spark: SparkSession, d: str) -> DataFrame:
-    return linkage.link_table(_deals(spark, d), _orders(spark, d))
+    return linkage.link_table(*_both(spark, d))
 
 
 def link_key_classes(spark: SparkSession, d: str) -> DataFrame:
@@ -390,7 +393,7 @@ def ambiguous_links(spark: SparkSession, d: str) -> DataFrame:
 
 
 def unmatched_rows(spark: SparkSession, d: str) -> DataFrame:
-    deals, orders = _deals(spark, d), _orders(spark, d)
+    deals, orders = _both(spark, d)
     return linkage.unmatched_rows(deals, orders, linkage.link_table(deals, orders))
 
 
@@ -406,30 +409,38 @@ def linked_rollup(spark: SparkSession, d: str) -> DataFrame:
     return linkage.linked_rollup(linkage.linked_pairs(_links(spark, d)))
 
 
+def ambiguous_link_suggestions(spark: SparkSession, d: str) -> DataFrame:
+    return link_suggestions.ambiguous_link_suggestions(*_both(spark, d))
+
+
+def cohort_realization(spark: SparkSession, d: str) -> DataFrame:
+    return linkage.cohort_realization(*_both(spark, d))
+
+
 def sector_demand_vs_load(spark: SparkSession, d: str) -> DataFrame:
-    deals, orders = _deals(spark, d), _orders(spark, d)
+    deals, orders = _both(spark, d)
     pairs = linkage.linked_pairs(linkage.link_table(deals, orders))
     return linkage.sector_demand_vs_load(deals, orders, pairs)
 
 
 def cross_board_totals(spark: SparkSession, d: str) -> DataFrame:
-    return linkage.cross_board_totals(_deals(spark, d), _orders(spark, d))
+    return linkage.cross_board_totals(*_both(spark, d))
 
 
 def sector_universe(spark: SparkSession, d: str) -> DataFrame:
-    return linkage.sector_universe(_deals(spark, d), _orders(spark, d))
+    return linkage.sector_universe(*_both(spark, d))
 
 
 def link_key_cardinality_approx(spark: SparkSession, d: str) -> DataFrame:
-    return linkage.link_key_cardinality(_deals(spark, d), _orders(spark, d))
+    return linkage.link_key_cardinality(*_both(spark, d))
 
 
 def sector_performance(spark: SparkSession, d: str) -> DataFrame:
-    return reports.sector_performance(_deals(spark, d), _orders(spark, d))
+    return reports.sector_performance(*_both(spark, d))
 
 
 def revenue_by_definition(spark: SparkSession, d: str) -> DataFrame:
-    return reports.revenue_by_definition(_deals(spark, d), _orders(spark, d))
+    return reports.revenue_by_definition(*_both(spark, d))
 
 
 # -- sources and composite reports ---------------------------------------------
@@ -443,24 +454,53 @@ def board_snapshot_refresh(spark: SparkSession, d: str) -> DataFrame:
     return boards.board_snapshot_refresh(spark, d, store_path(spark, "snapshots"))
 
 
+def clean_snapshot_tables(spark: SparkSession, d: str) -> DataFrame:
+    """Clean both boards once for each state of their raw tables; version, rows and completeness of each."""
+    columns = ["board", "snapshot_version", "raw_rows", "clean_rows", "overall_completeness"]
+    return clean_store.snapshot({b: _raw(spark, d, b) for b in boards.BOARD_TABLES}, store_path(spark, "clean-boards")).summary.select(columns)
+
+
+def _report(snapshot: clean_store.Snapshot, out_dir: str | None = None) -> DataFrame:
+    tables = [snapshot.boards[b].table if b in snapshot.boards else None for b in boards.BOARD_TABLES]
+    return reports.leadership_report(*tables, flagged=list(snapshot.boards.values()), as_of=AS_OF, out_dir=out_dir)
+
+
 def leadership_report(spark: SparkSession, d: str) -> DataFrame:
-    fd, fo = _materialised(spark, d)
-    return reports.leadership_report(
-        fd.table, fo.table, fd, fo, as_of=AS_OF, out_dir=_run_dir(spark, d, "leadership-report")
-    )
+    """The leadership update over the boards that are available."""
+    return _report(_snapshot(spark, d), _run_dir(spark, d, "leadership-report"))
+
+
+def one_board_reports(spark: SparkSession, d: str) -> DataFrame:
+    """For each board the update that a reader gets while the other one is missing."""
+    parts = [
+        _report(_snapshot(spark, d, [board])).select(F.lit(board).alias("loaded_board"), "*") for board in boards.BOARD_TABLES
+    ]
+    return parts[0].unionByName(parts[1])
 
 
 def scoped_report(spark: SparkSession, d: str) -> DataFrame:
-    fd, fo = _materialised(spark, d)
-    return reports.scoped_report(fd.table, fo.table, intent="cross", sector=SECTOR, as_of=AS_OF)
+    return reports.scoped_report(*_both(spark, d), intent="cross", sector=SECTOR, as_of=AS_OF)
 
 
 def report_json_export(spark: SparkSession, d: str) -> DataFrame:
-    fd, fo = _materialised(spark, d)
+    """The leadership update as JSON documents, stored for the narrating step."""
     out_dir = _run_dir(spark, d, "report-json")
-    flat = reports.leadership_report(fd.table, fo.table, fd, fo, as_of=AS_OF, out_dir=out_dir)
-    lists = {name: f"{out_dir}/lists/{name}" for name in reports.UNBOUNDED}
-    return reports.report_json(flat, AS_OF, lists)
+    documents = reports.report_json(_report(_snapshot(spark, d), out_dir), AS_OF)
+    return spark.read.parquet(publish_version(spark, documents, f"{out_dir}/documents"))
+
+
+# Labels of the user's own: (dictionary, raw text, label).
+USER_LABELS = [("sector", "wind", "Renewables"), ("sector", "solar", "Renewables"), ("sector", "train", "Railways")]
+
+
+def clean_with_user_labels(spark: SparkSession, d: str, user_labels: list[tuple[str, str, str]] = USER_LABELS) -> DataFrame:
+    """Labels of both boards, cleaned and stored with the user's dictionary entries added."""
+    parts = []
+    for board in boards.BOARD_TABLES:
+        table = clean_store.stored_board(_raw(spark, d, board), board, store_path(spark, "clean-boards"), user_labels).table
+        labels = [F.col(c) if c in table.columns else F.lit(None).cast("string").alias(c) for c in vocab.LABEL_DICTIONARIES]
+        parts.append(table.select(F.lit(board).alias("board"), "item_id", *labels))
+    return parts[0].unionByName(parts[1])
 
 
 # -- landed pages --------------------------------------------------------------
@@ -515,6 +555,14 @@ def _latest_deals(spark: SparkSession, d: str, pages: DataFrame) -> DataFrame:
     return P.latest_versions(P.board_items_flatten(items, P.read_schemas(spark, d), DEALS_BOARD, keep=["fetched_at", "page_no", "item_pos"]))
 
 
+def deal_stage_moves(spark: SparkSession, d: str) -> DataFrame:
+    """How often deals have moved from one stage to another, after how many days, with what value."""
+    items = P.board_items_scan(P.read_pages(spark, d), DEALS_BOARD)
+    # No column that the schema lacks is needed, so the items are read once.
+    flat = P.board_items_flatten(items, P.read_schemas(spark, d), DEALS_BOARD, keep=["fetched_at", "page_no", "item_pos"], unknown=[])
+    return stage_moves.deal_stage_moves(flat)
+
+
 def board_item_upsert(spark: SparkSession, d: str) -> DataFrame:
     """Merge the latest landed deal versions into the stored flat deals board.
 
@@ -582,4 +630,4 @@ def landing_status_by_day(spark: SparkSession, d: str) -> DataFrame:
 def win_probability_model(spark: SparkSession, d: str) -> DataFrame:
     from dealscope.operators import win_model
 
-    return win_model.win_probability_model(materialise(_deals(spark, d), "clean-deals"))
+    return win_model.win_probability_model(_deals(spark, d))

@@ -153,17 +153,29 @@ def _stage(df: DataFrame, canon: dict[str, str], money: list[str], texts: list[s
     return staged, amounts, trimmed
 
 
-def _typed_deals(df: DataFrame) -> DataFrame:
+def merged_labels(user_labels: list[tuple[str, str, str]] | None = None) -> dict[str, dict[str, str]]:
+    """Per dictionary, raw text in lower case -> label: the built-in entries, then the user's.
+
+    ``user_labels`` holds (dictionary, raw text, label). A user entry wins over a
+    built-in one and a later one over an earlier one. Case and outer white space
+    of the raw text don't matter; the label is used as written.
+    """
+    merged = {name: vocab.lookup_table(labels) for name, labels in vocab.LABEL_DICTIONARIES.items()}
+    for dictionary, text, label in user_labels or []:
+        if dictionary not in merged:
+            raise ValueError(f"no label dictionary {dictionary!r}; there are {', '.join(merged)}")
+        if text is None or label is None:
+            raise ValueError(f"a {dictionary} entry needs a text and a label, not {text!r} and {label!r}")
+        merged[dictionary][text.strip(X.WHITESPACE).lower()] = label
+    return merged
+
+
+def _typed_deals(df: DataFrame, dictionaries: dict[str, dict[str, str]]) -> DataFrame:
     """Typed deal columns of a deduplicated, placeholder-free, flagged board."""
     canon, passthrough = _conform(df, vocab.DEAL_ALIASES)
     canon = {**canon, **_system(df)}
     dates = ["created_at", "updated_at", "close_date", "tentative_close_date", "created_date"]
-    labels = {
-        "sector": vocab.SECTOR_LABELS,
-        "deal_stage": vocab.DEAL_STAGE_LABELS,
-        "deal_status": vocab.DEAL_STATUS_LABELS,
-        "closure_probability": vocab.CLOSURE_PROBABILITY_LABELS,
-    }
+    labels = {c: dictionaries[c] for c in ("sector", "deal_stage", "deal_status", "closure_probability")}
     staged, amounts, t = _stage(df, canon, ["deal_value"], dates + list(labels))
     lab = {c: X.label_from_trimmed_sql(t[c], d) for c, d in labels.items()}
     ts = {c: X.timestamp_from_trimmed_sql(t[c]) for c in dates}
@@ -196,18 +208,12 @@ def _typed_deals(df: DataFrame) -> DataFrame:
     return staged.select(*cols, *[_q(c) for c in passthrough], F.col(HEADER_FLAG))
 
 
-def _typed_orders(df: DataFrame) -> DataFrame:
+def _typed_orders(df: DataFrame, dictionaries: dict[str, dict[str, str]]) -> DataFrame:
     """Typed work-order columns of a deduplicated, placeholder-free, flagged board."""
     canon, passthrough = _conform(df, vocab.ORDER_ALIASES)
     canon = {**canon, **_system(df)}
     dates = ["created_at", "updated_at", *vocab.ORDER_DATE_COLUMNS]
-    labels = {
-        "execution_status": vocab.EXECUTION_STATUS_LABELS,
-        "billing_status": vocab.BILLING_STATUS_LABELS,
-        "wo_billed_status": vocab.WO_BILLED_STATUS_LABELS,
-        "invoice_status": vocab.INVOICE_STATUS_LABELS,
-        "sector": vocab.SECTOR_LABELS,
-    }
+    labels = {c: dictionaries[c] for c in ("execution_status", "billing_status", "wo_billed_status", "invoice_status", "sector")}
     money = list(vocab.ORDER_AMOUNT_FLAGS)
     staged, amounts, t = _stage(df, canon, money, dates + list(labels) + ["nature_of_work"])
     lab = {c: X.label_from_trimmed_sql(t[c], d) for c, d in labels.items()}
@@ -261,20 +267,29 @@ class FlaggedBoard:
         return self.rows.where(~F.col(HEADER_FLAG)).drop(HEADER_FLAG)
 
 
-def flag_board(raw: DataFrame, board: str, group_by: list[str] | None = None) -> FlaggedBoard:
+def absent_columns(raw: DataFrame, board: str) -> frozenset[str]:
+    """Canonical columns for which a raw board has no source."""
+    chosen = resolve_aliases(raw.columns, vocab.DEAL_ALIASES if board == "deals" else vocab.ORDER_ALIASES)
+    return frozenset(c for c, source in chosen.items() if source is None)
+
+
+def flag_board(
+    raw: DataFrame, board: str, group_by: list[str] | None = None, user_labels: list[tuple[str, str, str]] | None = None
+) -> FlaggedBoard:
     """Deduplicate, flag header rows, null placeholders and type one raw board.
 
     ``group_by`` names columns (such as a fetch-run id) kept beside the
-    canonical ones so reports can be computed per group.
+    canonical ones so reports can be computed per group. ``user_labels`` adds
+    entries to the label dictionaries (see ``merged_labels``); everything derived
+    from labels follows them.
     """
     group_by = group_by or []
     deduped = drop_duplicate_rows(raw)
     flagged = deduped.withColumn(HEADER_FLAG, header_row_flag(raw))
     nulled = nullify_sentinels(flagged)
     # Non-text group columns (such as sync ids) pass through with the rest.
-    rows = _typed_deals(nulled) if board == "deals" else _typed_orders(nulled)
-    chosen = resolve_aliases(raw.columns, vocab.DEAL_ALIASES if board == "deals" else vocab.ORDER_ALIASES)
-    return FlaggedBoard(board, rows, group_by, frozenset(c for c, source in chosen.items() if source is None))
+    typed = _typed_deals if board == "deals" else _typed_orders
+    return FlaggedBoard(board, typed(nulled, merged_labels(user_labels)), group_by, absent_columns(raw, board))
 
 
 def clean_deals(raw: DataFrame) -> DataFrame:

@@ -71,24 +71,28 @@ def filter_sector_or_all(deals: DataFrame, orders: DataFrame, sector: str, notes
 
 
 class NoMatchingSector(ValueError):
-    """No deal has the requested sector; carries the available sectors."""
+    """No deal has the requested sector; ``available`` is the table of those there are."""
 
-    def __init__(self, sector: str, available: list[str]):
-        super().__init__(f"no deal has sector '{sector}'; available sectors: {', '.join(available)}")
+    def __init__(self, sector: str, available: DataFrame):
+        some = [r.sector for r in available.limit(NAMED_SECTORS).collect()]
+        super().__init__(f"no deal has sector '{sector}'; available sectors: {', '.join(some)}{', ...' if len(some) == NAMED_SECTORS else ''}")
         self.sector = sector
         self.available = available
 
 
+# Sectors are free text: an error message names the first ones only.
+NAMED_SECTORS = 30
+
+
 def filter_sector_strict(deals: DataFrame, orders: DataFrame, sector: str, check: bool = True) -> DataFrame:
     """Rows of the sector on both boards; an error listing sectors when no deal matches.
 
-    The check runs one aggregate; the sector list it reports is distinct
-    labels only, so it stays small whatever the board size.
+    The check stops at the first matching row.
     """
     match = _equals_ignoring_case(F.col("sector"), sector)
     d = deals.where(match)
     if check and d.limit(1).count() == 0:
-        raise NoMatchingSector(sector, [r.sector for r in available_sectors(deals).collect()])
+        raise NoMatchingSector(sector, available_sectors(deals))
     o = orders.where(match)
     return d.select(F.lit("deals").alias("board"), "item_id", "sector").unionByName(
         o.select(F.lit("work_orders").alias("board"), "item_id", "sector")

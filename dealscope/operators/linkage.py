@@ -213,6 +213,45 @@ def linked_rollup(pairs: DataFrame) -> DataFrame:
     )
 
 
+def cohort_realization(deals: DataFrame, orders: DataFrame) -> DataFrame:
+    """What became of the deals of each quarter: won, ordered, billed and collected.
+
+    A deal's cohort is the quarter of its creation. Money is followed only
+    through names that belong to one deal and one work order, so a name that
+    several rows share counts as won but never as ordered.
+    """
+    quarter = F.concat(F.year("created_date").cast("string"), F.lit("-Q"), F.quarter("created_date").cast("string"))
+    deals = deals.withColumn("cohort", X.label_or_unknown(quarter))
+    won = deals.groupBy("cohort").agg(
+        F.count("*").alias("deal_count"), F.count_if(is_won()).alias("won_count"), X.money_sum(F.when(is_won(), F.col("deal_value"))).alias("_won")
+    )
+    d = keyed(deals).groupBy("link_key").agg(F.count("*").alias("deals"), F.first(F.struct("cohort", "deal_stage", "deal_value")).alias("deal"))
+    o = keyed(orders).groupBy("link_key").agg(
+        F.count("*").alias("orders"), F.first(F.struct("revenue", "billed_excl_gst", "collected_amount")).alias("order")
+    )
+    pairs = d.where("deals = 1").join(o.where("orders = 1"), "link_key").where(is_won(F.col("deal.deal_stage")))
+    sums = {"_linked": "deal.deal_value", "_ordered": "order.revenue", "_billed": "order.billed_excl_gst", "_collected": "order.collected_amount"}
+    linked = pairs.groupBy(F.col("deal.cohort").alias("cohort")).agg(
+        F.count("*").alias("linked_count"), *[X.money_sum(F.col(c)).alias(n) for n, c in sums.items()]
+    )
+    billed, value = (F.coalesce(F.col(c)["exact"].cast("double"), F.lit(0.0)) + F.coalesce(F.col(c)["huge"], F.lit(0.0)) for c in ("_billed", "_linked"))
+    exact = F.bround(F.try_divide(F.col("_billed.exact") * 100, F.col("_linked.exact")), 1).cast("double")
+    rough = F.bround(F.try_divide(billed * 100, value), 1)
+    small = F.col("_billed.huge").isNull() & F.col("_linked.huge").isNull()
+    return won.join(linked, "cohort", "left").select(
+        "cohort",
+        "deal_count",
+        "won_count",
+        X.money_out(F.col("_won")).alias("won_value"),
+        F.coalesce("linked_count", F.lit(0)).cast("bigint").alias("linked_count"),
+        X.money_out(F.col("_linked")).alias("linked_value"),
+        X.money_out(F.col("_ordered")).alias("order_value"),
+        X.money_out(F.col("_billed")).alias("billed_value"),
+        X.money_out(F.col("_collected")).alias("collected_value"),
+        F.coalesce(F.when(small, exact).otherwise(rough), F.lit(0.0)).alias("billed_pct"),
+    )
+
+
 def sector_universe(deals: DataFrame, orders: DataFrame) -> DataFrame:
     """Distinct non-null sectors of either board."""
     return (

@@ -1,10 +1,9 @@
 """Composite reports: sector performance, revenue by definition, the
 leadership update, question-scoped reports and the JSON export.
 
-The leadership update cleans each board once, cuts the lineage with a
-reliable checkpoint in the shared folder, and computes every section from
-those two tables. Its flat form has one row per (component, row, column),
-so sections of any shape share one schema.
+The leadership update computes every section from the stored clean boards. If
+one board is missing, it reports on the other. Its flat form has one row per
+(component, row, column), so sections of any shape share one schema.
 """
 
 from __future__ import annotations
@@ -19,7 +18,9 @@ from pyspark.sql.types import ArrayType, BooleanType, DateType, NumericType, Tim
 from dealscope.functions import exprs as X
 from dealscope.functions.onepass import OnePass, run_together
 from dealscope.operators import delivery, filters, linkage, quality, risks, sales
+from dealscope.operators.clean import FlaggedBoard
 from dealscope.session import materialise, shared_dir
+from dealscope.sources.boards import NoBoardAvailable
 
 DEFAULT_AS_OF = sales.DEFAULT_AS_OF
 FLAT_COLUMNS = ["section", "item", "metric", "value_num", "value_text"]
@@ -129,16 +130,19 @@ INTENT_SECTIONS = {
 
 
 def report_components(
-    spark, deals: DataFrame, orders: DataFrame, sections: list[str], as_of: dt.datetime, currency: str = "INR"
+    spark, deals: DataFrame | None, orders: DataFrame | None, sections: list[str], as_of: dt.datetime, currency: str = "INR"
 ) -> list[Component]:
-    """The components of the requested sections, over clean (ideally materialised) boards.
+    """The components of the requested sections, over clean (ideally stored) boards.
+
+    A board that is None has no components, and neither has the comparison of
+    both boards; the other board's figures don't change.
 
     Global figures of each board (funnel totals, coverage, quarter closings,
     win/loss, cycle time, delivery KPIs, receivables, risk counts and the
     cross-board totals) come from one shared aggregation per board; keyed
     reports are their own aggregations.
     """
-    deals = sales._weighted(deals)
+    both = deals is not None and orders is not None
     dp: dict = {}
     op: dict = {}
     if "pipeline" in sections:
@@ -155,7 +159,7 @@ def report_components(
             receivable_total=delivery.receivable_total_pass(),
             unbilled_count=OnePass([("n", F.count_if(delivery.unbilled_delivery(as_of)))], lambda a, keys: a),
         )
-    if "cross_board" in sections:
+    if "cross_board" in sections and both:
         dp.update(open_won=linkage.open_won_pass())
         op.update(active_orders=linkage.active_orders_pass())
     if "risks" in sections:
@@ -165,11 +169,16 @@ def report_components(
             risk_unbilled_deliveries=risks.unbilled_deliveries_pass(as_of),
         )
     shared_dir(spark)  # the shared aggregate rows are checkpointed
-    d = run_together(deals, dp) if dp else {}
-    o = run_together(orders, op) if op else {}
+    d: dict = {}
+    o: dict = {}
+    if deals is not None:
+        deals = sales._weighted(deals)
+        d = run_together(deals, dp) if dp else {}
+    if orders is not None:
+        o = run_together(orders, op) if op else {}
 
     comps: list[Component] = [_header_component(spark, as_of)]
-    if "pipeline" in sections:
+    if "pipeline" in sections and deals is not None:
         comps += [
             Component("pipeline", "funnel_totals", d["funnel_totals"]),
             Component("pipeline", "funnel_by_stage", sales.funnel_by_stage(deals), ["deal_stage"]),
@@ -177,18 +186,20 @@ def report_components(
             Component("pipeline", "probability_coverage", d["probability_coverage"], ["has_probability"]),
             Component("pipeline", "current_quarter_closings", d["current_quarter_closings"]),
         ]
-    if "win_loss" in sections:
+    if "win_loss" in sections and deals is not None:
         comps += [
             Component("win_loss", "win_loss_totals", d["win_loss_totals"]),
             Component("win_loss", "deal_cycle_time", d["deal_cycle_time"]),
             Component("win_loss", "top_closers", sales.top_closers(deals), ["owner_code"]),
         ]
-    if "sectors" in sections:
-        comps += [
-            Component("sectors", "sector_performance", sector_performance(deals, orders), ["sector"]),
-            Component("sectors", "top_sector", sales.top_sector(deals), ["sector"]),
-        ]
-    if "operations" in sections:
+    if "sectors" in sections and deals is not None:
+        by_sector = (
+            Component("sectors", "sector_performance", sector_performance(deals, orders), ["sector"])
+            if both
+            else Component("sectors", "sector_deal_metrics", sales.sector_deal_metrics(deals), ["sector"])
+        )
+        comps += [by_sector, Component("sectors", "top_sector", sales.top_sector(deals), ["sector"])]
+    if "operations" in sections and orders is not None:
         flagged = o["unbilled_count"].select(F.col("n").cast("bigint")).scalar()
         comps += [
             Component("operations", "delivery_kpis", o["delivery_kpis"]),
@@ -200,7 +211,7 @@ def report_components(
                 "operations", "overdue_collections", delivery.overdue_collections(orders, as_of, flagged_count=flagged), ["item_id"]
             ),
         ]
-    if "cross_board" in sections:
+    if "cross_board" in sections and both:
         # One row per name key, read by five components: stored once.
         links = materialise(linkage.link_table(deals, orders), "link-table")
         pairs = linkage.linked_pairs(links)
@@ -217,10 +228,8 @@ def report_components(
             Component("cross_board", "linked_rollup", linkage.linked_rollup(pairs)),
         ]
     if "risks" in sections:
-        comps += [
-            Component("risks", name, d[name] if name in d else o[name], ["risk"])
-            for name in ("risk_late_stage_deals", "risk_stale_deals", "risk_overdue_work_orders", "risk_unbilled_deliveries")
-        ]
+        names = ("risk_late_stage_deals", "risk_stale_deals", "risk_overdue_work_orders", "risk_unbilled_deliveries")
+        comps += [Component("risks", name, (d | o)[name], ["risk"]) for name in names if name in d or name in o]
     return comps
 
 
@@ -245,28 +254,36 @@ def write_sections(flat: DataFrame, components: list[Component], out_dir: str) -
 
 
 def leadership_report(
-    deals: DataFrame,
-    orders: DataFrame,
-    deals_flagged=None,
-    orders_flagged=None,
+    deals: DataFrame | None,
+    orders: DataFrame | None,
+    flagged: list[FlaggedBoard] | None = None,
     as_of: dt.datetime = DEFAULT_AS_OF,
     currency: str = "INR",
     out_dir: str | None = None,
+    extra: list[Component] | None = None,
 ) -> DataFrame:
     """Every funnel, win/loss, sector, operations, cross-board and risk figure, flat.
 
-    ``deals`` and ``orders`` should be clean tables already materialised
-    (see ``dealscope.jobs``); the combined quality section is computed from
-    the flagged boards when they are given.
+    ``deals`` and ``orders`` should be stored clean tables. One of them may be
+    None when its board did not load: the report then has the other board's own
+    figures and a note that names the gap. The quality section covers the
+    ``flagged`` boards. ``extra`` adds components of the caller's.
     """
-    spark = deals.sparkSession
+    if deals is None and orders is None:
+        raise NoBoardAvailable("neither the deals nor the work_orders board is available")
+    spark = (deals if deals is not None else orders).sparkSession
     comps = report_components(spark, deals, orders, INTENT_SECTIONS["leadership"], as_of, currency)
-    if deals_flagged is not None and orders_flagged is not None:
-        scores = quality.board_quality(quality.board_profile(deals_flagged)).unionByName(
-            quality.board_quality(quality.board_profile(orders_flagged))
-        )
+    if flagged:
+        scores = None
+        for board in flagged:
+            score = quality.board_quality(quality.board_profile(board))
+            scores = score if scores is None else scores.unionByName(score)
         comps.append(Component("quality", "combined_quality", quality.combined_quality(scores)))
-    flat = union_flat(comps)
+    flat = union_flat(comps + (extra or []))
+    for board, table in (("deals", deals), ("work_orders", orders)):
+        if table is None:
+            note = f"The {board} board did not load. Its figures, and those that compare both boards, are unavailable."
+            flat = flat.unionByName(_note(spark, board, note))
     if out_dir:
         # Computed once, then both written and returned from the checkpoint.
         flat = flat.checkpoint()
@@ -274,6 +291,51 @@ def leadership_report(
     return flat
 
 
+def _note(spark, item: str, text: str) -> DataFrame:
+    return spark.range(1).select(
+        F.lit("notes").alias("section"), F.lit(item).alias("item"), F.lit("note").alias("metric"),
+        F.lit(None).cast("double").alias("value_num"), F.lit(text).alias("value_text"),
+    )
+
+
+# What the reports read -> what stands in for it on a table that the cleaners never saw.
+DEAL_FALLBACKS = {
+    "deal_stage": "stage",
+    "close_date": "tentative_close_date",
+    "created_date": "created_at",
+    "owner_code": "owner",
+}
+ORDER_FALLBACKS = {
+    "execution_status": "status",
+    "revenue": "amount_excl_gst",
+    "data_delivery_date": "probable_end_date",
+    "invoice_status": "billing_status",
+    "is_complete": "coalesce(status in ('Completed', 'Done'), false)",
+}
+
+
+def with_fallbacks(table: DataFrame, fallbacks: dict[str, str]) -> DataFrame:
+    """Add the columns that a table lacks from the expressions that stand in for them.
+
+    Only absence counts: a column that exists keeps its nulls. A fallback whose
+    own columns are absent too leaves the table as it is.
+    """
+    columns = {c.lower() for c in table.columns}
+    added = {}
+    for name, expression in fallbacks.items():
+        read = "status" if name == "is_complete" else expression
+        if name not in columns and read in columns:
+            added[name] = F.expr(expression)
+    return table.withColumns(added)
+
+
+def sections_report(deals: DataFrame, orders: DataFrame, sections: list[str], as_of: dt.datetime = DEFAULT_AS_OF, currency: str = "INR") -> DataFrame:
+    """Sections of the leadership update over typed boards from any source, absent columns replaced."""
+    deals, orders = with_fallbacks(deals, DEAL_FALLBACKS), with_fallbacks(orders, ORDER_FALLBACKS)
+    comps = report_components(deals.sparkSession, deals, orders, sections, as_of, currency)
+    return union_flat([c for c in comps if c.section in sections])
+
+
 def scoped_report(
     deals: DataFrame,
     orders: DataFrame,
@@ -297,47 +359,37 @@ def scoped_report(
     notes = []
     if sector is not None:
         decided = filters.sector_filter_notes(deals, orders, sector).checkpoint()
-        notes.append(spark.range(1).select(F.lit(f"sector filter: {filters.note_text(decided)}").alias("value_text")))
+        notes.append(f"sector filter: {filters.note_text(decided)}")
         deals, orders = filters.kept_by_sector(deals, orders, decided)
     if stage is not None:
         deals = filters.filter_deal_stage(deals, stage)
-        notes.append(spark.range(1).select(F.lit(f"deal stage filter: kept deals whose stage is '{stage}'").alias("value_text")))
+        notes.append(f"deal stage filter: kept deals whose stage is '{stage}'")
     if status is not None:
         orders = filters.filter_execution_status(orders, status)
-        notes.append(
-            spark.range(1).select(F.lit(f"execution status filter: kept work orders whose status is '{status}'").alias("value_text"))
-        )
+        notes.append(f"execution status filter: kept work orders whose status is '{status}'")
     if owner is not None:
         deals = filters.filter_owner(deals, owner)
-        notes.append(spark.range(1).select(F.lit(f"owner filter: kept deals whose owner matches '{owner}'").alias("value_text")))
-    comps = report_components(spark, deals, orders, INTENT_SECTIONS[intent], as_of, currency)
-    out = union_flat(comps)
-    for i, n in enumerate(notes):
-        out = out.unionByName(
-            n.select(
-                F.lit("notes").alias("section"),
-                F.lit(f"note:{i + 1}").alias("item"),
-                F.lit("note").alias("metric"),
-                F.lit(None).cast("double").alias("value_num"),
-                "value_text",
-            )
-        )
+        notes.append(f"owner filter: kept deals whose owner matches '{owner}'")
+    out = union_flat(report_components(spark, deals, orders, INTENT_SECTIONS[intent], as_of, currency))
+    for i, text in enumerate(notes):
+        out = out.unionByName(_note(spark, f"note:{i + 1}", text))
     return out
 
 
-def report_json(flat: DataFrame, generated_at: dt.datetime, list_paths: dict[str, str] | None = None) -> DataFrame:
-    """One nested JSON document for a flat report: section -> item -> its metrics in a list.
+def report_json(flat: DataFrame, generated_at: dt.datetime) -> DataFrame:
+    """A flat report as JSON: one document for each item, and an index that lists what there is.
 
-    Ids can repeat on the boards, so one item may hold a metric more than once.
-    Unbounded lists are left out of the document and referenced by path.
+    Item documents hold the item's metrics in a list, since ids can repeat on
+    the boards. The index row (item 'index', no section) counts the items of each
+    component. A narrator reads it first and then the documents it needs, so no
+    task ever holds the whole report.
     """
-    bounded = flat.where(~F.split(F.col("item"), ":").getItem(0).isin(list(UNBOUNDED)))
+    stamp = F.lit(generated_at).cast("string").alias("generated_at")
     cell = F.struct("metric", F.col("value_num").alias("number"), F.col("value_text").alias("text"))
-    items = bounded.groupBy("section", "item").agg(F.array_sort(F.collect_list(cell)).alias("cells"))
-    sections = items.groupBy("section").agg(F.map_from_entries(F.collect_list(F.struct("item", "cells"))).alias("items"))
-    doc = sections.agg(F.map_from_entries(F.collect_list(F.struct("section", "items"))).alias("sections"))
-    refs = F.create_map(*[x for k, v in (list_paths or {}).items() for x in (F.lit(k), F.lit(v))]) if list_paths else F.lit(None).cast("map<string,string>")
-    return doc.select(
-        F.lit(generated_at).alias("generated_at"),
-        F.to_json(F.struct(F.lit(generated_at).cast("string").alias("generated_at"), "sections", refs.alias("lists"))).alias("report_json"),
-    )
+    items = flat.groupBy("section", "item").agg(F.array_sort(F.collect_list(cell)).alias("figures"))
+    documents = items.select("section", "item", F.to_json(F.struct(stamp, "section", "item", "figures")).alias("report_json"))
+    component = F.substring_index("item", ":", 1).alias("component")
+    counts = flat.select("section", "item").distinct().groupBy("section", component).agg(F.count("*").alias("items"))
+    listed = counts.agg(F.array_sort(F.collect_list(F.struct("section", "component", "items"))).alias("contents"))
+    index = listed.select(F.lit(None).cast("string").alias("section"), F.lit("index").alias("item"), F.to_json(F.struct(stamp, "contents")).alias("report_json"))
+    return index.unionByName(documents)

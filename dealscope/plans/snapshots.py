@@ -4,8 +4,7 @@ A stored table is a folder of immutable versions. Writing a new version
 never touches the old ones, and Spark's commit protocol marks a finished
 version with ``_SUCCESS``; readers take the newest finished version. So a
 reader sees either the old rows or the new rows, never a mix, and a job that
-dies mid-write leaves no visible trace. Tables derived from a version carry
-that version's name, so replacing the source invalidates them.
+dies mid-write leaves no visible trace. Several tables can form one version.
 """
 
 from __future__ import annotations
@@ -38,6 +37,16 @@ def publish_version(spark: SparkSession, df: DataFrame, table_dir: str) -> str:
     return path
 
 
+def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> str:
+    """Write several tables as one new version and return its path; readers see all of them or none."""
+    path = f"{folder.rstrip('/')}/{new_version_name()}"
+    for name, df in tables.items():
+        df.write.mode("errorifexists").parquet(f"{path}/{name}")
+    fs, done = _fs(spark, f"{path}/_SUCCESS")
+    fs.create(done).close()
+    return path
+
+
 def current_version(spark: SparkSession, table_dir: str) -> str | None:
     """Path of the newest committed version, or None when there is none."""
     fs, root = _fs(spark, table_dir)
@@ -58,11 +67,6 @@ def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
     return spark.read.parquet(path) if path else None
 
 
-def derived_dir(table_dir: str, source_version_path: str) -> str:
-    """Folder for a table derived from one version of a source table."""
-    return f"{table_dir.rstrip('/')}/from={source_version_path.rstrip('/').rsplit('/', 1)[-1]}"
-
-
 def _input_files(spark: SparkSession, path: str) -> set[tuple[str, int, int]]:
     """Name, size and time of change of every data file under a path."""
     fs, root = _fs(spark, path)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -85,11 +86,12 @@ def materialise(df, label: str):
 
     Cuts the lineage like a reliable checkpoint, but later readers get
     column pruning and filter pushdown: a report that needs three columns of
-    a clean board reads three columns, not the whole rows.
+    a clean board reads three columns, not the whole rows. The copy is deleted
+    when the application ends.
     """
-    import uuid
-
     spark = df.sparkSession
     path = store_path(spark, "work", f"{label}-{uuid.uuid4().hex}")
     df.write.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.parquet(path)

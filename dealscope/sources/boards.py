@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
+from dealscope.plans.snapshots import current_version, publish_tables
 from dealscope.session import configure
 
 # Board name -> table name of its flat export.
@@ -70,26 +72,42 @@ def board_load_status(
     return spark.createDataFrame(rows, LOAD_STATUS_SCHEMA)
 
 
+def readable_boards(spark: SparkSession, base_dir: str, boards: list[str] | None = None) -> dict[str, DataFrame]:
+    """The raw boards of a data folder that can be read; fails when there is none."""
+    found, causes = {}, []
+    for board in boards or list(BOARD_TABLES):
+        try:
+            found[board] = read_board(spark, base_dir, board)
+        except PySparkException as exc:  # the table is missing or not readable
+            causes.append(f"{board}: {exc.getCondition() or exc}")
+    if not found:
+        raise NoBoardAvailable("; ".join(causes))
+    return found
+
+
 def board_snapshot_refresh(spark: SparkSession, base_dir: str, snapshot_dir: str) -> DataFrame:
     """Replace the stored raw snapshot of both boards whole and count its rows.
 
-    Every raw row is copied (repeats and header rows included) as a new
-    immutable version of each board's snapshot table (see
-    ``dealscope.plans.snapshots``), so a reader never sees a mix of old and
-    new rows. Clean tables are stored under the raw version they came from,
-    so they are invalidated by the new version. Rows are counted by reading
-    the written copy back.
+    Every raw row is copied (repeats and header rows included). Both boards
+    become visible together, as one new version, so a reader never sees old and
+    new rows mixed, nor new deals beside old work orders. Clean tables belong to
+    the raw files they came from, so a new snapshot gets new ones. Rows are
+    counted by reading the written copy back.
     """
-    from dealscope.plans.snapshots import publish_version
-
-    counts = []
-    for board, table in BOARD_TABLES.items():
-        raw = read_table(spark, base_dir, table)
-        version_path = publish_version(spark, raw, f"{snapshot_dir.rstrip('/')}/raw/{board}")
-        counts.append((board, spark.read.parquet(version_path).count()))
+    raws = {board: read_board(spark, base_dir, board) for board in BOARD_TABLES}
+    path = publish_tables(spark, raws, f"{snapshot_dir.rstrip('/')}/raw")
+    counts = [(board, spark.read.parquet(f"{path}/{board}").count()) for board in raws]
     return spark.createDataFrame(counts, "board string, row_count bigint")
 
 
+def raw_snapshot(spark: SparkSession, snapshot_dir: str) -> dict[str, DataFrame]:
+    """Both boards of the newest stored raw snapshot."""
+    path = current_version(spark, f"{snapshot_dir.rstrip('/')}/raw")
+    if path is None:
+        raise NoBoardAvailable(f"no raw snapshot under {snapshot_dir}")
+    return {board: spark.read.parquet(f"{path}/{board}") for board in BOARD_TABLES}
+
+
 # Column layout of the flat exports, in order.
 DEAL_BOARD_COLUMNS = [
     "item_id", "name", "state", "group_title", "created_at", "updated_at", "masked_deal_value", "sector_service",
@@ -112,26 +130,3 @@ SELECT 'deals' AS board, count(*) AS row_count, count(*) > 0 AS available, CAST(
 UNION ALL
 SELECT 'work_orders', count(*), count(*) > 0, CAST(NULL AS VARCHAR) FROM order_board
 """
-
-
-def stored_clean_board(spark: SparkSession, snapshot_dir: str, board: str) -> DataFrame:
-    """The clean table of the current raw snapshot of a board, cleaning it at most once.
-
-    Clean tables are stored under the name of the raw version they came from,
-    so ``board_snapshot_refresh`` (a new raw version) invalidates them, and
-    every report over the same snapshot reads the one stored clean table.
-    """
-    from dealscope.operators import clean
-    from dealscope.plans.snapshots import current_version, derived_dir, publish_version, read_current
-
-    root = snapshot_dir.rstrip("/")
-    raw_path = current_version(spark, f"{root}/raw/{board}")
-    if raw_path is None:
-        raise NoBoardAvailable(f"no raw snapshot of the {board} board under {root}")
-    clean_dir = derived_dir(f"{root}/clean/{board}", raw_path)
-    stored = read_current(spark, clean_dir)
-    if stored is not None:
-        return stored
-    raw = spark.read.parquet(raw_path)
-    cleaned = clean.clean_deals(raw) if board == "deals" else clean.clean_work_orders(raw)
-    return spark.read.parquet(publish_version(spark, cleaned, clean_dir))

@@ -148,7 +148,7 @@ def test_strict_sector_filter_errors_with_available_sectors(spark):
     orders = spark.createDataFrame([("9", "Mining")], "item_id string, sector string")
     with pytest.raises(filters.NoMatchingSector) as err:
         filters.filter_sector_strict(deals, orders, "Aviation")
-    assert err.value.available == ["Energy", "Mining"]
+    assert [r.sector for r in err.value.available.collect()] == ["Energy", "Mining"] and "Energy, Mining" in str(err.value)
     assert filters.filter_sector_strict(deals, orders, "mining").count() == 2
 
 
@@ -172,21 +172,6 @@ def test_format_money(spark):
     assert usd[25000000.0] == "$25,000,000"
 
 
-def test_refresh_invalidates_stored_clean_tables(spark, small_dir, tmp_path):
-    from dealscope.sources import boards
-
-    snap = str(tmp_path / "snap")
-    counts = dict(boards.board_snapshot_refresh(spark, small_dir, snap).collect())
-    assert counts["deals"] == spark.read.parquet(f"{small_dir}/deal_board.parquet").count()
-    first = boards.stored_clean_board(spark, snap, "deals")
-    again = boards.stored_clean_board(spark, snap, "deals")
-    assert first.inputFiles() == again.inputFiles()  # cleaned once, reused
-    boards.board_snapshot_refresh(spark, small_dir, snap)
-    fresh = boards.stored_clean_board(spark, snap, "deals")
-    assert set(fresh.inputFiles()).isdisjoint(first.inputFiles())
-    assert fresh.count() == first.count()
-
-
 def test_strict_sector_job_returns_no_rows_on_unknown_sector(spark, small_dir):
     from dealscope import jobs
 
