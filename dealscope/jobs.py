@@ -19,7 +19,7 @@ from dealscope.functions import exprs as X
 from dealscope.functions import vocab
 from dealscope.operators import clean, delivery, filters, link_suggestions, linkage, quality, risks, sales, stage_moves
 from dealscope.plans import clean_store, reports, sync_trends
-from dealscope.plans.snapshots import publish_version, read_current, state_dir
+from dealscope.plans.snapshots import StoredSteps, growing_state, input_version, publish_version, read_current
 from dealscope.session import materialise, store_path
 from dealscope.sources import boards
 from dealscope.sources import pages as P
@@ -29,7 +29,7 @@ AS_OF = dt.datetime(2026, 7, 1, tzinfo=dt.UTC)
 
 # Layout version of stored state (stream checkpoints, merged boards); a new
 # layout starts from fresh folders instead of resuming incompatible state.
-STATE_LAYOUT = "v2"
+STATE_LAYOUT = "v3"
 
 
 def _raw(spark: SparkSession, d: str, board: str) -> DataFrame:
@@ -460,9 +460,9 @@ def clean_snapshot_tables(spark: SparkSession, d: str) -> DataFrame:
     return clean_store.snapshot({b: _raw(spark, d, b) for b in boards.BOARD_TABLES}, store_path(spark, "clean-boards")).summary.select(columns)
 
 
-def _report(snapshot: clean_store.Snapshot, out_dir: str | None = None) -> DataFrame:
+def _report(snapshot: clean_store.Snapshot, out_dir: str | None = None, extra: list[reports.Component] | None = None) -> DataFrame:
     tables = [snapshot.boards[b].table if b in snapshot.boards else None for b in boards.BOARD_TABLES]
-    return reports.leadership_report(*tables, flagged=list(snapshot.boards.values()), as_of=AS_OF, out_dir=out_dir)
+    return reports.leadership_report(*tables, flagged=list(snapshot.boards.values()), as_of=AS_OF, out_dir=out_dir, extra=extra)
 
 
 def leadership_report(spark: SparkSession, d: str) -> DataFrame:
@@ -510,9 +510,9 @@ DEALS_BOARD = vocab.DEALS_BOARD_ID
 
 def landed_page_validation(spark: SparkSession, d: str) -> DataFrame:
     """Validity of every (run, page); invalid landings are stored in a quarantine table."""
-    pages = P.read_pages(spark, d)
-    P.quarantine(pages).write.mode("overwrite").parquet(_run_dir(spark, d, "landed-page-validation") + "/quarantine")
-    return P.landed_page_validation(pages)
+    landings = materialise(P.classify_landings(P.read_pages(spark, d)), "landings")
+    P.quarantine(landings).write.mode("overwrite").parquet(_run_dir(spark, d, "landed-page-validation") + "/quarantine")
+    return P.landed_page_validation(landings)
 
 
 def sync_completeness(spark: SparkSession, d: str) -> DataFrame:
@@ -543,8 +543,9 @@ def board_items_flatten(spark: SparkSession, d: str) -> DataFrame:
 
 def board_pages_ingest(spark: SparkSession, d: str) -> DataFrame:
     """Deals-board snapshot from landed pages, stored as a new table version."""
-    snap = P.board_pages_ingest(P.read_pages(spark, d), P.read_schemas(spark, d), DEALS_BOARD)
-    P.quarantine(P.read_pages(spark, d)).write.mode("overwrite").parquet(_run_dir(spark, d, "board-pages-ingest") + "/quarantine")
+    landings = materialise(P.classify_landings(P.read_pages(spark, d)), "landings")
+    snap = P.board_pages_ingest(landings, P.read_schemas(spark, d), DEALS_BOARD)
+    P.quarantine(landings).write.mode("overwrite").parquet(_run_dir(spark, d, "board-pages-ingest") + "/quarantine")
     path = publish_version(spark, snap, store_path(spark, "snapshots", "pages", str(DEALS_BOARD)))
     return spark.read.parquet(path)
 
@@ -569,10 +570,11 @@ def board_item_upsert(spark: SparkSession, d: str) -> DataFrame:
     The stored board starts from the flat export, again so whenever the export
     is replaced. Deleted items stay in it as markers and are left out here.
     """
-    state = state_dir(spark, _run_dir(spark, d, f"merged-deals-{STATE_LAYOUT}"), boards.table_path(d, boards.BOARD_TABLES["deals"]), grows=False)
+    exported = _raw(spark, d, "deals")
+    state = f"{_run_dir(spark, d, f'merged-deals-{STATE_LAYOUT}')}/{input_version(exported)}"
     target = read_current(spark, f"{state}/table")
     if target is None:
-        target = _raw(spark, d, "deals")
+        target = exported
     merged = materialise(P.upsert_items(target, _latest_deals(spark, d, P.read_pages(spark, d))), "merged-deals")
     P.upsert_counts(merged).write.mode("append").parquet(f"{state}/counts")
     return P.live_items(spark.read.parquet(publish_version(spark, merged.drop("_change"), f"{state}/table")))
@@ -584,6 +586,26 @@ def board_item_upsert_counts(spark: SparkSession, d: str) -> DataFrame:
     return P.upsert_counts(P.upsert_items(_raw(spark, d, "deals"), _latest_deals(spark, d, pages)))
 
 
+def sync_to_report(spark: SparkSession, d: str) -> DataFrame:
+    """From landed pages to the leadership update, with the state of every fetch run.
+
+    Every step is stored, so a run that was stopped goes on where it ended. Runs
+    that lack pages don't stop the report; its section 'syncs' names them.
+    """
+    pages, schemas = P.read_pages(spark, d), P.read_schemas(spark, d)
+    steps = StoredSteps(spark, f"{_run_dir(spark, d, 'sync-to-report')}/{input_version(pages)}-{input_version(schemas)}")
+    landings = steps.table("landings", lambda: P.classify_landings(pages))
+    steps.table("quarantine", lambda: P.quarantine(landings))
+    validation = steps.table("validation", lambda: P.landed_page_validation(landings))
+    syncs = steps.table("syncs", lambda: P.sync_completeness(validation))
+    raws = {}
+    for board, (board_id, columns) in P.EXPORTED_BOARDS.items():
+        raws[board] = steps.table(f"board-{board}", lambda b=board_id, c=columns: P.as_export(P.board_pages_ingest(landings, schemas, b), c))
+    snapshot = clean_store.snapshot(raws, store_path(spark, "clean-boards"))
+    extra = [reports.Component("syncs", "sync_completeness", syncs, ["sync_id"])]
+    return steps.table("report", lambda: _report(snapshot, f"{steps.folder}/report-sections", extra))
+
+
 # -- per-run trends and streams ------------------------------------------------------
 
 def funnel_by_sync(spark: SparkSession, d: str) -> DataFrame:
@@ -597,27 +619,32 @@ def sync_quality_trend(spark: SparkSession, d: str) -> DataFrame:
 def _pages_state(spark: SparkSession, d: str, name: str) -> tuple[DataFrame, str]:
     """Landed pages as a stream, and the folder where it resumes, or starts again if the pages were replaced."""
     path = boards.table_path(d, "api_pages")
-    return S.page_stream(spark, path), state_dir(spark, _run_dir(spark, d, f"{name}-{STATE_LAYOUT}"), path, grows=True)
+    return S.page_stream(spark, path), growing_state(spark, _run_dir(spark, d, f"{name}-{STATE_LAYOUT}"), path)
 
 
-def _streamed_deals(spark: SparkSession, d: str) -> tuple[DataFrame, str]:
-    """Bring the streamed deals snapshot up to date; the board schemas and its state folder."""
-    schemas = P.read_schemas(spark, d)
-    pages, state = _pages_state(spark, d, "deals-stream")
-    S.run_snapshot_stream(spark, pages, DEALS_BOARD, state)
-    return schemas, state
+def _streamed_boards(spark: SparkSession, d: str) -> tuple[S.Compactor, str]:
+    """Bring the streamed boards up to date; what compacts them, and their state folder."""
+    pages, state = _pages_state(spark, d, "boards-stream")
+    compactor = S.Compactor(spark, state)
+    S.run_snapshot_stream(spark, pages, state, after_batch=compactor)
+    return compactor, state
 
 
 def board_pages_stream_ingest(spark: SparkSession, d: str) -> DataFrame:
     """Deals-board snapshot, brought up to date with the pages landed since the last run."""
-    schemas, state = _streamed_deals(spark, d)
-    return S.read_snapshot(spark, schemas, DEALS_BOARD, state)
+    return S.read_snapshot(spark, P.read_schemas(spark, d), DEALS_BOARD, _streamed_boards(spark, d)[1])
 
 
 def funnel_totals_stream(spark: SparkSession, d: str) -> DataFrame:
     """Funnel headline figures of the streamed deals snapshot."""
-    schemas, state = _streamed_deals(spark, d)
-    return S.read_funnel_totals(spark, schemas, DEALS_BOARD, state)
+    return S.read_funnel_totals(spark, P.read_schemas(spark, d), DEALS_BOARD, _streamed_boards(spark, d)[1])
+
+
+def board_version_compaction(spark: SparkSession, d: str) -> DataFrame:
+    """Bring the streamed boards up to date, keep one version of each item, and count them."""
+    compactor, state = _streamed_boards(spark, d)
+    compactor.run()
+    return S.compacted_boards(spark, state)
 
 
 def landing_status_by_day(spark: SparkSession, d: str) -> DataFrame:

@@ -21,31 +21,19 @@ from pyspark.sql import functions as F
 
 from dealscope.operators import clean, quality
 from dealscope.operators.clean import FlaggedBoard
-from dealscope.plans.snapshots import current_version, publish_version, read_current
+from dealscope.plans.snapshots import current_version, input_version, publish_version, read_current
 
 # Part of every name: raise it when cleaning gives other results.
 CLEANING = "1"
 
 
-def input_version(raw: DataFrame) -> str:
-    """Name of the present state of a table read from files.
-
-    It changes whenever a file is added, removed or replaced. Executors gather
-    it from the files' metadata; no column of the table is read.
-    """
-    file = ["_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"]
-    files = raw.groupBy(*[F.col(c) for c in file]).count().toDF("path", "size", "changed", "rows")
-    total = files.agg(F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)")), F.sum("rows")).first()
-    return hashlib.sha1(f"{CLEANING} {total[0]} {total[1]} {raw.columns}".encode()).hexdigest()[:16]
-
-
 def stored_board(raw: DataFrame, board: str, root: str, user_labels: list[tuple[str, str, str]] | None = None) -> FlaggedBoard:
     """The clean table of a raw board, cleaned now only if no run has done so before.
 
     ``raw`` must come straight from files. Header rows are stored too, flagged,
     since the quality figures count them; ``FlaggedBoard.table`` leaves them out.
     """
-    name = input_version(raw)
+    name = f"{CLEANING}-{input_version(raw)}"
     if user_labels:
         name += "-" + hashlib.sha1(repr(user_labels).encode()).hexdigest()[:16]
     folder = f"{root.rstrip('/')}/{board}/{name}"
@@ -75,7 +63,7 @@ def snapshot(raws: dict[str, DataFrame], root: str) -> Snapshot:
     overall_completeness``, the table's path and the columns its raw board lacks.
     """
     spark = next(iter(raws.values())).sparkSession
-    version = hashlib.sha1(" ".join(f"{b}={input_version(raw)}" for b, raw in sorted(raws.items())).encode()).hexdigest()[:16]
+    version = hashlib.sha1(" ".join([CLEANING, *(f"{b}={input_version(raw)}" for b, raw in sorted(raws.items()))]).encode()).hexdigest()[:16]
     folder = f"{root.rstrip('/')}/snapshots/{version}"
     summary = read_current(spark, folder)
     if summary is None:

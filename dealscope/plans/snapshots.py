@@ -9,10 +9,13 @@ dies mid-write leaves no visible trace. Several tables can form one version.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -67,6 +70,49 @@ def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
     return spark.read.parquet(path) if path else None
 
 
+def finished_batch(spark: SparkSession, path: str) -> int | None:
+    """Number of the last batch that is completely written under ``path``."""
+    fs, root = _fs(spark, path)
+    names = [s.getPath() for s in fs.listStatus(root)] if fs.exists(root) else []
+    done = [int(p.getName().removeprefix("batch=")) for p in names if p.getName().startswith("batch=") and fs.exists(p.suffix("/_SUCCESS"))]
+    return max(done, default=None)
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder; for folders that the calling run has written itself."""
+    fs, folder = _fs(spark, path)
+    fs.delete(folder, True)
+
+
+def input_version(table: DataFrame) -> str:
+    """Name of the present state of a table read from files.
+
+    It changes whenever a file is added, removed or replaced. Executors gather
+    it from the files' metadata; no column of the table is read.
+    """
+    file = ["_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"]
+    files = table.groupBy(*[F.col(c) for c in file]).count().toDF("path", "size", "changed", "rows")
+    total = files.agg(F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)")), F.sum("rows")).first()
+    return hashlib.sha1(f"{total[0]} {total[1]} {table.columns}".encode()).hexdigest()[:16]
+
+
+class StoredSteps:
+    """The steps of a long run, each stored under its name before the next one starts.
+
+    A run that was stopped goes on after its last finished step when it is
+    started again with the same folder. Name the folder after the input, so that
+    new input starts from the beginning.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder.rstrip("/")
+
+    def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """The stored result of a step, built now unless it is there."""
+        path = f"{self.folder}/{name}"
+        return self.spark.read.parquet(current_version(self.spark, path) or publish_version(self.spark, build(), path))
+
+
 def _input_files(spark: SparkSession, path: str) -> set[tuple[str, int, int]]:
     """Name, size and time of change of every data file under a path."""
     fs, root = _fs(spark, path)
@@ -78,19 +124,17 @@ def _input_files(spark: SparkSession, path: str) -> set[tuple[str, int, int]]:
     return found
 
 
-def state_dir(spark: SparkSession, root: str, source: str, grows: bool) -> str:
-    """Folder under ``root`` for state built from the files of ``source``.
+def growing_state(spark: SparkSession, root: str, source: str) -> str:
+    """Folder under ``root`` for state built from the files of ``source``, to which files are added.
 
     The same folder comes back as long as the files it was built from are still
-    there unchanged, and a fresh one once they were replaced. With ``grows``,
-    added files leave the state valid; otherwise they count as a change.
+    there unchanged, and a fresh one once they were replaced.
     """
     now = _input_files(spark, source)
     stored = read_current(spark, f"{root}/inputs")
     rows = stored.collect() if stored is not None else []
     known = {(r.file, r.size, r.changed) for r in rows}
-    valid = bool(rows) and (known <= now if grows else known == now)
-    state = rows[0].state if valid else f"{root}/{new_version_name()}"
+    state = rows[0].state if rows and known <= now else f"{root}/{new_version_name()}"
     if now and known != now:
         listing = spark.createDataFrame([(state, *f) for f in sorted(now)], "state string, file string, size bigint, changed bigint")
         publish_version(spark, listing.coalesce(1), f"{root}/inputs")

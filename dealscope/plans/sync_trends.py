@@ -33,9 +33,10 @@ def _valid_runs(validation: DataFrame) -> DataFrame:
 
 def funnel_by_sync(pages: DataFrame, schemas: DataFrame, board_id: int = vocab.DEALS_BOARD_ID, currency: str = "INR") -> DataFrame:
     """Funnel headline figures of every fetch run of the deals board; zeros for a run without items."""
+    pages = materialise(P.classify_landings(pages.where(F.col("board_id") == board_id)), "landings")
     flagged = clean.flag_board(_run_items(pages, schemas, board_id), "deals", group_by=["sync_id"])
     figures = sales.funnel_totals(flagged.table, currency, group_by=["sync_id"])
-    runs = _valid_runs(P.landed_page_validation(pages.where(F.col("board_id") == board_id))).drop("board_id")
+    runs = _valid_runs(P.landed_page_validation(pages)).drop("board_id")
     return runs.join(figures, "sync_id", "left").fillna(0).fillna(currency, ["currency"]).orderBy("sync_id")
 
 
@@ -44,6 +45,7 @@ def sync_quality_trend(pages: DataFrame, schemas: DataFrame) -> DataFrame:
 
     A run without items scores as an empty board does: 0, with one warning.
     """
+    pages = materialise(P.classify_landings(pages), "landings")
     scored = None
     for board_id, board in BOARDS.items():
         flagged = clean.flag_board(_run_items(pages, schemas, board_id), board, group_by=["sync_id"])

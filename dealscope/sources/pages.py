@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType
 
 from dealscope.functions import exprs as X
-from dealscope.sources.boards import read_table
+from dealscope.functions import vocab
+from dealscope.sources.boards import DEAL_BOARD_COLUMNS, ORDER_BOARD_COLUMNS, read_table
 
 # Items and cells are kept as JSON text at first and parsed one by one, so a
 # field of an unexpected type costs that field and never its neighbours.
@@ -81,9 +82,14 @@ def classify_landings(pages: DataFrame) -> DataFrame:
     )
 
 
+def _classified(pages: DataFrame) -> DataFrame:
+    """Landings with their status; those that have one already are not parsed again."""
+    return pages if "status" in pages.columns else classify_landings(pages)
+
+
 def landed_page_validation(pages: DataFrame) -> DataFrame:
     """One row per (sync_id, page_no): landings, status, item count, next-page flag."""
-    c = classify_landings(pages)
+    c = _classified(pages)
     ok = F.col("status") == "ok"
     summary = c.select(
         "board_id",
@@ -129,7 +135,7 @@ def invalid_landings(classified: DataFrame) -> DataFrame:
 
 def quarantine(pages: DataFrame) -> DataFrame:
     """Every invalid landing once, with the reason."""
-    return invalid_landings(classify_landings(pages))
+    return invalid_landings(_classified(pages))
 
 
 def sync_completeness(validation: DataFrame) -> DataFrame:
@@ -179,7 +185,7 @@ def chosen_pages(pages: DataFrame, board_id: int | None = None) -> DataFrame:
     The choice is made inside the aggregation and filtered afterwards: a filter
     on the status would be pushed below the JSON parse and repeat it.
     """
-    c = classify_landings(pages if board_id is None else pages.where(F.col("board_id") == board_id))
+    c = _classified(pages if board_id is None else pages.where(F.col("board_id") == board_id))
     chosen = c.groupBy("sync_id", "page_no").agg(
         F.first("board_id").alias("board_id"),
         F.min("fetched_at").alias("fetched_at"),
@@ -188,9 +194,10 @@ def chosen_pages(pages: DataFrame, board_id: int | None = None) -> DataFrame:
     return chosen.where(F.col("items").isNotNull())
 
 
-def parsed_items(landings: DataFrame) -> DataFrame:
-    """One row per item of each landing's ``items``, nothing trimmed or decoded."""
-    texts = landings.select("board_id", "sync_id", "page_no", "fetched_at", F.posexplode("items").alias("item_pos", "_text"))
+def parsed_items(landings: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """One row per item of each landing's ``items``, nothing trimmed or decoded; ``keep`` names further columns."""
+    keep = keep or []
+    texts = landings.select("board_id", "sync_id", "page_no", "fetched_at", *keep, F.posexplode("items").alias("item_pos", "_text"))
     items = texts.withColumn("it", F.from_json("_text", ITEM_SCHEMA))
     return items.select(
         "board_id",
@@ -205,6 +212,7 @@ def parsed_items(landings: DataFrame) -> DataFrame:
         F.col("it.group.title").alias("group_title"),
         F.transform("it.column_values", lambda c: F.from_json(c, CELL_SCHEMA)).alias("column_values"),
         "fetched_at",
+        *keep,
     )
 
 
@@ -368,8 +376,9 @@ def board_items_flatten(
     return with_cells.select(*out, *(keep or []))
 
 
-def latest_versions(flat: DataFrame) -> DataFrame:
-    """Per item id, the version with the latest updated_at (null oldest), ties to later fetched_at."""
+def latest_versions(flat: DataFrame, item: list[str] | None = None) -> DataFrame:
+    """Per item (by default its id), the version with the latest updated_at (null oldest), ties to later fetched_at."""
+    item = item or ["item_id"]
     order = F.struct(
         X.parse_timestamp("updated_at").alias("u"),
         F.col("fetched_at"),
@@ -377,9 +386,9 @@ def latest_versions(flat: DataFrame) -> DataFrame:
         F.col("page_no"),
         F.col("item_pos"),
     )
-    payload = [c for c in flat.columns if c != "item_id"]
-    g = flat.groupBy("item_id").agg(F.max_by(F.struct(*payload), order).alias("v"))
-    return g.select("item_id", "v.*")
+    payload = [c for c in flat.columns if c not in item]
+    g = flat.groupBy(*item).agg(F.max_by(F.struct(*payload), order).alias("v"))
+    return g.select(*item, "v.*")
 
 
 def board_pages_ingest(pages: DataFrame, schemas: DataFrame, board_id: int) -> DataFrame:
@@ -393,6 +402,18 @@ def board_pages_ingest(pages: DataFrame, schemas: DataFrame, board_id: int) -> D
     return latest.where(~X.is_true(F.col("state") == "deleted")).drop("sync_id", "fetched_at", "page_no", "item_pos")
 
 
+# Board -> its id and the columns of its flat export.
+EXPORTED_BOARDS = {
+    "deals": (vocab.DEALS_BOARD_ID, DEAL_BOARD_COLUMNS),
+    "work_orders": (vocab.ORDERS_BOARD_ID, ORDER_BOARD_COLUMNS),
+}
+
+
+def as_export(snapshot: DataFrame, columns: list[str]) -> DataFrame:
+    """A snapshot in the form of the flat export: its text columns only."""
+    return snapshot.select(*[F.col(c).cast("string").alias(c) for c in columns if c in snapshot.columns])
+
+
 # -- merging into a stored flat board --------------------------------------------
 
 

@@ -58,7 +58,7 @@ def test_half_written_versions_stay_invisible(spark, small_dir, tmp_path):
     data, root = _copy(spark, small_dir, str(tmp_path / "data")), str(tmp_path / "store")
     raws = _raws(spark, data)
     # A run that died: files of the deals table, but no commit.
-    folder = f"{root}/deals/{clean_store.input_version(raws['deals'])}"
+    folder = f"{root}/deals/{clean_store.CLEANING}-{snapshots.input_version(raws['deals'])}"
     clean.clean_deals(raws["deals"]).limit(1).write.parquet(f"{folder}/v000000000000001-dead")
     os.remove(f"{folder}/v000000000000001-dead/_SUCCESS")
     assert clean_store.snapshot(raws, root).boards["deals"].table.count() > 1

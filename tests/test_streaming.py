@@ -1,5 +1,6 @@
 """Stream ingestion equals batch ingestion, across restarts and replays."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -10,6 +11,8 @@ from dealscope.functions import vocab
 from dealscope.operators import clean, sales
 from dealscope.sources import pages as P
 from dealscope.streaming import ingest as S
+from tests.pagedata import BOARD as PAGE_BOARD
+from tests.pagedata import PAGES_SCHEMA, first_page, item, landings, pages_df, schemas_df
 
 BOARD = vocab.DEALS_BOARD_ID
 
@@ -38,7 +41,7 @@ def test_stream_matches_batch_after_restart_and_replay(spark, small_dir, tmp_pat
     half = len(rows) // 2
 
     def run():
-        S.run_snapshot_stream(spark, S.page_stream(spark, landing, max_files=2), BOARD, state)
+        S.run_snapshot_stream(spark, S.page_stream(spark, landing, max_files=2), state)
 
     def parquet_files():
         return [os.path.join(d, f) for d, _, fs in os.walk(landing) for f in fs if f.endswith(".parquet")]
@@ -73,6 +76,72 @@ def test_stream_matches_batch_after_restart_and_replay(spark, small_dir, tmp_pat
     assert sorted(map(tuple, quarantined.collect())) == sorted(map(tuple, P.quarantine(pages).collect()))
 
 
+def _run_landings(spark, tmp_path, rows, after_batch=None, state="state", max_files=1):
+    """Land rows one by one in order and stream them into a state folder."""
+    landing = str(tmp_path / f"landing-{state}")
+    for i, row in enumerate(rows):
+        _land_one(spark, row, landing, f"landing-{i:05d}", PAGES_SCHEMA)
+    S.run_snapshot_stream(spark, S.page_stream(spark, landing, max_files=max_files), str(tmp_path / state), after_batch=after_batch)
+    return str(tmp_path / state)
+
+
+def _relanded():
+    """Made-up landings in order, with one page landing again with other items."""
+    rows = sorted(landings(), key=lambda r: r[4])
+    changed = first_page([item("1", "2025-09-01T00:00:00Z", amt="777", extra=[{"id": "late", "text": "x", "value": None}]), item("9", "2025-09-01T00:00:00Z")], None)
+    first = next(r for r in rows if r[1] == 1 and r[2] == 0)
+    return [*rows, (*first[:4], rows[-1][4] + dt.timedelta(days=1), changed)]
+
+
+def test_a_page_that_lands_again_with_other_items_counts_once(spark, tmp_path):
+    rows = _relanded()
+    batch = P.board_pages_ingest(spark.createDataFrame(rows, PAGES_SCHEMA), schemas_df(spark), PAGE_BOARD)
+    streamed = S.read_snapshot(spark, schemas_df(spark), PAGE_BOARD, _run_landings(spark, tmp_path, rows))
+    assert streamed.columns == batch.columns
+    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
+    assert "777" not in {r.masked_deal_value for r in streamed.collect()}
+
+
+def test_compaction_changes_no_snapshot(spark, tmp_path):
+    rows, schemas = _relanded(), schemas_df(spark)
+    state, seen = str(tmp_path / "state"), []
+    compactor = S.Compactor(spark, state, every=2)
+
+    def check(number):
+        before = sorted(map(tuple, S.read_snapshot(spark, schemas, PAGE_BOARD, state).collect()))
+        reader = S.read_snapshot(spark, schemas, PAGE_BOARD, state)
+        compactor(number)
+        after = sorted(map(tuple, S.read_snapshot(spark, schemas, PAGE_BOARD, state).collect()))
+        # Who began to read before the compaction can finish.
+        assert before == after == sorted(map(tuple, reader.collect()))
+        seen.append(len(before))
+
+    _run_landings(spark, tmp_path, rows, check)
+    assert len(seen) == len(rows)
+    compactor.run()
+    compactor.run()
+    pages = spark.createDataFrame(rows, PAGES_SCHEMA)
+    batch = P.board_pages_ingest(pages, schemas, PAGE_BOARD)
+    scanned = P.board_items_scan(pages)
+    assert sorted(map(tuple, S.read_snapshot(spark, schemas, PAGE_BOARD, state).collect())) == sorted(map(tuple, batch.collect()))
+    (row,) = S.compacted_boards(spark, state).collect()
+    assert tuple(row) == (PAGE_BOARD, scanned.count(), scanned.select("item_id").distinct().count(), batch.count())
+    # What was merged is gone, but for the last compaction and the one before.
+    assert not [f for f in os.listdir(f"{state}/versions") if f.startswith("batch=")]
+    assert len([f for f in os.listdir(f"{state}/compacted") if f.startswith("v")]) == 2
+
+
+def test_landing_days_are_utc_days(spark, tmp_path):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    pages = pages_df(spark)
+    days = {r.landed_day for r in S.landing_counts(P.classify_landings(pages)).collect()}
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        assert {r.landed_day for r in S.landing_counts(P.classify_landings(pages.where("true"))).collect()} == days
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 @pytest.mark.parametrize("layout", ["file", "folder"])
 def test_landing_monitor_counts_every_landing(spark, small_dir, tmp_path, layout):
     pages = P.read_pages(spark, small_dir)
