@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dealscope.llm.batches import with_columns
+from dealscope.llm.batches import set_aside, with_columns
 from dealscope.llm.words import NOT_ALPHANUMERIC, Words, window_starts
 
 #: Bytes of benchmark text that tasks hold at once; a larger benchmark is searched block by block.
@@ -171,9 +171,10 @@ def is_contaminated(least_share: float = 0.05) -> F.Column:
     return (F.col("n_hit") > 0) & (F.col("n_hit") >= F.col("n_words") * F.lit(least_share).cast("decimal(9,6)"))
 
 
-def remove_contaminated(documents: DataFrame, benchmark: DataFrame, least_share: float = 0.05, **options) -> DataFrame:
-    """The documents that benchmark passages do not make up to ``least_share`` or more."""
-    return benchmark_matches(documents, benchmark, **options).where(~is_contaminated(least_share)).select(*documents.columns)
+def remove_contaminated(documents: DataFrame, benchmark: DataFrame, least_share: float = 0.05, text: str = "text", **options) -> DataFrame:
+    """The documents that benchmark passages do not make up to ``least_share`` or more, with their own columns."""
+    plain, restored = set_aside(documents, text)
+    return restored(benchmark_matches(plain, benchmark, text, **options).where(~is_contaminated(least_share)))
 
 
 def contamination_report(spark, folder: str) -> DataFrame:

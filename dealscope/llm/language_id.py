@@ -19,13 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dealscope.llm.batches import parts, with_columns
+from dealscope.llm.batches import parts, set_aside, with_columns
 from dealscope.llm.words import window_names
 
 #: Characters in the longest n-gram.
 ORDER = 4
 #: Labelled documents per language that the models are fitted on (expected number).
 SAMPLE = 1500
+#: Bytes of text, and characters of it, that a task scores at once.
+AT_ONCE = 1_000_000
+PIECE = 250_000
 #: Standard deviations above the usual cross-entropy at which a text is rejected.
 REJECT_AT = 8.0
 
@@ -138,6 +141,18 @@ class CharacterModels:
         """Mean nats per character of each text under each language, and the letters of each text."""
         codes, borders, letters = _characters(texts, self.order)
         start, counts = _own_windows(borders, self.order)
+        text = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
+        total = np.zeros((len(counts), len(self.languages)))
+        # However long a text is, the numbers for each of its characters are summed up piece by piece.
+        for a in range(0, len(start), PIECE):
+            here, of = start[a : a + PIECE], text[a : a + PIECE]
+            log_p = self._log_p(codes[here[0] : here[-1] + self.order], here - here[0])
+            first = np.flatnonzero(np.diff(of, prepend=-1))
+            total[of[first]] -= np.add.reduceat(log_p, first, axis=0, dtype=np.float64)
+        return total / np.maximum(counts, 1)[:, None], letters
+
+    def _log_p(self, codes: np.ndarray, start: np.ndarray) -> np.ndarray:
+        """Log probability of the last character of each n-gram under each language."""
         at, found = self._find(self.order, window_names(codes, self.order)[start])
         log_p = self.log_p[self.order][at]
         missing = np.flatnonzero(~found)
@@ -155,14 +170,13 @@ class CharacterModels:
             at, found = self._find(n, names[begin + 1])
             log_p[missing[found]] += self.log_p[n][at[found]]
             missing = missing[~found]
-        upto = np.zeros((len(log_p) + 1, len(self.languages)))
-        np.cumsum(log_p, axis=0, dtype=np.float64, out=upto[1:])
-        ends = np.cumsum(counts)
-        return (upto[ends - counts] - upto[ends]) / np.maximum(counts, 1)[:, None], letters
+        return log_p
 
-    def calibrate(self, texts: pa.Array, labels: list[str]) -> None:
-        """Fit the usual cross-entropy of each language and the sharpness of the score on labelled texts."""
-        entropy, letters = self.cross_entropy(texts)
+    def calibrate(self, entropy: np.ndarray, letters: np.ndarray, labels: list[str]) -> None:
+        """Fit the usual cross-entropy of each language and the sharpness of the score.
+
+        The arguments are the results of ``cross_entropy`` for labelled texts, and their labels.
+        """
         label = np.array([self.languages.index(x) if x in self.languages else -1 for x in labels])
         good = (letters > 0) & (label >= 0)
         for k in range(len(self.languages)):
@@ -198,12 +212,13 @@ class CharacterModels:
         ]
 
 
+MEASURED = T.StructType([T.StructField("entropy", T.ArrayType(T.DoubleType())), T.StructField("letters", T.LongType())])
 GRAM_COUNT = T.StructType([T.StructField("language", T.StringType()), T.StructField("gram", T.StringType()), T.StructField("n", T.LongType())])
 
 
 def _count_grams(batches):
     for batch in batches:
-        for part in parts(batch, "text"):
+        for part in parts(batch, "text", AT_ONCE):
             languages = np.array(part.column("language").to_pylist())
             for language in np.unique(languages):
                 codes, borders, _ = _characters(part.column("text").filter(pa.array(languages == language)))
@@ -227,10 +242,19 @@ def train(labelled: DataFrame, text: str = "text", language: str = "lang", sampl
     kept_back = F.crc32("text") % 5 == 0
     counted = chosen.where(~kept_back).mapInArrow(_count_grams, GRAM_COUNT).groupBy("language", "gram").agg(F.sum("n").alias("n")).toArrow()
     models = CharacterModels({(a, b): n for a, b, n in zip(*(c.to_pylist() for c in counted.columns))})
-    # A fifth of the sample, each text cut to what is ample for an average: bounded in rows and bytes.
-    checks = chosen.where(kept_back).select(F.substring("text", 1, 5000).alias("text"), "language").toArrow()
-    if models.languages and checks.num_rows:
-        models.calibrate(checks.column("text").combine_chunks(), checks.column("language").to_pylist())
+    if not models.languages:
+        return models
+    held = labelled.sparkSession.sparkContext.broadcast(models)
+
+    def measured(part: pa.RecordBatch) -> list:
+        entropy, letters = held.value.cross_entropy(part.column("text"))
+        return [entropy.tolist(), letters]
+
+    # Tasks read the texts; the driver gets a few numbers for each of a bounded sample.
+    checks = with_columns(chosen.where(kept_back), "text", MEASURED, measured, AT_ONCE).drop("text").toArrow()
+    if checks.num_rows:
+        entropy, letters = np.array(checks.column("entropy").to_pylist()), checks.column("letters").to_numpy()
+        models.calibrate(entropy, letters, checks.column("language").to_pylist())
     return models
 
 
@@ -241,7 +265,7 @@ def identify(documents: DataFrame, models: CharacterModels, text: str = "text")
     rejected. Input columns named like a result column are replaced.
     """
     held = documents.sparkSession.sparkContext.broadcast(models)
-    return with_columns(documents, text, RESULT, lambda part: held.value.predict(part.column(text)))
+    return with_columns(documents, text, RESULT, lambda part: held.value.predict(part.column(text)), AT_ONCE)
 
 
 def held_out(doc_id: str = "doc_id") -> F.Column:
@@ -251,7 +275,8 @@ def held_out(doc_id: str = "doc_id") -> F.Column:
 
 def keep_identified(documents: DataFrame, models: CharacterModels) -> DataFrame:
     """The documents whose language is recognised, with their own columns."""
-    return identify(documents.withColumn("_text", F.col("text")), models, "_text").where(~F.col("rejected")).select(*documents.columns)
+    plain, restored = set_aside(documents, "text")
+    return restored(identify(plain, models).where(~F.col("rejected")))
 
 
 def language_report(spark, folder: str) -> DataFrame:

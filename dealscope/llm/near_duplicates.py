@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dealscope.llm.batches import parts
+from dealscope.llm.batches import parts, set_aside
 from dealscope.llm.components import components
 from dealscope.llm.ordering import release_shuffles, slices
 from dealscope.llm.packing import from_planes, to_planes
@@ -340,13 +340,16 @@ def near_duplicates(documents: DataFrame, text: str = "text", key: str = "doc_id
     return result.select(F.col("id").alias(key), "n_shingles", F.coalesce("component", "id").alias("component_id"))
 
 
-def drop_near_duplicates(documents: DataFrame, key: str = "doc_id", **options) -> DataFrame:
+def drop_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id.
 
-    Of several rows with that id one stays; rows without an id all stay.
+    Of equal texts with that id one stays. Different texts with one id all stay
+    if one of them does, and so do rows without an id.
     """
-    kept = near_duplicates(documents, key=key, **options).where(F.col(key) == F.col("component_id")).select(key).distinct()
-    return documents.join(kept, key, "left_semi").dropDuplicates([key]).union(documents.where(F.col(key).isNull()))
+    kept = near_duplicates(documents, key=key, text=text, **options).where(F.col(key) == F.col("component_id")).select(key).distinct()
+    plain, restored = set_aside(documents, key, text)
+    one = plain.withColumn("_text_name", F.xxhash64(text)).join(kept, key, "left_semi").dropDuplicates([key, "_text_name"])
+    return restored(one).union(documents.where(F.col(key).isNull()))
 
 
 def near_duplicate_report(spark, folder: str) -> DataFrame:

@@ -23,12 +23,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dealscope.llm.ordering import slices
 from dealscope.llm.packing import from_planes, in_buckets, to_planes
 from dealscope.llm.words import Words, mix, spans_cover, window_names, window_starts
 
 #: Words in the shortest repeat that is removed.
 WIDTH = 13
+#: Bytes of text in a home, and of the text whose names meet in a bucket.
+HOME_BYTES = 1_000_000
+BUCKET_BYTES = 64_000_000
+FEWEST_BUCKETS = 64
 #: Null ids count as the largest.
 _LAST = np.iinfo(np.int64).max
 
@@ -161,9 +164,11 @@ def remove_repeats(documents: DataFrame, text: str = "text", key: str = "doc_id"
     """
     if width < 10:
         raise ValueError("symbols inside a window need at least 10 words")
-    # Homes hold whole texts, so there are more of them; each sends a row to each bucket.
-    buckets = slices(documents)
-    home = F.pmod(F.xxhash64(key), F.lit(4 * buckets)).cast("int")
+    # Both follow the text: a home sends a row to each bucket that it has names for.
+    size = documents.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    homes = int(size // HOME_BYTES) + 1
+    buckets = min(homes, max(FEWEST_BUCKETS, int(size // BUCKET_BYTES)))
+    home = F.pmod(F.xxhash64(key), F.lit(homes)).cast("int")
     rows = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"), home.alias("home"))
 
     def reveal(table: pa.Table) -> pa.Table:
