@@ -2,7 +2,10 @@
 
 Each stage reads the documents that the one before it kept, and its result is
 stored before the next one starts. All stages but the last return the columns
-of the documents; the last adds each document's shard and slot.
+of the documents; the last adds each document's shard and slot, in place of
+columns of these names. All other columns keep their values, whatever they are
+called. Documents without text or letters have no language and go first; an
+empty table gives empty shards.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from dealscope.llm import decontaminate, language_id, mixing, near_duplicates, sharding
+from dealscope.llm.batches import set_aside
 from dealscope.session import shared_dir
 
 SHARDS = 40
@@ -34,12 +38,14 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring sources to their target weights: small ones start again before large ones have ended."""
-    return mixing.mix(docs).select(*docs.columns)
+    plain, restored = set_aside(docs, "doc_id", "source")
+    return restored(mixing.mix(plain))
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every document its shard and slot."""
-    return sharding.interleave(docs, SHARDS)
+    plain, restored = set_aside(docs, "doc_id", "source")
+    return restored(sharding.interleave(plain, SHARDS), "shard", "slot")
 
 
 STAGES = [
