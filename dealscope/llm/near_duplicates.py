@@ -21,6 +21,7 @@ all their pairs, and no link that joins two components is missed.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,10 @@ from dealscope.llm.packing import from_planes, to_planes
 from dealscope.llm.words import Words, mix, window_names
 from dealscope.session import shared_dir
 
+#: Shares in which many candidate pairs are checked, and what counts as many.
+SHARES = 6
+MANY_PAIRS = 1_000_000
+
 #: 64-bit words in a whole sketch.
 SKETCH = 4
 
@@ -319,10 +324,15 @@ def near_duplicates(documents: DataFrame, text: str = "text", key: str = "doc_id
             other = known.select(F.col("id").alias("b"), F.col("size").alias("m"), F.col(column).alias("other"))
             return pairs.join(one, "a").join(other, "b").select("a", "b", (F.col("n") + F.col("m")).alias("sizes"), "one", "other")
 
-        each = found.select(F.least("parent", "child").alias("a"), F.greatest("parent", "child").alias("b")).distinct()
-        close = both(each, "fine").mapInArrow(lambda x: _promising(x, sizes), PAIR).checkpoint()
+        each = found.select(F.least("parent", "child").alias("a"), F.greatest("parent", "child").alias("b")).distinct().checkpoint()
         release_shuffles(documents.sparkSession)
-        return both(close, "names").mapInArrow(lambda x: _similar(x, percent), PAIR)
+        # Pairs get the longer sketches of both documents. Share by share, a fraction of them is on disk at once.
+        shares, close = SHARES if each.count() > MANY_PAIRS else 1, []
+        for share in range(shares):
+            some = each.where(F.pmod(F.xxhash64("a", "b"), F.lit(shares)) == share)
+            close.append(both(some, "fine").mapInArrow(lambda x: _promising(x, sizes), PAIR).checkpoint())
+            release_shuffles(documents.sparkSession)
+        return both(reduce(DataFrame.union, close), "names").mapInArrow(lambda x: _similar(x, percent), PAIR)
 
     sketched = shared.join(known.drop("fine", "names"), "id")
     forest = pairs(sketched.withColumn("component", F.col("id")), lambda s, n, c: _forest(s, n, sizes))
