@@ -268,6 +268,10 @@ def available_sectors(spark: SparkSession, d: str) -> DataFrame:
     return sales.available_sectors(_deals(spark, d))
 
 
+def scope_cube(spark: SparkSession, d: str) -> DataFrame:
+    return sales.scope_cube(_deals(spark, d))
+
+
 def deal_value_quantiles_approx(spark: SparkSession, d: str) -> DataFrame:
     return sales.deal_value_quantiles(_deals(spark, d))
 

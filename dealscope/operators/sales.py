@@ -274,6 +274,37 @@ def top_sector(deals: DataFrame) -> DataFrame:
     )
 
 
+SCOPES = ["sector", "owner", "quarter"]
+
+
+def scope_cube(deals: DataFrame) -> DataFrame:
+    """Funnel and win/loss figures for every combination of sector, owner and closing quarter.
+
+    Null in a scope column means all deals, 'Unknown' those without a value. Each
+    deal counts in eight scopes; map-side aggregation merges them before the one
+    shuffle. The row for all deals exists even without any.
+    """
+    quarter = F.concat(F.year("close_date").cast("string"), F.lit("-Q"), F.quarter("close_date").cast("string"))
+    scoped = _weighted(deals).select(
+        X.label_or_unknown(F.col("sector")).alias("sector"),
+        X.label_or_unknown(X.strip_col(F.col("owner_code"))).alias("owner"),
+        X.label_or_unknown(quarter).alias("quarter"),
+        "deal_stage",
+        "deal_value",
+        "calculated_weighted_value",
+    )
+    funnel, closed = funnel_totals_pass(), win_loss_totals_pass()
+    aggs = [c.alias(n) for n, c in dict(funnel.aggs + closed.aggs).items()]
+    parts = scoped.cube(*SCOPES).agg(*aggs, F.grouping_id().alias("_all")).where("_all < 7").drop("_all")
+    everything = scoped.agg(*aggs).select(*[F.lit(None).cast("string").alias(c) for c in SCOPES], "*")
+    sums = parts.unionByName(everything)
+    left = [n for n, _ in closed.aggs if n != "total_deals"]
+    figures = funnel.finish(sums, SCOPES + left)
+    kept = ["active_deals", "total_pipeline_value", "weighted_pipeline_value", "avg_deal_size"]
+    won = ["total_won", "total_lost", "revenue_from_won", "overall_win_rate_pct"]
+    return closed.finish(figures, SCOPES + kept).select(*SCOPES, "total_deals", *kept, *won)
+
+
 def available_sectors(deals: DataFrame) -> DataFrame:
     """Distinct non-null deal sectors."""
     return deals.select("sector").where(F.col("sector").isNotNull()).distinct().orderBy("sector")

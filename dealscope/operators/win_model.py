@@ -1,10 +1,12 @@
 """Chance of winning a deal, learned from closed deals.
 
 A logistic regression (Spark MLlib, trained across the cluster) on features
-known before a deal closes: sector, closure-probability label, product,
-deal size and planned length. ``deal_status`` and the stage are left out:
-on closed deals they state the outcome. Open deals (neither Closed Won nor
-Closed Lost) are scored with the fitted model.
+known before a deal closes: sector, closure-probability label, product, deal
+size, and days from creation to the tentative close date. The actual close date,
+``deal_status`` and the stage are left out: on closed deals they give the outcome
+away. Open deals (neither Closed Won nor Closed Lost) are scored with the fitted
+model. Where these features say nothing about the outcome, scores stay close to
+the share of deals won.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,12 +24,13 @@ from dealscope.functions import exprs as X
 from dealscope.operators import sales
 
 CATEGORICAL = ["sector", "closure_probability", "product_deal"]
+HASHED = 1 << 14
 
 
 def features(deals: DataFrame) -> DataFrame:
     """Model inputs of every deal; missing values get their own category or flag."""
     cols = {c: F.coalesce(F.col(c), F.lit("(none)")) if c in deals.columns else F.lit("(none)") for c in CATEGORICAL}
-    planned = X.floor_days(F.col("created_date"), F.col("close_date"))
+    planned = X.floor_days(F.col("created_date"), F.col("tentative_close_date"))
     return deals.select(
         "*",
         *[v.alias(f"f_{c}") for c, v in cols.items()],
@@ -39,12 +42,9 @@ def features(deals: DataFrame) -> DataFrame:
 
 
 def _pipeline(reg: float) -> Pipeline:
-    idx = [StringIndexer(inputCol=f"f_{c}", outputCol=f"i_{c}", handleInvalid="keep") for c in CATEGORICAL]
-    ohe = OneHotEncoder(inputCols=[f"i_{c}" for c in CATEGORICAL], outputCols=[f"o_{c}" for c in CATEGORICAL], handleInvalid="keep")
-    vec = VectorAssembler(
-        inputCols=[f"o_{c}" for c in CATEGORICAL] + ["f_log_value", "f_no_value", "f_planned_days", "f_no_dates"],
-        outputCol="features",
-    )
+    # Sectors and products are free text. Hashing them needs no list of all values.
+    numbers = ["f_log_value", "f_no_value", "f_planned_days", "f_no_dates"]
+    hasher = FeatureHasher(inputCols=[f"f_{c}" for c in CATEGORICAL] + numbers, outputCol="features", numFeatures=HASHED)
     lr = LogisticRegression(
         featuresCol="features",
         labelCol="won",
@@ -55,7 +55,7 @@ def _pipeline(reg: float) -> Pipeline:
         rawPredictionCol="m_raw",
         predictionCol="m_prediction",
     )
-    return Pipeline(stages=[*idx, ohe, vec, lr])
+    return Pipeline(stages=[hasher, lr])
 
 
 def closed_examples(deals: DataFrame) -> DataFrame:

@@ -9,36 +9,35 @@ from dealscope.functions import exprs as X
 from dealscope.functions import vocab
 
 MONEY_CASES = [
-    ("125000.50", 125000.5),
-    ("₹1,50,000", 150000.0),
-    ("$10,000", 10000.0),
-    ("  1,00,000 ", 100000.0),
-    ("5L", 500000.0),
-    ("500K", 500000.0),
-    ("2.5Cr", 25000000.0),
-    ("10L-15L", 1000000.0),
-    ("2 cr", 20000000.0),
-    ("0.6 cr", 6000000.0),
-    ("1e3", 1000.0),
-    ("4.954e+05", 495400.0),
-    ("0", 0.0),
-    ("109l", 10900000.0),
+    ("7315.25", 7315.25),
+    ("₹48,36,900", 4836900.0),
+    ("€2,222", 2222.0),
+    ("\u00a031 900\t", 31900.0),
+    ("£64 k", 64000.0),
+    ("7L", 700000.0),
+    ("0.125CR", 1250000.0),
+    ("6.5l - 9l", 650000.0),
+    ("3cR", 30000000.0),
+    (".5K", 500.0),
+    ("8e2", 800.0),
+    ("6.25E+3k", 6250000.0),
+    ("00", 0.0),
     (None, None),
-    ("", None),
-    ("N/A", None),
-    ("NaN", None),
-    ("TBD ", None),
-    ("-", None),
-    ("-500", None),
-    ("1e-3", None),
-    ("5 Lakh", None),
-    ("Rs. 500", None),
-    ("5d", None),
-    ("12d", None),
-    ("1_000", None),
-    ("inf", None),
-    ("₹ 59,455/-", None),
-    ("masked_deal_value", None),
+    (" \t", None),
+    ("Undefined", None),
+    ("nan", None),
+    ("--", None),
+    ("-77", None),
+    ("6e-2", None),
+    ("9 lacs", None),
+    ("Rs 41", None),
+    ("8f", None),
+    ("2_500", None),
+    ("Infinity", None),
+    ("9e999", None),
+    ("1.2.3", None),
+    ("₹ 812/-", None),
+    ("deal value", None),
 ]
 
 
@@ -50,29 +49,30 @@ def test_parse_money(spark):
 
 
 DATE_CASES = [
-    ("2024-03-15", dt.datetime(2024, 3, 15)),
-    ("15/03/2024", dt.datetime(2024, 3, 15)),
-    ("15-03-2024", dt.datetime(2024, 3, 15)),
-    ("15 Mar 2024", dt.datetime(2024, 3, 15)),
-    ("15 MAR 2024", dt.datetime(2024, 3, 15)),
-    ("2024-03-15T10:30:00", dt.datetime(2024, 3, 15, 10, 30)),
-    ("03/04/2024", dt.datetime(2024, 4, 3)),
-    ("03/15/2024", dt.datetime(2024, 3, 15)),
-    ("5/3/2024", dt.datetime(2024, 3, 5)),
-    ("July 1, 2025", dt.datetime(2025, 7, 1)),
-    ("april 18, 2025", dt.datetime(2025, 4, 18)),
-    ("2026/10/07", dt.datetime(2026, 10, 7)),
-    ("2026-03-31T20:37:46+05:30", dt.datetime(2026, 3, 31, 15, 7, 46)),
-    ("2024-09-12T09:39:18Z", dt.datetime(2024, 9, 12, 9, 39, 18)),
-    ("2024-03-15 10:30", dt.datetime(2024, 3, 15, 10, 30)),
-    ("\t2024-03-15 ", dt.datetime(2024, 3, 15)),
-    ("31/02/2024", None),
-    ("2024-02-30", None),
-    ("not-a-date-12345", None),
-    ("12345", None),
-    ("Q3", None),
-    ("TBD", None),
-    ("N/A", None),
+    ("2027-11-09", dt.datetime(2027, 11, 9)),
+    ("2027-1-9", dt.datetime(2027, 1, 9)),
+    ("29/11/2027", dt.datetime(2027, 11, 29)),
+    ("29-11-2027", dt.datetime(2027, 11, 29)),
+    ("9 Nov 2027", dt.datetime(2027, 11, 9)),
+    ("9 nOVEMBER 2027", dt.datetime(2027, 11, 9)),
+    ("Nov 9, 2027", dt.datetime(2027, 11, 9)),
+    ("9-Nov-2027", dt.datetime(2027, 11, 9)),
+    ("2027-11-09T06:07:08", dt.datetime(2027, 11, 9, 6, 7, 8)),
+    ("08/09/2027", dt.datetime(2027, 9, 8)),
+    ("11/29/2027", dt.datetime(2027, 11, 29)),
+    ("11-29-2027", dt.datetime(2027, 11, 29)),
+    ("2027/11/9", dt.datetime(2027, 11, 9)),
+    ("2027-11-09T01:30:00+03:00", dt.datetime(2027, 11, 8, 22, 30)),
+    ("2027-11-09T23:30:00-0200", dt.datetime(2027, 11, 10, 1, 30)),
+    ("2027-11-09T06:07:08Z", dt.datetime(2027, 11, 9, 6, 7, 8)),
+    ("2027-11-09 6:07", dt.datetime(2027, 11, 9, 6, 7)),
+    ("\u2003 2027-11-09\n", dt.datetime(2027, 11, 9)),
+    ("31/11/2027", None),
+    ("2027-02-29", None),
+    ("next Tuesday", None),
+    ("20271109", None),
+    ("Q4 2027", None),
+    ("?", None),
     (None, None),
 ]
 
@@ -85,27 +85,26 @@ def test_parse_timestamp(spark):
 
 
 LABEL_CASES = [
-    ("billing_status", "BIlled", "Billed"),
-    ("billing_status", "partial billed", "Partially Billed"),
-    ("execution_status", "Executed until current month", "Ongoing"),
-    ("execution_status", "Pause / struck", "Paused"),
-    ("execution_status", "Partial Completed", "Partial"),
-    ("execution_status", "Pending", "Not Started"),
-    ("execution_status", "canceled", "Cancelled"),
-    ("deal_stage", "A. Lead Generated", "Lead"),
-    ("deal_stage", "G. Project Won", "Closed Won"),
-    ("deal_stage", " e. proposal/commercials sent\t", "Proposal"),
-    ("deal_stage", "Pilot", "Pilot"),
-    ("sector", "agri", "Agriculture"),
-    ("sector", "Powerline", "Energy"),
-    ("sector", "solar", "Energy"),
-    ("sector", "wind", "wind"),
-    ("sector", "  MINES ", "Mining"),
-    ("invoice_status", "Fully Billed", "Fully Billed"),
-    ("closure_probability", "med", "Medium"),
-    ("closure_probability", "50%", "50%"),
-    ("sector", "unknown", None),
-    ("sector", "  ", None),
+    ("billing_status", "FULLY billed", "Billed"),
+    ("billing_status", " Stuck", "Stuck"),
+    ("execution_status", "in-Progress", "Ongoing"),
+    ("execution_status", "HOLD", "Paused"),
+    ("execution_status", "details pending from client", "Pending"),
+    ("execution_status", "pending\t", "Not Started"),
+    ("deal_stage", "i. POC", "Demo"),
+    ("deal_stage", "K. amount accrued", "Closed Won"),
+    ("deal_stage", "warm", "warm"),
+    ("deal_status", "Not relevant at all", "Dead"),
+    ("sector", "Farming", "Agriculture"),
+    ("sector", "oil and gas", "Energy"),
+    ("sector", "\u00a0supply chain ", "Logistics"),
+    ("sector", " Space tourism ", "Space tourism"),
+    ("invoice_status", "cancelled", "Cancelled"),
+    ("wo_billed_status", "CLOSE", "Closed"),
+    ("closure_probability", "very low", "Low"),
+    ("closure_probability", "7/10", "7/10"),
+    ("sector", "#N/A", None),
+    ("sector", "\t", None),
 ]
 
 

@@ -33,6 +33,22 @@ def test_funnel_by_status_and_stage(spark):
     assert sum(r["count"] for r in by_stage.values()) == 5
 
 
+def test_every_scope_equals_the_reports_on_its_deals(spark):
+    deals = clean_deals(spark).withColumn("owner_code", F.when(F.col("owner_code") == "Noor", "\tNoor ").otherwise(F.col("owner_code")))
+    cube = rows(sales.scope_cube(deals))
+    assert len({(r["sector"], r["owner"], r["quarter"]) for r in cube}) == len(cube)
+    quarter = F.concat_ws("-Q", F.year("close_date"), F.quarter("close_date"))
+    for r in cube:
+        mine = deals
+        for column, name in ((F.col("sector"), "sector"), (F.trim(F.translate("owner_code", "\t", "")), "owner"), (quarter, "quarter")):
+            mine = mine if r[name] is None else mine.where(column == r[name])
+        full = sales.funnel_totals(mine).first().asDict() | sales.win_loss_totals(mine).first().asDict()
+        assert r["total_deals"] > 0 and {k: full[k] for k in r if k in full} == {k: v for k, v in r.items() if k in full}
+    assert sum(r["total_deals"] for r in cube) == 8 * 5
+    (empty,) = rows(sales.scope_cube(deals.where("false")))
+    assert (empty["sector"], empty["total_deals"], empty["avg_deal_size"]) == (None, 0, 0.0)
+
+
 def test_probability_coverage_and_quarter(spark):
     cov = {r["has_probability"]: (r["deal_count"], r["total_value"]) for r in rows(sales.probability_coverage(clean_deals(spark)))}
     assert cov == {True: (4, 104000.0), False: (1, 16000.0)}

@@ -19,7 +19,7 @@ def test_learns_planted_signal(spark):
     deals = spark.createDataFrame(
         rows,
         "item_id string, name string, sector string, deal_stage string, deal_value double, closure_probability string, "
-        "product_deal string, created_date timestamp, close_date timestamp",
+        "product_deal string, created_date timestamp, tentative_close_date timestamp",
     )
     model_loss, base_loss = win_model.holdout_log_loss(deals, reg=0.01)
     # 80% / 20% win rates: the best possible loss is about 0.50 against 0.69 for the base rate.
@@ -28,7 +28,13 @@ def test_learns_planted_signal(spark):
     assert set(scored) == {"o1", "o2"} and scored["o1"] > 0.65 > 0.35 > scored["o2"]
 
 
-def test_not_worse_than_base_rate_on_boards(spark, data_root):
+def test_actual_close_dates_are_not_used(spark, data_root):
+    deals = jobs._deals(spark, os.path.join(data_root, "sf0.001"))
+    assert "close_date" not in {c for c in win_model.features(deals.drop("close_date")).columns}
+
+
+def test_boards_without_a_signal_stay_at_the_base_rate(spark, data_root):
+    # The generated boards draw outcomes at random, so there is nothing to gain; scores must not pretend otherwise.
     deals = jobs._deals(spark, os.path.join(data_root, "sf0.01"))
     model_loss, base_loss = win_model.holdout_log_loss(deals)
-    assert model_loss <= base_loss * 1.02
+    assert abs(model_loss - base_loss) < 0.01 * base_loss
