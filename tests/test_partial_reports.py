@@ -58,18 +58,3 @@ def test_sections_of_uncleaned_boards(spark):
     got = _figures(reports.sections_report(deals, orders, sections, AS_OF))
     full = _figures(reports.leadership_report(clean_deals(spark), clean_orders(spark), as_of=AS_OF))
     assert got == [r for r in full if r[0] in sections]
-
-
-def test_json_documents_hold_the_whole_report(spark):
-    import json
-
-    flat = reports.leadership_report(clean_deals(spark), clean_orders(spark), as_of=AS_OF)
-    rows = reports.report_json(flat, AS_OF).collect()
-    (index,) = [json.loads(r.report_json) for r in rows if r.item == "index"]
-    documents = [json.loads(r.report_json) for r in rows if r.item != "index"]
-    got = sorted(
-        (d["section"], d["item"], f["metric"], f.get("number"), f.get("text")) for d in documents for f in d["figures"]
-    )
-    key = lambda r: tuple(map(str, r))
-    assert sorted(got, key=key) == sorted(_figures(flat), key=key)
-    assert sum(c["items"] for c in index["contents"]) == len(documents)

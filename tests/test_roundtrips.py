@@ -14,15 +14,15 @@ from tests.fixtures import AS_OF, clean_deals, clean_orders
 
 def test_report_json_round_trips_the_flat_report(spark):
     flat = reports.leadership_report(clean_deals(spark), clean_orders(spark), as_of=AS_OF)
-    doc = json.loads(reports.report_json(flat, AS_OF).first()["report_json"])
-    seen = 0
-    for r in flat.collect():
-        if r["item"].split(":")[0] in reports.UNBOUNDED:
-            continue
-        cells = [(c["metric"], c.get("number"), c.get("text")) for c in doc["sections"][r["section"]][r["item"]]]
-        assert (r["metric"], r["value_num"], r["value_text"]) in cells
-        seen += 1
-    assert seen > 50
+    rows = reports.report_json(flat, AS_OF).collect()
+    (index,) = [json.loads(r.report_json) for r in rows if r.item == "index"]
+    documents = [json.loads(r.report_json) for r in rows if r.item != "index"]
+    got = sorted(
+        (d["section"], d["item"], f["metric"], f.get("number"), f.get("text")) for d in documents for f in d["figures"]
+    )
+    key = lambda r: tuple(map(str, r))
+    assert sorted(got, key=key) == sorted((tuple(r) for r in flat.collect()), key=key)
+    assert sum(c["items"] for c in index["contents"]) == len(documents)
 
 
 def test_funnel_by_sync_equals_one_run_at_a_time(spark, small_dir):
