@@ -1,9 +1,14 @@
 """Score documents by how much better a target model predicts them than a background model.
 
-Both are word bigram models with the same vocabulary and smoothing; only their
-counts differ: one counts chosen target documents, the other the whole corpus.
-A document's score is the mean difference of the two losses per word. Below 0 it
-reads like the target, above 0 like the rest.
+Both are word bigram models over one vocabulary: one counts the target documents,
+the other those they are to be told from. A document's score is the mean
+difference of the two losses per word. Below 0 it reads like the target, above 0
+like the background, and near 0 like neither.
+
+Both models fall back, by the same fixed weights, first on their own single words
+and then on those of the whole corpus. So a pair of words that neither has seen
+favours neither, however much text each has counted. No document counts in the
+models that score it: its own words and pairs are subtracted first.
 
 Words and word pairs are counted under 64-bit names in a stored table that grows
 with the corpus. The table is cut into buckets, ranges of names. To score, groups
@@ -18,7 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -29,12 +34,12 @@ from dealscope.llm.packing import from_planes, in_buckets, to_planes
 from dealscope.llm.words import Words, mix
 from dealscope.session import materialise
 
-#: Words of the shared vocabulary, seen or not, at least; it grows with the distinct words of the corpus.
-VOCABULARY = 1 << 19
-#: Weight of the single-word distribution in a pair's probability, in counts.
-PRIOR = 2.0
-#: Times that a word or pair must occur in the corpus to count as itself in both models.
-LEAST_COUNT = 5
+#: Share of a word's probability that comes from its pair with the word before it; single words give the rest.
+PAIR_SHARE = 0.5
+#: Share of a model's single words in that rest; the words of the whole corpus give what is left.
+OWN_SHARE = 0.5
+#: Share of the whole corpus's probability that all words of the vocabulary have in equal parts.
+EVEN_SHARE = 0.1
 
 #: Words that a task counts before it hands its counts on.
 HELD_WORDS = 1_000_000
@@ -47,9 +52,10 @@ PART_BYTES = 1_000_000
 START = np.uint64(1)
 _PAIR = np.uint64(0xD1B54A32D192ED03)
 
-COUNT = T.StructType([T.StructField("bucket", T.IntegerType()), *(T.StructField(n, T.BinaryType()) for n in ("names", "target", "everything"))])
-TOTALS = ("n_words", "n_common", "target_all", "target_rare", "everything_all", "everything_rare")
-TABLE = T.StructType([*COUNT, *(T.StructField(n, T.LongType()) for n in TOTALS)])
+#: What is counted: target documents, background documents, and single words of all documents.
+KINDS = ("target", "background", "everything")
+COUNT = T.StructType([T.StructField("bucket", T.IntegerType()), *(T.StructField(n, T.BinaryType()) for n in ("names", *KINDS))])
+TABLE = T.StructType([*COUNT, *(T.StructField(n, T.LongType()) for n in ("n_names", *(f"{k}_words" for k in KINDS)))])
 REQUEST = T.StructType([T.StructField("_group", T.LongType()), T.StructField("bucket", T.IntegerType()), T.StructField("names", T.BinaryType())])
 REPLY = T.StructType([*REQUEST.fields[:2], *COUNT.fields[2:]])
 RESULT = T.StructType(
@@ -86,70 +92,70 @@ def _rows(rows: list[tuple], schema: T.StructType) -> pa.RecordBatch:
 
 def _count(batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     """Counts of one task's words and pairs, by bucket."""
-    held: list[tuple[np.ndarray, np.ndarray]] = []
+    held: list[tuple[int, np.ndarray]] = []
 
     def counted() -> Iterator[pa.RecordBatch]:
-        names, everything = np.unique(np.concatenate([n for n, _ in held]), return_counts=True)
-        some, times = np.unique(np.concatenate([n[c] for n, c in held]), return_counts=True)
-        target = np.zeros_like(everything)
-        target[np.searchsorted(names, some)] = times
+        names, at = np.unique(np.concatenate([n for _, n in held]), return_inverse=True)
+        kind = np.repeat([k for k, _ in held], [len(n) for _, n in held])
+        counts = [np.bincount(at[kind == k], minlength=len(names)) for k in range(len(KINDS))]
         held.clear()
         for bucket, a, b in in_buckets(names, buckets):
-            yield _rows([(bucket, _pack(names[a:b]), to_planes(target[a:b]), to_planes(everything[a:b]))], COUNT)
+            yield _rows([(bucket, _pack(names[a:b]), *(to_planes(c[a:b]) for c in counts))], COUNT)
 
     for batch in batches:
         for part in parts(batch, "text", PART_BYTES):
             words = Words(part.column("text"))
             word, before, pair = _entries(words)
-            chosen = np.asarray(part.column("chosen").to_pylist(), bool)[words.text_of()]
-            starts = before == START
-            held.append((np.concatenate([word, pair, before[starts]]), np.concatenate([chosen, chosen, chosen[starts]])))
-            if sum(len(n) for n, _ in held) > 2 * HELD_WORDS:
+            held.append((2, word))
+            kind = np.asarray(part.column("kind").to_pylist(), np.int64)[words.text_of()]
+            for k in (0, 1):
+                own = kind == k
+                held.append((k, np.concatenate([word[own], pair[own], before[own & (before == START)]])))
+            if sum(len(n) for _, n in held) > 2 * HELD_WORDS:
                 yield from counted()
     if held:
         yield from counted()
 
 
-def _total(batches: Iterator[pa.RecordBatch], least_count: int) -> Iterator[pa.RecordBatch]:
-    """Add up the counts of one bucket. Rare pairs are left out, as they count as 0 in both models."""
+def _total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the counts of one bucket."""
     rows = [row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns))]
     names = np.concatenate([_unpack(r[1]) for r in rows])
     order = np.argsort(names, kind="stable")
     names = names[order]
     first = np.flatnonzero(np.append(True, names[1:] != names[:-1]))
-    target, everything = (np.add.reduceat(np.concatenate([from_planes(r[k], np.int64) for r in rows])[order], first) for k in (2, 3))
+    counts = [np.add.reduceat(np.concatenate([from_planes(r[k], np.int64) for r in rows])[order], first) for k in (2, 3, 4)]
     names = names[first]
-    word = (names & np.uint64(1)).astype(bool)
-    common = everything >= least_count
-    own = word & (names != START)
-    rare = own & ~common
-    totals = [own.sum(), (own & common).sum(), target[own].sum(), target[rare].sum(), everything[own].sum(), everything[rare].sum()]
-    kept = word | common
-    yield _rows([(rows[0][0], _pack(names[kept]), to_planes(target[kept]), to_planes(everything[kept]), *map(int, totals))], TABLE)
+    word = (names & np.uint64(1)).astype(bool) & (names != START)
+    yield _rows([(rows[0][0], _pack(names), *map(to_planes, counts), int(word.sum()), *(int(c[word].sum()) for c in counts))], TABLE)
 
 
 @dataclass
-class BigramModel:
-    """Word-pair probabilities that fall back on single words; rare words share their mass evenly."""
+class WordModels:
+    """Counts of the target, the background and the whole corpus."""
 
-    #: Counts of both models, one row for each bucket of names.
+    #: One row for each bucket of names.
     table: DataFrame
     buckets: int
-    least_count: int
-    #: Words in the vocabulary, words counted, and the count that each rare word stands for.
+    #: Different words, and one for all words never seen.
     vocabulary: int
-    total: int
-    rare: float
+    #: Words counted in each of ``KINDS``.
+    words: tuple[int, int, int]
+
 
-    def numbers(self) -> tuple[int, int, int, float]:
-        return self.least_count, self.vocabulary, self.total, self.rare
+def _probability(pair: np.ndarray, before: np.ndarray, word: np.ndarray, total: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """Probability of each word after the one before it, from one model's counts and the whole corpus's probability.
 
+    Over all words of the vocabulary and the end of the text, it adds up to 1.
+    """
+    single = np.where(total > 0, OWN_SHARE * word / np.maximum(total, 1) + (1 - OWN_SHARE) * common, common)
+    return np.where(before > 0, PAIR_SHARE * pair / np.maximum(before, 1) + (1 - PAIR_SHARE) * single, single)
 
-def _losses(numbers: tuple, word: np.ndarray, common: np.ndarray, before: np.ndarray, pair: np.ndarray) -> np.ndarray:
-    """Loss of each word, from the counts of the word, of the word before it, and of the pair."""
-    _, vocabulary, total, rare = numbers
-    single = (np.where(common, word, rare) + 1.0) / (total + vocabulary)
-    return -np.log((pair + PRIOR * single) / (before + PRIOR))
+
+def _within(text: np.ndarray, name: np.ndarray) -> np.ndarray:
+    """How often each name occurs in its own text."""
+    _, at, times = np.unique(text * (name.max(initial=0) + 1) + name, return_inverse=True, return_counts=True)
+    return times[at]
 
 
 def _shares(rows: DataFrame, text: str) -> int:
@@ -158,29 +164,24 @@ def _shares(rows: DataFrame, text: str) -> int:
     return max(slices(rows), size // SHARE_BYTES)
 
 
-def train(documents: DataFrame, text: str = "text", chosen: str = "chosen", least_count: int = LEAST_COUNT) -> tuple[BigramModel, BigramModel]:
-    """The target model, from rows where ``chosen`` is true, and the background model, from all rows.
+def _kind(chosen: str) -> Column:
+    return F.when(F.col(chosen), 0).when(~F.col(chosen), 1).otherwise(2)
 
-    Every document counts in full. Words and pairs that occur fewer than
-    ``least_count`` times in all are rare ones in both models. Null texts add
-    nothing and a null ``chosen`` is false. The counts are stored in the shared
-    folder.
-    """
-    rows = documents.select(F.col(text).alias("text"), F.coalesce(F.col(chosen), F.lit(False)).alias("chosen"))
-    buckets = _shares(rows, "text")
 
-    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _total(batches, least_count)
+def train(documents: DataFrame, text: str = "text", chosen: str = "chosen") -> WordModels:
+    """Count the target, rows where ``chosen`` is true, and the background, where it is false.
 
+    Rows where it is null add their single words to the whole corpus only. Every
+    document counts in full; null texts add nothing. The counts are stored in the
+    shared folder.
+    """
+    rows = documents.select(F.col(text).alias("text"), _kind(chosen).alias("kind"))
+    buckets = _shares(rows, "text")
     counts = rows.mapInArrow(lambda batches: _count(batches, buckets), COUNT)
-    table = materialise(counts.groupBy("bucket").applyInArrow(total, TABLE), "bigram-counts")
+    table = materialise(counts.groupBy("bucket").applyInArrow(_total, TABLE), "bigram-counts")
     release_shuffles(documents.sparkSession)
-    n = table.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in TOTALS]).first()
-    vocabulary = max(VOCABULARY, n["n_words"])
-    others = max(vocabulary - n["n_common"], 1)
-    target, everything = (BigramModel(table.select(*COUNT.names), buckets, least_count, vocabulary, n[f"{k}_all"], n[f"{k}_rare"] / others) for k in ("target", "everything"))
-    everything.table = target.table
-    return target, everything
+    names, *words = table.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in TABLE.names[len(COUNT) :]]).first()
+    return WordModels(table.select(*COUNT.names), buckets, names + 1, tuple(words))
 
 
 def _group_names(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -200,37 +201,40 @@ def _group_names(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.nda
 
 def _answer(asked: pa.Table, table: pa.Table) -> pa.Table:
     """The counts of all names that the groups ask one bucket for; 0 for those that it doesn't hold."""
-    names, counts = np.zeros(0, np.uint64), np.zeros((2, 1), np.int64)
+    names, counts = np.zeros(0, np.uint64), np.zeros((len(KINDS), 1), np.int64)
     for row in table.to_pylist():
         names = _unpack(row["names"])
-        counts = np.array([np.append(from_planes(row[k], np.int64), 0) for k in ("target", "everything")])
+        counts = np.array([np.append(from_planes(row[k], np.int64), 0) for k in KINDS])
     out = []
     for group, bucket, data in zip(*(asked.column(n).to_pylist() for n in REQUEST.names)):
         wanted = _unpack(data)
         at = np.searchsorted(names, wanted)
         at[np.append(names, np.uint64(0))[at] != wanted] = len(names)
-        out.append((group, bucket, to_planes(counts[0][at]), to_planes(counts[1][at])))
+        out.append((group, bucket, *(to_planes(c[at]) for c in counts)))
     return pa.Table.from_batches([_rows(out, REPLY)] if out else [], to_arrow_schema(REPLY))
 
 
-def score(documents: DataFrame, target: BigramModel, background: BigramModel, text: str = "text") -> DataFrame:
+def score(documents: DataFrame, models: WordModels, text: str = "text", chosen: str | None = None) -> DataFrame:
     """Add ``n_words``, both mean losses per word and their difference to every document.
 
-    Both models must come from one call of ``train``. Texts without words, and
-    null ones, get 0 words and null losses. Input columns named like a result
-    column are replaced. Rows may come back in another order.
+    For documents that the models were trained on, ``chosen`` names the column
+    that said how they count, so that none is scored by its own words. Leave it
+    out for new documents. Copies of a text are documents of their own.
+
+    Texts without words, and null ones, get 0 words and null losses. Input
+    columns named like a result column are replaced. Rows may come back in
+    another order.
     """
-    if target.table is not background.table:
-        raise ValueError("the two models were not trained together")
     taken = {f.name.lower() for f in RESULT}
     kept = [f for f in documents.schema if f.name.lower() not in taken]
     schema = T.StructType([*kept, *RESULT])
     arrow = to_arrow_schema(schema)
-    buckets, numbers = target.buckets, (target.numbers(), background.numbers())
+    buckets, vocabulary, totals = models.buckets, models.vocabulary, models.words
     # By content, so that a group is the same whenever it is read; copies of a text spread by their other columns.
     plain = [F.col(f.name) for f in kept if not isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType, T.VariantType))]
     group = F.pmod(F.xxhash64(*plain), F.lit(_shares(documents, text)).cast("long"))
-    grouped = documents.select(*[f.name for f in kept], group.alias("_group")).groupBy("_group")
+    kind = _kind(chosen) if chosen else F.lit(-1)
+    grouped = documents.select(*[f.name for f in kept], kind.alias("_counted_as"), group.alias("_group")).groupBy("_group")
 
     def ask(key: tuple, rows: pa.Table) -> pa.Table:
         names = _group_names(rows.column(text))[0]
@@ -238,29 +242,37 @@ def score(documents: DataFrame, target: BigramModel, background: BigramModel, te
         return pa.Table.from_batches([_rows(out, REQUEST)])
 
     def compute(rows: pa.Table, replies: pa.Table) -> pa.Table:
-        _, word, pair, first = _group_names(rows.column(text))
+        _, found, pair, first = _group_names(rows.column(text))
         # Buckets are ranges of names, so their replies in order are the counts of the sorted names.
         told = replies.sort_by("bucket")
-        counts = [np.concatenate([from_planes(x, np.int64) for x in told.column(k).to_pylist()]) for k in ("target", "everything")]
-        before = word[:-1].copy()
-        before[first[:-1][np.diff(first) > 0]] = word[0]
-        common = counts[1][word[1:]] >= numbers[0][0]
+        counts = [np.concatenate([from_planes(x, np.int64) for x in told.column(k).to_pylist()]) for k in KINDS]
         n_words = np.diff(first)
+        of = np.repeat(np.arange(len(n_words)), n_words)
+        starts = first[:-1][n_words > 0]
+        word, before = found[1:], found[:-1].copy()
+        before[starts] = found[0]
+        own_word, own_pair = _within(of, word), _within(of, pair)
+        own_before = np.roll(own_word, 1)
+        own_before[starts] = 1
+        counted_as = np.asarray(rows.column("_counted_as").to_pylist(), np.int64)[of]
+        known = (counted_as >= 0).astype(np.int64)
+        common = (1 - EVEN_SHARE) * (counts[2][word] - known * own_word) / np.maximum(totals[2] - known * n_words[of], 1) + EVEN_SHARE / vocabulary
         means = []
-        for count, own in zip(counts, numbers):
-            upto = np.concatenate([[0.0], np.cumsum(_losses(own, count[word[1:]], common, count[before], count[pair]))])
-            means.append((upto[first[1:]] - upto[first[:-1]]) / np.maximum(n_words, 1))
+        for k in (0, 1):
+            own = (counted_as == k).astype(np.int64)
+            left = (counts[k][pair] - own * own_pair, counts[k][before] - own * own_before, counts[k][word] - own * own_word, totals[k] - own * n_words[of])
+            means.append(np.bincount(of, -np.log(_probability(*left, common)), len(n_words)) / np.maximum(n_words, 1))
         made = [pa.array(n_words, pa.int64())] + [pa.array(x, pa.float64(), mask=n_words == 0) for x in (*means, means[0] - means[1])]
         return pa.Table.from_arrays([*(rows.column(f.name) for f in kept), *made], schema=arrow)
 
-    replies = grouped.applyInArrow(ask, REQUEST).groupBy("bucket").cogroup(target.table.groupBy("bucket")).applyInArrow(_answer, REPLY)
+    replies = grouped.applyInArrow(ask, REQUEST).groupBy("bucket").cogroup(models.table.groupBy("bucket")).applyInArrow(_answer, REPLY)
     return grouped.cogroup(replies.groupBy("_group")).applyInArrow(compute, schema)
 
 
 def language_model_report(spark, folder: str) -> DataFrame:
-    """Score every document against a model of the documents labelled as good."""
+    """Score every document against models of the documents labelled as good and as bad."""
     documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    good = spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1").select("doc_id").distinct().withColumn("chosen", F.lit(True))
+    labels = spark.read.parquet(f"{folder}/labels.parquet").groupBy("doc_id").agg((F.max("quality") == 1).alias("chosen"))
     # The same join for any size, so that the work grows evenly with the tables.
-    models = train(documents.join(good.hint("shuffle_hash"), "doc_id", "left"))
-    return score(documents, *models).drop("text")
+    marked = documents.join(labels.hint("shuffle_hash"), "doc_id", "left")
+    return score(marked, train(marked), chosen="chosen").drop("text", "chosen")
