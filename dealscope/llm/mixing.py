@@ -5,105 +5,79 @@ of a source with weight w may not come before slot i / w and is due by slot
 (i + 1) / w; the earliest due block that may come goes next. At every slot each
 source is then less than one block away from its exact share.
 
-Weights are whole parts of a cycle, and releases and deadlines repeat with it.
-So one cycle is scheduled once and every document finds its slot by arithmetic.
-Sources too small for whole parts share the slots of one group, which has a cycle
-of its own inside. The group and the other sources take turns by their exact
-weights, so that no source gets more than its share for being small.
+The schedule is made once for the whole mixture, from one row for each source.
+It names blocks, not documents, and is stored; documents then join it.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
+from collections.abc import Iterator
 from fractions import Fraction
+from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from dealscope.llm.ordering import ranked
+from dealscope.session import materialise
 
-#: Slots in a cycle, at least; weights are rounded to this many parts.
-CYCLE = 1000
-#: Parts that a source needs to be scheduled in a cycle, so that rounding changes its share by less than a fiftieth.
-LEAST_PARTS = 50
-#: Finest share that a group of small sources can have.
-FINEST = 1 << 30
 #: Documents in a block.
 BLOCK = 16
+#: Slots that the schedule hands on at once.
+SLOTS = 100_000
 
 
-def whole_parts(weights: dict, cycle: int = CYCLE) -> dict:
-    """Weights as whole numbers of slots in a cycle, by largest remainder."""
-    total = sum(weights.values())
-    exact = {k: w / total * cycle for k, w in weights.items()}
-    parts = {k: int(x) for k, x in exact.items()}
-    rest = sorted(exact, key=lambda k: (int(exact[k]) - exact[k], str(k)))
-    for k in rest[: cycle - sum(parts.values())]:
-        parts[k] += 1
-    return parts
-
-
-def schedule_cycle(parts: dict) -> dict[object, list[int]]:
-    """Slots of each source's blocks in one cycle: earliest deadline first among released blocks."""
-    cycle = sum(parts.values())
-    names = sorted(parts, key=str)
-    released: dict[int, list[tuple[int, int, int]]] = {}
-    for k, name in enumerate(names):
-        for i in range(parts[name]):
-            due = -(-(i + 1) * cycle // parts[name])
-            released.setdefault(i * cycle // parts[name], []).append((due, k, i))
-    slots: dict[object, list[int]] = {name: [] for name in names}
-    waiting: list[tuple[int, int, int]] = []
-    for slot in range(cycle):
-        for block in released.get(slot, []):
-            heapq.heappush(waiting, block)
-        _, k, _ = heapq.heappop(waiting)
-        slots[names[k]].append(slot)
-    return slots
-
-
-class Turns:
-    """The slots of one source: its places in a cycle, and the steps from there to the whole mixture.
+def schedule(weights: list[float], blocks: list[int]) -> Iterator[tuple[int, int]]:
+    """For each slot, the number of the source that fills it and of its block, until every source has had ``blocks``.
 
-    A step takes place ``s`` to ``(s * times + add) // by`` in the row of slots around it.
+    Weights are taken as they are, without rounding. Only the next block of each
+    source is held.
     """
-
-    def __init__(self, own: list[int], cycle: int, steps: list[tuple[int, int, int]]):
-        self.own, self.cycle, self.steps = own, cycle, steps
-
-    def slot(self, nth: int) -> int:
-        """Slot of the source's block number ``nth``, from 0."""
-        at = nth // len(self.own) * self.cycle + self.own[nth % len(self.own)]
-        for times, add, by in self.steps:
-            at = (at * times + add) // by
-        return at
-
-    def count(self, length: int) -> int:
-        """The source's blocks among the first ``length`` slots."""
-        for times, add, by in reversed(self.steps):
-            length = max(0, -((add - length * by) // times))
-        return sum(range_count(length, self.cycle, s) for s in self.own)
-
-
-def schedule(weights: dict) -> dict[object, Turns]:
-    """Slots of all sources: the larger ones in one cycle, the others as a group that is scheduled in the same way."""
-    turns: dict[object, Turns] = {}
-    left, outer = dict(weights), []
-    while left:
-        cycle, total = max(CYCLE, 2 * LEAST_PARTS * len(left)), sum(left.values())
-        large = {k: w for k, w in left.items() if w * cycle >= LEAST_PARTS * total}
-        left = {k: w for k, w in left.items() if k not in large}
-        inner = []
-        if left:
-            share = max(Fraction(sum(left.values()) / total).limit_denominator(FINEST), Fraction(1, FINEST))
-            few, all_ = share.numerator, share.denominator
-            # Of every all_ slots the group has few, each as early as it may come; the larger sources have those between.
-            inner = [(all_, all_ - 1, all_ - few)]
-        for k, own in schedule_cycle(whole_parts(large, cycle)).items():
-            turns[k] = Turns(own, cycle, inner + outer)
-        if left:
-            outer = [(all_, 0, few), *outer]
-    return turns
+    exact = [Fraction(w) for w in weights]
+    scale = math.lcm(*(w.denominator for w in exact))
+    parts = [int(w * scale) for w in exact]
+    total = sum(parts)
+    # Blocks that may come, by the slot they are due; and those that have to wait, by the slot they wait for.
+    ready = [(-(-total // w), k, 0) for k, w in enumerate(parts)]
+    waiting: list[tuple[int, int, int]] = []
+    heapq.heapify(ready)
+    slot, unfinished = 0, len(parts)
+    while unfinished:
+        while waiting and waiting[0][0] <= slot:
+            _, k, i = heapq.heappop(waiting)
+            heapq.heappush(ready, (-(-(i + 1) * total // parts[k]), k, i))
+        _, k, i = heapq.heappop(ready)
+        yield k, i
+        unfinished -= i + 1 == blocks[k]
+        heapq.heappush(waiting, ((i + 1) * total // parts[k], k, i + 1))
+        slot += 1
+
+
+def _slots(sources: DataFrame, source: str) -> DataFrame:
+    """The source, block, epoch and slot of every slot, from the weight and blocks of every source."""
+    schema = T.StructType([T.StructField("_source", sources.schema[source].dataType), *(T.StructField(n, T.LongType()) for n in ("_block", "epoch", "mix_slot"))])
+    arrow, given = to_arrow_schema(schema), to_arrow_schema(sources.schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches, given)
+        names, blocks = rows.column(source), rows.column("_blocks").to_pylist()
+        slot = 0
+        for some in batched(schedule(rows.column("_weight").to_pylist(), blocks), SLOTS):
+            columns = [
+                names.take(pa.array([k for k, _ in some])).combine_chunks(),
+                pa.array([i % blocks[k] for k, i in some]),
+                pa.array([i // blocks[k] for k, i in some]),
+                pa.array(range(slot, slot + len(some))),
+            ]
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) if not isinstance(c, pa.Array) else c for c, f in zip(columns, arrow)], schema=arrow)
+            slot += len(some)
+
+    return sources.repartition(1).sortWithinPartitions(source).mapInArrow(run, schema)
 
 
 def mix(
@@ -122,44 +96,29 @@ def mix(
     No document is left out: the mixture runs until each source has been used
     up once, and sources that are due more blocks than they have start again
     with ``epoch`` 1, 2 and so on. A source is cut into blocks of equal size, of
-    ``block`` rows at most, from its rows in seeded random order.
+    ``block`` rows at most, from its rows in seeded random order. One task makes
+    the schedule, about half a million slots a second; larger blocks shorten it.
 
     Rows without a source are a source of their own. Sources that ``weights``
     does not name raise an error. Input columns named like the added ones are
     replaced. An empty table gives an empty mixture.
     """
     plain = documents.drop("mix_slot", "epoch")
-    sizes = {r[0]: r[1] for r in plain.groupBy(source).count().collect()}
-    if weights is None:
-        weights = {k: n**damping for k, n in sizes.items()}
-    unknown = [k for k in sizes if weights.get(k, 0) <= 0]
-    if unknown:
-        raise ValueError(f"no target weight for sources {unknown[:5]}")
-    turns = schedule({k: weights[k] for k in sizes})
-    blocks = {k: -(-n // block) for k, n in sizes.items()}
-    # Slots until the last source has had all its blocks.
-    length = max((turns[k].slot(n - 1) + 1 for k, n in blocks.items()), default=0)
     spark, kind = documents.sparkSession, documents.schema[source].dataType.simpleString()
-    # One row for each source, and one for each slot of its cycle.
-    plan = spark.createDataFrame(
-        [(k, n, turns[k].count(length), len(turns[k].own), turns[k].cycle, turns[k].steps) for k, n in blocks.items()],
-        f"_source {kind}, _blocks long, _due long, _per_cycle long, _cycle long, _steps array<struct<times: long, add: long, by: long>>",
-    )
-    places = spark.createDataFrame([(k, i, s) for k, x in turns.items() for i, s in enumerate(x.own)], f"_source {kind}, _turn long, _slot long")
+    sizes = plain.groupBy(source).agg(F.ceil(F.count("*") / block).alias("_blocks"), F.pow(F.count("*"), F.lit(damping)).alias("_weight"))
+    if weights is not None:
+        given = spark.createDataFrame([(k, float(w)) for k, w in weights.items()], f"_source {kind}, _given double")
+        sizes = sizes.join(given, F.col(source).eqNullSafe(F.col("_source")), "left").select(source, "_blocks", F.col("_given").alias("_weight"))
+        unknown = [r[0] for r in sizes.where("_weight is null or _weight <= 0").select(source).take(5)]
+        if unknown:
+            raise ValueError(f"no target weight for sources {unknown}")
+    # As a stored table its size is known, so that Spark broadcasts it only if it is small.
+    places = materialise(_slots(sizes, source), "mixture")
     shuffled = F.pmod(F.xxhash64(F.lit(seed), F.col(key), F.col(source)), F.lit(1 << 40)) / F.lit(float(1 << 40))
-    order = ranked(plain.withColumn("_place", shuffled), [F.col(source)], F.col("_place"), F.col("_place"), "_rank")
-    order = order.join(F.broadcast(plan), F.col(source).eqNullSafe(F.col("_source"))).drop("_source")
-    own = order.withColumn("_block", F.expr("(_rank * _blocks) div _rank_of"))
-    runs = own.withColumn("epoch", F.explode(F.expr("sequence(0, greatest(0, (_due - 1 - _block) div _blocks))").cast("array<int>")))
-    placed = runs.withColumn("_nth", F.col("epoch") * F.col("_blocks") + F.col("_block"))
-    same = F.col(source).eqNullSafe(F.col("_source")) & (F.col("_nth") % F.col("_per_cycle") == F.col("_turn"))
-    slot = F.expr("aggregate(_steps, (_nth div _per_cycle) * _cycle + _slot, (s, x) -> (s * x.times + x.add) div x.by)")
-    return placed.join(F.broadcast(places), same).withColumn("mix_slot", slot).select(*plain.columns, "mix_slot", "epoch")
-
-
-def range_count(length: int, cycle: int, slot: int) -> int:
-    """How often a slot of the cycle comes up among the first ``length`` slots."""
-    return max(0, -(-(length - slot) // cycle))
+    order = ranked(plain.withColumn("_place", shuffled), [F.col(source)], F.struct("_place", key), F.col("_place"), "_rank")
+    sized = order.withColumn("_blocks", F.ceil(F.col("_rank_of") / block)).withColumn("_at", F.expr("(_rank * _blocks) div _rank_of"))
+    same = F.col(source).eqNullSafe(F.col("_source")) & (F.col("_at") == F.col("_block"))
+    return sized.join(places, same).select(*plain.columns, "mix_slot", F.col("epoch").cast("int").alias("epoch"))
 
 
 def mixture_plan(spark, folder: str) -> DataFrame:

@@ -1,21 +1,41 @@
-import math
 from collections import Counter
+from fractions import Fraction
+from itertools import islice
 
 import pytest
 
-from dealscope.llm.mixing import mix, mixture_plan, schedule, schedule_cycle, whole_parts
+from dealscope.llm.mixing import mix, mixture_plan, schedule
 
 
-@pytest.mark.parametrize("weights", [{"a": 1}, {"a": 5, "b": 3, "c": 1, "d": 1e-9}, {i: (i % 7 + 1) ** 2 for i in range(60)}, {i: 1 for i in range(900)}])
-def test_no_source_is_a_block_away_from_its_share(weights):
-    parts = whole_parts(weights)
-    slots = schedule_cycle(parts)
-    cycle = sum(parts.values())
-    assert sorted(x for own in slots.values() for x in own) == list(range(cycle))
-    for name, own in slots.items():
-        for i, slot in enumerate(own):
-            # Before and after each of its blocks a source is furthest from its share.
-            assert abs(i - slot * parts[name] / cycle) < 1 and abs(i + 1 - (slot + 1) * parts[name] / cycle) < 1
+WEIGHTS = [
+    [1],
+    [1000, 617, 333, 61],
+    [0.1, 0.2, 0.3, 1e-9],
+    [(i % 7 + 1) ** 2 for i in range(60)],
+    [1] * 900,
+    [250] + [1] * 500,
+    [0.5**i for i in range(30)],
+    [1 / (i + 1) for i in range(300)],
+]
+
+
+@pytest.mark.parametrize("weights", WEIGHTS)
+def test_no_source_is_ever_a_block_away_from_its_exact_share(weights):
+    exact = [Fraction(w) for w in weights]
+    shares = [w / sum(exact) for w in exact]
+    seen = [0] * len(weights)
+    for slot, (k, i) in enumerate(islice(schedule(weights, [10**9] * len(weights)), 100_000)):
+        assert i == seen[k]
+        # Before and after each of its blocks a source is furthest from its share.
+        assert abs(i - slot * shares[k]) < 1 and abs(i + 1 - (slot + 1) * shares[k]) < 1
+        seen[k] += 1
+    assert all(abs(n - 100_000 * s) < 1 for n, s in zip(seen, shares))
+
+
+def test_shares_stay_exact_over_millions_of_slots():
+    weights, length = [1000, 617, 333, 61], 3_000_000
+    seen = Counter(k for k, _ in islice(schedule(weights, [10**9] * 4), length))
+    assert all(abs(seen[k] - Fraction(length * w, sum(weights))) < 1 for k, w in enumerate(weights))
 
 
 def test_every_document_is_used_and_shares_hold(spark):
@@ -33,7 +53,7 @@ def test_every_document_is_used_and_shares_hold(spark):
     assert sorted(by_slot) == list(range(len(by_slot))) and all(len(x) == 1 for x in by_slot.values())
     total = sum(weights.values())
     blocks = Counter(next(iter(x)) for x in by_slot.values())
-    assert all(math.isclose(blocks[k] / len(by_slot), w / total, abs_tol=0.003) for k, w in weights.items())
+    assert all(abs(blocks[k] - len(by_slot) * w / total) < 1 for k, w in weights.items())
 
 
 def test_odd_tables(spark, small_dir):
@@ -47,18 +67,6 @@ def test_odd_tables(spark, small_dir):
     assert mixture_plan(spark, small_dir).where("epoch = 0").count() == docs.count()
 
 
-@pytest.mark.parametrize("weights", [{0: 250} | {i: 1 for i in range(1, 501)}, {"a": 3e6, "b": 2e6, "c": 10, None: 1}, {i: 0.5**i for i in range(30)}, {i: 1 / (i + 1) for i in range(300)}])
-def test_shares_follow_the_exact_weights(weights):
-    turns = schedule(weights)
-    total = sum(weights.values())
-    taken = sorted(x.slot(i) for x in turns.values() for i in range(x.count(20_000)))
-    assert taken == list(range(20_000))
-    for length in (20_000, 10**8):
-        for k, w in weights.items():
-            due = length * w / total
-            assert abs(turns[k].count(length) - due) <= 3 + due / 50, k
-
-
 def test_small_sources_are_not_repeated_beyond_their_weight(spark):
     df = spark.range(60_010).selectExpr("id as doc_id", "if(id < 60000, 'big', 'small') as source")
     times = mix(df, {"big": 60_000, "small": 30}).where("source = 'small'").groupBy("doc_id").count().collect()
