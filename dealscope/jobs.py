@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from dealscope.functions import exprs as X
 from dealscope.functions import vocab
-from dealscope.operators import clean, delivery, filters, link_suggestions, linkage, quality, risks, sales, stage_moves
+from dealscope.operators import change_log, clean, deal_history, delivery, delivery_load, filters, link_suggestions, linkage, quality, review, risks, sales, stage_moves
 from dealscope.plans import clean_store, reports, sync_trends
 from dealscope.plans.snapshots import StoredSteps, growing_state, input_version, publish_version, read_current
 from dealscope.session import materialise, store_path
@@ -507,6 +507,17 @@ def clean_with_user_labels(spark: SparkSession, d: str, user_labels: list[tuple[
     return parts[0].unionByName(parts[1])
 
 
+def cleaning_review_list(spark: SparkSession, d: str) -> DataFrame:
+    """Texts of both boards that cleaning could not make sense of, with the rows and value they affect."""
+    deals, orders = (review.cleaning_review_list(_raw(spark, d, board), board) for board in boards.BOARD_TABLES)
+    return deals.unionByName(orders)
+
+
+def delivery_load_calendar(spark: SparkSession, d: str) -> DataFrame:
+    """Orders in delivery and open deals due, per month and sector."""
+    return delivery_load.delivery_load_calendar(*_both(spark, d))
+
+
 # -- landed pages --------------------------------------------------------------
 
 DEALS_BOARD = vocab.DEALS_BOARD_ID
@@ -560,12 +571,40 @@ def _latest_deals(spark: SparkSession, d: str, pages: DataFrame) -> DataFrame:
     return P.latest_versions(P.board_items_flatten(items, P.read_schemas(spark, d), DEALS_BOARD, keep=["fetched_at", "page_no", "item_pos"]))
 
 
+def _seen_deals(spark: SparkSession, d: str, pages: DataFrame) -> DataFrame:
+    """Every item of the deals board as each fetch run saw it."""
+    # No column that the schema lacks is needed, so the items are read once.
+    return P.board_items_flatten(P.board_items_scan(pages, DEALS_BOARD), P.read_schemas(spark, d), DEALS_BOARD, keep=["fetched_at", "page_no", "item_pos"], unknown=[])
+
+
 def deal_stage_moves(spark: SparkSession, d: str) -> DataFrame:
     """How often deals have moved from one stage to another, after how many days, with what value."""
-    items = P.board_items_scan(P.read_pages(spark, d), DEALS_BOARD)
-    # No column that the schema lacks is needed, so the items are read once.
-    flat = P.board_items_flatten(items, P.read_schemas(spark, d), DEALS_BOARD, keep=["fetched_at", "page_no", "item_pos"], unknown=[])
-    return stage_moves.deal_stage_moves(flat)
+    return stage_moves.deal_stage_moves(_seen_deals(spark, d, P.read_pages(spark, d)))
+
+
+def probability_backtest(spark: SparkSession, d: str) -> DataFrame:
+    """How the fixed win probabilities compare with what became of the deals."""
+    seen = materialise(_seen_deals(spark, d, P.read_pages(spark, d)), "seen-deals")
+    return deal_history.probability_backtest(seen)
+
+
+def funnel_bridge(spark: SparkSession, d: str) -> DataFrame:
+    """Why the value of open deals changed from one fetch date to the next."""
+    pages = P.read_pages(spark, d)
+    landings = materialise(P.classify_landings(pages.where(F.col("board_id") == DEALS_BOARD)), "landings")
+    return deal_history.funnel_bridge(_seen_deals(spark, d, landings), P.landed_page_validation(landings))
+
+
+def board_change_log(spark: SparkSession, d: str) -> DataFrame:
+    """Creations and column changes of all items of all boards."""
+    schemas = P.read_schemas(spark, d)
+    items = materialise(P.board_items_scan(P.read_pages(spark, d)), "scanned-items")
+    logs = None
+    for (board_id,) in schemas.select("board_id").distinct().orderBy("board_id").collect():
+        flat = P.board_items_flatten(items, schemas, board_id, keep=["fetched_at", "page_no", "item_pos"])
+        log = change_log.board_change_log(flat, board_id)
+        logs = log if logs is None else logs.unionByName(log)
+    return logs
 
 
 def board_item_upsert(spark: SparkSession, d: str) -> DataFrame:
