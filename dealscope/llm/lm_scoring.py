@@ -48,8 +48,12 @@ SHARE_BYTES = 4_000_000
 #: Bytes of text split into words at once.
 PART_BYTES = 1_000_000
 
-#: Stands before the first word of a text. Names of words are odd, names of pairs even.
-START = np.uint64(1)
+#: Names have 56 bits; the bit below them tells words from pairs, and the others are empty and not stored.
+WORD = np.uint64(0x80)
+NAME = ~np.uint64(0xFF)
+EMPTY_BITS = np.uint64(7)
+#: Stands before the first word of a text.
+START = WORD
 _PAIR = np.uint64(0xD1B54A32D192ED03)
 
 #: What is counted: target documents, background documents, and single words of all documents.
@@ -58,32 +62,26 @@ COUNT = T.StructType([T.StructField("bucket", T.IntegerType()), *(T.StructField(
 TABLE = T.StructType([*COUNT, *(T.StructField(n, T.LongType()) for n in ("n_names", *(f"{k}_words" for k in KINDS)))])
 REQUEST = T.StructType([T.StructField("_group", T.LongType()), T.StructField("bucket", T.IntegerType()), T.StructField("names", T.BinaryType())])
 REPLY = T.StructType([*REQUEST.fields[:2], *COUNT.fields[2:]])
-RESULT = T.StructType(
-    [
-        T.StructField("n_words", T.LongType()),
-        T.StructField("target_loss", T.DoubleType()),
-        T.StructField("background_loss", T.DoubleType()),
-        T.StructField("loss_difference", T.DoubleType()),
-    ]
-)
+_BOTH = T.StructType([T.StructField("whole", T.DoubleType()), T.StructField("others", T.DoubleType())])
+LOSSES = T.StructType([T.StructField("n_words", T.LongType()), T.StructField("_target", _BOTH), T.StructField("_background", _BOTH)])
 
 
 def _pack(names: np.ndarray) -> bytes:
     """Sorted names as their differences, whose high bytes compress."""
-    return to_planes(np.diff(names, prepend=np.uint64(0)))
+    return to_planes(np.diff(names >> EMPTY_BITS, prepend=np.uint64(0)))
 
 
 def _unpack(data: bytes) -> np.ndarray:
-    return np.cumsum(from_planes(data, np.uint64), dtype=np.uint64)
+    return np.cumsum(from_planes(data, np.uint64), dtype=np.uint64) << EMPTY_BITS
 
 
 def _entries(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Names of each word, of the word before it, and of the pair."""
-    word = words.name | np.uint64(1)
+    word = words.name & NAME | WORD
     before = np.empty_like(word)
     before[1:] = word[:-1]
     before[words.first[:-1][np.diff(words.first) > 0]] = START
-    return word, before, mix(before * _PAIR + word) & ~np.uint64(1)
+    return word, before, mix(before * _PAIR + word) & NAME
 
 
 def _rows(rows: list[tuple], schema: T.StructType) -> pa.RecordBatch:
@@ -126,7 +124,7 @@ def _total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     first = np.flatnonzero(np.append(True, names[1:] != names[:-1]))
     counts = [np.add.reduceat(np.concatenate([from_planes(r[k], np.int64) for r in rows])[order], first) for k in (2, 3, 4)]
     names = names[first]
-    word = (names & np.uint64(1)).astype(bool) & (names != START)
+    word = (names & WORD).astype(bool) & (names != START)
     yield _rows([(rows[0][0], _pack(names), *map(to_planes, counts), int(word.sum()), *(int(c[word].sum()) for c in counts))], TABLE)
 
 
@@ -158,25 +156,21 @@ def _within(text: np.ndarray, name: np.ndarray) -> np.ndarray:
     return times[at]
 
 
-def _shares(rows: DataFrame, text: str) -> int:
+def shares_of(rows: DataFrame, text: str = "text") -> int:
     """Number of buckets or groups for these texts: it grows with them, and every task gets some."""
     size = rows.agg(F.sum(F.octet_length(text))).first()[0] or 0
     return max(slices(rows), size // SHARE_BYTES)
 
 
-def _kind(chosen: str) -> Column:
-    return F.when(F.col(chosen), 0).when(~F.col(chosen), 1).otherwise(2)
-
-
-def train(documents: DataFrame, text: str = "text", chosen: str = "chosen") -> WordModels:
+def train(documents: DataFrame, text: str = "text", chosen: str = "chosen", shares: int | None = None) -> WordModels:
     """Count the target, rows where ``chosen`` is true, and the background, where it is false.
 
     Rows where it is null add their single words to the whole corpus only. Every
     document counts in full; null texts add nothing. The counts are stored in the
-    shared folder.
+    shared folder. ``shares`` is what ``shares_of`` says of the documents, if known.
     """
-    rows = documents.select(F.col(text).alias("text"), _kind(chosen).alias("kind"))
-    buckets = _shares(rows, "text")
+    rows = documents.select(F.col(text).alias("text"), F.when(F.col(chosen), 0).when(~F.col(chosen), 1).otherwise(2).alias("kind"))
+    buckets = shares or shares_of(rows)
     counts = rows.mapInArrow(lambda batches: _count(batches, buckets), COUNT)
     table = materialise(counts.groupBy("bucket").applyInArrow(_total, TABLE), "bigram-counts")
     release_shuffles(documents.sparkSession)
@@ -214,27 +208,20 @@ def _answer(asked: pa.Table, table: pa.Table) -> pa.Table:
     return pa.Table.from_batches([_rows(out, REPLY)] if out else [], to_arrow_schema(REPLY))
 
 
-def score(documents: DataFrame, models: WordModels, text: str = "text", chosen: str | None = None) -> DataFrame:
-    """Add ``n_words``, both mean losses per word and their difference to every document.
+def losses(documents: DataFrame, models: WordModels, text: str = "text", trained: bool = False, shares: int | None = None) -> DataFrame:
+    """Add ``n_words`` and, for each model, the mean loss per word with all counts and without the document's own.
 
-    For documents that the models were trained on, ``chosen`` names the column
-    that said how they count, so that none is scored by its own words. Leave it
-    out for new documents. Copies of a text are documents of their own.
-
-    Texts without words, and null ones, get 0 words and null losses. Input
-    columns named like a result column are replaced. Rows may come back in
-    another order.
+    ``trained`` says that the documents are those that the models were trained on.
     """
-    taken = {f.name.lower() for f in RESULT}
+    taken = {f.name.lower() for f in LOSSES}
     kept = [f for f in documents.schema if f.name.lower() not in taken]
-    schema = T.StructType([*kept, *RESULT])
+    schema = T.StructType([*kept, *LOSSES])
     arrow = to_arrow_schema(schema)
     buckets, vocabulary, totals = models.buckets, models.vocabulary, models.words
     # By content, so that a group is the same whenever it is read; copies of a text spread by their other columns.
     plain = [F.col(f.name) for f in kept if not isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType, T.VariantType))]
-    group = F.pmod(F.xxhash64(*plain), F.lit(_shares(documents, text)).cast("long"))
-    kind = _kind(chosen) if chosen else F.lit(-1)
-    grouped = documents.select(*[f.name for f in kept], kind.alias("_counted_as"), group.alias("_group")).groupBy("_group")
+    group = F.pmod(F.xxhash64(*plain), F.lit(shares or shares_of(documents, text)).cast("long"))
+    grouped = documents.select(*[f.name for f in kept], group.alias("_group")).groupBy("_group")
 
     def ask(key: tuple, rows: pa.Table) -> pa.Table:
         names = _group_names(rows.column(text))[0]
@@ -254,25 +241,52 @@ def score(documents: DataFrame, models: WordModels, text: str = "text", chosen:
         own_word, own_pair = _within(of, word), _within(of, pair)
         own_before = np.roll(own_word, 1)
         own_before[starts] = 1
-        counted_as = np.asarray(rows.column("_counted_as").to_pylist(), np.int64)[of]
-        known = (counted_as >= 0).astype(np.int64)
-        common = (1 - EVEN_SHARE) * (counts[2][word] - known * own_word) / np.maximum(totals[2] - known * n_words[of], 1) + EVEN_SHARE / vocabulary
-        means = []
-        for k in (0, 1):
-            own = (counted_as == k).astype(np.int64)
-            left = (counts[k][pair] - own * own_pair, counts[k][before] - own * own_before, counts[k][word] - own * own_word, totals[k] - own * n_words[of])
-            means.append(np.bincount(of, -np.log(_probability(*left, common)), len(n_words)) / np.maximum(n_words, 1))
-        made = [pa.array(n_words, pa.int64())] + [pa.array(x, pa.float64(), mask=n_words == 0) for x in (*means, means[0] - means[1])]
+        common = (1 - EVEN_SHARE) * (counts[2][word] - trained * own_word) / np.maximum(totals[2] - trained * n_words[of], 1) + EVEN_SHARE / vocabulary
+        made = [pa.array(n_words, pa.int64())]
+        for count, total in zip(counts[:2], totals):
+            means = []
+            for own in (0, 1):
+                # A document that this model never counted has no loss without its own counts; what comes out isn't used.
+                left = [np.maximum(x, 0) for x in (count[pair] - own * own_pair, count[before] - own * own_before, count[word] - own * own_word, total - own * n_words[of])]
+                means.append(np.bincount(of, -np.log(_probability(*left, common)), len(n_words)) / np.maximum(n_words, 1))
+            made.append(pa.StructArray.from_arrays([pa.array(x, pa.float64(), mask=n_words == 0) for x in means], names=["whole", "others"]))
         return pa.Table.from_arrays([*(rows.column(f.name) for f in kept), *made], schema=arrow)
 
     replies = grouped.applyInArrow(ask, REQUEST).groupBy("bucket").cogroup(models.table.groupBy("bucket")).applyInArrow(_answer, REPLY)
     return grouped.cogroup(replies.groupBy("_group")).applyInArrow(compute, schema)
 
 
+def _judged(chosen: Column) -> list[Column]:
+    """The result columns: each model's loss, without the own counts of documents that it counted."""
+    target = F.when(chosen, F.col("_target.others")).otherwise(F.col("_target.whole"))
+    background = F.when(~chosen, F.col("_background.others")).otherwise(F.col("_background.whole"))
+    return [F.col("n_words"), target.alias("target_loss"), background.alias("background_loss"), (target - background).alias("loss_difference")]
+
+
+def score(documents: DataFrame, models: WordModels, text: str = "text", chosen: str | None = None) -> DataFrame:
+    """Add ``n_words``, both mean losses per word and their difference to every document.
+
+    For documents that the models were trained on, ``chosen`` names the column
+    that said how they count, so that none is scored by its own words. Leave it
+    out for new documents. Copies of a text are documents of their own.
+
+    Texts without words, and null ones, get 0 words and null losses. Input
+    columns named like a result column are replaced. Rows may come back in
+    another order.
+    """
+    taken = {"n_words", "target_loss", "background_loss", "loss_difference"}
+    kept = [F.col(f"`{c}`") for c in documents.columns if c.lower() not in taken]
+    rows = losses(documents, models, text, trained=chosen is not None)
+    return rows.select(*kept, *_judged(F.col(chosen) if chosen else F.lit(None).cast("boolean")))
+
+
 def language_model_report(spark, folder: str) -> DataFrame:
     """Score every document against models of the documents labelled as good and as bad."""
     documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{folder}/labels.parquet").groupBy("doc_id").agg((F.max("quality") == 1).alias("chosen"))
     # The same join for any size, so that the work grows evenly with the tables.
-    marked = documents.join(labels.hint("shuffle_hash"), "doc_id", "left")
-    return score(marked, train(marked), chosen="chosen").drop("text", "chosen")
+    labels, shares = labels.hint("shuffle_hash"), shares_of(documents)
+    models = train(documents.join(labels, "doc_id", "left"), shares=shares)
+    # Labels join the losses, so that texts move only once more.
+    rows = losses(documents, models, trained=True, shares=shares).drop("text").join(labels, "doc_id", "left")
+    return rows.select("doc_id", *_judged(F.col("chosen")))
