@@ -1,7 +1,10 @@
 import random
 import re
 
-from dealscope.llm.decontaminate import benchmark_matches, contamination_report, is_contaminated, remove_contaminated
+import pyarrow as pa
+
+from dealscope.llm.decontaminate import TestSuffixes, benchmark_matches, contamination_report, is_contaminated, remove_contaminated
+from dealscope.llm.words import NOT_ALPHANUMERIC, Words
 
 
 def _words(text):
@@ -41,10 +44,21 @@ def test_matches_equal_brute_force(spark):
         assert len(rows) == len(docs)
         for r in rows:
             assert (r.n_words, r.n_hit, {m.item_id for m in r.matches}) == _brute(r.text, items), r.text
+            assert sum(s.words for s in r.spans) == r.n_hit
             for m in r.matches:
                 assert any(_words(r.text)[m.word : m.word + m.words] == _words(t)[m.item_word : m.item_word + m.words] for i, t in items if str(i) == m.item_id)
 
 
+def test_repeated_phrases_are_not_paired_with_each_other():
+    phrase = "one two three four five six seven eight nine ten eleven twelve thirteen "
+    suffixes = TestSuffixes([str(i) for i in range(500)], [phrase + f"item{i}" for i in range(500)], 13)
+    hit, found = suffixes.search(Words(pa.array([phrase * 200, "none", phrase]), NOT_ALPHANUMERIC, lower=True))
+    assert hit.sum() == 13 * 201 and len(found) == 1000
+    circle = TestSuffixes(["a"], ["go " * 400], 13)
+    hit, found = circle.search(Words(pa.array(["go " * 4000]), NOT_ALPHANUMERIC, lower=True))
+    assert hit.all() and len(found) == 388
+
+
 def test_removal_keeps_columns_and_clean_documents(spark):
     docs, items = _tables()
     d = spark.createDataFrame(docs, "doc_id long, text string")
