@@ -35,7 +35,7 @@ def interleave(documents: DataFrame, shards: int, source: str = "source", key: s
     plain = documents.drop("shard", "slot")
     kept = plain.columns
     shuffled = plain.withColumn("_shuffle", _fraction(F.lit(seed), F.col(key), F.col(source)))
-    by_source = ranked(shuffled, [F.col(source)], F.col("_shuffle"), F.col("_shuffle"), "_rank")
+    by_source = ranked(shuffled, [F.col(source)], F.struct("_shuffle", key), F.col("_shuffle"), "_rank")
     # Each source starts at its own seeded offset, or all small ones would meet in the middle.
     along = (F.col("_rank") + _fraction(F.lit(seed), F.col(source))) / F.col("_rank_of")
     placed = by_source.withColumn("_along", along)
