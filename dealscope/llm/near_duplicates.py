@@ -6,7 +6,9 @@ outnumber the shingles in which the documents do. That bound works twice:
 
 * Pigeonhole: the shingles of documents of like size are dealt to one more part
   than two similar documents can differ in. At least one part's parity is then
-  equal, and equal parts bring the documents together.
+  equal, and equal parts bring the documents together. Where similar documents
+  must have several equal parts, each leaves out as many of its most common ones
+  as it can spare. So passages that many documents share bring few together.
 * Filter: of the documents in such a group, only those whose whole sketches
   differ in few enough bits are compared shingle by shingle. A short sketch
   travels with every key; a finer one, as long as the document needs, checks
@@ -25,7 +27,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,9 +45,14 @@ MANY_PAIRS = 1_000_000
 #: 64-bit words in a whole sketch.
 SKETCH = 4
 
-SHAPE = "id long, n_shingles long, sum long, parity long"
-#: Keys are cut to 48 bits, and stand last: zero bytes next to each other compress.
+#: Most documents of one group that are compared with each other in the first pass.
+BLOCK = 2_000
+
+#: ``even`` and ``odd`` say how many keys a document can spare at its even and at its odd level.
+SHAPE = "id long, n_shingles long, sum long, parity long, even long, odd long"
+#: Keys are cut to 48 bits and one that tells even levels from odd ones. They stand last: zero bytes next to each other compress.
 KEY = "id long, key long"
+SHARED_KEY = "id long, key long, holders long"
 SET = "id long, size long, sketch binary, fine binary, names binary"
 PAIR = "a long, b long"
 LINK = "parent long, child long, excess long"
@@ -98,6 +105,10 @@ class Sizes:
     def __init__(self, percent: int):
         self.percent = percent
         self.step = 100 / percent * (1 + 1e-9)
+        # Parts for each shingle that may differ: as many as leave a twentieth more filled in the shortest texts of a level.
+        self.room, shortest = 1.05, (100 + percent) / max(100 - percent, 1e-9) / 2 / self.step**2
+        for _ in range(20):
+            self.room = min(1.05 / -np.expm1(-shortest / self.room), 2)
 
     def band(self, size: np.ndarray) -> np.ndarray:
         """Similar documents lie in one band or in neighbouring ones."""
@@ -111,28 +122,42 @@ class Sizes:
         """The same for a band and the one below it."""
         return self.most_different(2 * np.floor(self.step ** (level + 1.0) + 1e-6))
 
+    def parts_of_level(self, level: np.ndarray) -> np.ndarray:
+        """Parts to deal shingles to: more than can differ, with room for empty and for common ones."""
+        differ = self.of_level(level)
+        return np.where(differ > 0, 2 + np.floor(differ * self.room).astype(np.int64), 0)
 
-def part_keys(names: np.ndarray, counts: np.ndarray, level: np.ndarray, sizes: Sizes) -> tuple[np.ndarray, np.ndarray]:
-    """Parities of the parts of each text at its level, as keys, and the text of each.
 
-    A few more parts than needed leave room for empty ones, which say nothing.
-    Texts with so many empty parts that an empty one could be the only match
-    get keys for those as well.
-    """
-    differ = sizes.of_level(level)
-    number = np.where(differ > 0, differ + 2 + differ // 20, 0)
+def _filled_parts(names: np.ndarray, counts: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Shingles dealt to each text's ``number`` of parts: names in use, where each part with any begins, its text and its place."""
     text = np.repeat(np.arange(len(counts)), counts)
     used = number[text] > 0
     names, text = names[used], text[used]
-    if not len(names):
-        return np.zeros(0, np.uint64), text
     part = (names >> np.uint64(32)) * number[text].astype(np.uint64) >> np.uint64(32)
     new = np.ones(len(names), bool)
     new[1:] = (part[1:] != part[:-1]) | (text[1:] != text[:-1])
     first = np.flatnonzero(new)
-    salt = mix(level[text[first]].astype(np.uint64) * np.uint64(1 << 32) + part[first])
-    keys, owners = mix(np.bitwise_xor.reduceat(mix(names), first) + salt), text[first]
-    part, holder = part[first], owners
+    return names, first, text[first], part[first]
+
+
+def spare_keys(names: np.ndarray, counts: np.ndarray, level: np.ndarray, sizes: Sizes) -> np.ndarray:
+    """How many of its keys at a level each text can do without and still share one with every similar text."""
+    owners = _filled_parts(names, counts, sizes.parts_of_level(level))[2]
+    return np.maximum(np.bincount(owners, minlength=len(counts)) - sizes.of_level(level) - 1, 0)
+
+
+def part_keys(names: np.ndarray, counts: np.ndarray, level: np.ndarray, sizes: Sizes) -> tuple[np.ndarray, np.ndarray]:
+    """Parities of the parts of each text at its level, as keys, and the text of each.
+
+    Empty parts say nothing. Texts with so many of them that an empty part could
+    be the only match get keys for those as well.
+    """
+    differ, number = sizes.of_level(level), sizes.parts_of_level(level)
+    names, first, owners, part = _filled_parts(names, counts, number)
+    if not len(names):
+        return np.zeros(0, np.uint64), owners
+    salt = mix(level[owners].astype(np.uint64) * np.uint64(1 << 32) + part)
+    keys, holder = mix(np.bitwise_xor.reduceat(mix(names), first) + salt), owners
     filled = np.bincount(holder, minlength=len(counts))
     for sparse in np.flatnonzero((number > 0) & (counts > 0) & (filled <= differ)).tolist():
         empty = np.setdiff1d(np.arange(number[sparse], dtype=np.uint64), part[holder == sparse])
@@ -161,12 +186,14 @@ def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _shared_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows whose key several documents have."""
+    """The rows whose key several documents have, with the number of rows that have it."""
     for table in _runs(batches):
         keys = table.column("key").to_numpy()
         same = keys[1:] == keys[:-1]
         several = np.append(same, False) | np.append(False, same)
-        yield from table.filter(pa.array(several)).to_batches()
+        first = np.flatnonzero(np.append(True, ~same))
+        holders = np.repeat(np.diff(np.append(first, len(keys))), np.diff(np.append(first, len(keys))))
+        yield from table.append_column("holders", pa.array(holders)).filter(pa.array(several)).to_batches()
 
 
 def _excess(sketch: np.ndarray, size: np.ndarray, other: np.ndarray, other_size: np.ndarray, sizes: Sizes) -> np.ndarray:
@@ -191,12 +218,26 @@ def _forest(sketch: np.ndarray, size: np.ndarray, sizes: Sizes) -> list[tuple[in
     return out
 
 
-def _crossing(sketch: np.ndarray, size: np.ndarray, component: np.ndarray, sizes: Sizes) -> list[tuple[int, int, int]]:
-    """All pairs that may be similar and lie in different components."""
+def _forest_of_blocks(sketch: np.ndarray, size: np.ndarray, sizes: Sizes) -> list[tuple[int, int, int]]:
+    """The same for each block of a large group, with the group's first document in every block."""
     out = []
-    for one in range(len(size) - 1):
-        other = np.flatnonzero((_excess(sketch, size, sketch[one], size[one], sizes) <= 0) & (component != component[one]))
-        out += [(one, k, 0) for k in other[other > one].tolist()]
+    for begin in range(1, len(size), BLOCK):
+        at = np.append(0, np.arange(begin, min(begin + BLOCK, len(size))))
+        out += [(int(at[x]), int(at[y]), excess) for x, y, excess in _forest(sketch[at], size[at], sizes)]
+    return out
+
+
+def _crossing(sketch: np.ndarray, size: np.ndarray, component: np.ndarray, sizes: Sizes) -> list[tuple[int, int, int]]:
+    """All pairs that may be similar and lie in different components.
+
+    One of the two is then outside the largest component, so only such documents are compared with all.
+    """
+    _, number, times = np.unique(component, return_inverse=True, return_counts=True)
+    outside, out = number != np.argmax(times), []
+    for one in np.flatnonzero(outside).tolist():
+        other = (_excess(sketch, size, sketch[one], size[one], sizes) <= 0) & (number != number[one])
+        other[:one] &= ~outside[:one]
+        out += [(one, k, 0) for k in np.flatnonzero(other).tolist()]
     return out
 
 
@@ -260,10 +301,13 @@ def near_duplicates(documents: DataFrame, text: str = "text", key: str = "doc_id
 
     def shape(batches):
         for ids, names, counts in _rows(batches, width):
-            yield pa.RecordBatch.from_arrays([ids, *map(pa.array, (counts, *_set_names(names, counts).T))], names=["id", "n_shingles", "sum", "parity"])
+            band = sizes.band(counts)
+            spare = [spare_keys(names, counts, band + (band + odd) % 2, sizes) for odd in (0, 1)]
+            columns = map(pa.array, (counts, *_set_names(names, counts).T, *spare))
+            yield pa.RecordBatch.from_arrays([ids, *columns], names=["id", "n_shingles", "sum", "parity", "even", "odd"])
 
     shapes = rows.mapInArrow(shape, SHAPE).checkpoint()
-    classes = shapes.where("n_shingles > 0").groupBy("n_shingles", "sum", "parity").agg(F.min("id").alias("first"))
+    classes = shapes.where("n_shingles > 0").groupBy("n_shingles", "sum", "parity").agg(F.min("id").alias("first"), F.min("even").alias("even"), F.min("odd").alias("odd"))
 
     def keys(batches):
         for ids, names, counts in _rows(batches, width):
@@ -278,10 +322,14 @@ def near_duplicates(documents: DataFrame, text: str = "text", key: str = "doc_id
             ids, band = least[same.reshape(-1)], sizes.band(counts)
             for level in (band, band + 1):
                 found, owner = part_keys(names, counts, level, sizes)
-                yield pa.RecordBatch.from_arrays([pa.array(ids[owner]), pa.array((found >> np.uint64(16)).view(np.int64))], names=["id", "key"])
-
-    found = rows.where("id is not null").mapInArrow(keys, KEY).repartition(number, "key").sortWithinPartitions("key", "id").mapInArrow(_shared_keys, KEY)
-    shared = found.join(classes.select(F.col("first").alias("id")), "id", "left_semi").select("id", "key").distinct().checkpoint()
+                found = (found >> np.uint64(16) << np.uint64(1)).view(np.int64) + level[owner] % 2
+                yield pa.RecordBatch.from_arrays([pa.array(ids[owner]), pa.array(found)], names=["id", "key"])
+
+    found = rows.where("id is not null").mapInArrow(keys, KEY).repartition(number, "key").sortWithinPartitions("key", "id").mapInArrow(_shared_keys, SHARED_KEY)
+    found = found.distinct().join(classes.select(F.col("first").alias("id"), "even", "odd"), "id").withColumn("level", F.col("key") % 2)
+    commonest = F.row_number().over(Window.partitionBy("id", "level").orderBy(F.desc("holders"), "key"))
+    spare = F.when(F.col("level") == 0, F.col("even")).otherwise(F.col("odd"))
+    shared = found.withColumn("place", commonest).where(F.col("place") > spare).select("id", "key").checkpoint()
     del found
     release_shuffles(documents.sparkSession)
 
@@ -335,7 +383,7 @@ def near_duplicates(documents: DataFrame, text: str = "text", key: str = "doc_id
         return both(reduce(DataFrame.union, close), "names").mapInArrow(lambda x: _similar(x, percent), PAIR)
 
     sketched = shared.join(known.drop("fine", "names"), "id")
-    forest = pairs(sketched.withColumn("component", F.col("id")), lambda s, n, c: _forest(s, n, sizes))
+    forest = pairs(sketched.withColumn("component", F.col("id")), lambda s, n, c: _forest_of_blocks(s, n, sizes))
     links = similar(forest).checkpoint()
     release_shuffles(documents.sparkSession)
     joined = components(links)
@@ -346,7 +394,7 @@ def near_duplicates(documents: DataFrame, text: str = "text", key: str = "doc_id
     if not more.isEmpty():
         joined = components(links.union(more))
     named = classes.join(joined.withColumnRenamed("node", "first"), "first", "left").withColumn("component", F.coalesce("component", "first"))
-    result = shapes.join(named.drop("first"), ["n_shingles", "sum", "parity"], "left")
+    result = shapes.join(named.drop("first", "even", "odd"), ["n_shingles", "sum", "parity"], "left")
     return result.select(F.col("id").alias(key), "n_shingles", F.coalesce("component", "id").alias("component_id"))
 
 

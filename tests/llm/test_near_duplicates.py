@@ -4,7 +4,7 @@ import re
 import numpy as np
 import pytest
 from dealscope.llm.components import components
-from dealscope.llm.near_duplicates import differing_bits, drop_near_duplicates, fine_sketches, near_duplicates
+from dealscope.llm.near_duplicates import Sizes, differing_bits, drop_near_duplicates, fine_sketches, near_duplicates, part_keys, spare_keys
 
 
 def _sets(docs, width):
@@ -87,3 +87,26 @@ def test_fine_sketches_never_exceed_the_real_difference():
         differ = size + other - 2 * common
         assert differing_bits(one, two) <= differ
         assert differ < 100 or differing_bits(one, two) > differ / 3
+
+
+def _all_keys(sets, sizes, level):
+    """Each set's keys at a level, and how many of them it can spare."""
+    counts = np.array([len(s) for s in sets])
+    names = np.concatenate([np.sort(s) for s in sets])
+    at = np.full(len(sets), level)
+    keys, owner = part_keys(names, counts, at, sizes)
+    return [set(keys[owner == k].tolist()) for k in range(len(sets))], spare_keys(names, counts, at, sizes)
+
+
+@pytest.mark.parametrize("percent", [80, 85])
+def test_similar_sets_share_more_keys_than_they_spare_and_others_none(percent):
+    rng, sizes = np.random.default_rng(percent), Sizes(percent)
+    for size in (30, 90, 221, 230, 250, 700, 1500):
+        differ = int(sizes.most_different(np.array(2 * size)))
+        pool = rng.integers(0, 2**63, 3 * size).astype(np.uint64) * np.uint64(2)
+        one, near, other = pool[:size], pool[differ // 2 : size + differ // 2], pool[2 * size :]
+        for level in (int(sizes.band(np.array(size))), int(sizes.band(np.array(size))) + 1):
+            (a, b, c), spare = _all_keys([one, near, other], sizes, level)
+            assert len(a & b) > max(spare[:2])
+            if size > 200:
+                assert not a & c
