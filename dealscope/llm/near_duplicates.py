@@ -326,7 +326,7 @@ def near_duplicates(documents: DataFrame, text: str = "text", key: str = "doc_id
                 yield pa.RecordBatch.from_arrays([pa.array(ids[owner]), pa.array(found)], names=["id", "key"])
 
     found = rows.where("id is not null").mapInArrow(keys, KEY).repartition(number, "key").sortWithinPartitions("key", "id").mapInArrow(_shared_keys, SHARED_KEY)
-    found = found.distinct().join(classes.select(F.col("first").alias("id"), "even", "odd"), "id").withColumn("level", F.col("key") % 2)
+    found = found.join(classes.select(F.col("first").alias("id"), "even", "odd"), "id").distinct().withColumn("level", F.col("key") % 2)
     commonest = F.row_number().over(Window.partitionBy("id", "level").orderBy(F.desc("holders"), "key"))
     spare = F.when(F.col("level") == 0, F.col("even")).otherwise(F.col("odd"))
     shared = found.withColumn("place", commonest).where(F.col("place") > spare).select("id", "key").checkpoint()
@@ -406,7 +406,8 @@ def drop_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str =
     """
     kept = near_duplicates(documents, key=key, text=text, **options).where(F.col(key) == F.col("component_id")).select(key).distinct()
     plain, restored = set_aside(documents, key, text)
-    one = plain.withColumn("_text_name", F.xxhash64(text)).join(kept, key, "left_semi").dropDuplicates([key, "_text_name"])
+    # Joined by shuffle, texts stay where the removal of repeats needs them and move only once.
+    one = plain.withColumn("_text_name", F.xxhash64(text)).join(kept.hint("shuffle_hash"), key, "left_semi").dropDuplicates([key, "_text_name"])
     return restored(one).union(documents.where(F.col(key).isNull()))
 
 
