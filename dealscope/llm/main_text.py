@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from dealscope.llm.batches import with_columns
 
-#: Pages that the model is fitted on (expected number), and blocks read of each in training.
+#: Pages that the model is fitted on (expected number), and blocks in each piece that training cuts them into.
 SAMPLE = 300
 WINDOW = 120
 #: Hashed places for tags and for words in a block's vector, and cells in each direction.
@@ -189,9 +189,8 @@ def _vector(marks: tuple[str, ...], text: str, linked: int) -> np.ndarray:
     for mark in marks:
         x[zlib.crc32(mark.encode()) % TAGS] = 1
     known = set(marks)
-    words = text.lower().split()[:200]
-    for word in words:
-        x[TAGS + zlib.crc32(word.encode()) % WORDS] += 1 / len(words)
+    words = [zlib.crc32(word.encode()) % WORDS for word in text.lower().split()]
+    x[TAGS : TAGS + WORDS] = np.bincount(words, minlength=WORDS) / len(words)
     x[-6:] = [len(text) ** 0.25 / 5, min(linked / len(text), 1), text[-1] in ".!?…:;\"'”»", bool(known & OTHER_MARKS), bool(known & ARTICLE_MARKS), 1]
     return x
 
@@ -315,7 +314,7 @@ def _restyled(page: list, pool: list, rng: np.random.Generator) -> tuple[np.ndar
         return rows
 
     style = ARTICLE_STYLES[rng.integers(len(ARTICLE_STYLES))]
-    article = [dressed(style, block) for block in page if by_markup(block[0]) == 1][:WINDOW]
+    article = [dressed(style, block) for block in page if by_markup(block[0]) == 1]
     middle = rng.integers(0, len(article) + 1)
     inside = furniture("before")[:2] if rng.random() < 0.3 else []
     pieces = [(furniture("before"), 0), (article[:middle], 1), (inside, 0), (article[middle:], 1), (furniture("after"), 0)]
@@ -328,17 +327,19 @@ def train(pages: DataFrame, html: str = "html", sample: int = SAMPLE) -> Labelle
     rows = pages.select(F.col(html).alias("html")).where("html is not null")
     count = rows.count()
     held = rows.sample(min(1.0, sample / max(count, 1)), seed=3).collect()
-    read = [[(m, t, k) for m, t, k in blocks(r["html"]) if by_markup(m) is not None][: 2 * WINDOW] for r in held]
-    read = [page for page in read if any(by_markup(m) == 1 for m, _, _ in page)]
+    read = [[(m, t, k) for m, t, k in blocks(r["html"]) if by_markup(m) is not None] for r in held]
+    # Long pages are read to their end, in pieces.
+    read = [page[k : k + WINDOW] for page in read if any(by_markup(m) == 1 for m, _, _ in page) for k in range(0, len(page), WINDOW)]
     # Comments, notices and sidebars can read like articles, so some article blocks serve as furniture too.
     pool = [block for page in read for block in page if by_markup(block[0]) == 0]
-    pool += [block for page in read for block in [b for b in page if by_markup(b[0]) == 1][:5]]
+    articles = [[b for b in page if by_markup(b[0]) == 1] for page in read]
+    pool += [block for article in articles for block in article[:: len(article) // 5 + 1]]
     if not read:
         # No page says what is what: judge by the names alone, on blocks made up here.
         read, pool = [[(("article", "p"), "A sentence of some length.", 0)] * 5], [(("nav", "li"), "Home", 4)]
     rng = np.random.default_rng(4)
     made = [_restyled(page, pool, rng) for page in read * 2]
-    asis = [(np.array([_vector(*b) for b in page[:WINDOW]], np.float32), np.array([by_markup(b[0]) for b in page[:WINDOW]])) for page in read]
+    asis = [(np.array([_vector(*b) for b in page], np.float32), np.array([by_markup(b[0]) for b in page])) for page in read]
     made = [x for x in made + asis if len(x[0])]
     return Labeller().fit([x for x, _ in made], [y for _, y in made])
 

@@ -3,7 +3,7 @@ from html import unescape
 
 import numpy as np
 
-from dealscope.llm.main_text import Labeller, blocks, extract, main_text_report, stack_pages, train
+from dealscope.llm.main_text import TAGS, WORDS, Labeller, _vector, blocks, extract, main_text_report, stack_pages, train
 
 
 def _expected(html):
@@ -61,6 +61,12 @@ def test_gradients_match_differences():
         assert abs((values[0] - values[1]) / 2e-2 - gradient[at]) < 1e-2 * max(1, abs(gradient[at]))
 
 
+def test_all_words_of_a_block_count():
+    first, last, both = (_vector(("p",), text, 0)[TAGS : TAGS + WORDS] for text in ("sea " * 300, "wind " * 300, "sea " * 300 + "wind " * 300))
+    assert first.argmax() != last.argmax()
+    np.testing.assert_allclose(both, (first + last) / 2)
+
+
 def test_blocks_keep_text_and_marks():
     got = blocks('<nav class="Top bar"><a href="x">a</a></nav>one<!-- no --> <b>two</b><p>x &lt; y<p>z')
     assert [(t, k) for _, t, k in got] == [("a", 1), ("one two", 0), ("x < y", 0), ("z", 0)]
