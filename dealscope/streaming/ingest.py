@@ -209,12 +209,14 @@ def run_landing_monitor(spark: SparkSession, source: DataFrame, state_dir: str,
     """Keep per-day landing counts current; no watermark, so late rows still count.
 
     The state holds one row per (day, board, status); every micro-batch
-    publishes the whole (small) result as a new table version.
+    publishes the whole (small) result as a new table version. Each partition of
+    the state writes its own rows: merged into one task, all their hash tables
+    would be in its memory at once.
     """
     counts = landing_counts(P.classify_landings(source))
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        publish_version(spark, batch.coalesce(1), f"{state_dir}/landing_counts")
+        publish_version(spark, batch, f"{state_dir}/landing_counts")
 
     w = counts.writeStream.outputMode("complete").option("checkpointLocation", f"{state_dir}/checkpoints/landings").foreachBatch(publish)
     if until_caught_up:

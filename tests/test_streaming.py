@@ -156,6 +156,17 @@ def test_landing_monitor_counts_every_landing(spark, small_dir, tmp_path, layout
     assert "ok" in {r.status for r in counts.collect()}
 
 
+def test_landing_counts_are_not_merged_in_one_task(spark, tmp_path):
+    # Sixty days, so that every partition of the state has rows.
+    pages = pages_df(spark).limit(1).crossJoin(spark.range(60)).withColumn("landed_at", F.expr("landed_at + make_dt_interval(int(id))")).drop("id")
+    path, state = str(tmp_path / "api_pages.parquet"), str(tmp_path / "state")
+    pages.write.parquet(path)
+    S.run_landing_monitor(spark, S.page_stream(spark, path), state)
+    counts = S.read_landing_counts(spark, state)
+    assert counts.count() == 60
+    assert len(counts.inputFiles()) == int(spark.conf.get("spark.sql.shuffle.partitions")) > 1
+
+
 def test_replaced_pages_are_read_again(spark, small_dir, tmp_path):
     pages, folder = P.read_pages(spark, small_dir), str(tmp_path)
     for share in (0.5, 1.0):
