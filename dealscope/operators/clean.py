@@ -46,10 +46,9 @@ def drop_duplicate_rows(raw: DataFrame) -> DataFrame:
 
 def header_row_flag(df: DataFrame) -> Column:
     """True when any text cell, trimmed, equals its own trimmed column name."""
-    tests = [
-        f"coalesce({X.strip_sql(X.col_sql(c))} = {X.sql_string(c.strip(X.WHITESPACE))}, false)"
-        for c in _text_columns(df)
-    ]
+    # Few cells contain their column's name, and looking for it costs far less than trimming.
+    titles = {X.col_sql(c): X.sql_string(c.strip(X.WHITESPACE)) for c in _text_columns(df)}
+    tests = [f"coalesce(contains({c}, {title}) AND {X.strip_sql(c)} = {title}, false)" for c, title in titles.items()]
     return F.expr(" OR ".join(tests) if tests else "false")
 
 

@@ -177,3 +177,11 @@ def test_strict_sector_job_returns_no_rows_on_unknown_sector(spark, small_dir):
 
     out = jobs.filter_sector_strict(spark, small_dir, sector="Powerline")
     assert out.columns == ["board", "item_id", "sector"] and out.count() == 0
+
+
+def test_only_cells_that_hold_a_title_are_trimmed_to_find_header_rows(spark):
+    rows = [("  stage ", "x"), ("stages", None), (None, None), ("Stage", "stage"), ("x", " owner\t"), ("", "")]
+    df = spark.createDataFrame(rows, "stage string, owner string")
+    flag = clean.header_row_flag(df)
+    assert [r.header for r in df.select(flag.alias("header")).collect()] == [True, False, False, False, True, False]
+    assert str(flag).lower().count("contains(") == 2
